@@ -6,8 +6,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tunelens.functions.columns import named
 from tunelens.schemas import EVENT_SCHEMA, HOUSEHOLD_SCHEMA, LINE_SCHEMA, Layout
 from tunelens.sources import delimited
+from tunelens.sources.storage import Storage
+from tunelens.sources.workspace import materialize
 
 
 class Archive:
@@ -40,3 +43,27 @@ class Archive:
 
     def _table(self, name: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
+
+
+def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The text files below a folder as a table of lines, with paths relative to that folder.
+
+    Large files are still read in parallel splits. Each split numbers its own lines, and the
+    counts of the splits before it turn those numbers into `line_no`.
+    """
+    root = Storage(spark, folder).absolute(folder).rstrip("/")
+    decoded = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
+    relative = f"substr(regexp_replace({decoded}, '^[^:]+:(//[^/]*)?', ''), {len(root) + 2})"
+    lines = materialize(
+        spark.read.text(folder, recursiveFileLookup=True).selectExpr(
+            f"{relative} AS file_path",
+            "_metadata.file_block_start AS split",
+            "monotonically_increasing_id() AS id",
+            "value AS line",
+        )
+    )
+    lines_before = "sum(count(*)) OVER (PARTITION BY file_path ORDER BY split) - count(*)"
+    shifts = lines.groupBy("file_path", "split").agg(*named(shift=f"{lines_before} + 1 - min(id)"))
+    return lines.join(shifts, ["file_path", "split"]).selectExpr(
+        "file_path", "id + shift AS line_no", "line"
+    )

@@ -33,6 +33,11 @@ def read_event_day(
     return small_frame(spark, [], EVENT_SCHEMA)
 
 
+def read_all_events(spark: SparkSession, root: str) -> DataFrame:
+    """The events of every landing day."""
+    return spark.read.format(AVRO).load(root, recursiveFileLookup=True)
+
+
 def write_event_days(events: DataFrame, root: str) -> None:
     """Add the events to the folders of their landing days, as one new subfolder in each."""
     storage = Storage(events.sparkSession, root)

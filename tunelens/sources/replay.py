@@ -31,9 +31,12 @@ def restore_text_files(
     With `by_day`, each file goes to the YYYY/MM/DD folder with which its `file_path` begins.
     """
     storage = Storage(lines.sparkSession, folder)
+    # Readers drop a byte order mark that opens a file, so a line's own needs another before it.
+    opens_piece = "row_number() OVER (PARTITION BY file_path, piece ORDER BY line_no) = 1"
+    text = rf"if({opens_piece} AND startswith(line, '\uFEFF'), '\uFEFF' || line, line)"
     pieces = (
         lines.selectExpr("*", f"line_no DIV {lines_per_piece} AS piece")
-        .repartition("file_path", "piece")
+        .selectExpr("file_path", "piece", "line_no", f"{text} AS line")
         .sortWithinPartitions("file_path", "piece", "line_no")
         .drop("line_no")
     )

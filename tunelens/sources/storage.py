@@ -29,6 +29,10 @@ class Storage:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def absolute(self, path: str) -> str:
+        """A path from the root of its file system, without scheme and host."""
+        return self._fs.makeQualified(self._path(path)).toUri().getPath()
+
     def names(self, folder: str) -> list[str]:
         """The sorted entries of a folder, without those that Spark treats as hidden."""
         if not self.exists(folder):

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 def publish(rows: DataFrame, name: str, *, cache: bool = False) -> DataFrame:
     """Make rows the session's view `name`, replacing and releasing an earlier one."""
-    rows.createOrReplaceTempView(name)
+    release(rows.sparkSession, name)
+    rows.createTempView(name)
     return rows.cache() if cache else rows
 
 
