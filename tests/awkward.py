@@ -29,7 +29,8 @@ def write_awkward_archive(folder, seed=7):
     rng = random.Random(seed)
     events = [_event(rng) for _ in range(700)]
     for copy in rng.choices(events, k=120):
-        events.append(copy | {"landed_at": copy["landed_at"] + timedelta(hours=rng.choice([0, 30]))})
+        delay = timedelta(hours=rng.choice([0, 30]))
+        events.append(copy | {"landed_at": copy["landed_at"] + delay})
     households = [_household(rng) for _ in range(30)]
     return write_archive(
         folder,

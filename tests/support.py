@@ -31,7 +31,7 @@ EVENTS = pa.schema(
         "event_id": pa.int64(),
         "event_time": pa.timestamp("us"),
         "landed_at": pa.timestamp("us"),
-        **{name: pa.struct(dict.fromkeys(leaves, pa.string())) for name, leaves in _STRUCTS.items()},
+        **{name: pa.struct(dict.fromkeys(_STRUCTS[name], pa.string())) for name in _STRUCTS},
         "delivery_medium": pa.string(),
         "asset_class": pa.string(),
         "tune_status": pa.string(),

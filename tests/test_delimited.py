@@ -22,9 +22,9 @@ from tunelens.schemas import (
 )
 from tunelens.sources import delimited
 from tunelens.sources.archive import read_numbered_lines
+from tunelens.sources.literals import small_frame
 from tunelens.sources.replay import restore_text_files
 from tunelens.sources.views import release
-from tunelens.sources.workspace import small_frame
 
 
 def first_fields(layout, n):
@@ -53,7 +53,8 @@ KINDS = {
         line(PROFILES, city='"Spring, Field"'): "bad_number",
         **{line(PROFILES, zip4=v): "bad_number" for v in ("", " 7", "7.0", "2147483648", "٧")},
         **{line(PROFILES, zip4=v): "record" for v in ("+7", "-2147483648", "000000000007", '1"2')},
-        **{line(PROFILES, latitude=v): "bad_number" for v in ("", ".", "nan", "inf", "1e999", "1d")},
+        **{line(PROFILES, latitude=v): "bad_number" for v in ("", ".", "1d")},
+        **{line(PROFILES, latitude=v): "bad_number" for v in ("nan", "inf", "1e999")},
         **{line(PROFILES, latitude=v): "record" for v in ("7", "7.", ".5", " 1.2E2\t", "1e-999")},
     },
     EXCLUSIONS: {"": "record", ",": "incomplete", ",,,": "incomplete", ",note": "record"},

@@ -9,9 +9,9 @@ from tunelens.plans import incremental, queries
 from tunelens.plans.datasets import Datasets
 from tunelens.plans.tunes import landed_on, landing_days
 from tunelens.schemas import PROFILES
+from tunelens.sources.literals import small_frame
 from tunelens.sources.storage import Storage
 from tunelens.sources.tables import Table
-from tunelens.sources.workspace import small_frame
 
 
 class Stop(Exception):

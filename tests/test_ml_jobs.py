@@ -64,10 +64,12 @@ def test_the_evaluation_covers_about_three_rows_in_ten(spark, tiny_dir, frame):
 def test_the_saved_model_has_the_exact_weights(spark, tiny_dir, tmp_path, frame, exact):
     weights = queries.fit_holdout_model(spark, tiny_dir, output=str(tmp_path / "model"))
     expected = [
-        (slot, *position, exact.scaled_weights[slot]) for slot, position in enumerate(exact.positions)
+        (slot, feature, level, exact.scaled_weights[slot])
+        for slot, (feature, level) in enumerate(exact.positions)
     ]
     assert_same_rows(weights.where("slot >= 0").drop("weight"), expected, CLOSE)
-    assert_same_rows(weights.where("slot < 0"), [(-1, "intercept", None, exact.intercept, None)], 0.01)
+    intercept = (-1, "intercept", None, exact.intercept, None)
+    assert_same_rows(weights.where("slot < 0"), [intercept], 0.01)
 
     other = spark.newSession()
     model = Classifier.load(other, str(tmp_path / "model"))
@@ -100,13 +102,15 @@ def test_error_rates_cover_every_level(spark, tiny_dir, frame, exact):
             own = scores[levels == level]
             expected.append((feature, level, len(own), own.mean()))
     rates = queries.error_rates_by_group(spark, tiny_dir)
-    assert_same_rows(rates.select("feature", "level", "n_rows", "mean_probability"), expected, CLOSE)
+    means = rates.select("feature", "level", "n_rows", "mean_probability")
+    assert_same_rows(means, expected, CLOSE)
 
 
 def test_split_leakage(spark, tiny_dir, frame):
     keys = [f"{receiver}:{n}" for receiver, n in rows_of(frame.select(["receiver_id", "latency"]))]
     expected = []
-    for scheme, (train, test) in {"receiver": sides(frame), "row": sides(frame, in_train(keys))}.items():
+    schemes = {"receiver": sides(frame), "row": sides(frame, in_train(keys))}
+    for scheme, (train, test) in schemes.items():
         leaked = pc.sum(pc.is_in(test["receiver_id"], train["receiver_id"])).as_py()
         quality = ExactModel(train).quality(test)
         expected.append((scheme, train.num_rows, test.num_rows, leaked, *quality))
@@ -127,7 +131,7 @@ def test_cross_validation(spark, tiny_dir, frame):
 
 def test_feature_ablation(spark, tiny_dir, frame):
     expected = [
-        (group, *size_and_quality(*sides(frame), features=[f for f in FEATURES if f not in dropped]))
+        (group, *size_and_quality(*sides(frame), features=set(FEATURES) - set(dropped)))
         for group, dropped in FEATURE_GROUPS.items()
     ]
     assert_same_rows(queries.feature_ablation(spark, tiny_dir), expected, CLOSE)
@@ -137,7 +141,8 @@ def test_feature_ablation(spark, tiny_dir, frame):
 def test_counted_rows_fit_like_the_whole_telemetry_join(spark, request, archive):
     data_dir = request.getfixturevalue(archive)
     telemetry = defined_table(data_dir, "load_telemetry")
-    joined = defined_table(data_dir, "model_frame").join(telemetry, "receiver_id", join_type="inner")
+    tunes = defined_table(data_dir, "model_frame")
+    joined = tunes.join(telemetry, "receiver_id", join_type="inner")
     feature_sets = {"base": FEATURES, "with_telemetry": (*FEATURES, *TELEMETRY.numeric_columns)}
     expected = [
         (name, *size_and_quality(*sides(joined), features=features))
@@ -151,10 +156,11 @@ def test_suspects_are_the_best_unlisted_receivers_and_load_as_a_list(spark, samp
     scored = rows.append_column("p", [ExactModel(sides(rows)[0]).probabilities(rows)])
     receivers = rows_of(scored.group_by("receiver_id").aggregate([("p", "mean"), ("label", "max")]))
     known = {"", *defined_table(sample_dir, "load_exclusions")["receiver_id"].to_pylist()}
-    candidates = {name: score for name, score, label in receivers if name not in known and not label}
+    candidates = {name: score for name, score, label in receivers if not (name in known or label)}
 
     output = str(tmp_path / "proposed")
-    proposed = queries.suspected_test_receivers(spark, sample_dir, output=output).sort("place").collect()
+    ranking = queries.suspected_test_receivers(spark, sample_dir, output=output)
+    proposed = ranking.sort("place").collect()
     assert [row.place for row in proposed] == list(range(1, 101))
     scores = [row.score for row in proposed]
     assert scores == pytest.approx([candidates[row.receiver_id] for row in proposed], abs=CLOSE)
@@ -163,7 +169,8 @@ def test_suspects_are_the_best_unlisted_receivers_and_load_as_a_list(spark, samp
 
 
 def test_behaviour_alone_does_as_well_as_a_plain_regression(spark, sample_dir):
-    rows = defined_table(sample_dir, "receiver_features", "SELECT *, listed::INT AS label FROM defined")
+    rows = defined_table(sample_dir, "receiver_features")
+    rows = rows.append_column("label", rows["listed"].cast(pa.int32()))
     features, train = rows.column_names[1:-2], sides(rows)[0]
     for position, field in enumerate(rows.schema):
         if field.type == pa.float64():
@@ -172,7 +179,8 @@ def test_behaviour_alone_does_as_well_as_a_plain_regression(spark, sample_dir):
     *_, plain = size_and_quality(*sides(rows), features=features)
 
     scored = queries.behaviour_device_classifier(spark, sample_dir).toArrow()
-    assert_same_rows(scored.select(["receiver_id", "listed"]), rows.select(["receiver_id", "listed"]))
+    labels = ["receiver_id", "listed"]
+    assert_same_rows(scored.select(labels), rows.select(labels))
     test = sides(scored)[1]
     assert set(test["split"].to_pylist()) == {"test"}
     assert auc(test["listed"], test["probability"]) > plain - 0.02

@@ -18,7 +18,8 @@ from tunelens.ml.splits import split_by_key, split_by_row, train_and_test
 from tunelens.plans.datasets import Datasets
 from tunelens.schemas import ENRICHED_SCHEMA
 from tunelens.sources.exports import export_csv, read_export
-from tunelens.sources.workspace import materialize, small_frame
+from tunelens.sources.literals import small_frame
+from tunelens.sources.workspace import materialize
 
 ROWS = "label double, kind string, size int"
 FEATURES = ("kind", "size")
@@ -150,7 +151,7 @@ def test_error_rates_are_null_without_rows_of_that_label(spark):
 
 def test_loss_and_area_count_ties_and_copies(spark, like_a_cluster):
     rng = random.Random(5)
-    rows = [(float(rng.randrange(2)), rng.randrange(41) / 40, rng.randrange(1, 4)) for _ in range(200)]
+    rows = [(rng.choice([0.0, 1.0]), rng.randrange(41) / 40, rng.randint(1, 3)) for _ in range(200)]
     scored = small_frame(spark, rows, "label double, probability double, n int")
     labels, scores = zip(*((label, score) for label, score, n in rows for _ in range(n)))
     measured = evaluation.loss_and_auc(scored.withColumn("model", F.lit("m")), "model", "n")

@@ -13,7 +13,7 @@ from tunelens.operators.graph import nearest_sources, with_components
 from tunelens.operators.joins import hot_keys, spread_join
 from tunelens.operators.nearest import nearest_events
 from tunelens.operators.ordered import running_sums, runs
-from tunelens.sources.workspace import small_frame
+from tunelens.sources.literals import small_frame
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
@@ -31,7 +31,7 @@ def test_a_spread_join_gives_the_rows_of_a_plain_join(spark, how):
 
 @pytest.mark.parametrize("payload", ["id", "0"], ids=["different rows", "identical copies"])
 def test_a_hot_key_is_shared_among_tasks(spark, payload):
-    facts = spark.range(0, 9000, 1, 64).selectExpr("if(id % 3 = 0, 0, id) AS key", f"{payload} AS n")
+    facts = spark.range(0, 9000, 1, 64).selectExpr("if(id % 3 = 0, 0, id) AS key", payload)
     joined = spread_join(facts, spark.range(9000).toDF("key"), ["key"])
     placed = rows_of(joined.select("key", F.spark_partition_id()))
     tasks = Counter(task for key, task in placed if key == 0)
@@ -45,7 +45,8 @@ def test_evenly_spread_keys_are_not_hot(spark):
 
 def test_running_sums_carry_over_slice_borders(spark):
     rng = random.Random(1)
-    amounts = {key: [rng.randrange(5) for _ in range(n)] for key, n in [("a", 90), (None, 40), ("", 1)]}
+    sizes = {"a": 90, None: 40, "": 1}
+    amounts = {key: [rng.randrange(5) for _ in range(size)] for key, size in sizes.items()}
     rows = [(key, n, amount) for key, values in amounts.items() for n, amount in enumerate(values)]
     frame = small_frame(spark, rng.sample(rows, len(rows)), "key string, n int, amount int")
     expected = [
@@ -72,7 +73,8 @@ def test_runs_are_whole_across_slice_borders(spark):
         first = 0
         for run_no, (value, members) in enumerate(groupby(values), start=1):
             end = first + len(list(members))
-            previous, following = values[first - 1] if first else None, end if values[end:] else None
+            previous = values[first - 1] if first else None
+            following = end if values[end:] else None
             expected.append((key, run_no, value, previous, first, end - 1, following, end - first))
             first = end
     found = runs(frame, "key", ["time"], "value", "time", {"length": "1"})

@@ -4,9 +4,13 @@ import re
 
 import pytest
 
+from tests.support import NOON, at, event, nested_frame
 from tunelens.ml import queries as ml
 from tunelens.plans import queries as plans
+from tunelens.plans.datasets import Datasets
+from tunelens.plans.tunes import landed_on
 from tunelens.reports import queries as reports
+from tunelens.sources.events import write_event_days
 
 
 @pytest.fixture
@@ -25,6 +29,16 @@ def test_the_linear_filter_reaches_the_scan(plan, job):
     assert "EqualTo(delivery_medium,IP)" in pushed and "EqualTo(asset_class,LINEAR_TV)" in pushed
 
 
+def test_an_archive_divided_by_day_is_pruned_by_day(spark, tmp_path, capsys):
+    write_event_days(nested_frame(spark, [event(), event(time=at(days=1))]), str(tmp_path / "raw"))
+    data = Datasets(spark, str(tmp_path / "archive"))
+    data.add("tune_events", str(tmp_path / "raw"))
+    tunes = landed_on(data.tunes(), [NOON.date()])
+    tunes.explain("formatted")
+    assert re.search(r"PartitionFilters: .*landing_day#\d+ = 2017-11-28", capsys.readouterr().out)
+    assert tunes.count() == 1
+
+
 def test_only_the_needed_struct_leaves_are_read(plan):
     (schema,) = re.findall(r"ReadSchema: .*", plan(reports.tune_quality_by_firmware))
     assert "firmware_version" in schema
@@ -32,7 +46,8 @@ def test_only_the_needed_struct_leaves_are_read(plan):
 
 
 def test_filters_on_fields_do_not_split_a_line_again(plan):
-    unfiltered, filtered = plan(reports.startup_by_player_flags), plan(reports.startup_phase_breakdown)
+    unfiltered = plan(reports.startup_by_player_flags)
+    filtered = plan(reports.startup_phase_breakdown)
     assert filtered.count("split(") == unfiltered.count("split(")
 
 

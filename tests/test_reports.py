@@ -49,7 +49,8 @@ def test_reach_is_within_a_few_percent(spark, sample_dir):
         GROUP BY company_name, ROLLUP (landing_day)
         """,
     )
-    estimates = {row[:3]: row[3] for row in rows_of(reports.approx_network_reach(spark, sample_dir))}
+    reach = reports.approx_network_reach(spark, sample_dir)
+    estimates = {row[:3]: row[3] for row in rows_of(reach)}
     assert estimates == pytest.approx({row[:3]: row[3] for row in rows_of(exact)}, rel=0.03)
 
 

@@ -13,9 +13,10 @@ from tunelens.errors import EmptyInputError
 from tunelens.plans.datasets import VIEW_KEYS, Datasets, release_views
 from tunelens.sources.events import read_event_day, write_event_days
 from tunelens.sources.exports import export_and_count, export_csv, read_export
+from tunelens.sources.literals import small_frame
 from tunelens.sources.storage import Storage
 from tunelens.sources.tables import Table
-from tunelens.sources.workspace import materialize, shared_root, small_frame
+from tunelens.sources.workspace import materialize, shared_root
 
 MONDAY, TUESDAY = date(2017, 11, 27), date(2017, 11, 28)
 DAY_SCHEMA = "landing_day date, n int"

@@ -24,8 +24,8 @@ from tunelens.ml.frame import CATEGORIES
 from tunelens.plans.datasets import Datasets
 from tunelens.schemas import PROFILES, TELEMETRY
 from tunelens.session import settings
+from tunelens.sources.literals import small_frame
 from tunelens.sources.tables import Table
-from tunelens.sources.workspace import small_frame
 from tunelens.streaming import health, ingest, pairs, queries, sessions, verdicts
 from tunelens.streaming.runtime import event_stream, finish, line_stream
 
@@ -51,7 +51,8 @@ class Site:
         for number in range(max(len(events), len(lines))):
             for inbox, batches, schema in (("events", events, EVENTS), ("lines", lines, LINES)):
                 if batches[number:]:
-                    write_parquet(self.folder / inbox / f"{number}.parquet", batches[number], schema)
+                    file = self.folder / inbox / f"{number}.parquet"
+                    write_parquet(file, batches[number], schema)
             finish(start())
             if number == crash_after:
                 self.forget_that_batch_finished(number)
@@ -101,7 +102,9 @@ def test_telemetry_and_its_quarantine_survive_a_crash(spark, tmp_path, awkward_d
     malformed = defined_table(
         awkward_dir,
         "rejected_lines",
-        "SELECT * EXCLUDE source FROM defined WHERE source = 'telemetry_lines' AND reason <> 'short'",
+        """
+        SELECT * EXCLUDE source FROM defined WHERE source = 'telemetry_lines' AND reason <> 'short'
+        """,
     )
     assert_same_rows(ingest.read_quarantine(spark, site.output), malformed)
 
@@ -172,7 +175,8 @@ def test_health_says_so_if_files_come_far_out_of_order(spark, tmp_path):
 
 def test_verdicts_survive_a_crash_and_compaction(spark, tmp_path, awkward_dir):
     site, profiles = Site(spark, tmp_path), Datasets(spark, awkward_dir).records(PROFILES)
-    always = TrainingSet(small_frame(spark, [(1.0, 5)], "label double, latency int"), ["latency"]).fit()
+    only_positive = small_frame(spark, [(1.0, 5)], "label double, latency int")
+    always = TrainingSet(only_positive, ["latency"]).fit()
     receiver, n_profiles = profiles.distinct().groupBy("receiver_id").count().first()
     site.run(
         lambda: verdicts.start_receiver_verdicts(

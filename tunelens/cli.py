@@ -19,15 +19,11 @@ from tunelens.plans import daily
 from tunelens.plans import queries as plan_queries
 from tunelens.plans.datasets import Datasets
 from tunelens.reports import queries as report_queries
-from tunelens.schemas import LAYOUTS
 from tunelens.session import session_builder
-from tunelens.sources.archive import read_numbered_lines
-from tunelens.sources.events import read_all_events
+from tunelens.sources.archive import RAW_TABLES, Archive
 from tunelens.sources.tables import write_once
 from tunelens.streaming import queries as stream_queries
 
-_EVENT_TABLE = "tune_events"
-
 # How the keyword arguments of the jobs are spelt on the command line.
 _OPTIONS: dict[str, dict[str, Any]] = {
     "day": {"type": date.fromisoformat, "help": "the landing day, as YYYY-MM-DD"},
@@ -65,9 +61,7 @@ def _study(spark: SparkSession, day: date, output: str, strict: bool, **inputs:
 
 def _archive(spark: SparkSession, table: str, source: str, data_dir: str) -> DataFrame:
     """Add one raw input to an archive folder, as the Parquet table that the jobs read."""
-    read = read_all_events if table == _EVENT_TABLE else read_numbered_lines
-    stored = write_once(read(spark, source), f"{data_dir}/{table}.parquet")
-    return stored.selectExpr("count(*) AS n_rows")
+    return Archive(spark, data_dir).add(table, source).selectExpr("count(*) AS n_rows")
 
 
 def _sql(spark: SparkSession, data_dir: str, statement: str) -> DataFrame:
@@ -97,7 +91,7 @@ def _parser() -> argparse.ArgumentParser:
     study.add_argument("--strict", **_OPTIONS["strict"])
 
     archive = add("archive", _archive)
-    archive.add_argument("table", choices=[_EVENT_TABLE, *(each.line_table for each in LAYOUTS)])
+    archive.add_argument("table", choices=RAW_TABLES)
     archive.add_argument("source", help="the folder above the raw files")
     archive.add_argument("data_dir", help="the archive folder")
 

@@ -35,5 +35,4 @@ def is_double(text: str) -> str:
 
 def trimmed_or_null(text: str) -> str:
     """Text without padding at either end, or null if nothing else is left."""
-    padded = f"ascii({text}) <= 32 OR ascii(right({text}, 1)) <= 32"
-    return f"if({padded}, nullif(trim(BOTH {_PADDING_CHARACTERS} FROM {text}), ''), {text})"
+    return f"nullif(trim(BOTH {_PADDING_CHARACTERS} FROM {text}), '')"

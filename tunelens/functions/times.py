@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+HOUR = 3600
+
 LANDING_DAY = "CAST(landed_at AS date)"
 
 # A box's clock is believed if it is at most this far from the time at which the event landed.
-TIMELY_SECONDS = 2 * 3600
+TIMELY_SECONDS = 2 * HOUR
 IS_TIMELY = f"((abs(event_time - landed_at) <= INTERVAL {TIMELY_SECONDS} SECONDS) IS TRUE)"
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from tunelens.ml.encoding import fit_encoder, vector_blocks
 from tunelens.ml.frame import FEATURES
+from tunelens.sources.literals import small_frame
 from tunelens.sources.storage import Storage
-from tunelens.sources.workspace import materialize, small_frame
+from tunelens.sources.workspace import materialize
 
 THRESHOLD = 0.5
 
@@ -124,7 +125,9 @@ class TrainingSet:
         return (self._total - self._squares / self._total) / (self._total - 1)
 
 
-def _without_summary(model: LogisticRegressionModel, spark: SparkSession) -> LogisticRegressionModel:
+def _without_summary(
+    model: LogisticRegressionModel, spark: SparkSession
+) -> LogisticRegressionModel:
     """Drop the training summary, which would carry the whole session into every scoring task.
 
     Spark 4.1 cannot even serialise a session once anything in it has used an `Observation`.

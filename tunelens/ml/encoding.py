@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from tunelens.functions.columns import as_rows, named
 from tunelens.ml.splits import IS_TEST, IS_TRAIN
 from tunelens.operators.ordered import running_sums
-from tunelens.sources.workspace import materialize, small_frame
+from tunelens.sources.literals import small_frame
+from tunelens.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 

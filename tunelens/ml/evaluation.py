@@ -12,8 +12,11 @@ from tunelens.operators.ordered import running_sums
 CONFUSION_SCHEMA = "label double, prediction double, n bigint, n_test bigint, accuracy double"
 FAIRNESS_FEATURES = ("ethnic_roll_up", "state", "device_type")
 
-# For the loss, probabilities are kept this far from 0 and 1, where it would be infinite.
-_CLIP = 1e-6
+# For the loss, probabilities are kept a millionth from 0 and 1, where it would be infinite.
+_CLIPPED = "least(greatest(probability, 1e-6), 1 - 1e-6)"
+_MEAN_LOSS = (
+    f"-sum(positive * ln({_CLIPPED}) + negative * ln(1 - {_CLIPPED})) / sum(positive + negative)"
+)
 
 
 def confusion_matrix(scored: DataFrame) -> DataFrame:
@@ -68,7 +71,7 @@ def threshold_curve(scored: DataFrame) -> DataFrame:
 def error_rates(scored: DataFrame, features: Sequence[str] = FAIRNESS_FEATURES) -> DataFrame:
     """False alarms and misses for each level of some categories, to see whom the model wrongs."""
     return (
-        scored.selectExpr("label", "probability", "prediction", as_rows(features, "feature", "level"))
+        scored.selectExpr("*", as_rows(features, "feature", "level"))
         .groupBy("feature", "level")
         .agg(
             *named(
@@ -82,25 +85,30 @@ def error_rates(scored: DataFrame, features: Sequence[str] = FAIRNESS_FEATURES)
     )
 
 
+def log_loss(scored: DataFrame, by: str, copies: str = "1") -> DataFrame:
+    """The mean natural-log loss for each value of `by`; a row stands for `copies` equal ones."""
+    return _by_label(scored, by, copies).groupBy(by).agg(*named(log_loss=_MEAN_LOSS))
+
+
 def loss_and_auc(scored: DataFrame, by: str, copies: str = "1") -> DataFrame:
-    """The mean log loss and the exact area under the ROC curve for each value of `by`.
+    """`log_loss` and the exact area under the ROC curve, which is null without both labels.
 
-    The area is null unless both labels occur. It needs the scores in order, which is done in
-    balanced slices rather than in one task.
+    The area needs the scores in order, which is done in balanced slices rather than in one task.
     """
-    per_score = scored.groupBy(by, "probability").agg(
-        *named(positive=f"sum(label * {copies})", negative=f"sum((1 - label) * {copies})")
+    per_score = (
+        _by_label(scored, by, copies)
+        .groupBy(by, "probability")
+        .agg(*named(positive="sum(positive)", negative="sum(negative)"))
     )
-    clipped = f"least(greatest(probability, {_CLIP}D), 1 - {_CLIP}D)"
-    loss = f"-positive * ln({clipped}) - negative * ln(1 - {clipped})"
-    wins = "positive * (negatives_so_far - negative / 2)"
+    wins = "sum(positive * (negatives_so_far - negative / 2))"
     return (
         running_sums(per_score, [by], ["probability"], {"negatives": "negative"})
         .groupBy(by)
-        .agg(
-            *named(
-                log_loss=f"sum({loss}) / sum(positive + negative)",
-                auc=f"try_divide(sum({wins}), sum(positive) * sum(negative))",
-            )
-        )
+        .agg(*named(log_loss=_MEAN_LOSS, auc=f"try_divide({wins}, sum(positive) * sum(negative))"))
+    )
+
+
+def _by_label(scored: DataFrame, by: str, copies: str) -> DataFrame:
+    return scored.selectExpr(
+        by, "probability", f"label * {copies} AS positive", f"(1 - label) * {copies} AS negative"
     )

@@ -1,18 +1,18 @@
-"""Comparisons of splits, penalties and feature sets. The fits of one comparison run side by side."""
+"""Comparisons of splits, penalties and feature sets, whose fits run side by side."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import product
 from statistics import fmean
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from tunelens.functions.columns import named
 from tunelens.ml.classifier import Classifier, TrainingSet
 from tunelens.ml.encoding import vector_size
-from tunelens.ml.evaluation import loss_and_auc
+from tunelens.ml.evaluation import log_loss, loss_and_auc
 from tunelens.ml.frame import FEATURES
 from tunelens.ml.splits import IS_TEST, IS_TRAIN, hash_value, split_by_key
 from tunelens.ml.training import HOLDOUT_PENALTY
@@ -20,7 +20,8 @@ from tunelens.operators.joins import spread_join, union_all
 from tunelens.plans.enrichment import combine_telemetry
 from tunelens.schemas import TELEMETRY
 from tunelens.session import concurrently
-from tunelens.sources.workspace import materialize, small_frame
+from tunelens.sources.literals import small_frame
+from tunelens.sources.workspace import materialize
 
 FEATURE_GROUPS = {
     "none": (),
@@ -36,12 +37,24 @@ _SIZE_AND_QUALITY = "vector_size int, n_train bigint, n_test bigint, log_loss do
 
 @dataclass(frozen=True)
 class Trial:
-    """Rows with a `split`, the features to learn from, and how many copies each row stands for."""
+    """Rows with a `split`, the features to learn from, and the copies each row stands for."""
 
     rows: DataFrame
     features: Sequence[str] = FEATURES
     copies: str = "1"
 
+    def training_set(self) -> TrainingSet:
+        return TrainingSet(self.rows.where(IS_TRAIN), self.features, self.copies)
+
+    def sizes(self) -> tuple[int, int]:
+        """The train and the test rows, copies included."""
+        sums = (f"coalesce(sum(if({side}, {self.copies}, 0)), 0)" for side in (IS_TRAIN, IS_TEST))
+        return tuple(self.rows.selectExpr(*sums).first())
+
+    def test_scores(self, model: Classifier) -> DataFrame:
+        scored = model.score(self.rows.where(IS_TEST))
+        return scored.selectExpr("label", "probability", f"{self.copies} AS copies")
+
 
 @dataclass(frozen=True)
 class Outcome:
@@ -50,8 +63,8 @@ class Outcome:
     vector_size: int
     n_train: int
     n_test: int
-    log_loss: float | None
-    auc: float | None
+    log_loss: float | None = None
+    auc: float | None = None
 
     @property
     def quality(self) -> tuple[float | None, float | None]:
@@ -60,44 +73,38 @@ class Outcome:
 
 
 def run_trials(
-    trials: Sequence[Trial], penalties: Sequence[float] = (HOLDOUT_PENALTY,)
+    trials: Sequence[Trial],
+    penalties: Sequence[float] = (HOLDOUT_PENALTY,),
+    measure: Callable[[DataFrame, str, str], DataFrame] = loss_and_auc,
 ) -> list[Outcome]:
     """Fit every trial with every penalty; the outcomes come trial by trial.
 
     Each trial is encoded once, and all the fits are measured in one query.
     """
     spark = trials[0].rows.sparkSession
+    sizes = concurrently(spark, Trial.sizes, trials)
+    training_sets = concurrently(spark, Trial.training_set, trials)
 
-    def prepare(trial: Trial) -> tuple[Trial, TrainingSet, Sequence[int]]:
-        sizes = (f"coalesce(sum(if({s}, {trial.copies}, 0)), 0)" for s in (IS_TRAIN, IS_TEST))
-        training = TrainingSet(trial.rows.where(IS_TRAIN), trial.features, trial.copies)
-        return trial, training, trial.rows.selectExpr(*sizes).first()
-
-    fits = list(product(concurrently(spark, prepare, trials), penalties))
-
-    def fit_and_score(number: int) -> tuple[Classifier, Sequence[int], DataFrame]:
-        (trial, training, sizes), penalty = fits[number]
-        model = training.fit(penalty)
-        scored = model.score(trial.rows.where(IS_TEST)).selectExpr(
-            f"{number} AS fit", "label", "probability", f"{trial.copies} AS copies"
-        )
-        return model, sizes, scored
+    def fit_and_score(number: int) -> tuple[Classifier, DataFrame]:
+        trial, penalty = divmod(number, len(penalties))
+        model = training_sets[trial].fit(penalties[penalty])
+        return model, trials[trial].test_scores(model).selectExpr("*", f"{number} AS fit")
 
-    results = concurrently(spark, fit_and_score, range(len(fits)))
-    quality = loss_and_auc(union_all(scored for _, _, scored in results), "fit", "copies")
-    measured = {row.fit: (row.log_loss, row.auc) for row in quality.collect()}
+    fits = concurrently(spark, fit_and_score, range(len(trials) * len(penalties)))
+    quality = measure(union_all(scores for _, scores in fits), "fit", "copies")
+    measured = {row.pop("fit"): row for row in map(Row.asDict, quality.collect())}
     return [
         Outcome(
             vector_size(model.pipeline),
-            *sizes,
-            *(measured[number] if model.saw_both_labels and number in measured else (None, None)),
+            *sizes[number // len(penalties)],
+            **(measured.get(number, {}) if model.saw_both_labels else {}),
         )
-        for number, (model, sizes, _) in enumerate(results)
+        for number, (model, _) in enumerate(fits)
     ]
 
 
 def split_leakage(frame: DataFrame) -> DataFrame:
-    """How much a split that scatters a receiver's rows flatters the model, against whole receivers."""
+    """Held-out quality when whole receivers are held out, and when their rows are scattered."""
     keys = {"receiver": "receiver_id", "row": "concat(receiver_id, ':', latency)"}
     trials = [Trial(split_by_key(frame, key)) for key in keys.values()]
     rows = [
@@ -119,7 +126,8 @@ def cross_validate(
         Trial(frame.selectExpr("*", f"if({fold_of_row} = {fold}, 'test', 'train') AS split"))
         for fold in range(folds)
     ]
-    outcomes = dict(zip(product(range(folds), penalties), run_trials(trials, penalties), strict=True))
+    fits = product(range(folds), penalties)
+    outcomes = dict(zip(fits, run_trials(trials, penalties, log_loss), strict=True))
 
     losses: dict[float, list[float]] = {}
     for (_, penalty), outcome in outcomes.items():

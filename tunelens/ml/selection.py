@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tunelens.functions.columns import as_rows, named
 from tunelens.ml.frame import CATEGORIES, NUMBERS
-from tunelens.sources.workspace import small_frame
+from tunelens.sources.literals import small_frame
 
 DRIFT_FEATURES = ("device_type", "tune_status", "status_message", "firmware_version")
 
@@ -24,7 +24,8 @@ def correlations(frame: DataFrame, variables: Sequence[str] = ("label", *NUMBERS
         return f"if({both_vary}, least(greatest({quotient}, -1D), 1D), NULL)"
 
     pairs = ", ".join(
-        f"struct('{a}', '{b}', count(*), {coefficient(a, b)})" for a, b in combinations(variables, 2)
+        f"struct('{a}', '{b}', count(*), {coefficient(a, b)})"
+        for a, b in combinations(variables, 2)
     )
     return frame.selectExpr(f"array({pairs}) AS pairs").selectExpr(
         "inline(pairs) AS (feature_a, feature_b, n_rows, correlation)"

@@ -58,7 +58,8 @@ def nearest_sources(
     `sources` holds distinct nodes. Components of bounded size are searched inside tasks, many to
     a task, at no cost per hop. Larger ones are searched by the whole cluster, a hop at a time.
     """
-    flagged = spread_join(memberships, sources.selectExpr("node", "true AS start"), ["node"], "left")
+    starts = sources.selectExpr("node", "true AS start")
+    flagged = spread_join(memberships, starts, ["node"], "left")
     members = materialize(with_components(flagged, memberships))
     sizes = materialize(
         members.groupBy("component")
@@ -104,15 +105,14 @@ def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
 def _search_in_tasks(members: DataFrame, n_batches: int) -> DataFrame:
     # Nested, so that it travels to the workers by value and they need not have this package.
     def breadth_first(batch):
-        links_of, nodes_of, frontier = {}, {}, {}
+        links_of, nodes_of, seen = {}, {}, set()
         for node, link, start in zip(*(batch[c].to_pylist() for c in ("node", "link", "start"))):
             links_of.setdefault(node, []).append(link)
             nodes_of.setdefault(link, []).append(node)
             if start:
-                frontier[node] = node
+                seen.add(node)
         # The queue stays ordered by (hops, source), so the first visit to a node is the best.
-        queue = [(node, 0, node) for node in sorted(frontier)]
-        seen = set(frontier)
+        queue = [(node, 0, node) for node in sorted(seen)]
         for node, hops, source in queue:
             for link in links_of[node]:
                 new = [other for other in nodes_of.pop(link, ()) if other not in seen]

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunelens.sources.workspace import small_frame
+from tunelens.sources.literals import small_frame
 
 # A key is split into pieces of at most this fraction of an average shuffle partition.
 _PIECES_PER_PARTITION = 4

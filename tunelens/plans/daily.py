@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import operator
 from dataclasses import dataclass
 from datetime import date
 
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tunelens.ml.evaluation import CONFUSION_SCHEMA, confusion_matrix
 from tunelens.ml.splits import IS_TEST
 from tunelens.ml.training import train_and_score
-from tunelens.plans.enrichment import count_combined, enrich
+from tunelens.plans.enrichment import combine_telemetry, count_combined, enrich
 from tunelens.plans.tunes import distinct_tunes, flatten, linear_tunes
 from tunelens.schemas import (
     ACCOUNTS,
@@ -26,9 +27,11 @@ from tunelens.session import concurrently
 from tunelens.sources import delimited
 from tunelens.sources.events import day_folder, read_event_day
 from tunelens.sources.exports import export_csv, read_export
+from tunelens.sources.literals import small_frame
 from tunelens.sources.storage import Storage
-from tunelens.sources.views import release
-from tunelens.sources.workspace import materialize, small_frame
+from tunelens.sources.tables import write_once
+from tunelens.sources.views import publish
+from tunelens.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -68,68 +71,78 @@ def run_day(
         confusion_matrix     one CSV file
 
     A rerun overwrites none of them and goes on from those that exist. With `strict`, a malformed
-    line or an empty input fails the run.
+    line or an empty input fails the run. The five extracts, `enriched`, and its join to the
+    telemetry, `combined`, stay published as SQL views.
     """
-    folder = f"{output.rstrip('/')}/{day}"
-    storage = Storage(spark, folder)
+    run = _DayRun(spark, inputs, day, f"{output.rstrip('/')}/{day}", strict)
+    loaded = dict(zip(LAYOUTS, concurrently(spark, run.load, LAYOUTS), strict=True))
+    run.export(loaded[ACCOUNTS], "accounts")
 
-    def load(layout: Layout) -> DataFrame:
-        quarantine = f"{folder}/quarantine/{layout.name}"
-        return delimited.load(
-            spark,
-            inputs.text_path(layout, day),
-            layout,
-            strict=strict,
-            allow_empty=not strict,
-            quarantine=None if storage.exists(quarantine) else quarantine,
-        )
-
-    def export(rows: DataFrame, name: str) -> None:
-        if not storage.exists(f"{folder}/{name}"):
-            export_csv(rows, f"{folder}/{name}")
-
-    try:
-        loaded = dict(zip(LAYOUTS, concurrently(spark, load, LAYOUTS), strict=True))
-        export(loaded[ACCOUNTS], "accounts")
-
-        # Avro is decoded row by row, so it is read once and the later passes use a Parquet copy.
-        events = read_event_day(spark, inputs.events, day, allow_empty=not strict)
-        tunes = materialize(flatten(linear_tunes(events)).selectExpr(*TUNE_FIELDS))
-        enriched = _stored_enriched(storage, folder, tunes, loaded[PROFILES])
-        export(enriched, "enriched")
-
-        counted = {f"n_{layout.name}": records for layout, records in loaded.items()} | {
-            "n_linear_tunes": tunes,
-            "n_distinct_tunes": distinct_tunes(tunes),
-            "n_enriched": enriched,
-        }
-        sizes = concurrently(spark, lambda rows: rows.count(), counted.values())
-        counts = dict(zip(counted, sizes, strict=True))
-        counts["n_combined"] = count_combined(enriched, loaded[TELEMETRY])
-    finally:
-        release(spark, *(layout.name for layout in LAYOUTS))
+    tunes = run.linear_tunes()
+    enriched = publish(run.enriched(tunes, loaded[PROFILES]), "enriched")
+    run.export(enriched, "enriched")
+    publish(combine_telemetry(enriched, loaded[TELEMETRY]), "combined")
 
     scored = train_and_score(enriched)
     cells = confusion_matrix(scored.where(IS_TEST)).collect()
-    export(small_frame(spark, cells, CONFUSION_SCHEMA), "confusion_matrix")
+    run.export(small_frame(spark, cells, CONFUSION_SCHEMA), "confusion_matrix")
     log.info("confusion matrix of %s: %s", day, {(c.label, c.prediction): c.n for c in cells})
 
-    counts |= {"n_model_rows": scored.count(), "n_test": cells[0].n_test}
-    schema = f"run_day date, {', '.join(f'{name} bigint' for name in counts)}, accuracy double"
-    return small_frame(spark, [(day, *counts.values(), cells[0].accuracy)], schema)
+    counters = {f"n_{layout.name}": records.count for layout, records in loaded.items()} | {
+        "n_linear_tunes": tunes.count,
+        "n_distinct_tunes": distinct_tunes(tunes).count,
+        "n_enriched": enriched.count,
+        "n_combined": lambda: count_combined(enriched, loaded[TELEMETRY]),
+        "n_model_rows": scored.count,
+        "n_test": scored.where(IS_TEST).count,
+    }
+    counts = concurrently(spark, operator.call, counters.values())
+    for records in loaded.values():
+        records.unpersist()
+    schema = f"run_day date, {', '.join(f'{name} bigint' for name in counters)}, accuracy double"
+    return small_frame(spark, [(day, *counts, cells[0].accuracy)], schema)
 
 
-def _stored_enriched(
-    storage: Storage, folder: str, tunes: DataFrame, profiles: DataFrame
-) -> DataFrame:
-    """The day's enriched tunes. Whatever an earlier run finished wins over the inputs."""
-    spark = tunes.sparkSession
-    typed, exported = f"{folder}/enriched_parquet", f"{folder}/enriched"
-    if not storage.exists(typed):
-        if storage.exists(exported):
-            rows = read_export(spark, exported, ENRICHED_SCHEMA)
-        else:
-            rows = enrich(tunes, profiles)
-        with storage.publishing(typed) as staging:
-            rows.write.parquet(staging)
-    return spark.read.schema(ENRICHED_SCHEMA).parquet(typed)
+@dataclass(frozen=True)
+class _DayRun:
+    """The steps that touch files. Each leaves alone what an earlier run has finished."""
+
+    spark: SparkSession
+    inputs: RawInputs
+    day: date
+    folder: str
+    strict: bool
+
+    def load(self, layout: Layout) -> DataFrame:
+        return delimited.load(
+            self.spark,
+            self.inputs.text_path(layout, self.day),
+            layout,
+            strict=self.strict,
+            allow_empty=not self.strict,
+            quarantine=self._unwritten(f"quarantine/{layout.name}"),
+        )
+
+    def linear_tunes(self) -> DataFrame:
+        """Avro is decoded row by row, so it is read once and later passes use a Parquet copy."""
+        root = self.inputs.events
+        events = read_event_day(self.spark, root, self.day, allow_empty=not self.strict)
+        return materialize(flatten(linear_tunes(events)).selectExpr(*TUNE_FIELDS))
+
+    def enriched(self, tunes: DataFrame, profiles: DataFrame) -> DataFrame:
+        """The day's enriched tunes. What an earlier run has written wins over the inputs."""
+        if not (typed := self._unwritten("enriched_parquet")):
+            return self.spark.read.parquet(f"{self.folder}/enriched_parquet")
+        if self._unwritten("enriched"):
+            return write_once(enrich(tunes, profiles), typed)
+        exported = read_export(self.spark, f"{self.folder}/enriched", ENRICHED_SCHEMA)
+        return write_once(exported, typed)
+
+    def export(self, rows: DataFrame, name: str) -> None:
+        if target := self._unwritten(name):
+            export_csv(rows, target)
+
+    def _unwritten(self, name: str) -> str | None:
+        """The path of an output that does not exist yet; None if it does."""
+        path = f"{self.folder}/{name}"
+        return None if Storage(self.spark, path).exists(path) else path

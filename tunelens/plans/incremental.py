@@ -80,7 +80,7 @@ def merge_receiver_days(table: Table, events: DataFrame) -> list[date]:
 
 
 def receiver_state(table: Table) -> DataFrame:
-    """Each receiver's first and last sighting, and its model, firmware and addresses at the last."""
+    """Each receiver's first and last sighting, with its model, firmware and addresses then."""
     return table.read().selectExpr(
         "receiver_id",
         "first_seen",

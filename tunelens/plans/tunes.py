@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunelens.functions.measures import HAS_RECEIVER
-from tunelens.functions.times import LANDING_DAY
 from tunelens.operators.joins import spread_join
 from tunelens.schemas import EVENT_IDENTITY, TUNE_FIELDS, TUNE_PATHS
+from tunelens.sources.events import with_landing_day
 
 
 def linear_tunes(
@@ -25,9 +25,8 @@ def linear_tunes(
 
 def flatten(events: DataFrame) -> DataFrame:
     """Events with their `landing_day`, and with struct fields under their leaf names."""
-    return events.selectExpr(
-        f"{LANDING_DAY} AS landing_day", "event_id", "event_time", "landed_at", *TUNE_PATHS
-    )
+    columns = ("landing_day", "event_id", "event_time", "landed_at", *TUNE_PATHS)
+    return with_landing_day(events).selectExpr(*columns)
 
 
 def landed_on(rows: DataFrame, days: Iterable[date]) -> DataFrame:

@@ -14,7 +14,7 @@ _SKETCH_BITS = 14
 
 
 def reach_sketches(tunes: DataFrame) -> DataFrame:
-    """For each network and day, its successful tunes and a HyperLogLog sketch of their receivers."""
+    """Each network's successful tunes per day, with a HyperLogLog sketch of their receivers."""
     return (
         tunes.where(f"{SUCCEEDED} AND {HAS_RECEIVER}")
         .groupBy("company_name", "landing_day")

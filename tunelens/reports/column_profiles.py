@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import IntegralType, NumericType, StructField
 
 from tunelens.functions.columns import named
-from tunelens.sources.workspace import small_frame
+from tunelens.sources.literals import small_frame
 
 # Values are grouped in the widest type of their own family, so that no two of them merge.
 _FAMILIES = {"text": "string", "whole": "bigint", "fraction": "double"}
@@ -37,7 +37,8 @@ def value_profile(rows: DataFrame) -> DataFrame:
             mean_value="try_divide(sum(number * count), sum(count) FILTER (WHERE NOT missing))",
         )
     )
-    names = small_frame(rows.sparkSession, enumerate(rows.columns), "position int, column_name string")
+    schema = "position int, column_name string"
+    names = small_frame(rows.sparkSession, enumerate(rows.columns), schema)
     return (
         names.join(profile, "position", "left")
         .drop("position")

@@ -1,4 +1,4 @@
-"""Receivers that are tied together by a shared account or a shared box, over chains of any length."""
+"""Receivers tied together by a shared account or a shared box, over chains of any length."""
 
 from __future__ import annotations
 
@@ -44,10 +44,8 @@ def hops_to_listed(devices: DataFrame, exclusions: DataFrame) -> DataFrame:
 
 def _ties(devices: DataFrame) -> DataFrame:
     """Distinct (node, link) rows, and exactly one with a null link for each receiver."""
-    links = (
-        "'account:' || nullif(account_number, ''), 'device:' || nullif(physical_device_id, ''), NULL"
-    )
+    links = "'account:' || nullif(account_number, ''), 'device:' || nullif(physical_device_id, '')"
     ties = devices.where(HAS_RECEIVER).selectExpr(
-        "receiver_id AS node", f"explode(array({links})) AS link"
+        "receiver_id AS node", f"explode(array({links}, NULL)) AS link"
     )
     return materialize(ties.distinct())

@@ -124,7 +124,7 @@ def source_coverage(
 
 
 def profile_conflicts(profiles: DataFrame) -> DataFrame:
-    """Receivers with differing profiles, which multiply enriched rows and can disagree on labels."""
+    """Receivers with differing profiles, which multiply enriched rows and can mix labels."""
     differing = ", ".join(
         f"if(min({name}) <> max({name}), '{name}', NULL)" for name in PROFILE_ATTRIBUTES
     )
@@ -145,7 +145,7 @@ def profile_conflicts(profiles: DataFrame) -> DataFrame:
 
 
 def label_audit(profiles: DataFrame, exclusions: DataFrame, telemetry: DataFrame) -> DataFrame:
-    """Whether each profiled receiver is a test device by its profile, the list and its own claim."""
+    """Whether each profiled receiver is a test device by its profile, the list and itself."""
     labels = (
         profiles.where(HAS_RECEIVER)
         .groupBy("receiver_id")

@@ -33,7 +33,7 @@ def failure_streaks(tunes: DataFrame, min_length: int = 3) -> DataFrame:
 
 
 def firmware_history(events: DataFrame) -> DataFrame:
-    """Each period that a receiver spent on one firmware; going back to a version starts a new one."""
+    """Each period that a receiver spent on one firmware; a rollback starts a new one."""
     moments = (
         events.where(f"{HAS_RECEIVER} AND event_time IS NOT NULL AND firmware_version IS NOT NULL")
         .groupBy("receiver_id", "event_time", "firmware_version")

@@ -6,6 +6,6 @@ SELECT device_type, listed, count(*) AS n_tunes,
        avg(latency) FILTER (latency >= 0) AS mean_latency,
        stddev_samp(latency) FILTER (latency >= 0) AS sd_latency
 FROM (SELECT *,
-             (nullif(receiver_id, '') IN (SELECT receiver_id FROM load_exclusions)) IS TRUE AS listed
+             (nullif(receiver_id, '') IN (FROM load_exclusions)) IS TRUE AS listed
       FROM tunes)
 GROUP BY device_type, listed

@@ -19,13 +19,11 @@ from tunelens.functions.measures import (
     mean_parts,
     measured,
 )
-from tunelens.functions.times import from_epoch_second, time_slot
+from tunelens.functions.times import HOUR, from_epoch_second, time_slot
 from tunelens.operators.joins import null_safe_join, spread_join, union_all
 from tunelens.operators.ordered import running_sums
 from tunelens.plans.tunes import with_listed
-from tunelens.sources.workspace import small_frame
-
-_HOUR = 3600
+from tunelens.sources.literals import small_frame
 
 
 def by_firmware(tunes: DataFrame) -> DataFrame:
@@ -126,7 +124,8 @@ def listed_versus_production(tunes: DataFrame, exclusions: DataFrame) -> DataFra
     # The squared deviations within receivers, plus those between the receivers' means.
     mean = mean_of_parts("latency")
     within = "sum(latency_variance * latency_count)"
-    between = f"sum(latency_sum * try_divide(latency_sum, latency_count)) - sum(latency_sum) * {mean}"
+    own_mean = "try_divide(latency_sum, latency_count)"
+    between = f"sum(latency_sum * {own_mean}) - sum(latency_sum) * {mean}"
     return (
         with_listed(per_receiver, exclusions.where(HAS_RECEIVER))
         .groupBy("device_type", "listed")
@@ -157,7 +156,8 @@ def top_failure_messages(tunes: DataFrame, top: int = 5) -> DataFrame:
         )
         .where(f"place <= {top}")
     )
-    return null_safe_join(ranked, failures.groupBy("device_type").count(), ["device_type"]).selectExpr(
+    totals = failures.groupBy("device_type").count()
+    return null_safe_join(ranked, totals, ["device_type"]).selectExpr(
         "device_type",
         "place",
         "status_message",
@@ -199,11 +199,11 @@ def host_failure_spikes(
     )
     return (
         tunes.where("hostname IS NOT NULL AND event_time IS NOT NULL")
-        .groupBy("hostname", *named(hour=time_slot("event_time", _HOUR)))
+        .groupBy("hostname", *named(hour=time_slot("event_time", HOUR)))
         .agg(*named(n_tunes="count(*)", n_failures=N_FAILURES))
         .selectExpr(
             "hostname",
-            f"{from_epoch_second(f'hour * {_HOUR}')} AS hour_start",
+            f"{from_epoch_second(f'hour * {HOUR}')} AS hour_start",
             "n_tunes",
             "n_failures",
             f"coalesce(sum(n_tunes) {base}, 0) AS base_tunes",

@@ -7,21 +7,30 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tunelens.functions.columns import named
-from tunelens.schemas import EVENT_SCHEMA, HOUSEHOLD_SCHEMA, LINE_SCHEMA, Layout
+from tunelens.schemas import EVENT_SCHEMA, HOUSEHOLD_SCHEMA, LAYOUTS, LINE_SCHEMA, Layout
 from tunelens.sources import delimited
+from tunelens.sources.events import read_all_events, with_landing_day
 from tunelens.sources.storage import Storage
+from tunelens.sources.tables import write_once
 from tunelens.sources.workspace import materialize
 
+EVENT_TABLE = "tune_events"
+RAW_TABLES = (EVENT_TABLE, *(layout.line_table for layout in LAYOUTS))
+
 
 class Archive:
-    """Reads `tune_events`, `households` and the five tables of lines in `folder`."""
+    """Reads `tune_events`, `households` and the five tables of lines in `folder`.
+
+    Each is a Parquet file or folder called <table>.parquet. If the events are divided by
+    `landing_day`, jobs about some days read only those.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder.rstrip("/")
 
     def events(self) -> DataFrame:
-        return self._table("tune_events", EVENT_SCHEMA)
+        return self._table(EVENT_TABLE, EVENT_SCHEMA)
 
     def households(self) -> DataFrame:
         return self._table("households", HOUSEHOLD_SCHEMA)
@@ -41,8 +50,18 @@ class Archive:
         """An extract's typed records; `keep` may name `file_path` and `line_no`."""
         return delimited.records(self.classified(layout), layout, keep)
 
+    def add(self, table: str, source: str) -> DataFrame:
+        """Create one of `RAW_TABLES` from the raw files below the folder `source`."""
+        if table != EVENT_TABLE:
+            return write_once(read_numbered_lines(self.spark, source), self._path(table))
+        events = with_landing_day(read_all_events(self.spark, source))
+        return write_once(events, self._path(table), "landing_day")
+
     def _table(self, name: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(schema).parquet(self._path(name))
+
+    def _path(self, table: str) -> str:
+        return f"{self.folder}/{table}.parquet"
 
 
 def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:

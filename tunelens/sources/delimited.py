@@ -24,10 +24,10 @@ from pyspark.sql import functions as F
 from tunelens.errors import EmptyInputError, MalformedInputError
 from tunelens.functions.text import count_fields, is_double, is_int, split_fields
 from tunelens.schemas import Layout
+from tunelens.sources.literals import small_frame
 from tunelens.sources.storage import Storage
 from tunelens.sources.tables import write_once
 from tunelens.sources.views import publish
-from tunelens.sources.workspace import small_frame
 
 MALFORMED = "kind IN ('incomplete', 'bad_number')"
 
@@ -123,9 +123,15 @@ def load(
 
 
 def first_line(lines: DataFrame) -> str | None:
-    """The line with the smallest `file_path`, then `line_no`; None if there are no lines."""
-    first = lines.orderBy("file_path", "line_no").first()
-    return first.line if first else None
+    """The line with the smallest `file_path`, then `line_no`; None if there are no lines.
+
+    Its place is found first, so that the text of only one row group has to be read.
+    """
+    place = lines.select("file_path", "line_no").orderBy("file_path", "line_no").first()
+    if place is None:
+        return None
+    there = (F.col("file_path") == place.file_path) & (F.col("line_no") == place.line_no)
+    return lines.where(there).first().line
 
 
 def _first_line_of_files(lines: DataFrame) -> str | None:

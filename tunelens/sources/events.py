@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tunelens.errors import EmptyInputError
 from tunelens.functions.times import LANDING_DAY
 from tunelens.schemas import EVENT_SCHEMA
+from tunelens.sources.literals import small_frame
 from tunelens.sources.storage import Storage
-from tunelens.sources.workspace import small_frame
 
 # The class ships with Spark SQL; the short name "avro" would need an extra jar.
 AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
@@ -21,6 +21,13 @@ def day_folder(root: str, day: date) -> str:
     return f"{root.rstrip('/')}/{day.isoformat().replace('-', '/')}"
 
 
+def with_landing_day(events: DataFrame) -> DataFrame:
+    """Add `landing_day`. A table divided by it keeps its own, so that filters prune folders."""
+    if "landing_day" in events.columns:
+        return events
+    return events.selectExpr("*", f"{LANDING_DAY} AS landing_day")
+
+
 def read_event_day(
     spark: SparkSession, root: str, day: date, *, allow_empty: bool = False
 ) -> DataFrame:
@@ -43,8 +50,7 @@ def write_event_days(events: DataFrame, root: str) -> None:
     storage = Storage(events.sparkSession, root)
     delivery = f"delivery-{uuid.uuid4().hex}"
     with storage.scratch(root) as staging:
-        dated = events.selectExpr("*", f"{LANDING_DAY} AS landing_day")
-        dated.write.save(staging, format=AVRO, partitionBy="landing_day")
+        with_landing_day(events).write.save(staging, format=AVRO, partitionBy="landing_day")
         for name in storage.names(staging):
             day = date.fromisoformat(name.removeprefix("landing_day="))
             storage.move(f"{staging}/{name}", f"{day_folder(root, day)}/{delivery}")

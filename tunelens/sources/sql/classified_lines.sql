@@ -49,7 +49,7 @@ WITH layouts(source, separator, has_header, guard, width) AS (
           WHERE len(fields) >= width)
     WHERE NOT CASE type
         WHEN 'int' THEN regexp_full_match(value, '[+-]?\d+') AND try_cast(value AS INT) IS NOT NULL
-        ELSE regexp_full_match(value, '[\x00-\x20]*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?[\x00-\x20]*')
+        ELSE value SIMILAR TO '[\x00-\x20]*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?[\x00-\x20]*'
              AND isfinite(try_cast(regexp_replace(value, '[\x00-\x20]', '', 'g') AS DOUBLE)) IS TRUE
         END
     GROUP BY ALL

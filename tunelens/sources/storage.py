@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
 
 
@@ -22,7 +23,7 @@ class Storage:
         self._path = getattr(self._gateway.jvm, "org.apache.hadoop.fs.Path")
         hadoop_settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._fs = self._path(location).getFileSystem(hadoop_settings)
-        if self._fs.getUri().getScheme() == "file":
+        if is_instance_of(self._gateway, self._fs, "org.apache.hadoop.fs.ChecksumFileSystem"):
             # The checksumming wrapper around local files cannot concatenate them.
             self._fs = self._fs.getRawFileSystem()
 

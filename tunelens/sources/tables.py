@@ -15,14 +15,15 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterable, Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tunelens.sources.literals import small_frame
 from tunelens.sources.storage import Storage
-from tunelens.sources.workspace import small_frame
 
 # The name of the only partition of a table that is not divided.
 _WHOLE = ""
@@ -110,7 +111,7 @@ class Table:
             "folders": folders,
             "notes": {**previous["notes"], **(notes or {})},
         }
-        with self._storage.publishing(f"{self.path}/commits/{commit['number']:010d}.json") as file:
+        with self._storage.publishing(self._commit_file(commit["number"])) as file:
             self._storage.write_text(file, json.dumps(commit))
 
     def unused_folders(self) -> list[str]:
@@ -131,8 +132,19 @@ class Table:
         names = self._storage.names(f"{self.path}/{version}")
         return {name.partition("=")[2]: f"{version}/{name}" for name in names}
 
+    def _commit_file(self, number: int) -> str:
+        return f"{self.path}/commits/{number:010d}.json"
+
     def _latest(self) -> dict[str, Any]:
-        commits = self._storage.names(f"{self.path}/commits")
-        if not commits:
+        """The newest commit. They are numbered without gaps, so a search replaces a listing."""
+
+        def is_unused(number: int) -> bool:
+            return not self._storage.exists(self._commit_file(number))
+
+        beyond = 1
+        while not is_unused(beyond):
+            beyond *= 2
+        newest = bisect_left(range(1, beyond), True, key=is_unused)
+        if not newest:
             return {"number": 0, "folders": {}, "notes": {}}
-        return json.loads(self._storage.read_text(f"{self.path}/commits/{commits[-1]}"))
+        return json.loads(self._storage.read_text(self._commit_file(newest)))

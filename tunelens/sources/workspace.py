@@ -4,12 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from tunelens.sources.storage import Storage
 
@@ -47,12 +43,3 @@ def materialize(rows: DataFrame, *partition_columns: str) -> DataFrame:
     folder = scratch_folder(spark)
     rows.write.parquet(folder, mode="append", partitionBy=list(partition_columns) or None)
     return spark.read.schema(rows.schema).parquet(folder)
-
-
-def small_frame(
-    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
-) -> DataFrame:
-    """A few known rows as a local relation, which needs no Python worker to be read."""
-    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

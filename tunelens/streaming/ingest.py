@@ -19,13 +19,15 @@ from tunelens.schemas import (
     ENRICHED_SCHEMA,
     EVENT_IDENTITY,
     LINE_SCHEMA,
+    PROFILES,
     TELEMETRY,
     TUNE_FIELDS,
     TUNE_SCHEMA,
 )
 from tunelens.session import cached
 from tunelens.sources import delimited
-from tunelens.sources.workspace import materialize
+from tunelens.sources.storage import Storage
+from tunelens.sources.tables import write_once
 from tunelens.streaming.runtime import append_batch, read_appended, start
 
 
@@ -44,8 +46,15 @@ def read_unique_tunes(spark: SparkSession, output: str) -> DataFrame:
 def start_enriched_tunes(
     events: DataFrame, profiles: DataFrame, output: str, every: str | None = None
 ) -> StreamingQuery:
-    """Append each distinct enriched row once. The profiles must stay the same across restarts."""
-    lookup = materialize(profiles.distinct())
+    """Append each distinct enriched row once.
+
+    A tune is joined only when it is first seen, so the profiles must stand still. The first start
+    keeps a copy of them in `output`, and every restart goes on with that copy.
+    """
+    spark, pinned = events.sparkSession, f"{output}/profiles"
+    if not Storage(spark, output).exists(pinned):
+        write_once(profiles.distinct(), pinned)
+    lookup = spark.read.schema(PROFILES.schema).parquet(pinned)
 
     def store(new_tunes: DataFrame, batch_id: int) -> None:
         with cached(new_tunes):
@@ -53,7 +62,7 @@ def start_enriched_tunes(
             append_batch(enriched.selectExpr(*ENRICHED_COLUMNS), f"{output}/enriched", batch_id)
 
     unseen = _first_seen(linear_tunes(flatten(events)), TUNE_FIELDS)
-    return start(events.sparkSession, unseen.writeStream.foreachBatch(store), output, every)
+    return start(spark, unseen.writeStream.foreachBatch(store), output, every)
 
 
 def read_enriched_tunes(spark: SparkSession, output: str) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tunelens.errors import LateInputError
 from tunelens.schemas import EVENT_SCHEMA, LINE_SCHEMA
 from tunelens.session import settings
+from tunelens.sources.literals import small_frame
 from tunelens.sources.storage import Storage
-from tunelens.sources.workspace import small_frame
 
 # Used unless the session says otherwise. State that is kept for good must not live on the heap.
 _STREAM_DEFAULTS = {

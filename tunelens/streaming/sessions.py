@@ -11,14 +11,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tunelens.functions.columns import named
 from tunelens.functions.measures import FAILED, HAS_RECEIVER
-from tunelens.functions.times import IS_TIMELY, TIMELY_SECONDS, epoch_second, time_slot
+from tunelens.functions.times import HOUR, IS_TIMELY, TIMELY_SECONDS, epoch_second, time_slot
 from tunelens.plans.tunes import flatten, linear_tunes
 from tunelens.sources.tables import Table
 from tunelens.streaming.runtime import start
 
 GAP_SECONDS = 30 * 60
 
-# The table is divided by a second before which all of a partition's sessions ended.
+# The table is divided by a full hour, in epoch seconds, before which a partition's sessions ended.
 _SCHEMA = """
     receiver_id string, session_start timestamp_ntz, session_end timestamp_ntz, n_tunes bigint,
     n_failures bigint, ended_before bigint
@@ -51,7 +51,7 @@ def start_viewing_sessions(
         ).first()
         if earliest_tune is None:
             return
-        settled = latest_landing - TIMELY_SECONDS - GAP_SECONDS
+        settled = (latest_landing - TIMELY_SECONDS - GAP_SECONDS) // HOUR * HOUR
         reach = min(earliest_tune - GAP_SECONDS, settled)
         reopened = [partition for partition in table.partitions() if int(partition) >= reach]
         sessions = merge_sessions(tunes, table.read(reopened).drop("ended_before"))
