@@ -39,7 +39,7 @@ def write_awkward_archive(folder, seed=7):
         accounts=_files(rng, ACCOUNTS, _account, 40),
         account_devices=_files(rng, ACCOUNT_DEVICES, _device, 30),
         profiles=_files(rng, PROFILES, _profile, 40),
-        exclusions={"week/a.csv": ["R0", "RIG,lab", '"R3"', "R0", "", ",,", "R3", " R4", "R9"]},
+        exclusions={"week/a.csv": ["R0", "RIG,lab", '"R3"', "R0", "", ",,", "R3", " R4", "r9"]},
         telemetry=_files(
             rng, TELEMETRY, _startup, 240, [f"2017/11/{day}/s.csv" for day in (26, 28, 30)]
         ),

@@ -93,6 +93,15 @@ def test_the_threshold_curve_follows_the_exact_scores(spark, tiny_dir, frame, ex
         assert sum(positives > threshold + CLOSE) <= point.tp <= sum(positives > threshold - CLOSE)
 
 
+def test_calibration_bands_add_up_to_the_held_out_rows(spark, tiny_dir, frame, exact):
+    test = sides(frame)[1]
+    totals = queries.score_calibration(spark, tiny_dir).selectExpr(
+        "sum(n_rows)", "sum(n_rows * mean_probability)", "sum(n_rows * positive_share)"
+    )
+    expected = (test.num_rows, exact.probabilities(test).sum(), test["label"].to_numpy().sum())
+    assert_same_rows(totals, [expected], CLOSE)
+
+
 def test_error_rates_cover_every_level(spark, tiny_dir, frame, exact):
     test = sides(frame)[1]
     scores, expected = exact.probabilities(test), []

@@ -143,6 +143,12 @@ def test_a_score_on_a_threshold_does_not_exceed_it(spark):
     assert_same_rows(evaluation.threshold_curve(scored_frame(spark, pairs)), expected)
 
 
+def test_calibration_bands_include_both_ends(spark):
+    scored = scored_frame(spark, [(0, 0.0), (1, 0.4), (1, 0.5), (1, 1.0)])
+    bands = evaluation.calibration(scored.withColumn("receiver_id", F.lit("R1")), bands=2)
+    assert_same_rows(bands, [(0, 2, 1, 0.2, 0.5), (1, 2, 1, 0.75, 1.0)])
+
+
 def test_error_rates_are_null_without_rows_of_that_label(spark):
     scored = scored_frame(spark, [(0, 0.2), (0, 0.6), (0, 0.7), (1, 0.5)])
     rates = evaluation.error_rates(scored.selectExpr("*", "if(label = 0, 'a', NULL) AS g"), ["g"])

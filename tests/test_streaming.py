@@ -15,7 +15,9 @@ from tests.support import (
     defined_table,
     event,
     header,
+    numbered,
     rows_of,
+    startup,
     write_parquet,
 )
 from tunelens.errors import LateInputError
@@ -79,6 +81,19 @@ def test_unique_tunes_survive_a_crash_and_any_order(spark, tmp_path, awkward_dir
     assert_same_rows(stored, defined_table(awkward_dir, "stream_unique_tunes"))
 
 
+def test_bounded_memory_drops_only_copies_that_come_in_time(spark, tmp_path):
+    site = Site(spark, tmp_path)
+    batches = [
+        [event(), event(landed_at=at(days=1))],
+        [event(landed_at=at(days=2)), event("other", at(days=9))],
+        [event("other", at(days=9))],
+        [event(landed_at=at(days=9))],
+    ]
+    site.run(lambda: ingest.start_unique_tunes(site.events, site.output, remember_days=2), batches)
+    stored = ingest.read_unique_tunes(spark, site.output).select("receiver_id")
+    assert_same_rows(stored, [("R1",), ("other",), ("R1",)])
+
+
 def test_enriched_tunes_survive_a_crash_and_any_order(spark, tmp_path, awkward_dir):
     site, profiles = Site(spark, tmp_path), Datasets(spark, awkward_dir).records(PROFILES)
     site.run(
@@ -121,6 +136,20 @@ def test_pairs_survive_a_crash_whichever_side_comes_first(spark, tmp_path, awkwa
     assert_same_rows(stored, defined_table(awkward_dir, "stream_tune_startup_pairs"))
 
 
+def test_a_bounded_wait_pairs_only_halves_delivered_in_time(spark, tmp_path):
+    site = Site(spark, tmp_path)
+    lines = numbered({f"2017/11/{day}/a.csv": [startup()] for day in (25, 26, 30)})
+    site.run(
+        lambda: pairs.start_tune_startup_pairs(
+            site.events, site.lines, None, site.output, wait_days=2
+        ),
+        [[], [event()]],
+        [lines[:2], lines[2:]],
+    )
+    stored = pairs.read_tune_startup_pairs(spark, site.output).select("file_path")
+    assert_same_rows(stored, [("2017/11/26/a.csv",), ("2017/11/30/a.csv",)])
+
+
 def test_sessions_survive_a_crash_and_any_order(spark, tmp_path, awkward_dir):
     site = Site(spark, tmp_path)
     site.run(

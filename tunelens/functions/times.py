@@ -4,7 +4,9 @@ from __future__ import annotations
 
 HOUR = 3600
 
+# The day on which an event arrived, and that of a line whose file lies below YYYY/MM/DD.
 LANDING_DAY = "CAST(landed_at AS date)"
+FILE_DAY = "try_cast(replace(left(file_path, 10), '/', '-') AS date)"
 
 # A box's clock is believed if it is at most this far from the time at which the event landed.
 TIMELY_SECONDS = 2 * HOUR
@@ -25,6 +27,11 @@ def from_epoch_second(second: str) -> str:
     return f"({_EPOCH} + INTERVAL 1 SECOND * ({second}))"
 
 
+def instant(time: str) -> str:
+    """A time, to the second, as the zoned timestamp that watermarks need."""
+    return f"timestamp_seconds({epoch_second(f'CAST({time} AS timestamp_ntz)')})"
+
+
 def time_slot(time: str, seconds: int) -> str:
     """The number of the slot of that many seconds in which a time falls."""
     second = epoch_second(time)

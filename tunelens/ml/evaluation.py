@@ -68,6 +68,22 @@ def threshold_curve(scored: DataFrame) -> DataFrame:
     )
 
 
+def calibration(scored: DataFrame, bands: int = 10) -> DataFrame:
+    """The mean score and the true share of label 1 in equal bands of score, numbered from 0.
+
+    The two agree in every band if the scores can be read as probabilities.
+    """
+    band = f"int(if(probability = 1, {bands - 1}, probability * {bands}))"
+    return scored.groupBy(*named(band=band)).agg(
+        *named(
+            n_rows="count(*)",
+            n_receivers="count(DISTINCT receiver_id)",
+            mean_probability="avg(probability)",
+            positive_share="avg(label)",
+        )
+    )
+
+
 def error_rates(scored: DataFrame, features: Sequence[str] = FAIRNESS_FEATURES) -> DataFrame:
     """False alarms and misses for each level of some categories, to see whom the model wrongs."""
     return (

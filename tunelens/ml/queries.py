@@ -116,6 +116,11 @@ def threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.threshold_curve(_holdout_scores(spark, data_dir))
 
 
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check on held-out receivers whether the model's scores can be read as probabilities."""
+    return evaluation.calibration(_holdout_scores(spark, data_dir))
+
+
 def error_rates_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check whether the model errs more for some demographic groups, states or box models."""
     return evaluation.error_rates(_holdout_scores(spark, data_dir))

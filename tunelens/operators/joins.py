@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tunelens.session import fits_broadcast
 from tunelens.sources.literals import small_frame
 
 # A key is split into pieces of at most this fraction of an average shuffle partition.
@@ -54,12 +55,6 @@ def spread_join(
     return joined.drop("_salt")
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
-
-
 def hot_keys(load: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """Into how many pieces each oversized key must go, by the hash of the key.
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tunelens.functions.columns import named
 from tunelens.functions.measures import HAS_RECEIVER
+from tunelens.functions.text import trimmed_or_null
 from tunelens.operators.joins import union_all
 from tunelens.plans.tunes import linear_tunes, with_listed
 from tunelens.schemas import EVENT_IDENTITY, PROFILE_ATTRIBUTES, PROFILES, Layout
@@ -123,6 +124,34 @@ def source_coverage(
     )
 
 
+def misspelt_ids(events: DataFrame, records: Mapping[str, DataFrame]) -> DataFrame:
+    """Receiver ids in the named datasets that match an event's id only but for padding or case.
+
+    All joins compare ids exactly, so each of these is a profile that enriches nothing or a test
+    receiver that escapes the list. `seen_as` is the spelling with the most events.
+    """
+    plain_id = f"upper({trimmed_or_null('receiver_id')}) AS plain_id"
+    seen = events.where(HAS_RECEIVER).groupBy("receiver_id").count()
+    usual = (
+        seen.selectExpr("*", plain_id)
+        .groupBy("plain_id")
+        .agg(*named(seen_as="min(struct(-count, receiver_id)).receiver_id", n_events="max(count)"))
+    )
+    mentions = union_all(
+        rows.selectExpr(f"'{name}' AS dataset", "receiver_id") for name, rows in records.items()
+    )
+    unseen = (
+        mentions.groupBy("dataset", "receiver_id")
+        .agg(*named(n_records="count(*)"))
+        .join(seen, "receiver_id", "left_anti")
+    )
+    return (
+        unseen.selectExpr("*", plain_id)
+        .join(usual, "plain_id")
+        .select("dataset", "receiver_id", "n_records", "seen_as", "n_events")
+    )
+
+
 def profile_conflicts(profiles: DataFrame) -> DataFrame:
     """Receivers with differing profiles, which multiply enriched rows and can mix labels."""
     differing = ", ".join(

@@ -30,7 +30,7 @@ from tunelens.session import concurrently
 from tunelens.sources.exports import export_csv, read_export
 from tunelens.sources.tables import Table, write_once
 from tunelens.sources.views import publish
-from tunelens.sources.workspace import new_folder
+from tunelens.sources.workspace import materialize, new_folder
 
 
 def rejected_lines(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
@@ -56,6 +56,14 @@ def receiver_source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return input_quality.source_coverage(data.flat_events(), *records)
 
 
+def misspelt_receiver_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find receiver ids that miss their events only because of padding or case."""
+    data = Datasets(spark, data_dir)
+    layouts = (ACCOUNT_DEVICES, PROFILES, EXCLUSIONS, TELEMETRY)
+    records = dict(concurrently(spark, lambda each: (each.name, data.records(each)), layouts))
+    return input_quality.misspelt_ids(data.flat_events(), records)
+
+
 def profile_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the receivers whose profiles differ, and say in which fields."""
     return input_quality.profile_conflicts(Datasets(spark, data_dir).records(PROFILES))
@@ -133,6 +141,11 @@ def firmware_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return receiver_history.firmware_history(Datasets(spark, data_dir).flat_events())
 
 
+def firmware_change_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the same receivers' failure rates before and after each change of firmware."""
+    return receiver_history.firmware_change_effect(materialize(firmware_history(spark, data_dir)))
+
+
 def approx_network_reach(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:

@@ -57,3 +57,30 @@ def firmware_history(events: DataFrame) -> DataFrame:
         "n_tunes",
         "n_failures",
     )
+
+
+def firmware_change_effect(periods: DataFrame) -> DataFrame:
+    """For each change of firmware, the same receivers' failure rates just before and after it.
+
+    Comparing versions across the fleet would mostly compare the boxes that happen to run them.
+    """
+    before = periods.selectExpr(
+        "receiver_id",
+        "period_no + 1 AS period_no",
+        "n_tunes AS tunes_before",
+        "n_failures AS failures_before",
+    )
+    return (
+        periods.join(before, ["receiver_id", "period_no"])
+        .groupBy("previous_version", "firmware_version")
+        .agg(
+            *named(
+                n_changes="count(*)",
+                n_receivers="count(DISTINCT receiver_id)",
+                tunes_before="sum(tunes_before)",
+                tunes_after="sum(n_tunes)",
+                failure_rate_before="sum(failures_before) / sum(tunes_before)",
+                failure_rate_after="sum(n_failures) / sum(n_tunes)",
+            )
+        )
+    )

@@ -1,12 +1,6 @@
--- uses: load_account_devices
+-- uses: neighbours
 WITH RECURSIVE records AS (
     SELECT * FROM load_account_devices WHERE receiver_id <> ''
-), neighbours AS (
-    SELECT a.receiver_id AS here, b.receiver_id AS there
-    FROM records a JOIN records b USING (account_number) WHERE account_number <> ''
-    UNION
-    SELECT a.receiver_id, b.receiver_id
-    FROM records a JOIN records b USING (physical_device_id) WHERE physical_device_id <> ''
 ), reached(receiver_id, other) AS (
     SELECT receiver_id, receiver_id FROM records
     UNION

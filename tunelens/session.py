@@ -1,4 +1,4 @@
-"""Session settings, and running independent Spark jobs side by side."""
+"""Session settings, size estimates, and running independent Spark jobs side by side."""
 
 from __future__ import annotations
 
@@ -18,6 +18,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -54,6 +55,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's estimate of the rows' size, which costs no job."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows' estimated size is within `spark.sql.autoBroadcastJoinThreshold`."""
+    conf = rows.sparkSession._jsparkSession.sessionState().conf()
+    return estimated_bytes(rows) <= conf.autoBroadcastJoinThreshold()
+
+
 def concurrently(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

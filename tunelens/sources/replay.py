@@ -12,16 +12,13 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 
-from tunelens.functions.times import LANDING_DAY
+from tunelens.functions.times import FILE_DAY, LANDING_DAY
 from tunelens.session import concurrently
 from tunelens.sources.storage import Storage
 
 # Longer files come back in pieces, so that no task has to write a huge file alone.
 LINES_PER_PIECE = 500_000
 
-_DAY_FOLDER = r"^\d{4}/\d\d/\d\d(?=/)"
-_UNDATED_FOLDER = "0000/00/00"
-
 
 def restore_text_files(
     lines: DataFrame, folder: str, *, by_day: bool = False, lines_per_piece: int = LINES_PER_PIECE
@@ -77,16 +74,13 @@ def deliver_in_waves(inputs: Mapping[str, DataFrame], folder: str, waves: int =
 
 
 def _delivery_day(rows: DataFrame) -> str:
-    """The day on which each row of an event table or a table of lines arrived, as YYYY-MM-DD."""
-    if "landed_at" in rows.columns:
-        return LANDING_DAY
-    found = f"nullif(regexp_extract(file_path, r'{_DAY_FOLDER}', 0), '')"
-    return f"replace(coalesce({found}, '{_UNDATED_FOLDER}'), '/', '-')"
+    """The day on which each event or line arrived. Files outside day folders come first."""
+    return LANDING_DAY if "landed_at" in rows.columns else f"nvl({FILE_DAY}, DATE '1970-01-01')"
 
 
 def _day_folder_of(file_path: str) -> str:
-    found = re.match(_DAY_FOLDER, file_path, flags=re.ASCII)
-    return found[0] if found else _UNDATED_FOLDER
+    found = re.match(r"\d{4}/\d\d/\d\d(?=/)", file_path, flags=re.ASCII)
+    return found[0] if found else "1970/01/01"
 
 
 def _written_pieces(storage: Storage, folder: str) -> list[tuple[str, str]]:

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tunelens.functions.columns import named
 from tunelens.functions.measures import N_FAILURES, measured
-from tunelens.functions.times import IS_TIMELY, TIMELY_SECONDS, epoch_second, from_epoch_second
+from tunelens.functions.times import IS_TIMELY, TIMELY_SECONDS, from_epoch_second, instant
 from tunelens.operators.joins import null_safe_join
 from tunelens.plans.tunes import flatten, linear_tunes
 from tunelens.session import cached
@@ -32,9 +32,8 @@ def start_tune_health(
     counted, under the window in which they landed.
     """
     tunes = linear_tunes(flatten(events)).selectExpr("*", f"{IS_TIMELY} AS timely")
-    moment = f"timestamp_seconds({epoch_second('if(timely, event_time, landed_at)')})"
     windows = (
-        tunes.withColumn("moment", F.expr(moment))
+        tunes.withColumn("moment", F.expr(instant("if(timely, event_time, landed_at)")))
         .withWatermark("moment", f"{2 * TIMELY_SECONDS + 1} seconds")
         .groupBy("timely", "hostname", F.window("moment", window))
         .agg(

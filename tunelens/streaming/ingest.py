@@ -1,7 +1,7 @@
 """Streams that append: unique tunes, enriched tunes and telemetry records.
 
-A copy may come any time after its original, so what was seen is remembered for good. It is kept
-as a 32-byte digest rather than as the row, and the digest spreads it evenly over the tasks.
+A copy may come any time after its original, so by default what was seen is remembered for good.
+It is kept as a 32-byte digest rather than as the row, which also spreads it evenly over the tasks.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tunelens.functions.columns import row_digest
+from tunelens.functions.times import instant
 from tunelens.operators.joins import spread_join
 from tunelens.plans.tunes import flatten, linear_tunes
 from tunelens.schemas import (
@@ -31,9 +32,14 @@ from tunelens.sources.tables import write_once
 from tunelens.streaming.runtime import append_batch, read_appended, start
 
 
-def start_unique_tunes(events: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
-    """Append each linear tune once, however often and however late it is redelivered."""
-    unique = _first_seen(linear_tunes(flatten(events)), EVENT_IDENTITY)
+def start_unique_tunes(
+    events: DataFrame, output: str, every: str | None = None, remember_days: int | None = None
+) -> StreamingQuery:
+    """Append each linear tune once, however often and however late it is redelivered.
+
+    `remember_days` bounds the state instead: a copy that lands later than that may pass again.
+    """
+    unique = _first_seen(linear_tunes(flatten(events)), EVENT_IDENTITY, remember_days)
     writer = unique.writeStream.format("parquet").option("path", f"{output}/tunes")
     return start(events.sparkSession, writer, output, every)
 
@@ -97,6 +103,15 @@ def read_quarantine(spark: SparkSession, output: str) -> DataFrame:
     return read_appended(spark, f"{output}/quarantine", schema)
 
 
-def _first_seen(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    keyed = rows.selectExpr(*columns, f"{row_digest(columns)} AS digest")
-    return keyed.dropDuplicates(["digest"]).drop("digest")
+def _first_seen(
+    tunes: DataFrame, columns: Sequence[str], remember_days: int | None = None
+) -> DataFrame:
+    keyed = (*columns, f"{row_digest(columns)} AS digest")
+    if remember_days is None:
+        return tunes.selectExpr(*keyed).dropDuplicates(["digest"]).drop("digest")
+    return (
+        tunes.selectExpr(*keyed, f"{instant('landed_at')} AS landed")
+        .withWatermark("landed", f"{remember_days} days")
+        .dropDuplicatesWithinWatermark(["digest"])
+        .drop("digest", "landed")
+    )

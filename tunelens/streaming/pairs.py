@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tunelens.functions.measures import HAS_RECEIVER
-from tunelens.functions.times import slots_around, time_slot
+from tunelens.functions.times import FILE_DAY, instant, slots_around, time_slot
 from tunelens.plans.enrichment import timed_startups
 from tunelens.plans.tunes import flatten, linear_tunes
 from tunelens.schemas import TELEMETRY
@@ -29,19 +29,26 @@ def start_tune_startup_pairs(
     output: str,
     every: str | None = None,
     within_seconds: int = 5,
+    wait_days: int | None = None,
 ) -> StreamingQuery:
     """Append each pair of a tune and a start-up of its receiver that lie close in time.
 
-    Either side may come days before the other, and boxes' clocks cannot be trusted to move a
-    watermark, so both sides are kept, cut down to the columns of the result. A slot of time is
-    part of the join key. That spreads a busy receiver over the tasks, and a new row is compared
-    only with those of the same few seconds.
+    A slot of time is part of the join key. That spreads a busy receiver over the tasks, and a new
+    row is compared only with those of the same few seconds.
+
+    Either side may come days before the other, so by default both are kept for good, cut down to
+    the columns of the result. `wait_days` bounds the state instead, and gives up pairs whose
+    halves are delivered more days apart. It goes by delivery because boxes' clocks can be wrong.
     """
     width = 4 * within_seconds + 1
     tunes = (
         linear_tunes(flatten(events))
         .where(f"{HAS_RECEIVER} AND event_time IS NOT NULL")
-        .selectExpr(*_TUNE_COLUMNS, f"{time_slot('event_time', width)} AS slot")
+        .selectExpr(
+            *_TUNE_COLUMNS,
+            f"{time_slot('event_time', width)} AS slot",
+            f"{instant('landing_day')} AS tune_came",
+        )
     )
     classified = delimited.classify(lines, TELEMETRY, header)
     startups = (
@@ -51,11 +58,18 @@ def start_tune_startup_pairs(
             "receiver_id",
             *_STARTUP_COLUMNS,
             f"explode({slots_around('started_at', within_seconds, width)}) AS slot",
+            f"{instant(FILE_DAY)} AS startup_came",
         )
     )
+    close = f"abs(event_time - started_at) <= INTERVAL {within_seconds} SECONDS"
+    if wait_days is not None:
+        tunes = tunes.withWatermark("tune_came", f"{wait_days + 1} days")
+        startups = startups.withWatermark("startup_came", f"{wait_days + 1} days")
+        wait = f"INTERVAL {24 * wait_days} HOURS"
+        close += f" AND tune_came >= startup_came - {wait} AND tune_came <= startup_came + {wait}"
     pairs = (
         tunes.join(startups, ["receiver_id", "slot"])
-        .where(f"abs(event_time - started_at) <= INTERVAL {within_seconds} SECONDS")
+        .where(close)
         .selectExpr(*_TUNE_COLUMNS, *_STARTUP_COLUMNS)
     )
     writer = pairs.writeStream.format("parquet").option("path", f"{output}/pairs")

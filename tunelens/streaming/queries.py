@@ -19,14 +19,17 @@ from tunelens.ml.splits import split_by_key, train_and_test
 from tunelens.ml.training import fit_holdout
 from tunelens.plans.datasets import Datasets
 from tunelens.schemas import PROFILES, TELEMETRY
+from tunelens.session import estimated_bytes, settings
 from tunelens.sources.replay import deliver_in_waves
 from tunelens.sources.storage import Storage
-from tunelens.sources.workspace import new_folder, scratch_folder
+from tunelens.sources.workspace import materialize, new_folder, scratch_folder
 from tunelens.streaming import health, ingest, pairs, sessions, verdicts
 from tunelens.streaming.runtime import event_stream, finish, line_stream
 
 log = logging.getLogger(__name__)
 
+_BYTES_PER_PARTITION = 8 * 2**20
+
 
 def stream_unique_tunes(
     spark: SparkSession, data_dir: str, *, output: str | None = None
@@ -112,7 +115,8 @@ def stream_score_tunes(
     train, _ = train_and_test(split_by_key(stored_model_frame(data.enriched())))
     fit_holdout(train).save(spark, f"{output}/model")
 
-    model, profiles = Classifier.load(spark, f"{output}/model"), data.records(PROFILES)
+    model = Classifier.load(spark, f"{output}/model")
+    profiles = materialize(data.records(PROFILES))
     _replay(
         lambda events: verdicts.start_receiver_verdicts(events, profiles, model, output),
         events=data.events(),
@@ -125,8 +129,13 @@ def _replay(start: Callable[..., StreamingQuery], **tables: DataFrame) -> None:
     spark = next(iter(tables.values())).sparkSession
     inboxes = scratch_folder(spark)
     sources = {"events": event_stream, "lines": line_stream}
-    for _ in deliver_in_waves(tables, inboxes):
-        finish(start(**{name: sources[name](spark, f"{inboxes}/{name}") for name in tables}))
+    # Spark cannot coalesce the partitions of state, so a small replay does not open them all.
+    needed = sum(map(estimated_bytes, tables.values())) // _BYTES_PER_PARTITION
+    allowed = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = min(allowed, max(needed, spark.sparkContext.defaultParallelism))
+    with settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+        for _ in deliver_in_waves(tables, inboxes):
+            finish(start(**{name: sources[name](spark, f"{inboxes}/{name}") for name in tables}))
 
 
 def _fresh(spark: SparkSession, output: str | None, purpose: str) -> str:
