@@ -148,7 +148,7 @@ def test_restored_files_keep_every_line_in_order(spark, tmp_path):
     files = {
         "2017/11/28/b.csv": ["\ufeffmarked", "", " b ", "\ufeffmarked too"],
         "2017/11/27/_odd name*.gz": [f"line {number}" for number in range(40)],
-        "2017/11/28/../a.csv": ['"a",é'],
+        f"2017/11/28/../é{'a' * 300}.csv": ['"a",é'],
     }
     lines = small_frame(spark, [row.values() for row in numbered(files)], LINE_SCHEMA)
     restore_text_files(lines, str(tmp_path / "out"), by_day=True, lines_per_piece=3)

@@ -39,6 +39,15 @@ def test_a_hot_key_is_shared_among_tasks(spark, payload):
     assert max(tasks.values()) < 9000 / 8
 
 
+def test_hot_keys_of_the_lookup_are_shared_too(spark):
+    facts = spark.range(300).selectExpr("if(id % 3 = 0, 0, id) AS key", "id AS fact")
+    lookup = spark.range(0, 900, 1, 64).selectExpr("if(id % 3 = 2, id, id % 3) AS key")
+    joined = spread_join(facts, lookup, ["key"], lookup_load=lookup.groupBy("key").count())
+    assert_same_rows(joined, facts.join(lookup, "key"))
+    placed = rows_of(joined.select("key", F.spark_partition_id()))
+    assert max(Counter(task for key, task in placed if key == 1).values()) < 300 / 2
+
+
 def test_evenly_spread_keys_are_not_hot(spark):
     assert hot_keys(spark.range(1000).groupBy("id").count(), ["id"]) == {}
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -11,8 +12,10 @@ from pyspark.sql import functions as F
 from tunelens.session import fits_broadcast
 from tunelens.sources.literals import small_frame
 
-# A key is split into pieces of at most this fraction of an average shuffle partition.
-_PIECES_PER_PARTITION = 4
+# In average shuffle partitions: the size from which a key is hot, and the size of its pieces.
+# Pieces go to tasks by hash and often meet, so they even out only if they are many and small.
+_HOT_SIZE = 1 / 4
+_PIECE_SIZE = 1 / 32
 
 
 def spread_join(
@@ -22,6 +25,7 @@ def spread_join(
     how: str = "inner",
     *,
     load: DataFrame | None = None,
+    lookup_load: DataFrame | None = None,
 ) -> DataFrame:
     """Give the rows of `facts.join(lookup, keys, how)` without piling a hot key on one task.
 
@@ -33,38 +37,34 @@ def spread_join(
         how: "inner", "left", "left_semi" or "left_anti".
         load: The keys with a `count` that is proportional to the work for each. It defaults to
             the facts per key; pass it when there is a cheaper or a better measure.
+        lookup_load: The same for the lookup, if that can have hot keys too. Inner joins only.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"a {how} join cannot be salted")
-    keys = list(keys)
+    possible = ("inner", "left", "left_semi", "left_anti") if lookup_load is None else ("inner",)
+    if how not in possible:
+        raise ValueError(f"a {how} join cannot be salted like this")
+    keys, salts = list(keys), []
     if fits_broadcast(lookup):
         return facts.join(lookup, keys, how)
-    hot = hot_keys(facts.groupBy(*keys).count() if load is None else load, keys)
-    if not hot:
-        return facts.join(lookup, keys, how)
 
-    # The input partition is part of the salt so that identical rows spread too. Unlike a
-    # random number, it comes out the same when a lost task is run again.
-    salted = _with_pieces(facts, keys, hot).selectExpr(
-        "*", "int(pmod(xxhash64(spark_partition_id(), *), _pieces)) AS _salt"
-    )
-    copied = _with_pieces(lookup, keys, hot).selectExpr(
-        "*", "explode(sequence(0, _pieces - 1)) AS _salt"
-    )
-    joined = salted.drop("_pieces").join(copied.drop("_pieces"), [*keys, "_salt"], how)
-    return joined.drop("_salt")
+    if hot := hot_keys(facts.groupBy(*keys).count() if load is None else load, keys):
+        salts.append("_fact_salt")
+        facts, lookup = _salt(facts, lookup, keys, hot, salts[-1])
+    if lookup_load is not None and (hot := hot_keys(lookup_load, keys)):
+        salts.append("_lookup_salt")
+        lookup, facts = _salt(lookup, facts, keys, hot, salts[-1])
+    return facts.join(lookup, keys + salts, how).drop(*salts)
 
 
 def hot_keys(load: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """Into how many pieces each oversized key must go, by the hash of the key.
 
-    Each such key holds more than one piece's share of the total, so their number is bounded by
-    the shuffle partitions, whatever the size of the data.
+    Each such key fills a fixed share of a shuffle partition, so their number is bounded by the
+    number of those, whatever the size of the data.
     """
     partitions = int(load.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    share = F.try_divide("count", load.selectExpr("sum(count)").scalar())
-    pieces = F.ceil(share * partitions * _PIECES_PER_PARTITION).alias("pieces")
-    return dict(load.select(F.xxhash64(*keys), pieces).where("pieces > 1").collect())
+    size = F.try_divide("count", load.selectExpr("sum(count)").scalar()) * partitions
+    hot = load.select(F.xxhash64(*keys), size.alias("size")).where(F.col("size") > _HOT_SIZE)
+    return {key_hash: math.ceil(size / _PIECE_SIZE) for key_hash, size in hot.collect()}
 
 
 def null_safe_join(
@@ -81,7 +81,19 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
-def _with_pieces(rows: DataFrame, keys: Sequence[str], hot: dict[int, int]) -> DataFrame:
-    pieces = small_frame(rows.sparkSession, hot.items(), "_hash bigint, _pieces int")
-    matched = rows.join(F.broadcast(pieces), F.xxhash64(*keys) == F.col("_hash"), "left")
-    return matched.drop("_hash").fillna({"_pieces": 1})
+def _salt(
+    divided: DataFrame, copied: DataFrame, keys: Sequence[str], hot: dict[int, int], salt: str
+) -> tuple[DataFrame, DataFrame]:
+    """Put each row of one side into one piece of its key, and each of the other into all."""
+    pieces = small_frame(divided.sparkSession, hot.items(), "_hash bigint, _pieces int")
+
+    def with_salt(rows: DataFrame, choice: str) -> DataFrame:
+        matched = rows.join(F.broadcast(pieces), F.xxhash64(*keys) == F.col("_hash"), "left")
+        return matched.selectExpr("*", f"{choice} AS {salt}").drop(*pieces.columns)
+
+    # The input partition is hashed too so that identical rows spread. Unlike a random number,
+    # it comes out the same when a lost task is run again.
+    return (
+        with_salt(divided, "int(pmod(xxhash64(spark_partition_id(), *), nvl(_pieces, 1)))"),
+        with_salt(copied, "explode(sequence(0, nvl(_pieces, 1) - 1))"),
+    )

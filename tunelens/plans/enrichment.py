@@ -12,6 +12,7 @@ from tunelens.operators.joins import spread_join
 from tunelens.operators.nearest import nearest_events
 from tunelens.plans.tunes import distinct_tunes
 from tunelens.schemas import ENRICHED_COLUMNS
+from tunelens.session import cached
 from tunelens.sources.workspace import materialize
 
 
@@ -31,15 +32,23 @@ def enrich(tunes: DataFrame, profiles: DataFrame) -> DataFrame:
 def combine_telemetry(enriched: DataFrame, telemetry: DataFrame) -> DataFrame:
     """Each enriched row beside each start-up of its receiver, at whatever time.
 
-    A receiver with m rows and n start-ups yields m * n rows, so receivers are spread over tasks
-    by that product. `telemetry_fanout` sizes the result first, and `match_startups` avoids it.
+    A receiver with m rows and n start-ups yields m * n rows. Where that product is large, the
+    receiver's larger side is divided among tasks. `telemetry_fanout` sizes the result first, and
+    `match_startups` avoids it.
     """
     columns = [
         "receiver_id AS telemetry_receiver_id" if name == "receiver_id" else name
         for name in telemetry.columns
     ]
     output = _rows_per_receiver(enriched, telemetry).withColumnRenamed("n_combined", "count")
-    joined = spread_join(enriched, telemetry, ["receiver_id"], load=output)
+    with cached(output):
+        joined = spread_join(
+            enriched,
+            telemetry,
+            ["receiver_id"],
+            load=output.where("n_enriched >= n_startups"),
+            lookup_load=output.where("n_enriched < n_startups"),
+        )
     return joined.selectExpr(*enriched.columns, *columns)
 
 

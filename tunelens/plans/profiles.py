@@ -25,8 +25,13 @@ def build_profiles(
     )
     boxes = devices.select("account_number", "receiver_id")
     active = spread_join(boxes, flags, ["receiver_id"])
-    per_account = boxes.groupBy("account_number").count()
-    linked = spread_join(active, households, ["account_number"], load=per_account)
+    linked = spread_join(
+        active,
+        households,
+        ["account_number"],
+        load=boxes.groupBy("account_number").count(),
+        lookup_load=households.groupBy("account_number").count(),
+    )
     return linked.selectExpr(*PROFILES.columns)
 
 

@@ -8,7 +8,6 @@ from __future__ import annotations
 import posixpath
 import re
 from collections.abc import Iterator, Mapping
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 
@@ -27,22 +26,22 @@ def restore_text_files(
 
     With `by_day`, each file goes to the YYYY/MM/DD folder with which its `file_path` begins.
     """
-    storage = Storage(lines.sparkSession, folder)
-    # Readers drop a byte order mark that opens a file, so a line's own needs another before it.
-    opens_piece = "row_number() OVER (PARTITION BY file_path, piece ORDER BY line_no) = 1"
-    text = rf"if({opens_piece} AND startswith(line, '\uFEFF'), '\uFEFF' || line, line)"
-    pieces = (
-        lines.selectExpr("*", f"line_no DIV {lines_per_piece} AS piece")
-        .selectExpr("file_path", "piece", "line_no", f"{text} AS line")
-        .sortWithinPartitions("file_path", "piece", "line_no")
-        .drop("line_no")
+    pieces = lines.selectExpr("*", f"line_no DIV {lines_per_piece} AS piece_no").selectExpr(
+        "*", "concat(md5(file_path), '-', piece_no) AS piece"
     )
+    # Readers drop a byte order mark that opens a file, so a line's own needs another before it.
+    opens_piece = "row_number() OVER (PARTITION BY piece ORDER BY line_no) = 1"
+    text = rf"if({opens_piece} AND startswith(line, '\uFEFF'), '\uFEFF' || line, line) AS line"
+    in_order = pieces.selectExpr("piece", "line_no", text).sortWithinPartitions("piece", "line_no")
+
+    storage = Storage(lines.sparkSession, folder)
     with storage.publishing(folder) as restored, storage.scratch(restored) as written:
-        pieces.write.partitionBy("file_path", "piece").text(written)
-        for number, (file_path, part) in enumerate(_written_pieces(storage, written)):
-            stem = re.sub(r"[^\w-]", "-", posixpath.splitext(file_path)[0], flags=re.ASCII)
-            subfolder = _day_folder_of(file_path) if by_day else ""
-            storage.move(part, posixpath.join(restored, subfolder, f"{number:08d}-{stem}.csv"))
+        in_order.drop("line_no").write.partitionBy("piece").text(written)
+        files = sorted(pieces.select("file_path", "piece_no", "piece").distinct().collect())
+        for number, (file_path, _, piece) in enumerate(files):
+            (part,) = storage.names(f"{written}/piece={piece}")
+            name = _restored_name(file_path, number, by_day)
+            storage.move(f"{written}/piece={piece}/{part}", f"{restored}/{name}")
 
 
 def deliver_in_waves(inputs: Mapping[str, DataFrame], folder: str, waves: int = 3) -> Iterator[int]:
@@ -78,16 +77,11 @@ def _delivery_day(rows: DataFrame) -> str:
     return LANDING_DAY if "landed_at" in rows.columns else f"nvl({FILE_DAY}, DATE '1970-01-01')"
 
 
-def _day_folder_of(file_path: str) -> str:
-    found = re.match(r"\d{4}/\d\d/\d\d(?=/)", file_path, flags=re.ASCII)
-    return found[0] if found else "1970/01/01"
-
-
-def _written_pieces(storage: Storage, folder: str) -> list[tuple[str, str]]:
-    """The original path and the written file of every piece, in the order of their lines."""
-    pieces = sorted(
-        (unquote(file.partition("=")[2]), int(piece.partition("=")[2]), f"{folder}/{file}/{piece}")
-        for file in storage.names(folder)
-        for piece in storage.names(f"{folder}/{file}")
-    )
-    return [(path, f"{at}/{name}") for path, _, at in pieces for name in storage.names(at)]
+def _restored_name(file_path: str, number: int, by_day: bool) -> str:
+    """A name that recalls the original, but that no reader hides, unpacks or takes for a glob."""
+    stem = re.sub(r"[^\w-]", "-", posixpath.splitext(file_path)[0], flags=re.ASCII)
+    name = f"{number:08d}-{stem[-100:]}.csv"
+    if not by_day:
+        return name
+    day = re.match(r"\d{4}/\d\d/\d\d/", file_path, flags=re.ASCII)
+    return (day[0] if day else "1970/01/01/") + name

@@ -41,5 +41,6 @@ def materialize(rows: DataFrame, *partition_columns: str) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark)
-    rows.write.parquet(folder, mode="append", partitionBy=list(partition_columns) or None)
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    writer.parquet(folder, mode="append", partitionBy=list(partition_columns) or None)
     return spark.read.schema(rows.schema).parquet(folder)
