@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, rows_of
 from tunelens.functions.columns import row_digest
+from tunelens.operators.copies import merge_nearby_copies
 from tunelens.operators.graph import nearest_sources, with_components
 from tunelens.operators.joins import hot_keys, spread_join
 from tunelens.operators.nearest import nearest_events
@@ -169,6 +170,13 @@ def test_nearest_sources_agree_with_searching_from_each(spark, max_per_task):
     assert_same_rows(found, [(node, *nearest) for node, nearest in best.items()])
 
 
+def test_a_flood_of_copies_shrinks_to_one_row_per_task(spark):
+    rows = spark.range(0, 3000, 1, 4).selectExpr("if(id % 3 = 0, NULL, string(id % 2)) AS text")
+    merged = merge_nearby_copies(rows)
+    assert merged.count() == 3 * 4
+    assert_same_rows(merged.groupBy("text").sum("copies"), rows.groupBy("text").count())
+
+
 def test_digests_tell_null_empty_and_shifted_values_apart(spark):
     texts = [None, "", "-", "a", "1:a", "ab", "b", "0:"]
     rows = [(a, b, at(microseconds=n)) for a in texts for b in texts for n in (0, 1)]

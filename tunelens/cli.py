@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tunelens.errors import InputError
@@ -48,7 +49,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         result = command(spark, **options)
         (write_once(result, save) if save else result).show(show, truncate=60)
-    except (InputError, FileExistsError) as error:
+    except (InputError, FileExistsError, AnalysisException) as error:
         print(f"tunelens: {type(error).__name__}: {error}", file=sys.stderr)
         return 1
     return 0

@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunelens.session import fits_broadcast
+from tunelens.session import fits_broadcast, shuffle_partitions
 from tunelens.sources.literals import small_frame
 
 # In average shuffle partitions: the size from which a key is hot, and the size of its pieces.
@@ -61,7 +61,7 @@ def hot_keys(load: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     Each such key fills a fixed share of a shuffle partition, so their number is bounded by the
     number of those, whatever the size of the data.
     """
-    partitions = int(load.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(load.sparkSession)
     size = F.try_divide("count", load.selectExpr("sum(count)").scalar()) * partitions
     hot = load.select(F.xxhash64(*keys), size.alias("size")).where(F.col("size") > _HOT_SIZE)
     return {key_hash: math.ceil(size / _PIECE_SIZE) for key_hash, size in hot.collect()}

@@ -36,7 +36,8 @@ def restore_text_files(
 
     storage = Storage(lines.sparkSession, folder)
     with storage.publishing(folder) as restored, storage.scratch(restored) as written:
-        in_order.drop("line_no").write.partitionBy("piece").text(written)
+        writer = in_order.drop("line_no").write.option("maxRecordsPerFile", 0)
+        writer.partitionBy("piece").text(written)
         files = sorted(pieces.select("file_path", "piece_no", "piece").distinct().collect())
         for number, (file_path, _, piece) in enumerate(files):
             (part,) = storage.names(f"{written}/piece={piece}")

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tunelens.functions.columns import row_digest
 from tunelens.functions.times import instant
+from tunelens.operators.copies import merge_nearby_copies
 from tunelens.operators.joins import spread_join
 from tunelens.plans.tunes import flatten, linear_tunes
 from tunelens.schemas import (
@@ -106,12 +107,14 @@ def read_quarantine(spark: SparkSession, output: str) -> DataFrame:
 def _first_seen(
     tunes: DataFrame, columns: Sequence[str], remember_days: int | None = None
 ) -> DataFrame:
-    keyed = (*columns, f"{row_digest(columns)} AS digest")
+    digest = f"{row_digest(columns)} AS digest"
     if remember_days is None:
-        return tunes.selectExpr(*keyed).dropDuplicates(["digest"]).drop("digest")
+        keyed = merge_nearby_copies(tunes.selectExpr(*columns)).selectExpr("*", digest)
+        return keyed.dropDuplicates(["digest"]).selectExpr(*columns)
     return (
-        tunes.selectExpr(*keyed, f"{instant('landed_at')} AS landed")
-        .withWatermark("landed", f"{remember_days} days")
+        merge_nearby_copies(tunes.selectExpr(*columns, "landing_day"))
+        .selectExpr("*", digest, f"{instant('landing_day')} AS landed")
+        .withWatermark("landed", f"{remember_days + 1} days")
         .dropDuplicatesWithinWatermark(["digest"])
-        .drop("digest", "landed")
+        .selectExpr(*columns)
     )

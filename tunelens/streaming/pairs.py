@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tunelens.functions.measures import HAS_RECEIVER
 from tunelens.functions.times import FILE_DAY, instant, slots_around, time_slot
+from tunelens.operators.copies import merge_nearby_copies
 from tunelens.plans.enrichment import timed_startups
 from tunelens.plans.tunes import flatten, linear_tunes
 from tunelens.schemas import TELEMETRY
@@ -41,14 +42,12 @@ def start_tune_startup_pairs(
     halves are delivered more days apart. It goes by delivery because boxes' clocks can be wrong.
     """
     width = 4 * within_seconds + 1
-    tunes = (
-        linear_tunes(flatten(events))
-        .where(f"{HAS_RECEIVER} AND event_time IS NOT NULL")
-        .selectExpr(
-            *_TUNE_COLUMNS,
-            f"{time_slot('event_time', width)} AS slot",
-            f"{instant('landing_day')} AS tune_came",
-        )
+    dated = linear_tunes(flatten(events)).where(f"{HAS_RECEIVER} AND event_time IS NOT NULL")
+    tunes = merge_nearby_copies(dated.selectExpr(*_TUNE_COLUMNS, "landing_day")).selectExpr(
+        *_TUNE_COLUMNS,
+        "copies",
+        f"{time_slot('event_time', width)} AS slot",
+        f"{instant('landing_day')} AS tune_came",
     )
     classified = delimited.classify(lines, TELEMETRY, header)
     startups = (
@@ -70,6 +69,7 @@ def start_tune_startup_pairs(
     pairs = (
         tunes.join(startups, ["receiver_id", "slot"])
         .where(close)
+        .selectExpr("*", "explode(sequence(1, copies))")
         .selectExpr(*_TUNE_COLUMNS, *_STARTUP_COLUMNS)
     )
     writer = pairs.writeStream.format("parquet").option("path", f"{output}/pairs")

@@ -19,7 +19,7 @@ from tunelens.ml.splits import split_by_key, train_and_test
 from tunelens.ml.training import fit_holdout
 from tunelens.plans.datasets import Datasets
 from tunelens.schemas import PROFILES, TELEMETRY
-from tunelens.session import estimated_bytes, settings
+from tunelens.session import estimated_bytes, settings, shuffle_partitions
 from tunelens.sources.replay import deliver_in_waves
 from tunelens.sources.storage import Storage
 from tunelens.sources.workspace import materialize, new_folder, scratch_folder
@@ -131,8 +131,7 @@ def _replay(start: Callable[..., StreamingQuery], **tables: DataFrame) -> None:
     sources = {"events": event_stream, "lines": line_stream}
     # Spark cannot coalesce the partitions of state, so a small replay does not open them all.
     needed = sum(map(estimated_bytes, tables.values())) // _BYTES_PER_PARTITION
-    allowed = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    partitions = min(allowed, max(needed, spark.sparkContext.defaultParallelism))
+    partitions = min(shuffle_partitions(spark), max(needed, spark.sparkContext.defaultParallelism))
     with settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
         for _ in deliver_in_waves(tables, inboxes):
             finish(start(**{name: sources[name](spark, f"{inboxes}/{name}") for name in tables}))
