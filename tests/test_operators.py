@@ -11,7 +11,7 @@ from tests.support import assert_same_rows, at, rows_of
 from tunelens.functions.columns import row_digest
 from tunelens.operators.copies import merge_nearby_copies
 from tunelens.operators.graph import nearest_sources, with_components
-from tunelens.operators.joins import hot_keys, spread_join
+from tunelens.operators.joins import hot_keys, key_load, spread_join
 from tunelens.operators.nearest import nearest_events
 from tunelens.operators.ordered import running_sums, runs
 from tunelens.sources.literals import small_frame
@@ -49,6 +49,13 @@ def test_hot_keys_of_the_lookup_are_shared_too(spark):
     assert max(Counter(task for key, task in placed if key == 1).values()) < 300 / 2
 
 
+def test_a_hot_key_shows_in_an_estimate_of_the_load(spark):
+    rows = spark.range(3_000_000).selectExpr("if(id % 3 = 0, 0, id % 1000) AS key")
+    load = key_load(rows, ["key"])
+    assert load.selectExpr("sum(count)").first()[0] < 2_000_000
+    assert len(hot_keys(load, ["key"])) == 1
+
+
 def test_evenly_spread_keys_are_not_hot(spark):
     assert hot_keys(spark.range(1000).groupBy("id").count(), ["id"]) == {}
 

@@ -110,7 +110,10 @@ class TrainingSet:
         if not self._n_rows:
             return Classifier(self._encoder)
         regression = LogisticRegression(
-            family="binomial", weightCol="copies", regParam=penalty * self._variance_ratio()
+            family="binomial",
+            weightCol="copies",
+            regParam=penalty * self._variance_ratio(),
+            aggregationDepth=3,
         )
         fitted = _without_summary(regression.fit(self._vectors), self._vectors.sparkSession)
         return Classifier(PipelineModel([*self._encoder.stages, fitted]))

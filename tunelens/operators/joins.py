@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunelens.session import fits_broadcast, shuffle_partitions
+from tunelens.session import estimated_bytes, fits_broadcast, shuffle_partitions
 from tunelens.sources.literals import small_frame
 
 # In average shuffle partitions: the size from which a key is hot, and the size of its pieces.
@@ -17,6 +17,10 @@ from tunelens.sources.literals import small_frame
 _HOT_SIZE = 1 / 4
 _PIECE_SIZE = 1 / 32
 
+# How much input is enough to tell the hot keys: bytes per shuffle partition, and a least share.
+_CENSUS_BYTES = 2**20
+_MIN_CENSUS_SHARE = 0.01
+
 
 def spread_join(
     facts: DataFrame,
@@ -36,7 +40,7 @@ def spread_join(
     Args:
         how: "inner", "left", "left_semi" or "left_anti".
         load: The keys with a `count` that is proportional to the work for each. It defaults to
-            the facts per key; pass it when there is a cheaper or a better measure.
+            the facts' `key_load`; pass it when there is a cheaper or a better measure.
         lookup_load: The same for the lookup, if that can have hot keys too. Inner joins only.
     """
     possible = ("inner", "left", "left_semi", "left_anti") if lookup_load is None else ("inner",)
@@ -46,7 +50,7 @@ def spread_join(
     if fits_broadcast(lookup):
         return facts.join(lookup, keys, how)
 
-    if hot := hot_keys(facts.groupBy(*keys).count() if load is None else load, keys):
+    if hot := hot_keys(key_load(facts, keys) if load is None else load, keys):
         salts.append("_fact_salt")
         facts, lookup = _salt(facts, lookup, keys, hot, salts[-1])
     if lookup_load is not None and (hot := hot_keys(lookup_load, keys)):
@@ -55,6 +59,17 @@ def spread_join(
     return facts.join(lookup, keys + salts, how).drop(*salts)
 
 
+def key_load(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys with a `count` in proportion to their rows, estimated if the rows are many.
+
+    It only decides which task gets a row. An error here can cost time, but never a result.
+    """
+    enough = _CENSUS_BYTES * shuffle_partitions(rows.sparkSession)
+    if (size := estimated_bytes(rows)) > enough:
+        rows = rows.sample(max(enough / size, _MIN_CENSUS_SHARE), seed=0)
+    return rows.groupBy(*keys).count()
+
+
 def hot_keys(load: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """Into how many pieces each oversized key must go, by the hash of the key.
 

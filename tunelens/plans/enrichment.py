@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunelens.functions.columns import named
 from tunelens.functions.measures import HAS_RECEIVER
 from tunelens.functions.times import strict_timestamp
-from tunelens.operators.joins import spread_join
+from tunelens.operators.joins import key_load, spread_join
 from tunelens.operators.nearest import nearest_events
 from tunelens.plans.tunes import distinct_tunes
 from tunelens.schemas import ENRICHED_COLUMNS
@@ -16,17 +18,17 @@ from tunelens.session import cached
 from tunelens.sources.workspace import materialize
 
 
-def enrich(tunes: DataFrame, profiles: DataFrame) -> DataFrame:
+def enrich(tunes: DataFrame, profiles: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """The distinct combinations of a tune's 14 fields and a profile of its receiver.
 
     Both sides are made distinct before the join. That gives the same rows as doing so after it,
-    without shuffling the wide joined rows.
+    without shuffling the wide joined rows. Tunes that differ in the `per` columns stay apart.
     """
-    per_receiver = tunes.groupBy("receiver_id").count()
+    keys = ["receiver_id"]
     joined = spread_join(
-        distinct_tunes(tunes), profiles.distinct(), ["receiver_id"], load=per_receiver
+        distinct_tunes(tunes, per), profiles.distinct(), keys, load=key_load(tunes, keys)
     )
-    return joined.selectExpr(*ENRICHED_COLUMNS)
+    return joined.selectExpr(*per, *ENRICHED_COLUMNS)
 
 
 def combine_telemetry(enriched: DataFrame, telemetry: DataFrame) -> DataFrame:

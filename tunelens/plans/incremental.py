@@ -10,9 +10,8 @@ from pyspark.sql import DataFrame
 
 from tunelens.functions.columns import named
 from tunelens.functions.measures import HAS_RECEIVER
-from tunelens.operators.joins import spread_join
+from tunelens.plans.enrichment import enrich
 from tunelens.plans.tunes import landed_on, landing_days, production_tunes
-from tunelens.schemas import ENRICHED_COLUMNS, TUNE_FIELDS
 from tunelens.sources.tables import Table
 from tunelens.sources.workspace import materialize
 
@@ -29,11 +28,7 @@ def write_production_days(table: Table, tunes: DataFrame, exclusions: DataFrame)
 
 def enrich_days(table: Table, tunes: DataFrame, profiles: DataFrame, days: Sequence[date]) -> None:
     """Replace the given days of a table by their enriched tunes, leaving the others alone."""
-    due = landed_on(tunes, days)
-    daily = due.selectExpr("landing_day", *TUNE_FIELDS).distinct()
-    per_receiver = due.groupBy("receiver_id").count()
-    joined = spread_join(daily, profiles.distinct(), ["receiver_id"], load=per_receiver)
-    table.commit(joined.selectExpr("landing_day", *ENRICHED_COLUMNS), covering=days)
+    table.commit(enrich(landed_on(tunes, days), profiles, per=["landing_day"]), covering=days)
 
 
 def backfill_days(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunelens.functions.columns import named
-from tunelens.operators.joins import spread_join
+from tunelens.operators.joins import key_load, spread_join
 from tunelens.plans.tunes import with_listed
 from tunelens.schemas import PROFILES
 from tunelens.sources.tables import Table
@@ -19,22 +19,21 @@ def build_profiles(
 
     Repeated households and device records multiply rows; repeated events and list entries don't.
     """
-    seen = events.select("receiver_id").distinct()
-    flags = with_listed(seen, exclusions).selectExpr(
-        "receiver_id", "if(listed, '1', '0') AS test_flag"
-    )
     boxes = devices.select("account_number", "receiver_id")
-    active = spread_join(boxes, flags, ["receiver_id"])
+    active = spread_join(boxes, flag_active_receivers(events, exclusions), ["receiver_id"])
+    keys = ["account_number"]
     linked = spread_join(
-        active,
-        households,
-        ["account_number"],
-        load=boxes.groupBy("account_number").count(),
-        lookup_load=households.groupBy("account_number").count(),
+        active, households, keys, load=key_load(boxes, keys), lookup_load=key_load(households, keys)
     )
     return linked.selectExpr(*PROFILES.columns)
 
 
+def flag_active_receivers(events: DataFrame, exclusions: DataFrame) -> DataFrame:
+    """Each receiver of the events, with a `test_flag` of '1' if it is listed and '0' if not."""
+    seen = with_listed(events.select("receiver_id").distinct(), exclusions)
+    return seen.selectExpr("receiver_id", "if(listed, '1', '0') AS test_flag")
+
+
 def merge_profiles(old: DataFrame, new: DataFrame) -> DataFrame:
     """The distinct profiles after every receiver with new rows has swapped its old ones for them.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -38,12 +38,12 @@ def landing_days(rows: DataFrame) -> list[date]:
     return sorted(row.landing_day for row in rows.select("landing_day").distinct().collect())
 
 
-def distinct_tunes(tunes: DataFrame) -> DataFrame:
-    """The distinct combinations of box, server, channel and outcome.
+def distinct_tunes(tunes: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """The distinct combinations of box, server, channel and outcome, within the `per` columns.
 
     Ids and times are left out, so separate tunes that look alike become one row.
     """
-    return tunes.selectExpr(*TUNE_FIELDS).distinct()
+    return tunes.selectExpr(*per, *TUNE_FIELDS).distinct()
 
 
 def with_listed(rows: DataFrame, exclusions: DataFrame) -> DataFrame:
