@@ -1,11 +1,13 @@
 """Every job that has a SQL definition returns exactly what that definition says."""
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support import assert_same_rows, defined_table
+from tests.support import CLUSTER_LIKE, assert_same_rows, defined_table
 from tunelens.definitions import defined_in
+from tunelens.session import settings
 
 JOBS = [
     pytest.param(getattr(importlib.import_module(f"tunelens.{package}.queries"), name), id=name)
@@ -13,21 +15,36 @@ JOBS = [
     for name in defined_in(package)
 ]
 
+# The sample takes the paths of small data, and the awkward rows those of large data.
+SETTINGS_BY_ARCHIVE = {"tiny_dir": {}, "awkward_dir": CLUSTER_LIKE}
 
-def assert_as_defined(spark, job, data_dir):
-    actual, expected = job(spark, data_dir).toArrow(), defined_table(data_dir, job.__name__)
-    spark.catalog.clearCache()
-    assert expected.num_rows > 0
-    assert actual.column_names == expected.column_names
-    assert actual.schema.types == expected.schema.types
-    assert_same_rows(actual, expected)
 
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The selected tests' jobs, run side by side because one alone leaves most cores idle."""
 
-@pytest.mark.parametrize("job", JOBS)
-def test_on_the_sample_tables(spark, tiny_dir, job):
-    assert_as_defined(spark, job, tiny_dir)
+    def run(job, data_dir, values):
+        session = spark.newSession()
+        with settings(session, values):
+            return job(session, data_dir).toArrow()
+
+    def submit(job, archive):
+        data_dir = request.getfixturevalue(archive)
+        return (job, archive), pool.submit(run, job, data_dir, SETTINGS_BY_ARCHIVE[archive])
+
+    pool = ThreadPoolExecutor(4)
+    selected = [item for item in request.session.items if item.module is request.module]
+    yield dict(submit(**item.callspec.params) for item in selected)
+    pool.shutdown(cancel_futures=True)
+    spark.catalog.clearCache()
 
 
 @pytest.mark.parametrize("job", JOBS)
-def test_on_awkward_rows_without_broadcasts(spark, like_a_cluster, awkward_dir, job):
-    assert_as_defined(spark, job, awkward_dir)
+@pytest.mark.parametrize("archive", SETTINGS_BY_ARCHIVE)
+def test_a_job_returns_its_defined_rows(request, results, job, archive):
+    expected = defined_table(request.getfixturevalue(archive), job.__name__)
+    actual = results[job, archive].result()
+    assert expected.num_rows > 0
+    assert actual.column_names == expected.column_names
+    assert actual.schema.types == expected.schema.types
+    assert_same_rows(actual, expected)

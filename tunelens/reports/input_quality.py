@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from tunelens.functions.columns import named
 from tunelens.functions.measures import HAS_RECEIVER
 from tunelens.functions.text import trimmed_or_null
-from tunelens.operators.joins import union_all
+from tunelens.operators.joins import spread_join, union_all
 from tunelens.plans.tunes import linear_tunes, with_listed
 from tunelens.schemas import EVENT_IDENTITY, PROFILE_ATTRIBUTES, PROFILES, Layout
 from tunelens.sources.delimited import MALFORMED, rejects
+from tunelens.sources.workspace import materialize
 
 
 def rejected_lines(classified: Mapping[Layout, DataFrame]) -> DataFrame:
@@ -157,9 +158,12 @@ def profile_conflicts(profiles: DataFrame) -> DataFrame:
     differing = ", ".join(
         f"if(min({name}) <> max({name}), '{name}', NULL)" for name in PROFILE_ATTRIBUTES
     )
-    versions = profiles.groupBy(*PROFILES.columns).count()
+    versions = materialize(profiles.groupBy(*PROFILES.columns).count())
+    # Few receivers conflict, so they are found before their fields are compared.
+    conflicted = versions.groupBy("receiver_id").agg(*named(n="count(*)")).where("n > 1")
     return (
-        versions.groupBy("receiver_id")
+        spread_join(versions, conflicted, ["receiver_id"], "left_semi")
+        .groupBy("receiver_id")
         .agg(
             *named(
                 n_records="sum(count)",
@@ -169,7 +173,6 @@ def profile_conflicts(profiles: DataFrame) -> DataFrame:
                 label_conflict="any(test_flag = '0') AND any(test_flag = '1')",
             )
         )
-        .where("n_versions > 1")
     )
 
 
