@@ -45,6 +45,7 @@ class Site:
         self.folder, self.output = folder, str(folder / "output")
         for inbox in ("events", "lines"):
             (folder / inbox).mkdir()
+        self.last_query = None
         self.events = event_stream(spark, str(folder / "events"))
         self.lines = line_stream(spark, str(folder / "lines"))
 
@@ -55,7 +56,8 @@ class Site:
                 if batches[number:]:
                     file = self.folder / inbox / f"{number}.parquet"
                     write_parquet(file, batches[number], schema)
-            finish(start())
+            self.last_query = start()
+            finish(self.last_query)
             if number == crash_after:
                 self.forget_that_batch_finished(number)
                 finish(start())
@@ -143,9 +145,10 @@ def test_a_bounded_wait_pairs_only_halves_delivered_in_time(spark, tmp_path):
         lambda: pairs.start_tune_startup_pairs(
             site.events, site.lines, None, site.output, wait_days=2
         ),
-        [[], [event()]],
-        [lines[:2], lines[2:]],
+        [[], [event()], *[[event("later", at(days=20))]] * 2],
+        [lines[:2], lines[2:], numbered({"2017/12/18/a.csv": [startup("later")]})],
     )
+    assert site.last_query.lastProgress.stateOperators[0].numRowsRemoved >= 4
     stored = pairs.read_tune_startup_pairs(spark, site.output).select("file_path")
     assert_same_rows(stored, [("2017/11/26/a.csv",), ("2017/11/30/a.csv",)])
 

@@ -170,7 +170,8 @@ def telemetry_benefit(frame: DataFrame, telemetry: DataFrame) -> DataFrame:
     per_receiver = startups.groupBy("receiver_id").agg(*named(n_startups="sum(n_startups)"))
     tunes = frame.groupBy("receiver_id", "label", *FEATURES).agg(*named(n_tunes="count(*)"))
     base = materialize(split_by_key(spread_join(tunes, per_receiver, ["receiver_id"])))
-    combined = materialize(combine_telemetry(base.drop("n_startups"), startups))
+    # Joining the two stored sides again for each pass moves far less than storing their product.
+    combined = combine_telemetry(base.drop("n_startups"), startups)
 
     copies = "n_tunes * n_startups"
     trials = {

@@ -12,20 +12,23 @@ from collections.abc import Iterator, Mapping
 from pyspark.sql import DataFrame
 
 from tunelens.functions.times import FILE_DAY, LANDING_DAY
-from tunelens.session import concurrently
+from tunelens.session import concurrently, shuffle_partitions
 from tunelens.sources.storage import Storage
 
-# Longer files come back in pieces, so that no task has to write a huge file alone.
-LINES_PER_PIECE = 500_000
+# Long files come back in pieces, so that no task has to write a large share of the lines alone.
+_MIN_PIECE_LINES = 10_000
+_MAX_PIECE_LINES = 1_000_000
+_PIECES_PER_PARTITION = 2
 
 
 def restore_text_files(
-    lines: DataFrame, folder: str, *, by_day: bool = False, lines_per_piece: int = LINES_PER_PIECE
+    lines: DataFrame, folder: str, *, by_day: bool = False, lines_per_piece: int | None = None
 ) -> None:
     """Write a table of lines into a new folder as .csv text files that sort as the originals did.
 
     With `by_day`, each file goes to the YYYY/MM/DD folder with which its `file_path` begins.
     """
+    lines_per_piece = lines_per_piece or _piece_length(lines)
     pieces = lines.selectExpr("*", f"line_no DIV {lines_per_piece} AS piece_no").selectExpr(
         "*", "concat(md5(file_path), '-', piece_no) AS piece"
     )
@@ -73,6 +76,11 @@ def deliver_in_waves(inputs: Mapping[str, DataFrame], folder: str, waves: int =
             yield wave
 
 
+def _piece_length(lines: DataFrame) -> int:
+    even = lines.count() // (_PIECES_PER_PARTITION * shuffle_partitions(lines.sparkSession))
+    return min(max(even, _MIN_PIECE_LINES), _MAX_PIECE_LINES)
+
+
 def _delivery_day(rows: DataFrame) -> str:
     """The day on which each event or line arrived. Files outside day folders come first."""
     return LANDING_DAY if "landed_at" in rows.columns else f"nvl({FILE_DAY}, DATE '1970-01-01')"
