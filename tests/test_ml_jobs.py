@@ -11,6 +11,7 @@ from tunelens.ml import queries
 from tunelens.ml.classifier import Classifier
 from tunelens.ml.experiments import FEATURE_GROUPS
 from tunelens.ml.frame import FEATURES
+from tunelens.plans.queries import enrich_tunes
 from tunelens.schemas import EXCLUSIONS, TELEMETRY
 from tunelens.sources import delimited
 
@@ -52,6 +53,15 @@ def test_the_unpenalised_fit_gets_close_to_the_lowest_loss(spark, sample_dir):
     assert np.mean(labels == predictions) > max(labels.mean(), 1 - labels.mean()) + 0.05
 
 
+def test_training_from_the_export_with_chosen_features(spark, tiny_dir, empty_dir, tmp_path, frame):
+    export = str(tmp_path / "enriched")
+    enrich_tunes(spark, tiny_dir, output=export)
+    scored = queries.train_device_classifier(spark, empty_dir, export=export, features=["state"])
+    assert_same_rows(scored.select(frame.column_names), frame)
+    by_state = scored.where("split = 'train'").groupBy("state")
+    assert_same_rows(by_state.max("probability"), by_state.avg("label"), CLOSE)
+
+
 def test_the_evaluation_covers_about_three_rows_in_ten(spark, tiny_dir, frame):
     cells = queries.evaluate_device_classifier(spark, tiny_dir).collect()
     n_test = sum(cell.n for cell in cells)
