@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunelens.session import estimated_bytes, fits_broadcast, shuffle_partitions
-from tunelens.sources.literals import small_frame
 
 # In average shuffle partitions: the size from which a key is hot, and the size of its pieces.
 # Pieces go to tasks by hash and often meet, so they even out only if they are many and small.
@@ -28,6 +27,7 @@ def spread_join(
     keys: Sequence[str],
     how: str = "inner",
     *,
+    salt_by: Sequence[str] = (),
     load: DataFrame | None = None,
     lookup_load: DataFrame | None = None,
 ) -> DataFrame:
@@ -39,6 +39,8 @@ def spread_join(
 
     Args:
         how: "inner", "left", "left_semi" or "left_anti".
+        salt_by: A few narrow columns in which the rows of a hot key differ. Without any, those
+            rows spread only as far as they already lie in different partitions.
         load: The keys with a `count` that is proportional to the work for each. It defaults to
             the facts' `key_load`; pass it when there is a cheaper or a better measure.
         lookup_load: The same for the lookup, if that can have hot keys too. Inner joins only.
@@ -52,10 +54,10 @@ def spread_join(
 
     if hot := hot_keys(key_load(facts, keys) if load is None else load, keys):
         salts.append("_fact_salt")
-        facts, lookup = _salt(facts, lookup, keys, hot, salts[-1])
+        facts, lookup = _salt(facts, lookup, keys, hot, salts[-1], salt_by)
     if lookup_load is not None and (hot := hot_keys(lookup_load, keys)):
         salts.append("_lookup_salt")
-        lookup, facts = _salt(lookup, facts, keys, hot, salts[-1])
+        lookup, facts = _salt(lookup, facts, keys, hot, salts[-1], salt_by)
     return facts.join(lookup, keys + salts, how).drop(*salts)
 
 
@@ -97,10 +99,16 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def _salt(
-    divided: DataFrame, copied: DataFrame, keys: Sequence[str], hot: dict[int, int], salt: str
+    divided: DataFrame,
+    copied: DataFrame,
+    keys: Sequence[str],
+    hot: dict[int, int],
+    salt: str,
+    salt_by: Sequence[str],
 ) -> tuple[DataFrame, DataFrame]:
     """Put each row of one side into one piece of its key, and each of the other into all."""
-    pieces = small_frame(divided.sparkSession, hot.items(), "_hash bigint, _pieces int")
+    values = ", ".join(f"({key_hash}L, {count})" for key_hash, count in hot.items())
+    pieces = divided.sparkSession.sql(f"VALUES {values} AS hot(_hash, _pieces)")
 
     def with_salt(rows: DataFrame, choice: str) -> DataFrame:
         matched = rows.join(F.broadcast(pieces), F.xxhash64(*keys) == F.col("_hash"), "left")
@@ -108,7 +116,8 @@ def _salt(
 
     # The input partition is hashed too so that identical rows spread. Unlike a random number,
     # it comes out the same when a lost task is run again.
+    hashed = ", ".join(["spark_partition_id()", *(c for c in salt_by if c in divided.columns)])
     return (
-        with_salt(divided, "int(pmod(xxhash64(spark_partition_id(), *), nvl(_pieces, 1)))"),
+        with_salt(divided, f"if(_pieces IS NULL, 0, int(pmod(xxhash64({hashed}), _pieces)))"),
         with_salt(copied, "explode(sequence(0, nvl(_pieces, 1) - 1))"),
     )

@@ -34,6 +34,10 @@ class Storage:
         """A path from the root of its file system, without scheme and host."""
         return self._fs.makeQualified(self._path(path)).toUri().getPath()
 
+    def uri(self, path: str) -> str:
+        """A path with its scheme and host, which means the same on every machine."""
+        return self._fs.makeQualified(self._path(path)).toUri().toASCIIString()
+
     def names(self, folder: str) -> list[str]:
         """The sorted entries of a folder, without those that Spark treats as hidden."""
         if not self.exists(folder):
