@@ -1,145 +1,197 @@
-"""Connectivity among nodes that share links, such as receivers that share an account.
+"""Connectivity and distances in graphs of any size, shape and depth.
 
-The graph is always given as memberships, distinct (node, link) rows of strings. The members of a
-link are all neighbours, but they are never paired up, so the work stays linear in the memberships
-however large one link is.
+Tasks work on bounded batches of edges, and only what ties those batches together goes through
+further shuffles. A graph is given as edges (a, b), or as memberships: distinct (node, link) rows of
+strings, such as receivers and their accounts. The members of a link are all neighbours, but they
+are never paired up.
 """
 
 from __future__ import annotations
 
-from itertools import count
+import heapq
+import logging
+from itertools import count, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tunelens.functions.columns import named
-from tunelens.operators.joins import spread_join, union_all
-from tunelens.sources.workspace import materialize
+from tunelens.operators.joins import spread_join
+from tunelens.operators.ordered import running_sums
+from tunelens.sources.workspace import materialize, scratch_folder
 
-# A component with more memberships than this is never handed to a single task.
-MAX_MEMBERSHIPS_PER_TASK = 100_000
+log = logging.getLogger(__name__)
 
+# No task holds more edges than this at a time.
+EDGES_PER_TASK = 100_000
 
-def with_components(rows: DataFrame, memberships: DataFrame) -> DataFrame:
-    """Add `component` to rows that have a `node`: a label shared by exactly the connected nodes.
+_REACHED = "block bigint, vertex string, steps int, source string"
 
-    The graph is contracted again and again, each node merging into a nearby leader picked by a
-    fresh hash. Every pass removes a constant share of the nodes, so the passes are logarithmic in
-    number even on long chains, and each is cheaper than the one before. See Boegeholz, Brand and
-    Todor, "In-database connected component analysis" (2020).
-    """
-    hubs = memberships.groupBy("link").agg(*named(hub="min(node)", n="count(*)")).where("n > 1")
-    spokes = spread_join(memberships, hubs, ["link"]).where("node <> hub")
-    edges = materialize(spokes.selectExpr("node AS a", "hub AS b"))
 
-    passes = []
-    while not edges.isEmpty():
-        leaders = materialize(_choose_leaders(edges, seed=len(passes)))
-        passes.append(leaders)
-        merged = _relabel(_relabel(edges, "a", leaders), "b", leaders).where("a <> b")
-        edges = materialize(merged.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
-
-    labelled = rows.withColumn("component", F.col("node"))
-    if not passes:
-        return labelled
-    # Composing from the last, smallest pass backwards touches the large ones only once.
-    labels = passes.pop()
-    while passes:
-        labels = materialize(_relabel(passes.pop(), "leader", labels))
-    return _relabel(labelled, "component", labels)
+def connected_components(edges: DataFrame, *, max_per_task: int = EDGES_PER_TASK) -> DataFrame:
+    """Every `node` of the edges with its `component`, the least node that it is connected with."""
+    labels = _contract(edges, max_per_task).select("node", "label")
+    least = materialize(labels.groupBy("label").agg(*named(component="min(node)", count="count(*)")))
+    joined = spread_join(labels, least, ["label"], salt_by=["node"], load=least)
+    return joined.select("node", "component")
+
+
+def with_components(rows: DataFrame, memberships: DataFrame) -> DataFrame:
+    """Add `component` to rows that have a `node`: a label shared by exactly the connected nodes."""
+    labels = _nodes_among(_contract(_as_edges(memberships), EDGES_PER_TASK), "node", "label")
+    joined = spread_join(rows, labels, ["node"], "left", salt_by=["link"])
+    return joined.selectExpr(*rows.columns, "coalesce(label, 'n' || node) AS component")
 
 
 def nearest_sources(
-    memberships: DataFrame, sources: DataFrame, *, max_per_task: int = MAX_MEMBERSHIPS_PER_TASK
+    memberships: DataFrame, sources: DataFrame, *, max_per_task: int = EDGES_PER_TASK
 ) -> DataFrame:
     """The (node, hops, source) of every member that a source reaches; ties go to the least source.
 
-    `sources` holds distinct nodes. Components of bounded size are searched inside tasks, many to
-    a task, at no cost per hop. Larger ones are searched by the whole cluster, a hop at a time.
+    `sources` holds distinct nodes. The graph is cut into blocks of neighbouring edges. Each block
+    is searched to its end inside a task, and blocks exchange only the distances of the vertices
+    that they share. So a round is needed for every block that a path crosses, not for every hop.
     """
-    starts = sources.selectExpr("node", "true AS start")
-    flagged = spread_join(memberships, starts, ["node"], "left")
-    members = materialize(with_components(flagged, memberships))
-    sizes = materialize(
-        members.groupBy("component")
-        .agg(*named(size="count(*)", reachable="any(start)"))
-        .where("reachable")
+    spark = memberships.sparkSession
+    edges = materialize(_in_blocks(_as_edges(memberships), max_per_task))
+    vertices = edges.selectExpr("label", "block", "explode(array(a, b)) AS vertex").distinct()
+    starts = sources.selectExpr("'n' || node AS vertex", "struct(0 AS steps, node AS source) AS best")
+    # What a block knows about each of its sources and shared vertices, and the best that any does.
+    gates = materialize(
+        vertices.selectExpr("*", "count(*) OVER (PARTITION BY vertex) > 1 AS shared")
+        .join(starts, "vertex", "left")
+        .where("shared OR best IS NOT NULL")
+        .selectExpr("*", "if(false, best, NULL) AS known")
+    )
+    found = scratch_folder(spark)
+    for round_no in count(1):
+        offers = gates.where("NOT best <=> known").select("label", "block", "vertex", "best.*")
+        if offers.isEmpty():
+            break
+        if round_no == 2:
+            # Most components lie within one block, and are settled by now.
+            unsettled = offers.select("label").distinct()
+            edges = materialize(spread_join(edges, unsettled, ["label"], "left_semi", salt_by=["a"]))
+        log.info("searching blocks, round %d", round_no)
+        active = edges.join(offers.select("block").distinct(), "block", "left_semi")
+        _search_blocks(active, offers).write.parquet(f"{found}/round={round_no}")
+        reached = spark.read.schema(_REACHED).parquet(f"{found}/round={round_no}")
+        known = "least(known, if(steps IS NULL, NULL, struct(steps, source))) AS known"
+        gates = materialize(
+            gates.where("shared")
+            .join(reached, ["block", "vertex"], "left")
+            .selectExpr("label", "block", "vertex", "shared", known)
+            .selectExpr("*", "min(known) OVER (PARTITION BY vertex) AS best")
+        )
+    return (
+        _nodes_among(spark.read.schema(_REACHED).parquet(found), "vertex", "steps", "source")
+        .groupBy("node")
+        .agg(*named(best="min(struct(steps, source))"))
+        .selectExpr("node", "int(best.steps div 2) AS hops", "best.source")
     )
-    small, large = sizes.where(f"size <= {max_per_task}"), sizes.where(f"size > {max_per_task}")
 
-    def members_of(components: DataFrame) -> DataFrame:
-        return spread_join(members, components.select("component"), ["component"], "left_semi")
 
-    n_small = small.selectExpr("coalesce(sum(size), 0)").first()[0]
-    n_batches = max(members.sparkSession.sparkContext.defaultParallelism, n_small // max_per_task)
-    found = _search_in_tasks(members_of(small), n_batches)
-    if large.isEmpty():
-        return found
-    return found.unionByName(_search_across_tasks(materialize(members_of(large))))
+def _as_edges(memberships: DataFrame) -> DataFrame:
+    """Nodes and links as two kinds of vertex, so that a hop is two steps."""
+    return memberships.selectExpr("'n' || node AS a", "'l' || link AS b")
+
 
+def _nodes_among(rows: DataFrame, vertex: str, *kept: str) -> DataFrame:
+    nodes = rows.where(f"startswith({vertex}, 'n')")
+    return nodes.selectExpr(f"substr({vertex}, 2) AS node", *kept)
 
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """Map each node to the lesser, by hash, of its least neighbour and that one's least neighbour.
 
-    Looking two steps out lets a star of any size collapse in a single pass.
+def _contract(edges: DataFrame, max_per_task: int) -> DataFrame:
+    """Every `node` with a `label` for its component, and a `place` that sorts neighbours together.
+
+    In each pass, tasks merge what their own edges connect into the node of least rank, a fresh
+    hash. Nodes seen by several tasks tie those roots together, which gives the next, smaller graph.
+    An edge goes to its end of greater rank, so a constant share of the nodes goes in every pass,
+    also on a long chain. See Boegeholz, Brand and Todor, "In-database connected component
+    analysis" (2020).
     """
-    least = (
-        edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
-        .groupBy("node")
-        .agg(F.expr(f"min(struct(xxhash64({seed}, neighbour), neighbour)).neighbour AS leader"))
-    )
-    both = _relabel(least.selectExpr("node", "leader AS near", "leader AS far"), "far", least)
-    return both.selectExpr(
-        "node", f"if(xxhash64({seed}, near) < xxhash64({seed}, far), near, far) AS leader"
-    )
+    passes = []
+    while not passes or not edges.isEmpty():
+        ranks = (f"xxhash64({len(passes)}, {end}) AS rank_{end}" for end in "ab")
+        # Rebalancing splits the edges of a hot node. Sorting makes a repeated task see the same.
+        dealt = (
+            edges.selectExpr("a", "b", *ranks)
+            .selectExpr("*", "greatest(rank_a, rank_b) AS owner")
+            .hint("rebalance", "owner")
+            .sortWithinPartitions("owner", "rank_a", "rank_b")
+            .drop("owner")
+        )
+        best = "OVER (PARTITION BY node ORDER BY rank, root, place)"
+        merged = materialize(
+            _merge_in_tasks(dealt, max_per_task).selectExpr(
+                "*", f"first(root) {best} AS label", f"row_number() {best} = 1 AS chosen"
+            )
+        )
+        passes.append(merged.where("chosen").selectExpr("node", "label", "array(place) AS place"))
+        edges = merged.where("root <> label").selectExpr("root AS a", "label AS b")
 
+    # Composing from the last, smallest pass backwards touches the large ones only once.
+    labels = passes.pop()
+    while passes:
+        above = labels.selectExpr("node AS label", "label AS top", "place AS outer_place")
+        labels = materialize(
+            spread_join(passes.pop(), above, ["label"], "left", salt_by=["node"]).selectExpr(
+                "node", "nvl(top, label) AS label", "nvl(outer_place || place, place) AS place"
+            )
+        )
+    return labels
 
-def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
-    """Replace the nodes in a column by their leaders; nodes without one stay."""
-    lookup = leaders.selectExpr(f"node AS {column}", "leader AS replacement")
-    joined = spread_join(rows, lookup, [column], "left")
-    return joined.withColumn(column, F.coalesce("replacement", column)).drop("replacement")
 
+def _merge_in_tasks(edges: DataFrame, max_per_task: int) -> DataFrame:
+    """For each batch of edges, its nodes with their root, its rank, and their depth-first place."""
 
-def _search_in_tasks(members: DataFrame, n_batches: int) -> DataFrame:
     # Nested, so that it travels to the workers by value and they need not have this package.
-    def breadth_first(batch):
-        links_of, nodes_of, seen = {}, {}, set()
-        for node, link, start in zip(*(batch[c].to_pylist() for c in ("node", "link", "start"))):
-            links_of.setdefault(node, []).append(link)
-            nodes_of.setdefault(link, []).append(node)
-            if start:
-                seen.add(node)
-        # The queue stays ordered by (hops, source), so the first visit to a node is the best.
-        queue = [(node, 0, node) for node in sorted(seen)]
-        for node, hops, source in queue:
-            for link in links_of[node]:
-                new = [other for other in nodes_of.pop(link, ()) if other not in seen]
-                seen.update(new)
-                queue.extend((other, hops + 1, source) for other in new)
-        nodes, hops, sources = zip(*queue)
-        return pa.table({"node": nodes, "hops": pa.array(hops, pa.int32()), "source": sources})
-
-    batch = f"pmod(xxhash64(component), {n_batches}) AS batch"
-    batches = members.selectExpr("node", "link", "start", batch).groupBy("batch")
-    return batches.applyInArrow(breadth_first, "node string, hops int, source string")
-
-
-def _search_across_tasks(members: DataFrame) -> DataFrame:
-    memberships = members.select("node", "link")
-    starts = members.where("start").selectExpr("node", "0 AS hops", "node AS source")
-    frontiers = [materialize(starts.distinct())]
-    for hops in count(1):
-        crossed = spread_join(memberships, frontiers[-1], ["node"])
-        links = materialize(crossed.groupBy("link").agg(F.min("source").alias("source")))
-        reached = (
-            spread_join(memberships, links, ["link"])
-            .groupBy("node")
-            .agg(*named(hops=str(hops), source="min(source)"))
-        )
-        # A neighbour that was reached before can only be in one of the last two frontiers.
-        frontier = materialize(reached.join(union_all(frontiers[-2:]), "node", "left_anti"))
-        if frontier.isEmpty():
-            return union_all(frontiers)
-        frontiers.append(frontier)
+    def merge(batches):
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        while held := list(islice(rows, max_per_task)):
+            rank, neighbours, visits = {}, {}, []
+            for a, b, rank_a, rank_b in held:
+                rank[a], rank[b] = rank_a, rank_b
+                neighbours.setdefault(a, []).append(b)
+                neighbours.setdefault(b, []).append(a)
+            for root in sorted(rank, key=rank.get):
+                stack = [root]
+                while stack:
+                    if (node := stack.pop()) in neighbours:
+                        stack += neighbours.pop(node)
+                        visits.append((node, root, rank[root], len(visits)))
+            yield pa.record_batch(dict(zip(("node", "root", "rank", "place"), zip(*visits))))
+
+    kind = edges.schema["a"].dataType.simpleString()
+    return edges.mapInArrow(merge, f"node {kind}, root {kind}, rank bigint, place bigint")
+
+
+def _in_blocks(edges: DataFrame, max_per_task: int) -> DataFrame:
+    """The edges with their component's `label` and a `block` of edges that lie near each other."""
+    places = _contract(edges, max_per_task).withColumnRenamed("node", "a")
+    placed = spread_join(edges, places, ["a"], salt_by=["b"]).selectExpr("*", "0 AS graph")
+    counted = running_sums(placed, ["graph"], ["label", "place", "a", "b"], {"edges": "1"})
+    return counted.selectExpr("a", "b", "label", f"(edges_so_far - 1) div {max_per_task} AS block")
+
+
+def _search_blocks(edges: DataFrame, offers: DataFrame) -> DataFrame:
+    """The best (steps, source) that the offers lead to, for every vertex in their blocks."""
+
+    def search(key, block_edges, block_offers):
+        neighbours, reached = {}, []
+        for a, b in zip(block_edges["a"].to_pylist(), block_edges["b"].to_pylist()):
+            neighbours.setdefault(a, []).append(b)
+            neighbours.setdefault(b, []).append(a)
+        queue = sorted(zip(*(block_offers[c].to_pylist() for c in ("steps", "source", "vertex"))))
+        while queue:
+            steps, source, vertex = heapq.heappop(queue)
+            if vertex in neighbours:
+                reached.append((key[0].as_py(), vertex, steps, source))
+                for other in neighbours.pop(vertex):
+                    heapq.heappush(queue, (steps + 1, source, other))
+        block, vertex, steps, source = zip(*reached)
+        steps = pa.array(steps, pa.int32())
+        return pa.table({"block": block, "vertex": vertex, "steps": steps, "source": source})
+
+    blocks = edges.select("block", "a", "b").groupBy("block")
+    return blocks.cogroup(offers.groupBy("block")).applyInArrow(search, _REACHED)
