@@ -26,10 +26,10 @@ from tunelens.operators.joins import spread_join
 DEFAULT_THRESHOLD = 0.5
 
 _BARE_WORDS = word_table(separators=string.punctuation)
-_TABLE_BITS = 18
+_TABLE_BITS = 19
 # Besides two rows for the whole word, its embedding adds those of its first bytes, so that a new
 # inflection of a known stem is recognised.
-_STEM_BYTES = (4, 6)
+_STEM_BYTES = (4, 5, 7)
 # Finished weights lie on this grid, where sums are exact and so independent of their order.
 _GRID = 2**7
 
@@ -89,14 +89,16 @@ def fit_network(
         steps: The number of gradient steps, each on 32 texts.
     """
     sample = stored(labelled_sample(docs, labels, rows_per_label))
-    so_far = "sum(nvl(octet_length(text), 0)) OVER (PARTITION BY label ORDER BY xxhash64(doc_id))"
-    held = (
-        sample.where(f"nvl(octet_length(text), 0) <= {bytes_per_label}")
-        .withColumn("so_far", F.expr(so_far))
-        .where(f"so_far <= {bytes_per_label}")
-        .toArrow()
-        .sort_by("doc_id")
+    # Copies count once, or their rare words would pass for evidence.
+    sizes = sample.groupBy("label", F.xxhash64("text")).agg(
+        *named(doc_id="min(doc_id)", size="nvl(max(octet_length(text)), 0)")
     )
+    within_bounds = (
+        sizes.where(F.col("size") <= bytes_per_label)
+        .withColumn("so_far", F.expr("sum(size) OVER (PARTITION BY label ORDER BY xxhash64(doc_id))"))
+        .where(F.col("so_far") <= bytes_per_label)
+    )
+    held = sample.join(F.broadcast(within_bounds), "doc_id", "left_semi").toArrow().sort_by("doc_id")
     padding, texts = max(widths), []
     for _, some in chunks(pc.utf8_lower(held["text"])):
         rows, bounds = _encode(some, padding)
@@ -202,9 +204,10 @@ def _initial_network(
     """
     seen = np.zeros((2, 2**_TABLE_BITS + 1))
     for rows, target in zip(texts, targets):
-        seen[target, rows.ravel()] += 1
-    # As if every row had also been seen in so many texts of either label, in their overall shares.
-    prior = 20 * (np.bincount(targets, minlength=2) + 1) / (len(targets) + 2)
+        used, uses = np.unique(rows, return_counts=True)
+        seen[target, used] += 1 + np.log(uses)
+    # As if every row had also been seen so often under either label, in their overall shares.
+    prior = 40 * (seen.sum(axis=1) + 1) / (seen.sum() + 2)
     evidence = np.log1p(seen / prior[:, None])
 
     embeddings = np.zeros((seen.shape[1], dimensions), np.float32)
