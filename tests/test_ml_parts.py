@@ -3,20 +3,22 @@
 import random
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tests.exact_model import auc, log_loss
-from tests.support import assert_same_rows, rows_of
+from tests.support import CLUSTER_LIKE, assert_same_rows, rows_of
 from tunelens.errors import MalformedInputError
 from tunelens.ml import evaluation, selection
 from tunelens.ml.classifier import Classifier, TrainingSet
-from tunelens.ml.encoding import fit_encoder, vector_blocks
+from tunelens.ml.encoding import category_index, feature_vectors, fit_encoder
 from tunelens.ml.experiments import Trial, run_trials
 from tunelens.ml.frame import model_frame, stored_model_frame
 from tunelens.ml.splits import split_by_key, split_by_row, train_and_test
 from tunelens.plans.datasets import Datasets
 from tunelens.schemas import ENRICHED_SCHEMA
+from tunelens.session import settings
 from tunelens.sources.exports import export_csv, read_export
 from tunelens.sources.literals import small_frame
 from tunelens.sources.workspace import materialize
@@ -85,12 +87,54 @@ def test_a_category_without_levels_takes_no_positions(spark):
     assert vectors(fit_encoder(train, FEATURES), small_frame(spark, [(0.0, "a", 9)], ROWS)) == [[9]]
 
 
-def test_a_category_with_too_many_levels_is_hashed(spark, caplog):
-    train = small_frame(spark, [(0.0, f"message {n}", 0) for n in range(40)], ROWS)
-    encoder = fit_encoder(train, FEATURES, max_levels=16)
-    assert [(block.start, block.size) for block in vector_blocks(encoder)] == [(0, 16), (16, 1)]
-    assert [sum(vector) for vector in vectors(encoder, train)] == [1] * 40
-    assert "hashing" in caplog.text
+def test_any_number_of_levels_is_encoded_exactly(spark, monkeypatch):
+    rows = spark.range(310_010).selectExpr(
+        "'R1' AS receiver_id",
+        "0D AS label",
+        "if(id < 310000, 'train', 'test') AS split",
+        "id AS size",
+        "'message ' || if(id < 310005, id % 300000, id) AS kind",
+    )
+    collected, collect = [], type(rows).collect
+
+    def recording(frame):
+        collected.extend(found := collect(frame))
+        return found
+
+    with monkeypatch.context() as patch:
+        patch.setattr(type(rows), "collect", recording)
+        encoded = materialize(feature_vectors(rows, ["size", "kind"]))
+    assert len(collected) < 100 and "message" not in repr(collected)
+
+    index = category_index(rows, ["kind"]).selectExpr("level AS kind", "level_index + 1 AS wanted")
+    checked = encoded.join(rows.select("size", "kind"), "size").join(index, "kind", "left")
+    summary = checked.select("*", F.unwrap_udt("features").alias("v")).selectExpr(
+        "count_if(vector_size = 300001 AND v.size = 300001)",
+        "count_if(kind_slot <=> wanted AND get(v.indices, 1) <=> wanted)",
+        "count(DISTINCT kind_slot)",
+        "count_if(kind_slot IS NULL)",
+    )
+    assert rows_of(summary) == [(310_010, 310_010, 300_000, 5)]
+
+
+def test_a_null_number_fails_the_encoding(spark):
+    rows = small_frame(spark, [(0.0, "a", None)], ROWS)
+    with pytest.raises(PySparkException, match="size is null"):
+        vectors(fit_encoder(rows, FEATURES), rows)
+
+
+def test_a_model_is_the_same_whether_or_not_its_levels_are_broadcast(spark):
+    rows = [(float(n % 3 == 0), None if n % 11 == 0 else "aabc"[n % 4], n % 7) for n in range(90)]
+    train = small_frame(spark, rows, ROWS)
+
+    def outputs():
+        model = TrainingSet(train, FEATURES).fit(0.1)
+        return rows_of(model.weights(train)), rows_of(model.score(train))
+
+    broadcast = outputs()
+    with settings(spark, CLUSTER_LIKE):
+        for shuffled, expected in zip(outputs(), broadcast, strict=True):
+            assert_same_rows(shuffled, expected, 1e-6)
 
 
 @pytest.mark.parametrize("label", [0.0, 1.0, None], ids=["only 0", "only 1", "no rows"])

@@ -1,19 +1,20 @@
-"""Logistic regression over encoded features, as one MLlib pipeline."""
+"""Logistic regression over encoded features: fitted by MLlib, kept and applied as a table."""
 
 from __future__ import annotations
 
+import json
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunelens.ml.encoding import fit_encoder, vector_blocks
+from tunelens.ml.encoding import LEVEL_SCHEMA, Encoder, Vocabulary, fit_encoder
 from tunelens.ml.frame import FEATURES
 from tunelens.sources.literals import small_frame
 from tunelens.sources.storage import Storage
@@ -21,43 +22,95 @@ from tunelens.sources.workspace import materialize
 
 THRESHOLD = 0.5
 
-WEIGHT_SCHEMA = "slot int, feature string, level string, weight double, scaled_weight double"
+_POSITION_SCHEMA = "slot int, feature string, level string, weight double"
 
 # Every step of the optimiser is a Spark job; tasks smaller than this are mostly overhead.
 _MIN_ROWS_PER_TASK = 25_000
 
 
+@dataclass(frozen=True)
+class Fanout:
+    """A join that turns each row into many, with further numbers.
+
+    It runs after the categories have been looked up, and its result is never written.
+
+    Attributes:
+        squared_copies: SQL, before the join, for the sum of the squared copies after it.
+    """
+
+    join: Callable[[DataFrame], DataFrame]
+    squared_copies: str
+
+
 @dataclass(frozen=True)
 class Classifier:
     """Category levels and weights together, ready to score rows or to be saved.
 
     Trained on one label, it always predicts that label. Trained on nothing, it scores null.
+
+    Attributes:
+        encoder: Its levels also have their `weight`.
+        number_weights: The weights of the other features.
     """
 
-    pipeline: PipelineModel
+    encoder: Encoder
+    number_weights: Mapping[str, float]
+    intercept: float | None
+
+    @classmethod
+    def of(cls, encoder: Encoder, weights: np.ndarray, intercept: float | None) -> Classifier:
+        """The model with one weight for each position of an encoder's vectors."""
+        levels = encoder.slots().join(_by_slot(encoder.levels.sparkSession, weight=weights), "slot")
+        numbers = {
+            name: float(weights[slot])
+            for name, slot in encoder.starts.items()
+            if name not in encoder.categories
+        }
+        return cls(replace(encoder, levels=levels.drop("slot")), numbers, intercept)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Classifier:
-        return cls(PipelineModel.read().session(spark).load(path))
+        saved = json.loads(Storage(spark, path).read_text(f"{path}/model.json"))
+        levels = spark.read.schema(f"{LEVEL_SCHEMA}, weight double").parquet(f"{path}/levels")
+        vocabularies = {name: Vocabulary(*size) for name, size in saved["vocabularies"].items()}
+        encoder = Encoder(tuple(saved["features"]), vocabularies, levels)
+        return cls(encoder, saved["number_weights"], saved["intercept"])
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Store the model in MLlib's format, in a folder that must not exist yet."""
-        with Storage(spark, path).publishing(path) as staging:
-            self.pipeline.write().session(spark).save(staging)
+        """Store the levels as Parquet and the rest as JSON, in a folder that must not exist yet."""
+        saved = {
+            "features": self.encoder.features,
+            "vocabularies": self.encoder.vocabularies,
+            "number_weights": self.number_weights,
+            "intercept": self.intercept,
+        }
+        storage = Storage(spark, path)
+        with storage.publishing(path) as staging:
+            self.encoder.levels.write.parquet(f"{staging}/levels")
+            storage.write_text(f"{staging}/model.json", json.dumps(saved))
 
     @property
     def saw_both_labels(self) -> bool:
-        return self._regression is not None and math.isfinite(self._regression.intercept)
+        return self.intercept is not None and math.isfinite(self.intercept)
 
-    def score(self, rows: DataFrame) -> DataFrame:
+    def look_up(self, rows: DataFrame) -> DataFrame:
+        """Add the weights of the rows' levels, which `terms` needs."""
+        return self.encoder.look_up(rows, "weight")
+
+    def terms(self) -> dict[str, Column]:
+        """What each feature adds to the log odds of a row that was looked up."""
+        numbers = {name: f"{name} * {weight!r}D" for name, weight in self.number_weights.items()}
+        return {
+            name: F.expr(numbers.get(name, f"nvl({name}_weight, 0D)"))
+            for name in self.encoder.features
+        }
+
+    def score(self, rows: DataFrame, fanout: Fanout | None = None) -> DataFrame:
         """Add the `probability` of label 1, and the `prediction` that follows from it."""
-        if self._regression is None:
-            scored = rows.selectExpr("*", "double(NULL) AS probability")
-        else:
-            scored = self.pipeline.transform(rows)
-            scored = scored.withColumn("probability", vector_to_array("probability")[1])
-        prediction = f"double(probability > {THRESHOLD}D) AS prediction"
-        return scored.selectExpr(*rows.columns, "probability", prediction)
+        found = fanout.join(self.look_up(rows)) if fanout else self.look_up(rows)
+        log_odds = sum(self.terms().values(), F.lit(self.intercept).cast("double"))
+        scored = found.select(*rows.columns, (1 / (1 + F.exp(-log_odds))).alias("probability"))
+        return scored.selectExpr("*", f"double(probability > {THRESHOLD}D) AS prediction")
 
     def weights(self, train: DataFrame) -> DataFrame:
         """The intercept, as slot -1, and each position's weight; nothing without both labels.
@@ -65,75 +118,74 @@ class Classifier:
         `scaled_weight` is the weight times the position's standard deviation in `train`, which
         makes positions of different units comparable.
         """
-        rows = []
-        if self.saw_both_labels:
-            vectors = self.pipeline.transform(train)
-            deviations = vectors.select(Summarizer.std(F.col("features"))).first()[0].toArray()
-            weights = self._regression.coefficients.toArray()
-            rows.append((-1, "intercept", None, self._regression.intercept, None))
-            for block in vector_blocks(self.pipeline):
-                for slot, level in enumerate(block.levels or [None] * block.size, block.start):
-                    weight = weights[slot]
-                    rows.append((slot, block.feature, level, weight, weight * deviations[slot]))
-        return small_frame(train.sparkSession, rows, WEIGHT_SCHEMA)
-
-    @property
-    def _regression(self) -> LogisticRegressionModel | None:
-        last = self.pipeline.stages[-1]
-        return last if isinstance(last, LogisticRegressionModel) else None
+        spark, starts = train.sparkSession, self.encoder.starts
+        if not self.saw_both_labels:
+            return small_frame(spark, [], f"{_POSITION_SCHEMA}, scaled_weight double")
+        deviations = self.encoder.transform(train).select(Summarizer.std(F.col("features")))
+        others = [(starts[name], name, None, weight) for name, weight in self.number_weights.items()]
+        others.append((-1, "intercept", None, self.intercept))
+        return (
+            self.encoder.slots()
+            .select("slot", "feature", "level", "weight")
+            .union(small_frame(spark, others, _POSITION_SCHEMA))
+            .join(_by_slot(spark, deviation=deviations.first()[0].toArray()), "slot", "left")
+            .selectExpr("* EXCEPT (deviation)", "weight * deviation AS scaled_weight")
+        )
 
 
 class TrainingSet:
     """Rows with a 0/1 `label`, encoded once for any number of fits.
 
     Args:
-        copies: A column that says for how many equal rows each row stands.
+        features: The columns to learn from, or an encoder that was fitted on these rows.
+        copies: SQL for how many equal rows each row stands for.
     """
 
     def __init__(
-        self, train: DataFrame, features: Sequence[str] = FEATURES, copies: str = "1"
+        self,
+        train: DataFrame,
+        features: Sequence[str] | Encoder = FEATURES,
+        copies: str = "1",
+        fanout: Fanout | None = None,
     ) -> None:
-        self._encoder = fit_encoder(train, features)
-        # Stored bare, so that the optimiser's many jobs carry no encoder and no level names.
-        vectors = materialize(
-            self._encoder.transform(train)
-            .selectExpr("label", f"double({copies}) AS copies", "features")
-            .withMetadata("features", {})
-        )
-        self._n_rows, self._total, self._squares = vectors.selectExpr(
-            "count(*)", "sum(copies)", "sum(copies * copies)"
-        ).first()
-        self._vectors = vectors.coalesce(max(1, self._n_rows // _MIN_ROWS_PER_TASK))
+        self._encoder = features if isinstance(features, Encoder) else fit_encoder(train, features)
+        rows = self._encoder.look_up(train)
+        columns = ("label", F.expr(f"double({copies}) AS copies"), self._encoder.vector())
+        if fanout:
+            vectors = fanout.join(rows).select(*columns)
+            sums = train.selectExpr(
+                f"sum({copies})", f"sum(double({copies}))", f"sum({fanout.squared_copies})"
+            )
+        else:
+            vectors = materialize(rows.select(*columns))
+            sums = vectors.selectExpr("count(*)", "sum(copies)", "sum(copies * copies)")
+        most_rows, self._total, self._squares = (value or 0 for value in sums.first())
+        self._vectors = vectors.coalesce(max(1, most_rows // _MIN_ROWS_PER_TASK))
 
     def fit(self, penalty: float = 0.0) -> Classifier:
         """Minimise mean log loss plus penalty / 2 times the sum of squared scaled weights."""
-        if not self._n_rows:
-            return Classifier(self._encoder)
+        if not self._total:
+            return Classifier.of(self._encoder, np.zeros(self._encoder.size), None)
         regression = LogisticRegression(
             family="binomial",
             weightCol="copies",
             regParam=penalty * self._variance_ratio(),
             aggregationDepth=3,
         )
-        fitted = _without_summary(regression.fit(self._vectors), self._vectors.sparkSession)
-        return Classifier(PipelineModel([*self._encoder.stages, fitted]))
+        fitted = regression.fit(self._vectors)
+        return Classifier.of(self._encoder, fitted.coefficients.toArray(), fitted.intercept)
 
     def _variance_ratio(self) -> float:
         """The variance of the rows with all their copies, over the variance that MLlib takes.
 
         MLlib reads weights as reliabilities, not counts, which changes only the divisor.
         """
-        if self._n_rows < 2:
+        if self._total < 2:
             return 1.0
         return (self._total - self._squares / self._total) / (self._total - 1)
 
 
-def _without_summary(
-    model: LogisticRegressionModel, spark: SparkSession
-) -> LogisticRegressionModel:
-    """Drop the training summary, which would carry the whole session into every scoring task.
-
-    Spark 4.1 cannot even serialise a session once anything in it has used an `Observation`.
-    """
-    model._java_obj.setSummary(spark._jvm.scala.Option.empty())
-    return model
+def _by_slot(spark: SparkSession, **columns: np.ndarray) -> DataFrame:
+    """Arrays with a number for each position, as rows."""
+    table = pa.table(columns)
+    return spark.createDataFrame(table.append_column("slot", [np.arange(len(table), dtype="int32")]))

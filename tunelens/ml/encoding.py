@@ -1,104 +1,148 @@
-"""Turning categories and numbers into one feature vector per row."""
+"""Turning categories and numbers into one feature vector per row.
+
+The levels of the categories stay in a distributed table and are joined on, so there is no limit on
+their number or length. Only how many there are is ever collected.
+"""
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Sequence
-from dataclasses import dataclass
-
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import (
-    FeatureHasher,
-    OneHotEncoder,
-    StringIndexer,
-    StringIndexerModel,
-    VectorAssembler,
-)
-from pyspark.sql import DataFrame
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
+from itertools import accumulate
+from typing import NamedTuple
+
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tunelens.functions.columns import as_rows, named
 from tunelens.ml.splits import IS_TEST, IS_TRAIN
+from tunelens.operators.joins import key_load, spread_join
 from tunelens.operators.ordered import running_sums
+from tunelens.session import broadcast_limit
 from tunelens.sources.literals import small_frame
 from tunelens.sources.workspace import materialize
 
-log = logging.getLogger(__name__)
+LEVEL_SCHEMA = "feature string, level_index int, level string"
 
-# Levels and weights are sent to every task, so a category may take only this many positions.
-MAX_LEVELS = 2**18
+# What a level takes in a broadcast table besides its text.
+_LEVEL_OVERHEAD_BYTES = 64
 
-_VECTOR = "{}_vector"
-_INDEX = "{}_index"
 
+class Vocabulary(NamedTuple):
+    """How large the levels of one category are."""
 
-@dataclass(frozen=True)
-class Block:
-    """The positions that one feature takes in the vector; `levels` names them if it is one-hot."""
-
-    feature: str
-    start: int
-    size: int
-    levels: Sequence[str] | None = None
+    n_levels: int
+    n_bytes: int
 
 
-def fit_encoder(
-    train: DataFrame, features: Sequence[str], max_levels: int = MAX_LEVELS
-) -> PipelineModel:
-    """Learn the stages that add `features`, a vector of the given columns in order.
+@dataclass(frozen=True)
+class Encoder:
+    """The layout of a vector: one position for a number, and one for each level of a category.
 
-    Text columns are one-hot encoded by falling frequency in `train`; null and unseen values are
-    all zeros. The levels are counted before any are fetched. Free text that has outgrown
-    `max_levels` is hashed into that many positions instead, with a warning.
+    Attributes:
+        features: The columns in order. Those that have a vocabulary are categories.
+        levels: Rows with at least `LEVEL_SCHEMA`.
     """
-    types = dict(train.dtypes)
-    categories = [name for name in features if types[name] == "string"]
-    estimates = (f"approx_count_distinct({name}) AS {name}" for name in categories)
-    n_levels = train.selectExpr(*estimates).first().asDict() if categories else {}
-    one_hot = [name for name, n in n_levels.items() if 0 < n <= max_levels]
-    hashed = [name for name, n in n_levels.items() if n > max_levels]
-
-    stages = []
-    if one_hot:
-        indexes = [_INDEX.format(name) for name in one_hot]
-        stages += [
-            StringIndexer(inputCols=one_hot, outputCols=indexes, handleInvalid="keep"),
-            # The last index, which this drops, is the one that stands for null and unseen values.
-            OneHotEncoder(inputCols=indexes, outputCols=[_VECTOR.format(n) for n in one_hot]),
-        ]
-    for name in hashed:
-        log.warning("%s has about %d levels; hashing it into %d", name, n_levels[name], max_levels)
-        vector = _VECTOR.format(name)
-        stages.append(FeatureHasher(inputCols=[name], outputCol=vector, numFeatures=max_levels))
-    inputs = [
-        _VECTOR.format(name) if name in n_levels else name
-        for name in features
-        if n_levels.get(name) != 0
-    ]
-    stages.append(VectorAssembler(inputCols=inputs, outputCol="features"))
-    return Pipeline(stages=stages).fit(train)
-
-
-def vector_blocks(model: PipelineModel) -> list[Block]:
-    """Where each feature lies in the vectors of an encoder, or of a model that starts with one."""
-    categories: dict[str, tuple[str, int, Sequence[str] | None]] = {}
-    blocks: list[Block] = []
-    for stage in model.stages:
-        if isinstance(stage, StringIndexerModel):
-            for name, levels in zip(stage.getInputCols(), stage.labelsArray, strict=True):
-                categories[_VECTOR.format(name)] = (name, len(levels), levels)
-        elif isinstance(stage, FeatureHasher):
-            (name,) = stage.getInputCols()
-            categories[stage.getOutputCol()] = (name, stage.getNumFeatures(), None)
-        elif isinstance(stage, VectorAssembler):
-            for column in stage.getInputCols():
-                name, size, levels = categories.get(column, (column, 1, None))
-                blocks.append(Block(name, sum(block.size for block in blocks), size, levels))
-    return blocks
-
-
-def vector_size(model: PipelineModel) -> int:
-    return sum(block.size for block in vector_blocks(model))
+
+    features: Sequence[str]
+    vocabularies: Mapping[str, Vocabulary]
+    levels: DataFrame
+
+    @property
+    def categories(self) -> list[str]:
+        return [name for name in self.features if name in self.vocabularies]
+
+    @property
+    def size(self) -> int:
+        return sum(map(self._width, self.features))
+
+    @property
+    def starts(self) -> dict[str, int]:
+        """The first position of each feature."""
+        return dict(zip(self.features, accumulate(map(self._width, self.features), initial=0)))
+
+    def of(self, features: Sequence[str]) -> Encoder:
+        """The encoder for fewer of the categories or for other numbers, with nothing learnt anew."""
+        return replace(self, features=tuple(features))
+
+    def slots(self) -> DataFrame:
+        """The levels that are in use, each with its `slot` in the vector."""
+        starts = (F.when(F.col("feature") == name, at) for name, at in self.starts.items())
+        used = self.levels.where(F.col("feature").isin(self.categories))
+        return used.withColumn("slot", F.coalesce(*starts) + F.col("level_index"))
+
+    def look_up(self, rows: DataFrame, value: str = "level_index") -> DataFrame:
+        """Add `<category>_<value>` from the levels; it is null for null and unseen values.
+
+        The smallest vocabularies share one broadcast, as far as the session's threshold allows.
+        Each of the others is joined by a shuffle, with its frequent levels salted.
+        """
+        by_size = sorted(self.categories, key=lambda name: self.vocabularies[name].n_bytes)
+        sizes = accumulate(self.vocabularies[name].n_bytes for name in by_size)
+        limit = broadcast_limit(rows.sparkSession)
+        small = [name for name, size in zip(by_size, sizes) if size <= limit]
+        shared = self.levels.where(F.col("feature").isin(small))
+
+        found = rows
+        for name in reversed(by_size):
+            wanted = f"{value} AS {name}_{value}"
+            if name in small:
+                lookup = F.broadcast(shared.selectExpr("feature || ':' || level AS _level", wanted))
+                matches = F.expr(f"_level = '{name}:' || {name}")
+                found = found.join(lookup, matches, "left").drop("_level")
+            else:
+                own = self.levels.where(F.col("feature") == name)
+                lookup, load = own.selectExpr(f"level AS {name}", wanted), key_load(rows, [name])
+                salt_by = ["receiver_id", "latency"]
+                found = spread_join(found, lookup, [name], "left", salt_by=salt_by, load=load)
+        return found
+
+    def slot(self, name: str) -> str:
+        """SQL for the position of a feature's entry in rows that were looked up, if it has one."""
+        start = self.starts[name]
+        return f"{name}_level_index + {start}" if name in self.vocabularies else str(start)
+
+    def vector(self) -> Column:
+        """The `features` of rows that were looked up, as an MLlib vector. Null numbers fail."""
+
+        def entry(name: str) -> str:
+            number = f"coalesce(double({name}), raise_error('{name} is null'))"
+            value = "1D" if name in self.vocabularies else number
+            return f"struct({self.slot(name)} AS slot, {value} AS value)"
+
+        entries = f"filter(array({', '.join(map(entry, self.features))}), e -> e.slot IS NOT NULL)"
+        parts = f"0 AS type, {self.size} AS size, {entries}.slot AS indices, {entries}.value AS values"
+        # SQL has no constructor for sparse vectors, but its JSON parser can make them.
+        text = F.expr(f"to_json(struct(struct({parts}) AS features))")
+        return F.from_json(text, StructType().add("features", VectorUDT())).features.alias("features")
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Add `features`."""
+        return self.look_up(rows).select(*rows.columns, self.vector())
+
+    def _width(self, name: str) -> int:
+        return self.vocabularies[name].n_levels if name in self.vocabularies else 1
+
+
+def fit_encoder(train: DataFrame, features: Sequence[str]) -> Encoder:
+    """Number the levels of the features that are text by their falling frequency in `train`."""
+    categories = [name for name, kind in train.dtypes if name in features and kind == "string"]
+    if not categories:
+        return Encoder(tuple(features), {}, small_frame(train.sparkSession, [], LEVEL_SCHEMA))
+    counts = (
+        train.selectExpr(as_rows(categories, "feature", "level"))
+        .where("level IS NOT NULL")
+        .groupBy("feature", "level")
+        .agg(*named(n_train="count(*)"))
+    )
+    levels = materialize(_numbered(counts).select("feature", "level_index", "level"))
+    sizes = levels.groupBy("feature").agg(
+        *named(n_levels="count(*)", n_bytes=f"sum(octet_length(level) + {_LEVEL_OVERHEAD_BYTES})")
+    )
+    found = {feature: Vocabulary(*size) for feature, *size in sizes.collect()}
+    return Encoder(tuple(features), dict.fromkeys(categories, Vocabulary(0, 0)) | found, levels)
 
 
 def feature_vectors(rows: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -108,28 +152,22 @@ def feature_vectors(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     `<name>_slot`, the position of its 1, which is null if its block is all zeros.
     """
     encoder = fit_encoder(rows.where(IS_TRAIN), features)
-    starts = {block.feature: block.start for block in vector_blocks(encoder)}
-    types = dict(rows.dtypes)
-
-    def entry(name: str):
-        if types[name] != "string":
-            return F.col(name).cast("double")
-        if name not in starts:
-            return F.lit(None).cast("int").alias(f"{name}_slot")
-        ones = F.unwrap_udt(_VECTOR.format(name))["indices"]
-        return (F.get(ones, 0) + starts[name]).alias(f"{name}_slot")
-
-    size = F.lit(vector_size(encoder)).alias("vector_size")
-    return encoder.transform(rows).select(
-        "receiver_id", "label", "split", size, *map(entry, features), "features"
+
+    def entry(name: str) -> Column:
+        if name in encoder.categories:
+            return F.expr(f"{encoder.slot(name)} AS {name}_slot")
+        return F.col(name).cast("double")
+
+    size = F.lit(encoder.size).alias("vector_size")
+    return encoder.look_up(rows).select(
+        "receiver_id", "label", "split", size, *map(entry, features), encoder.vector()
     )
 
 
 def category_index(rows: DataFrame, categories: Sequence[str]) -> DataFrame:
     """The index that the encoder gives each level, with its train and test rows.
 
-    Every category also has a last index, with a null level, for null and unseen values. The
-    levels stay distributed, so there is no limit on their number.
+    Every category also has a last index, with a null level, for null and unseen values.
     """
     counts = materialize(
         rows.selectExpr("split", as_rows(categories, "feature", "level"))
@@ -137,9 +175,8 @@ def category_index(rows: DataFrame, categories: Sequence[str]) -> DataFrame:
         .agg(*named(n_train=f"count_if({IS_TRAIN})", n_test=f"count_if({IS_TEST})"))
         .selectExpr("*", "level IS NOT NULL AND n_train > 0 AS known")
     )
-    order = [F.desc("n_train"), "level"]
-    known = running_sums(counts.where("known"), ["feature"], order, {"levels": "1"}).selectExpr(
-        "feature", "int(levels_so_far - 1) AS level_index", "level", "n_train", "n_test"
+    known = _numbered(counts.where("known")).select(
+        "feature", "level_index", "level", "n_train", "n_test"
     )
     leftovers = counts.groupBy("feature").agg(
         *named(
@@ -151,3 +188,9 @@ def category_index(rows: DataFrame, categories: Sequence[str]) -> DataFrame:
     names = small_frame(rows.sparkSession, zip(categories), "feature string")
     unknown = names.join(leftovers, "feature", "left").fillna(0)
     return known.unionByName(unknown, allowMissingColumns=True)
+
+
+def _numbered(counts: DataFrame) -> DataFrame:
+    """Add `level_index`: by falling `n_train` within each feature, ties by level."""
+    ranked = running_sums(counts, ["feature"], [F.desc("n_train"), "level"], {"levels": "1"})
+    return ranked.selectExpr(*counts.columns, "int(levels_so_far - 1) AS level_index")

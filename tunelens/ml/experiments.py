@@ -10,8 +10,8 @@ from statistics import fmean
 from pyspark.sql import DataFrame, Row
 
 from tunelens.functions.columns import named
-from tunelens.ml.classifier import Classifier, TrainingSet
-from tunelens.ml.encoding import vector_size
+from tunelens.ml.classifier import Classifier, Fanout, TrainingSet
+from tunelens.ml.encoding import Encoder, fit_encoder
 from tunelens.ml.evaluation import log_loss, loss_and_auc
 from tunelens.ml.frame import FEATURES
 from tunelens.ml.splits import IS_TEST, IS_TRAIN, hash_value, split_by_key
@@ -40,11 +40,12 @@ class Trial:
     """Rows with a `split`, the features to learn from, and the copies each row stands for."""
 
     rows: DataFrame
-    features: Sequence[str] = FEATURES
+    features: Sequence[str] | Encoder = FEATURES
     copies: str = "1"
+    fanout: Fanout | None = None
 
     def training_set(self) -> TrainingSet:
-        return TrainingSet(self.rows.where(IS_TRAIN), self.features, self.copies)
+        return TrainingSet(self.rows.where(IS_TRAIN), self.features, self.copies, self.fanout)
 
     def sizes(self) -> tuple[int, int]:
         """The train and the test rows, copies included."""
@@ -52,7 +53,7 @@ class Trial:
         return tuple(self.rows.selectExpr(*sums).first())
 
     def test_scores(self, model: Classifier) -> DataFrame:
-        scored = model.score(self.rows.where(IS_TEST))
+        scored = model.score(self.rows.where(IS_TEST), self.fanout)
         return scored.selectExpr("label", "probability", f"{self.copies} AS copies")
 
 
@@ -95,7 +96,7 @@ def run_trials(
     measured = {row.pop("fit"): row for row in map(Row.asDict, quality.collect())}
     return [
         Outcome(
-            vector_size(model.pipeline),
+            model.encoder.size,
             *sizes[number // len(penalties)],
             **(measured.get(number, {}) if model.saw_both_labels else {}),
         )
@@ -150,8 +151,9 @@ def feature_ablation(
 ) -> DataFrame:
     """The held-out quality of the model refitted without each group of features."""
     rows = split_by_key(frame)
+    encoder = fit_encoder(rows.where(IS_TRAIN), FEATURES)
     trials = {
-        group: Trial(rows, [name for name in FEATURES if name not in dropped])
+        group: Trial(rows, encoder.of([name for name in FEATURES if name not in dropped]))
         for group, dropped in groups.items()
     }
     return _compare(trials, "dropped")
@@ -161,22 +163,29 @@ def telemetry_benefit(frame: DataFrame, telemetry: DataFrame) -> DataFrame:
     """The model on the many-to-many telemetry join, without and with telemetry's numbers.
 
     Equal rows are merged into one with a count before they are joined. Without the telemetry
-    features a receiver's start-ups are all equal, so that fit needs no fan-out at all.
+    features a receiver's start-ups are all equal, so that fit needs no fan-out at all. It also
+    gives the sizes and levels of the other, whose join runs once for each side of the split.
     """
     numbers = TELEMETRY.numeric_columns
     startups = materialize(
         telemetry.groupBy("receiver_id", *numbers).agg(*named(n_startups="count(*)"))
     )
-    per_receiver = startups.groupBy("receiver_id").agg(*named(n_startups="sum(n_startups)"))
+    per_receiver = startups.groupBy("receiver_id").agg(
+        *named(n_startups="sum(n_startups)", squared_startups="sum(pow(n_startups, 2))")
+    )
     tunes = frame.groupBy("receiver_id", "label", *FEATURES).agg(*named(n_tunes="count(*)"))
-    base = materialize(split_by_key(spread_join(tunes, per_receiver, ["receiver_id"])))
-    # Joining the two stored sides again for each pass moves far less than storing their product.
-    combined = combine_telemetry(base.drop("n_startups"), startups)
+    base = spread_join(materialize(tunes), per_receiver, ["receiver_id"], salt_by=["latency"])
+    base = materialize(split_by_key(base))
+    encoder = fit_encoder(base.where(IS_TRAIN), FEATURES)
+    fanout = Fanout(
+        join=lambda rows: combine_telemetry(materialize(rows.drop("n_startups")), startups),
+        squared_copies="pow(n_tunes, 2) * squared_startups",
+    )
 
     copies = "n_tunes * n_startups"
     trials = {
-        "base": Trial(base, FEATURES, copies),
-        "with_telemetry": Trial(combined, (*FEATURES, *numbers), copies),
+        "base": Trial(base, encoder, copies),
+        "with_telemetry": Trial(base, encoder.of([*FEATURES, *numbers]), copies, fanout),
     }
     return _compare(trials, "feature_set")
 

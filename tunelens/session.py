@@ -66,10 +66,14 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The bytes that `spark.sql.autoBroadcastJoinThreshold` allows; negative if it allows none."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows' estimated size is within `spark.sql.autoBroadcastJoinThreshold`."""
-    conf = rows.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(rows) <= conf.autoBroadcastJoinThreshold()
+    """Whether the rows' estimated size is within `broadcast_limit`."""
+    return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
 
 
 def concurrently(
