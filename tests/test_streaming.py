@@ -138,6 +138,20 @@ def test_pairs_survive_a_crash_whichever_side_comes_first(spark, tmp_path, awkwa
     assert_same_rows(stored, defined_table(awkward_dir, "stream_tune_startup_pairs"))
 
 
+def test_a_flood_with_a_stuck_clock_is_shared_among_tasks(spark, tmp_path):
+    site, flood = Site(spark, tmp_path), [event(event_id=n) for n in range(400)]
+    with settings(spark, {"spark.sql.shuffle.partitions": "8"}):
+        site.run(
+            lambda: pairs.start_tune_startup_pairs(site.events, site.lines, None, site.output),
+            [flood],
+            [numbered({"2017/11/28/a.csv": [startup(), startup(time=at(seconds=6))]})],
+        )
+    stored = pairs.read_tune_startup_pairs(spark, site.output)
+    assert_same_rows(stored.select("event_id", "line_no"), [(n, 1) for n in range(400)])
+    per_task = [pq.read_metadata(file).num_rows for file in tmp_path.glob("output/pairs/part-*")]
+    assert max(per_task) < 250
+
+
 def test_a_bounded_wait_pairs_only_halves_delivered_in_time(spark, tmp_path):
     site = Site(spark, tmp_path)
     lines = numbered({f"2017/11/{day}/a.csv": [startup()] for day in (25, 26, 30)})
@@ -198,11 +212,20 @@ def test_health_keeps_the_latest_timely_tune_and_counts_the_rest(spark, tmp_path
     assert health.count_set_aside(spark, site.output) == 3
 
 
-def test_health_says_so_if_files_come_far_out_of_order(spark, tmp_path):
+def test_health_survives_a_crash_and_any_order(spark, tmp_path, awkward_dir):
+    site = Site(spark, tmp_path)
+    first, second = shuffled_halves(awkward_dir, "tune_events")
+    batches = [first, second[::2], second[1::2]]
+    site.run(lambda: health.start_tune_health(site.events, site.output), batches, crash_after=1)
+    stored = health.read_tune_health(spark, site.output)
+    assert_same_rows(stored, defined_table(awkward_dir, "stream_tune_health"))
+
+
+def test_a_stream_with_bounded_memory_says_so_if_files_come_too_late(spark, tmp_path):
     site = Site(spark, tmp_path)
-    batches = [[event()], [event()], [event(time=at(days=-1))]]
+    batches = [[event()], [event()], [event(time=at(days=-9))]]
     with pytest.raises(LateInputError):
-        site.run(lambda: health.start_tune_health(site.events, site.output), batches)
+        site.run(lambda: ingest.start_unique_tunes(site.events, site.output, None, 2), batches)
 
 
 def test_verdicts_survive_a_crash_and_compaction(spark, tmp_path, awkward_dir):

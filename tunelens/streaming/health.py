@@ -3,67 +3,72 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tunelens.functions.columns import named
-from tunelens.functions.measures import N_FAILURES, measured
-from tunelens.functions.times import IS_TIMELY, TIMELY_SECONDS, from_epoch_second, instant
-from tunelens.operators.joins import null_safe_join
+from tunelens.functions.measures import N_FAILURES, mean_parts, measured
+from tunelens.functions.times import IS_TIMELY, from_epoch_second, time_slot
 from tunelens.plans.tunes import flatten, linear_tunes
 from tunelens.session import cached
 from tunelens.sources.tables import Table
 from tunelens.streaming.runtime import start
 
-_KEYS = ("timely", "hostname", "window_start")
+_KEYS = ("timely", "hostname", "window_start", "day")
 _SCHEMA = """
-    timely boolean, hostname string, window_start timestamp_ntz, n_tunes bigint, n_failures bigint,
-    mean_latency double, max_latency bigint, day date
+    timely boolean, hostname string, window_start timestamp_ntz, day date, n_tunes bigint,
+    n_failures bigint, latency_sum double, latency_count bigint, max_latency bigint
 """
+_MERGED = {
+    **{name: f"sum({name})" for name in ("n_tunes", "n_failures", "latency_sum", "latency_count")},
+    "max_latency": "max(max_latency)",
+}
 
 
 def start_tune_health(
-    events: DataFrame, output: str, every: str | None = None, window: str = "15 minutes"
+    events: DataFrame, output: str, every: str | None = None, window_seconds: int = 900
 ) -> StreamingQuery:
-    """Keep a table of windows up to date from events that arrive in landing order.
+    """Keep a table of windows up to date from events that arrive in any order.
 
-    A timely tune lies at most two hours either side of its landing, so it trails the newest one
-    seen by at most four; the watermark waits that long and loses none. The other tunes are only
-    counted, under the window in which they landed.
+    Each batch's counts, sums and maxima are added to the stored windows, once, so no watermark
+    closes a window and no timely tune is lost. The other tunes are only counted, under the window
+    in which they landed.
     """
-    tunes = linear_tunes(flatten(events)).selectExpr("*", f"{IS_TIMELY} AS timely")
-    windows = (
-        tunes.withColumn("moment", F.expr(instant("if(timely, event_time, landed_at)")))
-        .withWatermark("moment", f"{2 * TIMELY_SECONDS + 1} seconds")
-        .groupBy("timely", "hostname", F.window("moment", window))
-        .agg(
+    slot = time_slot("if(timely, event_time, landed_at)", window_seconds)
+
+    def add(tunes: DataFrame, batch_id: int) -> None:
+        table = _table(tunes.sparkSession, output)
+        if batch_id <= table.notes().get("batch_id", -1):
+            return
+        arrived = tunes.groupBy(*_KEYS).agg(
             *named(
                 n_tunes="count(*)",
                 n_failures=N_FAILURES,
-                mean_latency=f"avg({measured('latency')})",
+                **mean_parts("latency"),
                 max_latency=f"max({measured('latency')})",
             )
         )
-        .withColumn("window_start", F.expr(from_epoch_second("unix_seconds(window.start)")))
-        .withColumn("day", F.col("window_start").cast("date"))
-        .drop("window")
-    )
-
-    def upsert(changed: DataFrame, batch_id: int) -> None:
-        # Changed windows come with their totals, so storing a batch twice does no harm.
-        table = _table(changed.sparkSession, output)
-        with cached(changed):
-            days = [row.day for row in changed.select("day").distinct().collect()]
-            unchanged = null_safe_join(table.read(days), changed, _KEYS, "left_anti")
-            table.commit(unchanged.unionByName(changed).hint("rebalance", "day"))
+        with cached(arrived):
+            days = [row.day for row in arrived.select("day").distinct().collect()]
+            windows = table.read(days).unionByName(arrived).groupBy(*_KEYS).agg(*named(**_MERGED))
+            table.commit(windows.hint("rebalance", "day"), notes={"batch_id": batch_id})
 
-    writer = windows.writeStream.outputMode("update").foreachBatch(upsert)
-    return start(events.sparkSession, writer, output, every)
+    needed = (
+        linear_tunes(flatten(events))
+        .selectExpr("*", f"{IS_TIMELY} AS timely")
+        .selectExpr("*", f"{from_epoch_second(f'{slot} * {window_seconds}')} AS window_start")
+        .selectExpr("*", "CAST(window_start AS date) AS day")
+        .select(*_KEYS, "tune_status", "latency")
+    )
+    return start(events.sparkSession, needed.writeStream.foreachBatch(add), output, every)
 
 
 def read_tune_health(spark: SparkSession, output: str) -> DataFrame:
     """Every window that has a timely tune, the newest ones as far as they have got."""
-    return _table(spark, output).read().where("timely").drop("timely", "day")
+    mean = "try_divide(latency_sum, latency_count) AS mean_latency"
+    timely = _table(spark, output).read().where("timely")
+    return timely.selectExpr(
+        "hostname", "window_start", "n_tunes", "n_failures", mean, "max_latency"
+    )
 
 
 def count_set_aside(spark: SparkSession, output: str) -> int:

@@ -65,7 +65,7 @@ def start_enriched_tunes(
 
     def store(new_tunes: DataFrame, batch_id: int) -> None:
         with cached(new_tunes):
-            enriched = spread_join(new_tunes, lookup, ["receiver_id"])
+            enriched = spread_join(new_tunes, lookup, ["receiver_id"], salt_by=["latency"])
             append_batch(enriched.selectExpr(*ENRICHED_COLUMNS), f"{output}/enriched", batch_id)
 
     unseen = _first_seen(linear_tunes(flatten(events)), TUNE_FIELDS)

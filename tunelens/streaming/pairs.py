@@ -31,11 +31,14 @@ def start_tune_startup_pairs(
     every: str | None = None,
     within_seconds: int = 5,
     wait_days: int | None = None,
+    lanes: int = 8,
 ) -> StreamingQuery:
     """Append each pair of a tune and a start-up of its receiver that lie close in time.
 
     A slot of time is part of the join key. That spreads a busy receiver over the tasks, and a new
-    row is compared only with those of the same few seconds.
+    row is compared only with those of the same few seconds. A receiver whose clock is stuck fills
+    one slot, so a slot's tunes are also dealt to `lanes`, each of which gets all its start-ups.
+    Their number must stay the same for as long as the stream's progress is kept.
 
     Either side may come days before the other, so by default both are kept for good, cut down to
     the columns of the result. `wait_days` bounds the state instead, and gives up pairs whose
@@ -47,6 +50,7 @@ def start_tune_startup_pairs(
         *_TUNE_COLUMNS,
         "copies",
         f"{time_slot('event_time', width)} AS slot",
+        f"pmod(hash(event_id, event_time, latency), {lanes}) AS lane",
         f"{instant('landing_day')} AS tune_came",
     )
     classified = delimited.classify(lines, TELEMETRY, header)
@@ -59,6 +63,7 @@ def start_tune_startup_pairs(
             f"explode({slots_around('started_at', within_seconds, width)}) AS slot",
             f"{instant(FILE_DAY)} AS startup_came",
         )
+        .selectExpr("*", f"explode(sequence(0, {lanes - 1})) AS lane")
     )
     close = f"abs(event_time - started_at) <= INTERVAL {within_seconds} SECONDS"
     if wait_days is not None:
@@ -67,7 +72,7 @@ def start_tune_startup_pairs(
         wait = f"INTERVAL {24 * wait_days} HOURS"
         close += f" AND tune_came >= startup_came - {wait} AND tune_came <= startup_came + {wait}"
     pairs = (
-        tunes.join(startups, ["receiver_id", "slot"])
+        tunes.join(startups, ["receiver_id", "slot", "lane"])
         .where(close)
         .selectExpr("*", "explode(sequence(1, copies))")
         .selectExpr(*_TUNE_COLUMNS, *_STARTUP_COLUMNS)

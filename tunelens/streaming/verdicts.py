@@ -38,7 +38,8 @@ def start_receiver_verdicts(
         stored = table.partitions()
         if str(batch_id) in stored:
             return
-        pairs = model_attributes(spread_join(tunes, lookup, ["receiver_id"]), ["receiver_id"])
+        joined = spread_join(tunes, lookup, ["receiver_id"], salt_by=["latency"])
+        pairs = model_attributes(joined, ["receiver_id"])
         sums = model.score(pairs).selectExpr(
             "receiver_id", "1L AS n_scored", "probability AS probability_sum"
         )
