@@ -23,9 +23,9 @@ def count_fields(line: str, separator: str) -> str:
     return f"if({only_separators}, 0, size({split_fields(line, separator)}))"
 
 
-def is_int(text: str) -> str:
-    """Whether text is an optional sign and ASCII digits that fit 32 bits."""
-    return rf"({text} RLIKE r'\A{_INT}\z' AND try_cast({text} AS int) IS NOT NULL)"
+def is_int(text: str, kind: str = "int") -> str:
+    """Whether text is an optional sign and ASCII digits that fit the type."""
+    return rf"({text} RLIKE r'\A{_INT}\z' AND try_cast({text} AS {kind}) IS NOT NULL)"
 
 
 def is_double(text: str) -> str:

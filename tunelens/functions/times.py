@@ -13,7 +13,8 @@ TIMELY_SECONDS = 2 * HOUR
 IS_TIMELY = f"((abs(event_time - landed_at) <= INTERVAL {TIMELY_SECONDS} SECONDS) IS TRUE)"
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
-_WHOLE_SECONDS = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
+_DATE = r"\A(?!0000)\d{4}-\d\d-\d\d"
+_WHOLE_SECONDS = rf"{_DATE} \d\d:\d\d:\d\d\z"
 
 
 def epoch_second(time: str) -> str:
@@ -22,6 +23,11 @@ def epoch_second(time: str) -> str:
     return f"(unix_date({day}) * 86400L + CAST({time} - CAST({day} AS timestamp_ntz) AS bigint))"
 
 
+def epoch_microsecond(time: str) -> str:
+    """A time as a count of microseconds from 1970."""
+    return f"bigint(CAST({time} - {_EPOCH} AS decimal(19, 6)) * 1000000)"
+
+
 def from_epoch_second(second: str) -> str:
     """The start of a numbered second."""
     return f"({_EPOCH} + INTERVAL 1 SECOND * ({second}))"
@@ -45,6 +51,11 @@ def slots_around(time: str, reach: int, seconds: int) -> str:
     return f"sequence({first}, {last})"
 
 
+def strict_date(text: str) -> str:
+    """The real date that text spells exactly as YYYY-MM-DD; null for anything else."""
+    return rf"if({text} RLIKE r'{_DATE}\z', try_cast({text} AS date), NULL)"
+
+
 def strict_timestamp(text: str) -> str:
     """The time that text spells exactly as YYYY-MM-DD HH:MM:SS; null for anything else."""
     return f"if({text} RLIKE r'{_WHOLE_SECONDS}', try_cast({text} AS timestamp_ntz), NULL)"

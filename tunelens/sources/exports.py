@@ -6,6 +6,9 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tunelens.functions.text import is_double, is_int
+from tunelens.functions.times import strict_date
+from tunelens.session import shuffle_partitions
 from tunelens.sources.storage import Storage
 
 log = logging.getLogger(__name__)
@@ -18,6 +21,9 @@ _DIALECT = {"quote": '"', "escape": '"', "lineSep": "\n"}
 # Any null marker other than '' stops the reader from taking a quoted empty string for null.
 _UNUSED_NULL_MARKER = "\x00null\x00"
 
+# The types that can be inferred, narrowest first, by their bits.
+_TYPES = {1: "int", 2: "bigint", 4: "double", 8: "date"}
+
 
 def export_csv(
     rows: DataFrame, folder: str, *, single_file: bool = True, trim: bool = False
@@ -61,13 +67,36 @@ def export_and_count(rows: DataFrame, folder: str) -> int:
 def read_export(spark: SparkSession, folder: str, schema: str | None = None) -> DataFrame:
     """Read an export back.
 
-    With a schema the values return exactly as they were written, '' apart from null. Without
-    one, types are inferred from all values: '0012' becomes 12, and '' becomes null.
+    With a schema the values return exactly as they were written, '' apart from null. Without one,
+    '' becomes null and each column gets the first of int, bigint, double, date and string that
+    fits all its values: '0012' becomes 12, but '1D' and '2015-3-4' stay text.
+
+    Values may hold line breaks, so a file is parsed by one task. The rows of a single file are
+    dealt out at once, to keep later steps off that task.
     """
     reader = spark.read.options(**_DIALECT, header=True, multiLine=True)
     if schema is None:
-        return reader.csv(folder, inferSchema=True, dateFormat="yyyy-MM-dd")
-    return reader.csv(folder, schema=schema, nullValue=_UNUSED_NULL_MARKER, mode="FAILFAST")
+        rows = reader.csv(folder)
+    else:
+        rows = reader.csv(folder, schema=schema, nullValue=_UNUSED_NULL_MARKER, mode="FAILFAST")
+    if len(rows.inputFiles()) == 1:
+        rows = rows.repartition(shuffle_partitions(spark))
+    return _with_inferred_types(rows) if schema is None else rows
+
+
+def _with_inferred_types(texts: DataFrame) -> DataFrame:
+    """Cast columns of text. A value has a bit for each type that fits it, a column those of all."""
+
+    def fitting(text: str) -> str:
+        number = f"CASE WHEN {is_int(text)} THEN 7 WHEN {is_int(text, 'bigint')} THEN 6 ELSE 4 END"
+        return f"""CASE WHEN {text} IS NULL THEN NULL
+                        WHEN {is_double(text)} THEN {number}
+                        WHEN {strict_date(text)} IS NOT NULL THEN 8 ELSE 0 END"""
+
+    names = ["`" + name.replace("`", "``") + "`" for name in texts.columns]
+    masks = texts.selectExpr(*(f"nvl(bit_and({fitting(name)}), 0)" for name in names)).first()
+    kinds = (next((kind for bit, kind in _TYPES.items() if mask & bit), "string") for mask in masks)
+    return texts.selectExpr(*(f"CAST({n} AS {kind}) AS {n}" for n, kind in zip(names, kinds)))
 
 
 def _join_under_header(storage: Storage, folder: str, columns: list[str]) -> str:
