@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, at, rows_of
 from tunelens.functions.columns import row_digest
 from tunelens.operators.copies import merge_nearby_copies
-from tunelens.operators.graph import nearest_sources, with_components
+from tunelens.operators.graph import connected_components, nearest_sources, with_components
 from tunelens.operators.joins import hot_keys, key_load, spread_join
 from tunelens.operators.nearest import nearest_events
 from tunelens.operators.ordered import running_sums, runs
@@ -160,7 +160,7 @@ def test_components_follow_chains_of_any_length(spark):
         assert set(members) == distances_from(members[0], memberships).keys()
 
 
-@pytest.mark.parametrize("max_per_task", [1000, 8], ids=["in tasks", "large ones across tasks"])
+@pytest.mark.parametrize("max_per_task", [1000, 8], ids=["one block", "many blocks"])
 def test_nearest_sources_agree_with_searching_from_each(spark, max_per_task):
     chain, memberships = tangle(7)
     sources = [chain[0], chain[-1], "s5", "s40", *(f"r{n}" for n in range(0, 60, 5))]
@@ -177,6 +177,25 @@ def test_nearest_sources_agree_with_searching_from_each(spark, max_per_task):
     assert_same_rows(found, [(node, *nearest) for node, nearest in best.items()])
 
 
+def test_a_long_chain_takes_far_fewer_rounds_than_hops(spark, caplog):
+    length = 110_000
+    chain = spark.range(length).selectExpr(
+        "string(id) AS node", "explode(array(string(id), string(id + 1))) AS link"
+    )
+    with caplog.at_level("INFO", "tunelens.operators.graph"):
+        found = nearest_sources(chain, small_frame(spark, [("0",)], "node string"))
+    assert_same_rows(found, [(str(hops), hops, "0") for hops in range(length)])
+    assert 1 < caplog.text.count("round") < length / 3000
+
+
+def test_components_are_named_after_their_least_node(spark):
+    chain = [(n, n + 1) for n in range(5, 200)]
+    star = [(300, n) for n in range(250, 400)]
+    edges = small_frame(spark, [*chain, *star, *star, (1, 1)], "a long, b long")
+    expected = [(1, 1), *((n, 5) for n in range(5, 201)), *((n, 250) for n in range(250, 400))]
+    assert_same_rows(connected_components(edges, max_per_task=16), expected)
+
+
 def test_a_flood_of_copies_shrinks_to_one_row_per_task(spark):
     rows = spark.range(0, 3000, 1, 4).selectExpr("if(id % 3 = 0, NULL, string(id % 2)) AS text")
     merged = merge_nearby_copies(rows)

@@ -50,7 +50,7 @@ def nearest_sources(
 
     `sources` holds distinct nodes. The graph is cut into blocks of neighbouring edges. Each block
     is searched to its end inside a task, and blocks exchange only the distances of the vertices
-    that they share. So a round is needed for every block that a path crosses, not for every hop.
+    that they share. So a path takes a few rounds for each block that it crosses, not one a hop.
     """
     spark = memberships.sparkSession
     edges = materialize(_in_blocks(_as_edges(memberships), max_per_task))
