@@ -54,6 +54,12 @@ class ExactModel:
     def probabilities(self, rows):
         return _sigmoid(self._vectors(rows) @ self.weights + self.intercept)
 
+    def terms(self, rows):
+        """What each feature adds to each row's log odds."""
+        products = self._vectors(rows) * self.weights
+        owners = np.array([name for name, _ in self.positions])
+        return {name: products[:, owners == name].sum(axis=1) for name in set(owners)}
+
     def quality(self, test):
         labels, probabilities = test["label"].to_numpy(), self.probabilities(test)
         return log_loss(labels, probabilities), auc(labels, probabilities)

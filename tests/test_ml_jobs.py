@@ -11,7 +11,7 @@ from tunelens.ml import queries
 from tunelens.ml.classifier import Classifier
 from tunelens.ml.experiments import FEATURE_GROUPS
 from tunelens.ml.frame import FEATURES
-from tunelens.plans.queries import enrich_tunes
+from tunelens.plans.queries import combine_telemetry, enrich_tunes, study_from_export
 from tunelens.schemas import EXCLUSIONS, TELEMETRY
 from tunelens.sources import delimited
 
@@ -71,6 +71,36 @@ def test_the_evaluation_covers_about_three_rows_in_ten(spark, tiny_dir, frame):
     assert right / n_test > 0.85
 
 
+def test_the_export_gives_the_same_results_as_the_archive(spark, tiny_dir, empty_dir, tmp_path):
+    options = {"features": [name for name in FEATURES if name != "ethnic_roll_up"], "seed": 7}
+    study = study_from_export(spark, tiny_dir, output=str(tmp_path), **options)
+    export = str(tmp_path / "enriched")
+
+    expected = queries.evaluate_device_classifier(spark, tiny_dir, **options).toArrow()
+    evaluated = queries.evaluate_device_classifier(spark, empty_dir, export=export, **options)
+    assert_same_rows(evaluated, expected)
+    assert_same_rows(study.select("label", "prediction", "n", "accuracy"), expected.drop("n_test"))
+    combined = combine_telemetry(spark, tiny_dir, export=export)
+    assert_same_rows(combined, defined_table(tiny_dir, "combine_telemetry"))
+
+
+def test_explanations_are_the_exact_models_and_add_up(spark, tiny_dir, frame, exact):
+    receivers = frame["receiver_id"].to_numpy()
+    terms, train = exact.terms(frame), in_train(receivers)
+    explained = queries.explain_receiver_scores(spark, tiny_dir).sort("place").toArrow()
+    assert explained.num_rows == 12 * len(set(receivers))
+    for receiver in set(receivers):
+        rows = explained.filter(pc.field("receiver_id") == receiver).to_pydict()
+        own = receivers == receiver
+        expected = [terms[f][own].mean() - terms[f][train].mean() for f in rows["feature"]]
+        assert rows["contribution"] == pytest.approx(expected, abs=0.02)
+        assert rows["contribution"] == sorted(rows["contribution"], reverse=True)
+        assert rows["place"] == list(range(1, 13)) and set(rows["n_rows"]) == {own.sum()}
+        (log_odds,), (base,) = set(rows["log_odds"]), set(rows["base_log_odds"])
+        assert log_odds == pytest.approx(base + sum(rows["contribution"]), abs=1e-9)
+        assert log_odds == pytest.approx(exact.intercept + sum(terms.values())[own].mean(), abs=0.02)
+
+
 def test_the_saved_model_has_the_exact_weights(spark, tiny_dir, tmp_path, frame, exact):
     weights = queries.fit_holdout_model(spark, tiny_dir, output=str(tmp_path / "model"))
     expected = [

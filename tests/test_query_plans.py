@@ -8,8 +8,9 @@ from tests.support import NOON, at, event, nested_frame
 from tunelens.ml import queries as ml
 from tunelens.plans import queries as plans
 from tunelens.plans.datasets import Datasets
-from tunelens.plans.tunes import landed_on
+from tunelens.plans.tunes import landed_on, production_tunes
 from tunelens.reports import queries as reports
+from tunelens.schemas import EXCLUSIONS
 from tunelens.sources.events import write_event_days
 
 
@@ -45,6 +46,21 @@ def test_only_the_needed_struct_leaves_are_read(plan):
     assert not re.search("mac_address|raw_url|status_message", schema)
 
 
+def test_salting_leaves_columns_to_be_pruned(plan, like_a_cluster):
+    def latencies(spark, data_dir):
+        data = Datasets(spark, data_dir)
+        return production_tunes(data.tunes(), data.records(EXCLUSIONS)).select("latency")
+
+    text = plan(latencies)
+    (schema,) = re.findall(r"ReadSchema: .*latency.*", text)
+    assert "_fact_salt" in text
+    assert not re.search("mac_address|raw_url|status_message|event_time", schema)
+
+
+def test_the_telemetry_join_reads_stored_inputs(plan, like_a_cluster):
+    assert not re.search("tune_events|telemetry_lines", plan(plans.combine_telemetry))
+
+
 def test_filters_on_fields_do_not_split_a_line_again(plan):
     unfiltered = plan(reports.startup_by_player_flags)
     filtered = plan(reports.startup_phase_breakdown)

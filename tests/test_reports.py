@@ -6,11 +6,19 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from tests.support import assert_same_rows, defined_table, header, rows_of, write_archive
+from tests.support import (
+    assert_same_rows,
+    defined_table,
+    event,
+    header,
+    line,
+    rows_of,
+    write_archive,
+)
 from tunelens.ml import queries as ml
 from tunelens.plans import queries as plans
 from tunelens.reports import queries as reports
-from tunelens.schemas import ACCOUNT_DEVICES
+from tunelens.schemas import ACCOUNT_DEVICES, PROFILES
 from tunelens.streaming import queries as streaming
 
 PADDING = "".join(map(chr, range(0x21)))
@@ -39,6 +47,16 @@ def test_the_reloaded_export_keeps_its_rows_and_shows_what_readers_get(spark, aw
     assert spark.table("enriched_export").count() == enriched.num_rows
 
 
+def test_the_reloaded_export_knows_long_numbers_and_dates(spark, tmp_path):
+    fields = [("1", "2015-03-04", "1D", "2015-03-04"), ("3000000000", "", "2F", "2015-3-4")]
+    names = ("account_number", "customer_connect_date", "ethnic_roll_up", "account_status")
+    records = [line(PROFILES, receiver_id="R1", **dict(zip(names, each))) for each in fields]
+    data_dir = write_archive(tmp_path, [event()], profiles={"a": [header(PROFILES), *records]})
+    schema = reports.reload_enriched_export(spark, data_dir)
+    inferred = dict(rows_of(schema.select("column_name", "inferred_type")))
+    assert [inferred[name] for name in names] == ["bigint", "date", "string", "string"]
+
+
 def test_reach_is_within_a_few_percent(spark, sample_dir):
     exact = defined_table(
         sample_dir,
@@ -106,6 +124,9 @@ ROWS_FROM_NOTHING = {
     plans.enrich_tunes: 0,
     plans.sql_over_views: 8,
     plans.run_day: 1,
+    plans.check_day_inputs: 30,
+    plans.study_from_export: 4,
+    plans.compact_event_archive: 0,
     plans.backfill_enriched_days: 0,
     plans.upsert_receiver_state: 0,
     reports.rejected_lines: 0,
@@ -114,6 +135,8 @@ ROWS_FROM_NOTHING = {
     reports.reload_enriched_export: 31,
     reports.failure_streaks: 0,
     reports.hops_to_test_receiver: 0,
+    reports.channel_audience: 0,
+    ml.explain_receiver_scores: 0,
     ml.category_index: 7,
     ml.feature_correlations: 15,
     ml.category_label_association: 8,

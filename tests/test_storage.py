@@ -70,6 +70,27 @@ def test_inferring_types_changes_values(spark, tmp_path):
     assert [kind for _, kind in reloaded.dtypes] == "int string string date bigint double".split()
 
 
+def test_a_type_is_inferred_only_if_every_value_spells_it_strictly(spark, tmp_path):
+    columns = {
+        ("2015-03-04", "2015-3-4"): "string",
+        ("2015-03-04", "2015-03"): "string",
+        ("2015-03-04", "2015-02-30"): "string",
+        ("2015-03-04", "2015"): "string",
+        ("2015-03-04", None): "date",
+        ("1D", "2F"): "string",
+        ("1", "NaN"): "string",
+        ("-2147483648", "+02147483647"): "int",
+        ("1", "2147483648"): "bigint",
+        ("2147483648", "1e3"): "double",
+        ("", None): "string",
+    }
+    schema = ", ".join(f"c{number} string" for number in range(len(columns)))
+    export_csv(small_frame(spark, zip(*columns), schema), str(tmp_path / "out"))
+    reloaded = read_export(spark, str(tmp_path / "out"))
+    assert [kind for _, kind in reloaded.dtypes] == list(columns.values())
+    assert len(rows_of(reloaded)) == 2
+
+
 def test_an_export_never_overwrites_and_never_appears_half_written(spark, tmp_path):
     with pytest.raises(FileExistsError):
         export_csv(spark.range(1), str(tmp_path))
@@ -99,6 +120,8 @@ def test_a_failed_commit_leaves_the_previous_table(spark, tmp_path):
     table.commit(spark.range(2))
     with pytest.raises(PySparkException):
         table.commit(spark.range(9).where("assert_true(id < 8) IS NULL"))
+    with pytest.raises(OSError, match="9 rows"):
+        table.commit(spark.range(9), expected_rows=8)
     assert_same_rows(table.read(), [(0,), (1,)])
 
 

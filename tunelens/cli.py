@@ -18,11 +18,15 @@ from tunelens.errors import InputError
 from tunelens.ml import queries as ml_queries
 from tunelens.plans import daily
 from tunelens.plans import queries as plan_queries
+from tunelens.plans.compaction import compact_events
 from tunelens.plans.datasets import Datasets
+from tunelens.plans.export_study import study_export
+from tunelens.plans.inputs import RawInputs, check_days
 from tunelens.reports import queries as report_queries
 from tunelens.session import session_builder
 from tunelens.sources.archive import RAW_TABLES, Archive
-from tunelens.sources.tables import write_once
+from tunelens.sources.literals import small_frame
+from tunelens.sources.tables import Table, write_once
 from tunelens.streaming import queries as stream_queries
 
 # How the keyword arguments of the jobs are spelt on the command line.
@@ -33,8 +37,11 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "medium": {"help": "the delivery medium to keep"},
     "asset_class": {"help": "the asset class to keep"},
     "rows": {"type": int, "help": "how many rows to return"},
-    "export": {"help": "a CSV export of the enriched tunes to train from"},
+    "export": {"help": "a CSV export of the enriched tunes to start from"},
     "features": {"nargs": "+", "help": "the columns to learn from"},
+    "seed": {"type": int, "help": "the seed of the split into train and test"},
+    "check_inputs": {"action": "store_true", "help": "stop if an input has no rows for the day"},
+    "max_minutes": {"type": int, "help": "how long a viewing lasts at most"},
 }
 
 
@@ -42,22 +49,46 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status: 0, or 1 if the input or output was at fault."""
     options = vars(_parser().parse_args(argv))
     command, save, show = options.pop("command"), options.pop("save"), options.pop("show")
+    width = 0 if command is _unused else 60
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tunelens").setLevel(logging.INFO)
 
     spark = SparkSession.getActiveSession() or session_builder().getOrCreate()
     try:
         result = command(spark, **options)
-        (write_once(result, save) if save else result).show(show, truncate=60)
-    except (InputError, FileExistsError, AnalysisException) as error:
+        (write_once(result, save) if save else result).show(show, truncate=width)
+    except (InputError, FileExistsError, FileNotFoundError, AnalysisException) as error:
         print(f"tunelens: {type(error).__name__}: {error}", file=sys.stderr)
         return 1
     return 0
 
 
-def _study(spark: SparkSession, day: date, output: str, strict: bool, **inputs: str) -> DataFrame:
+def _study(
+    spark: SparkSession, day: date, output: str, check_inputs: bool, strict: bool, **paths: str
+) -> DataFrame:
     """Run the whole study for one day from raw files."""
-    return daily.run_day(spark, daily.RawInputs(**inputs), day, output, strict=strict)
+    inputs = RawInputs(**paths)
+    return daily.run_day(spark, inputs, day, output, check_inputs=check_inputs, strict=strict)
+
+
+def _check(spark: SparkSession, days: Sequence[date], strict: bool, **paths: str) -> DataFrame:
+    """Tell for some days whether all raw inputs of the study were delivered."""
+    return check_days(spark, RawInputs(**paths), days, strict=strict)
+
+
+def _compact(spark: SparkSession, events: str, table: str) -> DataFrame:
+    """Add newly arrived Avro files to the compact table of events, and list the days changed."""
+    return small_frame(spark, zip(compact_events(spark, events, table)), "landing_day date")
+
+
+def _table(spark: SparkSession, table: str, partitions: Sequence[str] | None) -> DataFrame:
+    """Read the current rows of a table that a job keeps; --save gives them as plain Parquet."""
+    return Table(spark, table).read(partitions)
+
+
+def _unused(spark: SparkSession, table: str) -> DataFrame:
+    """List a table's replaced and half-written folders, which a retention job may remove."""
+    return small_frame(spark, zip(Table(spark, table).unused_folders()), "folder string")
 
 
 def _archive(spark: SparkSession, table: str, source: str, data_dir: str) -> DataFrame:
@@ -84,12 +115,32 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(command=command)
         return added
 
-    study = add("study", _study)
-    for field in dataclasses.fields(daily.RawInputs):
-        study.add_argument(_flag(field.name), required=True, metavar="PATH")
+    def add_options(added: argparse.ArgumentParser, command: Callable[..., DataFrame]) -> None:
+        for option, default in (command.__kwdefaults__ or {}).items():
+            added.add_argument(_flag(option), default=default, **_OPTIONS[option])
+
+    study, check = add("study", _study), add("check", _check)
+    for command in (study, check):
+        for field in dataclasses.fields(RawInputs):
+            command.add_argument(_flag(field.name), required=True, metavar="PATH")
+        command.add_argument("--strict", **_OPTIONS["strict"])
     study.add_argument("--day", required=True, **_OPTIONS["day"])
     study.add_argument("--output", required=True, **_OPTIONS["output"])
-    study.add_argument("--strict", **_OPTIONS["strict"])
+    study.add_argument("--check-inputs", **_OPTIONS["check_inputs"])
+    check.add_argument("--days", required=True, nargs="+", **_OPTIONS["day"])
+
+    from_export = add("study_export", study_export)
+    from_export.add_argument("export", **_OPTIONS["export"])
+    from_export.add_argument("telemetry", help="the folder above the telemetry's day folders")
+    from_export.add_argument("--output", required=True, **_OPTIONS["output"])
+    add_options(from_export, study_export)
+
+    compact = add("compact", _compact)
+    compact.add_argument("events", help="the folder above the events' day folders")
+    table, unused = add("table", _table), add("unused", _unused)
+    for command in (compact, table, unused):
+        command.add_argument("table", help="the table's folder")
+    table.add_argument("--partitions", nargs="+", help="read only these, such as landing days")
 
     archive = add("archive", _archive)
     archive.add_argument("table", choices=RAW_TABLES)
@@ -105,8 +156,7 @@ def _parser() -> argparse.ArgumentParser:
             if job.__module__ == module.__name__ and not name.startswith("_"):
                 added = add(name, job)
                 added.add_argument("data_dir", help="the archive folder")
-                for option, default in (job.__kwdefaults__ or {}).items():
-                    added.add_argument(_flag(option), default=default, **_OPTIONS[option])
+                add_options(added, job)
     return parser
 
 

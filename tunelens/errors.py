@@ -5,6 +5,10 @@ class InputError(ValueError):
     """The data cannot be processed as asked."""
 
 
+class MissingInputError(InputError):
+    """The location of an input does not exist."""
+
+
 class EmptyInputError(InputError):
     """An input that must have lines has none."""
 

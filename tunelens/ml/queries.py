@@ -13,8 +13,8 @@ from tunelens.ml import encoding, evaluation, experiments, frame, receivers, sel
 from tunelens.ml.classifier import Classifier
 from tunelens.ml.training import fit_holdout, train_and_score
 from tunelens.plans.datasets import Datasets
-from tunelens.schemas import ENRICHED_SCHEMA, EXCLUSIONS, TELEMETRY
-from tunelens.sources.exports import export_csv, read_export
+from tunelens.schemas import EXCLUSIONS, TELEMETRY
+from tunelens.sources.exports import export_csv
 from tunelens.sources.tables import write_once
 from tunelens.sources.views import publish
 from tunelens.sources.workspace import materialize, new_folder
@@ -71,6 +71,7 @@ def train_device_classifier(
     *,
     export: str | None = None,
     features: Sequence[str] = frame.FEATURES,
+    seed: int = splits.SEED,
     output: str | None = None,
     strict: bool = False,
 ) -> DataFrame:
@@ -78,16 +79,22 @@ def train_device_classifier(
 
     The enriched rows come from the archive, or from their CSV export if `export` names it.
     """
-    if export:
-        enriched = read_export(spark, export, ENRICHED_SCHEMA)
-    else:
-        enriched = Datasets(spark, data_dir).enriched()
-    return train_and_score(enriched, features=features, strict=strict, frame_folder=output)
+    enriched = Datasets(spark, data_dir).enriched(export)
+    return train_and_score(
+        enriched, features=features, seed=seed, strict=strict, frame_folder=output
+    )
 
 
-def evaluate_device_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def evaluate_device_classifier(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    export: str | None = None,
+    features: Sequence[str] = frame.FEATURES,
+    seed: int = splits.SEED,
+) -> DataFrame:
     """Report the classifier's confusion matrix and accuracy on the 30% of rows it never saw."""
-    scored = train_device_classifier(spark, data_dir)
+    scored = train_device_classifier(spark, data_dir, export=export, features=features, seed=seed)
     return evaluation.confusion_matrix(scored.where(splits.IS_TEST))
 
 
@@ -111,6 +118,16 @@ def score_holdout_receivers(
     return write_once(Classifier.load(spark, f"{output}/model").score(test), f"{output}/scores")
 
 
+def explain_receiver_scores(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
+    """Save the model, load it again, and show what each feature adds to each receiver's score."""
+    output = output or new_folder(spark, "model")
+    rows = splits.split_by_key(model_frame(spark, data_dir))
+    fit_holdout(rows.where(splits.IS_TRAIN)).save(spark, output)
+    return receivers.explain_scores(Classifier.load(spark, output), rows)
+
+
 def threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show precision, recall and false alarms on held-out receivers at every threshold."""
     return evaluation.threshold_curve(_holdout_scores(spark, data_dir))

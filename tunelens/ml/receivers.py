@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tunelens.functions.columns import as_rows, named
 from tunelens.functions.measures import HAS_RECEIVER, N_FAILURES, STARTED, measured
 from tunelens.functions.text import trimmed_or_null
+from tunelens.ml.classifier import Classifier
 from tunelens.ml.splits import IS_TRAIN, split_by_key
 from tunelens.ml.training import fit_holdout
 from tunelens.plans.tunes import with_listed
@@ -93,6 +94,39 @@ def suspects(scored: DataFrame, exclusions: DataFrame, top: int = 100) -> DataFr
     )
 
 
+def explain_scores(model: Classifier, rows: DataFrame) -> DataFrame:
+    """How far each feature moves each receiver's mean log odds from that of the train rows.
+
+    `rows` have a `split` by receiver. A model that has not seen both labels explains nothing.
+    """
+    terms = model.terms()
+    explained = model.look_up(rows.where(F.lit(model.saw_both_labels)))
+    means = materialize(
+        explained.groupBy("receiver_id", "split").agg(
+            *named(n_rows="count(*)"), *(F.avg(term).alias(name) for name, term in terms.items())
+        )
+    )
+    in_training = (f"nvl(sum({name} * n_rows) / sum(n_rows), 0) AS {name}" for name in terms)
+    usual = means.where(IS_TRAIN).selectExpr(*in_training).first().asDict()
+    intercept = F.lit(model.intercept).cast("double")
+    pulls = (f"struct({usual[name]!r}D - {name} AS fall, '{name}' AS feature)" for name in terms)
+    return means.select(
+        "receiver_id",
+        "n_rows",
+        sum(map(F.col, terms), intercept).alias("log_odds"),
+        (intercept + sum(usual.values())).alias("base_log_odds"),
+        F.expr(f"posexplode(sort_array(array({', '.join(pulls)}))) AS (position, pull)"),
+    ).selectExpr(
+        "receiver_id",
+        "pull.feature",
+        "n_rows",
+        "0 - pull.fall AS contribution",
+        "position + 1 AS place",
+        "log_odds",
+        "base_log_odds",
+    )
+
+
 def _commonest_values(tunes: DataFrame) -> DataFrame:
     """Each receiver's commonest non-null model and firmware; ties go to the smallest."""
     commonest = {

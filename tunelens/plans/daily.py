@@ -13,6 +13,7 @@ from tunelens.ml.evaluation import CONFUSION_SCHEMA, confusion_matrix
 from tunelens.ml.splits import IS_TEST
 from tunelens.ml.training import train_and_score
 from tunelens.plans.enrichment import combine_telemetry, count_combined, enrich
+from tunelens.plans.inputs import RawInputs, check_days, require_locations
 from tunelens.plans.tunes import distinct_tunes, flatten, linear_tunes
 from tunelens.schemas import (
     ACCOUNTS,
@@ -25,7 +26,7 @@ from tunelens.schemas import (
 )
 from tunelens.session import concurrently
 from tunelens.sources import delimited
-from tunelens.sources.events import day_folder, read_event_day
+from tunelens.sources.events import read_event_day
 from tunelens.sources.exports import export_csv, read_export
 from tunelens.sources.literals import small_frame
 from tunelens.sources.storage import Storage
@@ -36,29 +37,14 @@ from tunelens.sources.workspace import materialize
 log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class RawInputs:
-    """Where the raw files lie.
-
-    `events` and `telemetry` are the roots above their YYYY/MM/DD folders. Each of the others is
-    a file, a folder or a glob, and is read whole.
-    """
-
-    events: str
-    accounts: str
-    account_devices: str
-    profiles: str
-    exclusions: str
-    telemetry: str
-
-    def text_path(self, layout: Layout, day: date) -> str:
-        if layout is TELEMETRY:
-            return f"{day_folder(self.telemetry, day)}/*.csv"
-        return getattr(self, layout.name)
-
-
 def run_day(
-    spark: SparkSession, inputs: RawInputs, day: date, output: str, *, strict: bool = False
+    spark: SparkSession,
+    inputs: RawInputs,
+    day: date,
+    output: str,
+    *,
+    check_inputs: bool = False,
+    strict: bool = False,
 ) -> DataFrame:
     """Run the study and return one row of its counts and the classifier's accuracy.
 
@@ -70,10 +56,16 @@ def run_day(
         enriched_parquet     the same rows, in a form that later steps can read in parallel
         confusion_matrix     one CSV file
 
-    A rerun overwrites none of them and goes on from those that exist. With `strict`, a malformed
-    line or an empty input fails the run. The five extracts, `enriched`, and its join to the
-    telemetry, `combined`, stay published as SQL views.
+    A rerun overwrites none of them and goes on from those that exist. The five extracts,
+    `enriched`, and its join to the telemetry, `combined`, stay published as SQL views.
+
+    A location that does not exist fails the run before anything is written. With `check_inputs`,
+    so does an input that has no rows for the day. `strict` implies that, and also fails on a
+    malformed line.
     """
+    require_locations(spark, **vars(inputs))
+    if check_inputs or strict:
+        check_days(spark, inputs, [day], strict=True)
     run = _DayRun(spark, inputs, day, f"{output.rstrip('/')}/{day}", strict)
     loaded = dict(zip(LAYOUTS, concurrently(spark, run.load, LAYOUTS), strict=True))
     run.export(loaded[ACCOUNTS], "accounts")

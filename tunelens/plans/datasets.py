@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tunelens.plans.enrichment import enrich
 from tunelens.plans.tunes import flatten, linear_tunes
-from tunelens.schemas import LAYOUTS, PROFILES
+from tunelens.schemas import ENRICHED_SCHEMA, LAYOUTS, PROFILES
 from tunelens.session import concurrently
 from tunelens.sources.archive import Archive
+from tunelens.sources.exports import read_export
 from tunelens.sources.views import publish, release
 
 # The published views, each with the column that identifies what its rows are about.
@@ -35,7 +36,10 @@ class Datasets(Archive):
         """The linear IP tunes, flattened."""
         return linear_tunes(self.flat_events())
 
-    def enriched(self) -> DataFrame:
+    def enriched(self, export: str | None = None) -> DataFrame:
+        """The distinct tunes with their profiles, or the rows of a CSV export of them."""
+        if export:
+            return read_export(self.spark, export, ENRICHED_SCHEMA)
         return enrich(self.tunes(), self.records(PROFILES))
 
     def publish(self) -> None:

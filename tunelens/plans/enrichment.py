@@ -26,7 +26,11 @@ def enrich(tunes: DataFrame, profiles: DataFrame, per: Sequence[str] = ()) -> Da
     """
     keys = ["receiver_id"]
     joined = spread_join(
-        distinct_tunes(tunes, per), profiles.distinct(), keys, load=key_load(tunes, keys)
+        distinct_tunes(tunes, per),
+        profiles.distinct(),
+        keys,
+        salt_by=["latency"],
+        load=key_load(tunes, keys),
     )
     return joined.selectExpr(*per, *ENRICHED_COLUMNS)
 
@@ -36,7 +40,8 @@ def combine_telemetry(enriched: DataFrame, telemetry: DataFrame) -> DataFrame:
 
     A receiver with m rows and n start-ups yields m * n rows. Where that product is large, the
     receiver's larger side is divided among tasks. `telemetry_fanout` sizes the result first, and
-    `match_startups` avoids it.
+    `match_startups` avoids it. The inputs' ids are counted before the join, so both inputs
+    should be stored or cached.
     """
     columns = [
         "receiver_id AS telemetry_receiver_id" if name == "receiver_id" else name
@@ -48,6 +53,7 @@ def combine_telemetry(enriched: DataFrame, telemetry: DataFrame) -> DataFrame:
             enriched,
             telemetry,
             ["receiver_id"],
+            salt_by=["latency", "total_startup_time"],
             load=output.where("n_enriched >= n_startups"),
             lookup_load=output.where("n_enriched < n_startups"),
         )
@@ -85,7 +91,8 @@ def match_startups(telemetry: DataFrame, tunes: DataFrame, within_seconds: int =
         tie_breakers=("event_id", "latency"),
         within_seconds=within_seconds,
     )
-    matched = spread_join(startups, nearest, ["receiver_id", "started_at"], "left")
+    keys = ["receiver_id", "started_at"]
+    matched = spread_join(startups, nearest, keys, "left", salt_by=["line_no"])
     return matched.selectExpr(*columns, "event_id", "event_time", "latency")
 
 

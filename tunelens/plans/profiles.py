@@ -20,10 +20,16 @@ def build_profiles(
     Repeated households and device records multiply rows; repeated events and list entries don't.
     """
     boxes = devices.select("account_number", "receiver_id")
-    active = spread_join(boxes, flag_active_receivers(events, exclusions), ["receiver_id"])
+    flags = flag_active_receivers(events, exclusions)
+    active = spread_join(boxes, flags, ["receiver_id"], salt_by=["account_number"])
     keys = ["account_number"]
     linked = spread_join(
-        active, households, keys, load=key_load(boxes, keys), lookup_load=key_load(households, keys)
+        active,
+        households,
+        keys,
+        salt_by=["receiver_id", "latitude", "longitude"],
+        load=key_load(boxes, keys),
+        lookup_load=key_load(households, keys),
     )
     return linked.selectExpr(*PROFILES.columns)
 
@@ -51,7 +57,7 @@ def merge_profiles(old: DataFrame, new: DataFrame) -> DataFrame:
         .agg(*named(has_old="any(in_old)", has_new="any(in_new)", differs="any(in_old <> in_new)"))
     )
     return (
-        spread_join(versions, outcomes, ["receiver_id"])
+        spread_join(versions, outcomes, ["receiver_id"], salt_by=["account_number"])
         .where("is_new OR NOT has_new")
         .selectExpr(
             *PROFILES.columns,

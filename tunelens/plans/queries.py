@@ -6,12 +6,17 @@ Jobs that read raw files first restore those files from the archive.
 
 from __future__ import annotations
 
+from calendar import monthrange
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tunelens.plans import daily, enrichment, incremental, profiles, tunes
+from tunelens.ml.frame import FEATURES
+from tunelens.ml.splits import SEED
+from tunelens.plans import compaction, daily, enrichment, incremental, inputs, profiles, tunes
 from tunelens.plans.datasets import Datasets, view_key_counts
+from tunelens.plans.export_study import study_export
 from tunelens.schemas import (
     ACCOUNT_DEVICES,
     ACCOUNTS,
@@ -23,7 +28,7 @@ from tunelens.schemas import (
 )
 from tunelens.session import concurrently
 from tunelens.sources import delimited
-from tunelens.sources.events import read_event_day, write_event_days
+from tunelens.sources.events import read_event_day, with_landing_day, write_event_days
 from tunelens.sources.exports import export_and_count, export_csv
 from tunelens.sources.replay import restore_text_files
 from tunelens.sources.tables import Table
@@ -111,10 +116,16 @@ def preview_enriched(spark: SparkSession, data_dir: str, *, rows: int = 1000) ->
     return preview(Datasets(spark, data_dir).enriched(), rows)
 
 
-def combine_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put each enriched tune beside each start-up of its receiver, in 67 columns."""
+def combine_telemetry(
+    spark: SparkSession, data_dir: str, *, export: str | None = None
+) -> DataFrame:
+    """Put each enriched tune beside each start-up of its receiver, in 67 columns.
+
+    The enriched rows come from the archive, or from their CSV export if `export` names it.
+    """
     data = Datasets(spark, data_dir)
-    return enrichment.combine_telemetry(data.enriched(), data.records(TELEMETRY))
+    sides = concurrently(spark, materialize, [data.enriched(export), data.records(TELEMETRY)])
+    return enrichment.combine_telemetry(*sides)
 
 
 def telemetry_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,28 +141,72 @@ def match_startups_to_tunes(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrichment.match_startups(telemetry, data.tunes())
 
 
+def recover_receiver_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the tunes that lack a receiver id the one known for their box's hardware address."""
+    data = Datasets(spark, data_dir)
+    owners = tunes.address_owners(data.flat_events(), data.records(TELEMETRY))
+    return tunes.recover_receiver_ids(data.tunes(), owners).drop("landing_day")
+
+
 def sql_over_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the eight datasets as views and count their rows and keys in SQL."""
     Datasets(spark, data_dir).publish()
     return view_key_counts(spark)
 
 
+def check_day_inputs(
+    spark: SparkSession, data_dir: str, *, day: date = STUDY_DAY, strict: bool = False
+) -> DataFrame:
+    """Tell for a day's whole month, and for other days with deliveries, which inputs are missing."""
+    month = [day.replace(day=number + 1) for number in range(monthrange(day.year, day.month)[1])]
+    raw = _restore_inputs(Datasets(spark, data_dir))
+    return inputs.check_days(spark, raw, month, other_days=True, strict=strict)
+
+
 def run_day(
     spark: SparkSession,
     data_dir: str,
     *,
     day: date = STUDY_DAY,
     output: str | None = None,
+    check_inputs: bool = False,
     strict: bool = False,
 ) -> DataFrame:
     """Run the whole study for one day, from raw files to exports and model metrics."""
-    data = Datasets(spark, data_dir)
+    raw = _restore_inputs(Datasets(spark, data_dir), day)
+    output = output or new_folder(spark, "study")
+    return daily.run_day(spark, raw, day, output, check_inputs=check_inputs, strict=strict)
 
-    def restore(layout: Layout | None) -> str:
-        return _restore_text(data, layout) if layout else _restore_events(data)
 
-    inputs = daily.RawInputs(*concurrently(spark, restore, [None, *LAYOUTS]))
-    return daily.run_day(spark, inputs, day, output or new_folder(spark, "study"), strict=strict)
+def study_from_export(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    features: Sequence[str] = FEATURES,
+    seed: int = SEED,
+    output: str | None = None,
+) -> DataFrame:
+    """Export the enriched tunes, then join the telemetry and evaluate the model from that file."""
+    data, output = Datasets(spark, data_dir), output or new_folder(spark, "export-study")
+    export_csv(data.enriched(), f"{output}/enriched")
+    telemetry = _restore_text(data, TELEMETRY)
+    return study_export(
+        spark, f"{output}/enriched", telemetry, output, features=features, seed=seed
+    )
+
+
+def compact_event_archive(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
+    """Copy the events' many Avro files into one compact table by landing day, and read it back."""
+    output = output or new_folder(spark, "compact-events")
+    table = compaction.event_table(spark, output)
+    if table.exists():
+        # Restored files get new names each time, and would be taken for new deliveries.
+        raise FileExistsError(output)
+    compaction.compact_events(spark, _restore_events(Datasets(spark, data_dir)), output)
+    present = (f"{name} IS NOT NULL AS has_{name}" for name in ("device", "header", "asset"))
+    return tunes.flatten(table.read(), *present)
 
 
 def production_tunes(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
@@ -203,18 +258,29 @@ def _load_restored(
     spark: SparkSession, data_dir: str, layout: Layout, output: str | None, strict: bool
 ) -> DataFrame:
     files = _restore_text(Datasets(spark, data_dir), layout)
-    path = f"{files}/*/*/*/*.csv" if layout is TELEMETRY else files
+    path = inputs.telemetry_files(files) if layout is TELEMETRY else files
     quarantine = f"{output or new_folder(spark, layout.name)}/quarantine"
     return delimited.load(spark, path, layout, strict=strict, quarantine=quarantine)
 
 
-def _restore_text(data: Datasets, layout: Layout) -> str:
-    folder = f"{scratch_folder(data.spark)}/{layout.name}"
-    restore_text_files(data.lines(layout), folder, by_day=layout is TELEMETRY)
+def _restore_inputs(data: Datasets, day: date | None = None) -> inputs.RawInputs:
+    """All six inputs as files; of the events and the telemetry only one day, if it is given."""
+
+    def restore(layout: Layout | None) -> str:
+        return _restore_text(data, layout, day) if layout else _restore_events(data, day)
+
+    return inputs.RawInputs(*concurrently(data.spark, restore, [None, *LAYOUTS]))
+
+
+def _restore_text(data: Datasets, layout: Layout, day: date | None = None) -> str:
+    folder, lines = f"{scratch_folder(data.spark)}/{layout.name}", data.lines(layout)
+    if day and layout is TELEMETRY:
+        lines = lines.where(lines.file_path.startswith(f"{day:%Y/%m/%d}/"))
+    restore_text_files(lines, folder, by_day=layout is TELEMETRY)
     return folder
 
 
-def _restore_events(data: Datasets) -> str:
-    root = scratch_folder(data.spark)
-    write_event_days(data.events(), root)
+def _restore_events(data: Datasets, day: date | None = None) -> str:
+    root, events = scratch_folder(data.spark), with_landing_day(data.events())
+    write_event_days(tunes.landed_on(events, [day]) if day else events, root)
     return root

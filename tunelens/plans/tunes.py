@@ -5,28 +5,34 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tunelens.functions.columns import named
 from tunelens.functions.measures import HAS_RECEIVER
 from tunelens.operators.joins import spread_join
 from tunelens.schemas import EVENT_IDENTITY, TUNE_FIELDS, TUNE_PATHS
 from tunelens.sources.events import with_landing_day
 
+# What a box reports when it does not know its hardware address.
+_NO_ADDRESS = "00:00:00:00:00:00"
+
+
+def is_linear(medium: str = "IP", asset_class: str = "LINEAR_TV") -> Column:
+    return (F.col("delivery_medium") == medium) & (F.col("asset_class") == asset_class)
+
 
 def linear_tunes(
     events: DataFrame, medium: str = "IP", asset_class: str = "LINEAR_TV"
 ) -> DataFrame:
     """The events, nested or flat, of exactly this medium and class: live TV over IP by default."""
-    return events.where(
-        (F.col("delivery_medium") == medium) & (F.col("asset_class") == asset_class)
-    )
+    return events.where(is_linear(medium, asset_class))
 
 
-def flatten(events: DataFrame) -> DataFrame:
-    """Events with their `landing_day`, and with struct fields under their leaf names."""
+def flatten(events: DataFrame, *more: str) -> DataFrame:
+    """Events with their `landing_day`, struct fields under their leaf names, and `more` columns."""
     columns = ("landing_day", "event_id", "event_time", "landed_at", *TUNE_PATHS)
-    return with_landing_day(events).selectExpr(*columns)
+    return with_landing_day(events).selectExpr(*columns, *more)
 
 
 def landed_on(rows: DataFrame, days: Iterable[date]) -> DataFrame:
@@ -59,5 +65,34 @@ def production_tunes(tunes: DataFrame, exclusions: DataFrame) -> DataFrame:
     """The tunes that do not come from test receivers. Tunes without a receiver id always stay."""
     listed = exclusions.where(HAS_RECEIVER).select("receiver_id").distinct()
     columns = ("landing_day", *EVENT_IDENTITY)
-    kept = spread_join(tunes.selectExpr(*columns), listed, ["receiver_id"], "left_anti")
+    kept = spread_join(tunes, listed, ["receiver_id"], "left_anti", salt_by=["event_id"])
     return kept.selectExpr(*columns)
+
+
+def address_owners(events: DataFrame, telemetry: DataFrame) -> DataFrame:
+    """Each `mac_address` with its `owner`: the receiver of more than half of its sightings."""
+    return (
+        events.select("mac_address", "receiver_id")
+        .union(telemetry.select("mac", "receiver_id"))
+        .where(f"{HAS_RECEIVER} AND mac_address NOT IN ('', '{_NO_ADDRESS}')")
+        .groupBy("mac_address", "receiver_id")
+        .count()
+        .groupBy("mac_address")
+        .agg(*named(owner="if(2 * max(count) > sum(count), max_by(receiver_id, count), NULL)"))
+        .dropna()
+    )
+
+
+def recover_receiver_ids(tunes: DataFrame, owners: DataFrame) -> DataFrame:
+    """Give tunes without a receiver id their address's owner, and say where each id came from.
+
+    Only those tunes are joined; the others pass without a shuffle.
+    """
+    unnamed = tunes.where(f"{HAS_RECEIVER} IS NOT TRUE").drop("receiver_id")
+    recovered = (
+        spread_join(unnamed, owners, ["mac_address"], "left", salt_by=["event_id"])
+        .selectExpr("*", "if(owner IS NULL, 'unknown', 'recovered') AS id_source")
+        .withColumnRenamed("owner", "receiver_id")
+    )
+    reported = tunes.where(HAS_RECEIVER).withColumn("id_source", F.lit("reported"))
+    return reported.unionByName(recovered)

@@ -1,4 +1,4 @@
-"""Who is tuning: the reach of each network, and receivers that flood the events."""
+"""Who is tuning: the reach of networks, the audience of channels, and flooding receivers."""
 
 from __future__ import annotations
 
@@ -7,11 +7,17 @@ from pyspark.sql import functions as F
 
 from tunelens.functions.columns import named
 from tunelens.functions.measures import HAS_RECEIVER, SUCCEEDED
-from tunelens.plans.tunes import with_listed
+from tunelens.functions.times import epoch_microsecond, from_epoch_second
+from tunelens.operators.joins import spread_join
+from tunelens.operators.ordered import running_sums
+from tunelens.plans.tunes import is_linear, with_listed
+from tunelens.sources.workspace import materialize
 
 # 2^14 buckets: at most 16 KB a sketch, with a standard error of 0.8%.
 _SKETCH_BITS = 14
 
+_MINUTE = 60 * 10**6
+
 
 def reach_sketches(tunes: DataFrame) -> DataFrame:
     """Each network's successful tunes per day, with a HyperLogLog sketch of their receivers."""
@@ -42,3 +48,73 @@ def heavy_receivers(events: DataFrame, exclusions: DataFrame, one_in: int = 500)
         .where(f"est_events * {one_in} >= n_day")
     )
     return with_listed(heavy, exclusions).select(*heavy.columns, "listed")
+
+
+def viewings(events: DataFrame, exclusions: DataFrame, max_minutes: int = 30) -> DataFrame:
+    """What customers' receivers watched: receiver_id, channel, `since` and `until` in microseconds.
+
+    A successful linear tune starts a viewing. The receiver's next event of any kind ends it, or
+    `max_minutes` do. Of viewings that start together, the greatest event and channel count.
+    """
+    longest = max_minutes * _MINUTE
+    starts = is_linear() & F.expr(f"{SUCCEEDED} AND raw_url IS NOT NULL")
+    choice = F.struct("event_id", F.substring_index("raw_url", "?", 1).alias("channel"))
+    dated = events.where(f"{HAS_RECEIVER} AND event_time IS NOT NULL").select(
+        "receiver_id",
+        F.expr(epoch_microsecond("event_time")).alias("since"),
+        F.when(starts, choice).alias("choice"),
+    )
+    listed = exclusions.select("receiver_id").distinct()
+    # Only an event in the same slot or the first of the next can end a viewing early, so a busy
+    # receiver is never sorted as a whole.
+    moments = (
+        spread_join(dated, listed, ["receiver_id"], "left_anti", salt_by=["since"])
+        .groupBy("receiver_id", "since")
+        .agg(*named(channel="max(choice).channel"))
+        .selectExpr("*", f"since - pmod(since, {longest}) AS slot")
+    )
+    openings = (
+        moments.groupBy("receiver_id", "slot")
+        .agg(*named(since="min(since)"))
+        .withColumn("slot", F.col("slot") - longest)
+    )
+    following = "lead(since) OVER (PARTITION BY receiver_id, slot ORDER BY since)"
+    return (
+        moments.unionByName(openings, allowMissingColumns=True)
+        .selectExpr("* EXCEPT (slot)", f"least({following}, since + {longest}) AS until")
+        .where("channel IS NOT NULL")
+    )
+
+
+def channel_audience(viewings: DataFrame, window_minutes: int = 15) -> DataFrame:
+    """Each channel's receivers, time watched and most receivers at once, in windows of the clock."""
+    length, keys = window_minutes * _MINUTE, ["channel", "opens"]
+    windows = f"explode(sequence(since - pmod(since, {length}), until - 1, {length})) AS opens"
+    overlaps = materialize(
+        viewings.selectExpr("*", windows).selectExpr(
+            *keys,
+            "receiver_id",
+            "greatest(since, opens) AS since",
+            f"least(until, opens + {length}) AS until",
+        )
+    )
+    totals = overlaps.groupBy(*keys).agg(
+        *named(n_receivers="count(DISTINCT receiver_id)", viewing_seconds="sum(until - since) / 1e6")
+    )
+    changes = (
+        overlaps.selectExpr(*keys, "stack(2, since, 1, until, -1) AS (moment, change)")
+        .groupBy(*keys, "moment")
+        .agg(*named(change="sum(change)"))
+    )
+    peaks = (
+        running_sums(changes, keys, ["moment"], {"viewing": "change"})
+        .groupBy(*keys)
+        .agg(*named(peak_receivers="max(viewing_so_far)"))
+    )
+    return totals.join(peaks, keys).selectExpr(
+        "channel",
+        f"{from_epoch_second('opens div 1000000')} AS window_start",
+        "n_receivers",
+        "viewing_seconds",
+        "peak_receivers",
+    )

@@ -162,7 +162,7 @@ def profile_conflicts(profiles: DataFrame) -> DataFrame:
     # Few receivers conflict, so they are found before their fields are compared.
     conflicted = versions.groupBy("receiver_id").agg(*named(n="count(*)")).where("n > 1")
     return (
-        spread_join(versions, conflicted, ["receiver_id"], "left_semi")
+        spread_join(versions, conflicted, ["receiver_id"], "left_semi", salt_by=["account_number"])
         .groupBy("receiver_id")
         .agg(
             *named(

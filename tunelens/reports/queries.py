@@ -155,6 +155,13 @@ def approx_network_reach(
     return audience.network_reach(table.read())
 
 
+def channel_audience(spark: SparkSession, data_dir: str, *, max_minutes: int = 30) -> DataFrame:
+    """Measure each linear channel's audience per quarter hour, without test receivers."""
+    data = Datasets(spark, data_dir)
+    watched = audience.viewings(data.flat_events(), data.records(EXCLUSIONS), max_minutes)
+    return audience.channel_audience(watched)
+
+
 def heavy_receivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the receivers that flood each day's events, and whether the list knows them."""
     data = Datasets(spark, data_dir)

@@ -90,7 +90,7 @@ def by_account(
     )
     boxes = devices.where(HAS_RECEIVER).select("account_number", "receiver_id").distinct()
     per_account = (
-        spread_join(boxes, per_receiver, ["receiver_id"], "left")
+        spread_join(boxes, per_receiver, ["receiver_id"], "left", salt_by=["account_number"])
         .groupBy("account_number")
         .agg(
             *named(

@@ -118,7 +118,8 @@ def load(
         problem = f"bad number in {example.bad_field}" if example.bad_field else "too few fields"
         raise MalformedInputError(f"{layout.name}: {problem} on a line of {example.file_path}")
     if quarantine:
-        write_once(malformed, quarantine)
+        # A strict load that has come this far has none, and need not look again.
+        write_once(malformed.limit(0) if strict else malformed, quarantine)
     return publish(records(classified, layout), layout.name, cache=cache)
 
 

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import suppress
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tunelens.errors import EmptyInputError
+from tunelens.errors import EmptyInputError, MissingInputError
 from tunelens.functions.times import LANDING_DAY
 from tunelens.schemas import EVENT_SCHEMA
 from tunelens.sources.literals import small_frame
@@ -17,8 +18,22 @@ from tunelens.sources.storage import Storage
 AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
 
 
-def day_folder(root: str, day: date) -> str:
-    return f"{root.rstrip('/')}/{day.isoformat().replace('-', '/')}"
+def day_folder(root: str, day: date | None) -> str:
+    """A day's folder, or without a day a glob for those of all days."""
+    return f"{root.rstrip('/')}/{day.isoformat().replace('-', '/') if day else '*/*/*'}"
+
+
+def event_days(spark: SparkSession, root: str) -> list[date]:
+    """The days whose folders hold anything, in order. Other folders are passed over."""
+    storage, days = Storage(spark, root), []
+    if not storage.exists(root):
+        raise MissingInputError(f"events: {root} does not exist")
+    for year in storage.names(root):
+        for month in storage.names(f"{root}/{year}"):
+            for day in storage.names(f"{root}/{year}/{month}"):
+                with suppress(ValueError):
+                    days.append(date.fromisoformat(f"{year}-{month}-{day}"))
+    return [day for day in days if storage.names(day_folder(root, day))]
 
 
 def with_landing_day(events: DataFrame) -> DataFrame:

@@ -7,9 +7,10 @@ from __future__ import annotations
 
 import posixpath
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import groupby
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from tunelens.functions.times import FILE_DAY, LANDING_DAY
 from tunelens.session import concurrently, shuffle_partitions
@@ -26,7 +27,9 @@ def restore_text_files(
 ) -> None:
     """Write a table of lines into a new folder as .csv text files that sort as the originals did.
 
-    With `by_day`, each file goes to the YYYY/MM/DD folder with which its `file_path` begins.
+    With `by_day`, each file goes to the YYYY/MM/DD folder with which its `file_path` begins, or
+    to 0000/00/00 if there is none. There a long file is one folder of pieces, so that deliveries
+    can still be counted.
     """
     lines_per_piece = lines_per_piece or _piece_length(lines)
     pieces = lines.selectExpr("*", f"line_no DIV {lines_per_piece} AS piece_no").selectExpr(
@@ -35,18 +38,22 @@ def restore_text_files(
     # Readers drop a byte order mark that opens a file, so a line's own needs another before it.
     opens_piece = "row_number() OVER (PARTITION BY piece ORDER BY line_no) = 1"
     text = rf"if({opens_piece} AND startswith(line, '\uFEFF'), '\uFEFF' || line, line) AS line"
-    in_order = pieces.selectExpr("piece", "line_no", text).sortWithinPartitions("piece", "line_no")
+    dealt = pieces.select("piece", "line_no", "line").repartition("piece")
+    in_order = dealt.selectExpr("piece", "line_no", text).sortWithinPartitions("piece", "line_no")
 
     storage = Storage(lines.sparkSession, folder)
     with storage.publishing(folder) as restored, storage.scratch(restored) as written:
         writer = in_order.drop("line_no").write.option("maxRecordsPerFile", 0)
         writer.partitionBy("piece").text(written)
-        files = sorted(pieces.select("file_path", "piece_no", "piece").distinct().collect())
-        for number, (file_path, _, piece) in enumerate(files):
+
+        def rename(move: tuple[str, str]) -> None:
+            piece, name = move
             (part,) = storage.names(f"{written}/piece={piece}")
-            name = _restored_name(file_path, number, by_day)
             storage.move(f"{written}/piece={piece}/{part}", f"{restored}/{name}")
 
+        found = sorted(pieces.select("file_path", "piece_no", "piece").distinct().collect())
+        concurrently(lines.sparkSession, rename, _restored_names(found, by_day))
+
 
 def deliver_in_waves(inputs: Mapping[str, DataFrame], folder: str, waves: int = 3) -> Iterator[int]:
     """Deliver event and line tables as Parquet files to the inboxes `folder`/<name>.
@@ -86,11 +93,14 @@ def _delivery_day(rows: DataFrame) -> str:
     return LANDING_DAY if "landed_at" in rows.columns else f"nvl({FILE_DAY}, DATE '1970-01-01')"
 
 
-def _restored_name(file_path: str, number: int, by_day: bool) -> str:
-    """A name that recalls the original, but that no reader hides, unpacks or takes for a glob."""
-    stem = re.sub(r"[^\w-]", "-", posixpath.splitext(file_path)[0], flags=re.ASCII)
-    name = f"{number:08d}-{stem[-100:]}.csv"
-    if not by_day:
-        return name
-    day = re.match(r"\d{4}/\d\d/\d\d/", file_path, flags=re.ASCII)
-    return (day[0] if day else "1970/01/01/") + name
+def _restored_names(pieces: Sequence[Row], by_day: bool) -> Iterator[tuple[str, str]]:
+    """Names that recall the originals, but that no reader hides, unpacks or takes for a glob."""
+    for number, (file_path, found) in enumerate(groupby(pieces, key=lambda row: row.file_path)):
+        stem = re.sub(r"[^\w-]", "-", posixpath.splitext(file_path)[0], flags=re.ASCII)
+        name, own = f"{number:08d}-{stem[-100:]}", list(found)
+        if by_day:
+            day = re.match(r"\d{4}/\d\d/\d\d/", file_path, flags=re.ASCII)
+            name = (day[0] if day else "0000/00/00/") + name
+        for place, row in enumerate(own):
+            suffix = f"{'.csv/' if by_day else '-'}{place:08d}" if len(own) > 1 else ""
+            yield row.piece, f"{name}{suffix}.csv"

@@ -41,7 +41,8 @@ class Table:
     """A stored table.
 
     Args:
-        partition_column: The date or integer column by which it is divided, if it is.
+        partition_column: The date or integer column by which it is divided, if it is. Only
+            writers need to name it.
         schema: Lets it be read, as empty, before its first commit.
     """
 
@@ -93,6 +94,7 @@ class Table:
         covering: Iterable[object] = (),
         dropping: Iterable[object] = (),
         notes: Mapping[str, Any] | None = None,
+        expected_rows: int | None = None,
     ) -> None:
         """Replace the partitions that occur in `rows`, or the whole of an undivided table.
 
@@ -100,11 +102,12 @@ class Table:
             covering: Partitions that count as written even if `rows` has nothing for them.
             dropping: Partitions that cease to exist unless `rows` has something for them.
             notes: Values to record in the same step; notes under other keys are kept.
+            expected_rows: Unless the new files hold so many rows, fail and commit nothing.
         """
         previous = self._latest()
         dropped = set(map(str, dropping))
         folders = {key: at for key, at in previous["folders"].items() if key not in dropped}
-        folders |= dict.fromkeys(map(str, covering)) | self._write(rows)
+        folders |= dict.fromkeys(map(str, covering)) | self._write(rows, expected_rows)
         commit = {
             "number": previous["number"] + 1,
             "schema": rows.schema.jsonValue(),
@@ -118,19 +121,21 @@ class Table:
         """Replaced and half-written folders. They can go while no job is using the table."""
         in_use = set(self._latest()["folders"].values())
         versions = [name for name in self._storage.names(self.path) if name.startswith("version=")]
-        stored = (folder for version in versions for folder in self._folders(version).values())
+        stored = (at for name in versions for at in self._partitions_in(name).values() or [name])
         return [f"{self.path}/{folder}" for folder in stored if folder not in in_use]
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
+    def _write(self, rows: DataFrame, expected_rows: int | None) -> dict[str, str]:
         version = f"version=v{uuid.uuid4().hex}"
         rows.write.parquet(f"{self.path}/{version}", partitionBy=self._column)
-        return self._folders(version)
+        if expected_rows is not None:
+            written = self._spark.read.schema(rows.schema).parquet(f"{self.path}/{version}").count()
+            if written != expected_rows:
+                raise OSError(f"{self.path}/{version} has {written} rows, not {expected_rows}")
+        return self._partitions_in(version) if self._column else {_WHOLE: version}
 
-    def _folders(self, version: str) -> dict[str, str]:
-        if self._column is None:
-            return {_WHOLE: version}
+    def _partitions_in(self, version: str) -> dict[str, str]:
         names = self._storage.names(f"{self.path}/{version}")
-        return {name.partition("=")[2]: f"{version}/{name}" for name in names}
+        return {name.partition("=")[2]: f"{version}/{name}" for name in names if "=" in name}
 
     def _commit_file(self, number: int) -> str:
         return f"{self.path}/commits/{number:010d}.json"
