@@ -169,8 +169,8 @@ def _merge_in_tasks(edges: DataFrame, max_per_task: int) -> DataFrame:
 def _in_blocks(edges: DataFrame, max_per_task: int) -> DataFrame:
     """The edges with their component's `label` and a `block` of edges that lie near each other."""
     places = _contract(edges, max_per_task).withColumnRenamed("node", "a")
-    placed = spread_join(edges, places, ["a"], salt_by=["b"]).selectExpr("*", "0 AS graph")
-    counted = running_sums(placed, ["graph"], ["label", "place", "a", "b"], {"edges": "1"})
+    placed = spread_join(edges, places, ["a"], salt_by=["b"])
+    counted = running_sums(placed, [], ["label", "place", "a", "b"], {"edges": "1"})
     return counted.selectExpr("a", "b", "label", f"(edges_so_far - 1) div {max_per_task} AS block")
 
 

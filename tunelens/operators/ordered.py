@@ -28,7 +28,10 @@ def running_sums(
     """For every named amount add `<name>_so_far`, this row included, and the key's `<name>_total`.
 
     `order` must not tie within a key. Rows that come from `runs` keep the slices they have.
+    Without keys, all rows form one sequence.
     """
+    if not keys:
+        return running_sums(rows.withColumn("_all", F.lit(0)), ["_all"], order, amounts).drop("_all")
     # Range bounds are sampled anew by each query, so the slices are fixed before they are reused.
     sliced = rows if SLICE in rows.columns else materialize(_in_slices(rows, keys, order))
     per_key = f"PARTITION BY {', '.join(keys)}"
