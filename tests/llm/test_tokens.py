@@ -55,6 +55,11 @@ def test_counting_distinct_words_once_changes_no_count(spark, vocabularies):
     assert_same_rows(counted, expected)
 
 
+def test_millions_of_spaces_are_counted_too(spark, vocabularies):
+    counted = documents(spark, [" " * 2_000_001 + "ka"]).select([*vocabularies][1].count("text"))
+    assert rows_of(counted) == [(1_000_001,)]
+
+
 def test_totals_follow_inserts_deletes_and_revisions_once_each(spark, tmp_path, vocabularies):
     stay = [(1, prose(1), "en", "a"), (1, prose(1), "en", "a"), (None, None, None, None)]
     gone, old, new = [(2, "", "de", "a")], [(3, prose(3), "en", "a")], [(3, prose(4), "fr", "")]

@@ -8,11 +8,13 @@ from __future__ import annotations
 
 import base64
 import hashlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +28,9 @@ from tunelens.sources.tables import Table
 # How byte-level BPE vocabularies split a text before they merge its bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# tiktoken's own splitter runs out of stack in a very long run of white space.
+_MAX_SPLIT_CHARS = 2**14
+
 _GROUP = ("source", "lang", "tokenizer")
 _AMOUNTS = ("n_docs", "n_bytes", "n_tokens")
 _TOTALS = "source string, lang string, tokenizer string, n_docs long, n_bytes long, n_tokens long"
@@ -55,13 +60,21 @@ class Tokenizer:
 
         @F.arrow_udf("long")
         def n_tokens(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encoding = None
-            for column in columns:
-                encoding = encoding or tiktoken.Encoding(
-                    version, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks.value, special_tokens={}
+            @cache
+            def encoding(pattern: str) -> tiktoken.Encoding:
+                return tiktoken.Encoding(
+                    version, pat_str=pattern, mergeable_ranks=ranks.value, special_tokens={}
                 )
+
+            def tokens_in(word: str) -> int:
+                if len(word) <= _MAX_SPLIT_CHARS:
+                    return len(encoding(SPLIT_PATTERN).encode_ordinary(word))
+                pieces = regex.finditer(SPLIT_PATTERN, word)
+                return sum(len(encoding("(?s).+").encode_ordinary(piece[0])) for piece in pieces)
+
+            for column in columns:
                 blocks = chunks(column, 2**23, len(column))
-                yield pa.array(np.concatenate([_count(texts, encoding) for _, texts in blocks]))
+                yield pa.array(np.concatenate([_count(texts, tokens_in) for _, texts in blocks]))
 
         return n_tokens(text)
 
@@ -141,7 +154,7 @@ class TokenRollup:
         return True
 
 
-def _count(texts: Sequence[bytes], encoding: tiktoken.Encoding) -> np.ndarray:
+def _count(texts: Sequence[bytes], tokens_in: Callable[[str], int]) -> np.ndarray:
     """Count each text's tokens, tokenizing every distinct word among the texts only once.
 
     No token leads from anything but white space into a space, so the texts can be cut there.
@@ -158,6 +171,6 @@ def _count(texts: Sequence[bytes], encoding: tiktoken.Encoding) -> np.ndarray:
     buffers = [None, pa.py_buffer(cuts), pa.py_buffer(joined)]
     words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
     distinct = words.dictionary.to_numpy(zero_copy_only=False)
-    sizes = [len(encoding.encode_ordinary(word.decode(errors="replace"))) for word in distinct]
+    sizes = [tokens_in(word.decode(errors="replace")) for word in distinct]
     per_word = np.array(sizes, np.int64).take(words.indices.to_numpy())
     return np.diff(np.cumulative_sum(per_word, include_initial=True)[np.searchsorted(cuts, bounds)])
