@@ -32,6 +32,8 @@ _TABLE_BITS = 19
 _STEM_BYTES = (4, 5, 7)
 # Finished weights lie on this grid, where sums are exact and so independent of their order.
 _GRID = 2**7
+# A long text is convolved in stretches of this many words.
+_WORDS_AT_ONCE = 2**15
 
 
 @dataclass(frozen=True)
@@ -63,9 +65,16 @@ class Network:
         return hidden, np.exp(-np.logaddexp(0, -log_odds))
 
     def scores(self, texts: Sequence[bytes]) -> np.ndarray:
-        rows, bounds = _encode(texts, len(self.filters))
-        strongest = np.maximum.reduceat(self.responses(rows)[1], bounds.ravel(), axis=1)
-        return self.decide(strongest[:, ::2].T)[1]
+        taps = len(self.filters)
+        rows, bounds = _encode(texts, taps)
+        strongest = np.full((len(texts), len(self.widths)), -np.inf)
+        for first in range(0, rows.shape[1], _WORDS_AT_ONCE):
+            within = np.clip(bounds - first, 0, _WORDS_AT_ONCE)
+            present = within[:, 0] < within[:, 1]
+            _, responses = self.responses(rows[:, first : first + _WORDS_AT_ONCE + taps])
+            peaks = np.maximum.reduceat(responses, within[present].ravel(), axis=1)[:, ::2].T
+            strongest[present] = np.maximum(strongest[present], peaks)
+        return self.decide(strongest)[1]
 
 
 def fit_network(
