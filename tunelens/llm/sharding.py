@@ -2,11 +2,13 @@
 
 A node is split along the dimension in which its rows lie furthest apart, at the median weighted by
 bytes. The medians of a whole level are found together, from histograms that narrow down on them,
-so building the tree shuffles counts but never rows. The tree has a node per shard and is broadcast.
+so building the tree shuffles counts but never rows. The tree has a node per shard, and travels
+with the tasks as a constant.
 """
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -18,10 +20,9 @@ from pyspark.sql.types import NumericType
 from tunelens.functions.columns import named
 from tunelens.llm.frames import stored
 from tunelens.session import shuffle_partitions
-from tunelens.sources.literals import small_frame
 from tunelens.sources.storage import Storage
 
-MAX_SHARDS = 2**20
+MAX_SHARDS = 2**18
 # What a stored row takes besides its text.
 ROW_BYTES = 16
 
@@ -31,6 +32,7 @@ _BINS = 1024
 
 
 class _Node(NamedTuple):
+    first_shard: int
     shards: int
     weight: int
 
@@ -79,14 +81,15 @@ def assign_shards(
     keys = F.array(*(_key(axis, *extent) for axis, extent in zip(axes, extents)))
     points, rows = (frame.withColumns({"at": keys, "node": F.lit(0)}) for frame in (points, raw))
 
-    # A node is named after the first of its shards.
-    level = {0: _Node(shards, total)}
-    while level := {name: node for name, node in level.items() if node.shards > 1 and node.weight}:
-        cuts, level = _split(points, level, axes, tolerance * total / shards)
-        points, rows = _descend(points, cuts), _descend(rows, cuts)
+    level = [_Node(0, shards, total)]
+    for _ in range((shards - 1).bit_length()):
+        child, level = _split(points, level, axes, tolerance * total / shards)
+        points, rows = points.withColumn("node", child), rows.withColumn("node", child)
 
     lanes = math.ceil(4 * shuffle_partitions(docs.sparkSession) / shards)
-    return _number_slots(rows, points, lanes)
+    shard = _of_node([leaf.first_shard for leaf in level], "int")
+    row = F.col("row").withField("shard", shard).withField("slot", F.col("slot"))
+    return _number_slots(rows, points, lanes).select(row.alias("row")).select("row.*")
 
 
 def write_shards(assigned: DataFrame, folder: str) -> DataFrame:
@@ -111,37 +114,50 @@ def _key(axis: int, low: float, high: float) -> Column:
     return F.shiftleft(scaled, _TIE_BITS) + F.col("tie")
 
 
+def _of_node(values: list, kind: str) -> Column:
+    """The value for a row's `node`, which is its place in the current level."""
+    return F.get(F.from_json(F.lit(json.dumps(values)), f"array<{kind}>"), "node")
+
+
 def _split(
-    points: DataFrame, level: dict[int, _Node], axes: range, precision: float
-) -> tuple[DataFrame, dict[int, _Node]]:
-    """The cut of every node of a level, and the nodes of the next."""
-    # With an odd number of shards, the median is moved so that all leaves come out equal.
-    wanted = {name: node.weight * (node.shards // 2) // node.shards for name, node in level.items()}
+    points: DataFrame, level: list[_Node], axes: range, precision: float
+) -> tuple[Column, list[_Node]]:
+    """The next level and a row's place in it. A node that is not cut passes its rows to the left."""
     top = 2 ** (_COORDINATE_BITS + _TIE_BITS) - 1
-    searches = [(name, axis, 0, top, 0, wanted[name]) for name in level for axis in axes]
-    cuts, children = [], {}
-    while searches:
+    searches = [[] for _ in level]
+    for own, node in zip(searches, level):
+        if node.shards > 1 and node.weight:
+            # With an odd number of shards, the median is moved so that all leaves come out equal.
+            wanted = node.weight * (node.shards // 2) // node.shards
+            own += [dict(axis=axis, low=0, high=top, below=0, wanted=wanted) for axis in axes]
+
+    cuts = [None] * len(level)
+    children = [child for node in level for child in (node, _Node(node.first_shard, 0, 0))]
+    while any(searches):
         found = sorted(_median_bins(points, searches), key=lambda bin: (bin.width, -bin.axis))
-        widest, searches = {bin.node: bin for bin in found}, []
-        for name, bin in widest.items():
+        widest, searches = {bin.node: bin for bin in found}, [[] for _ in level]
+        for place, bin in widest.items():
             if bin.low < bin.high and bin.weight > precision:
-                searches.append((name, bin.axis, bin.low, bin.high, bin.below, wanted[name]))
+                searches[place].append(bin.asDict())
                 continue
-            goes_left = 2 * (wanted[name] - bin.below) > bin.weight
-            node = level[name]
-            left = _Node(node.shards // 2, bin.below + goes_left * bin.weight)
-            right = _Node(node.shards - left.shards, node.weight - left.weight)
-            children |= {name: left, name + left.shards: right}
-            cuts.append((name, bin.axis, bin.high + 1 if goes_left else bin.low, left.shards))
-    return small_frame(points.sparkSession, cuts, "node int, axis int, cut long, skip int"), children
+            first, shards, weight = level[place]
+            goes_left = 2 * (bin.wanted - bin.below) > bin.weight
+            left = _Node(first, shards // 2, bin.below + goes_left * bin.weight)
+            right = _Node(first + left.shards, shards - left.shards, weight - left.weight)
+            children[2 * place : 2 * place + 2] = left, right
+            cuts[place] = dict(axis=bin.axis, key=bin.high + 1 if goes_left else bin.low)
+
+    cut = _of_node(cuts, "struct<axis: int, key: long>")
+    goes_right = F.when(F.get("at", cut.axis) >= cut.key, 1).otherwise(0)
+    return 2 * F.col("node") + goes_right, children
 
 
-def _median_bins(points: DataFrame, searches: list[tuple]) -> list[Row]:
+def _median_bins(points: DataFrame, searches: list[list[dict]]) -> list[Row]:
     """For each searched range of keys, its `width` and the bin where the wanted weight is reached."""
-    schema = "node int, axis int, low long, high long, below long, wanted long"
+    search = "struct<axis: int, low: long, high: long, below: long, wanted: long>"
     whole = "PARTITION BY node, axis"
     return (
-        points.join(F.broadcast(small_frame(points.sparkSession, searches, schema)), "node")
+        points.select("*", F.inline_outer(_of_node(searches, f"array<{search}>")))
         .where("get(at, axis) BETWEEN low AND high")
         .withColumn("bin", F.expr(f"(get(at, axis) - low) div ((high - low) div {_BINS} + 1)"))
         .groupBy("node", "axis", "below", "wanted", "bin")
@@ -157,22 +173,14 @@ def _median_bins(points: DataFrame, searches: list[tuple]) -> list[Row]:
     )
 
 
-def _descend(rows: DataFrame, cuts: DataFrame) -> DataFrame:
-    joined = rows.join(F.broadcast(cuts), "node", "left")
-    moved = joined.withColumn("node", F.expr("if(get(at, axis) >= cut, node + skip, node)"))
-    return moved.drop("axis", "cut", "skip")
-
-
 def _number_slots(rows: DataFrame, points: DataFrame, lanes: int) -> DataFrame:
     """Rank each shard's rows by their hash. Ranges of it are ranked apart, in different tasks."""
     lane = F.expr(f"tie div {math.ceil(2**_TIE_BITS / lanes)} AS lane")
     before = "sum(count(*)) OVER (PARTITION BY node ORDER BY lane) - count(*)"
     offsets = points.select("node", lane).groupBy("node", "lane").agg(*named(before=before))
     rank = "row_number() OVER (PARTITION BY node, lane ORDER BY tie, at, row.doc_id)"
-    numbered = (
+    return (
         rows.select("*", lane)
         .join(F.broadcast(offsets), ["node", "lane"])
         .withColumn("slot", F.expr(f"before + {rank} - 1"))
     )
-    row = F.col("row").withField("shard", F.col("node")).withField("slot", F.col("slot"))
-    return numbered.select(row.alias("row")).select("row.*")
