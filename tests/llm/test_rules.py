@@ -15,7 +15,7 @@ from tests.llm.support import (
     texts_by_id,
     words_of,
 )
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows
 from tunelens.llm import queries
 from tunelens.llm.outliers import chi_square_cdf, chi_square_quantile, robust_distances
 from tunelens.llm.rules import quality_verdicts, text_statistics
@@ -76,18 +76,18 @@ def test_what_is_usual_in_one_source_is_an_outlier_in_another(spark, like_a_clus
 
     groups = [
         ((None, None), [prose] * 110 + [table] * 15, prose),
-        (("en", "tables"), [table] * 40 + [prose] * 3, table),
+        (("en", "tables"), [table] * 60 + [prose] * 3, table),
         (("en", "too few"), [table] * 4 + [prose], prose),
         (("de", None), [prose] * 120, prose),
     ]
     kinds = [(group, kind, kind is usual) for group, members, usual in groups for kind in members]
     rows = [(n, kind(n), *group) for n, (group, kind, _) in enumerate(kinds)]
-    verdicts = quality_verdicts(documents(spark, rows, clashing=True), min_group_rows=30)
+    verdicts = quality_verdicts(documents(spark, rows, clashing=True), prior_rows=15)
     expected = [(n, kept) for n, (*_, kept) in enumerate(kinds)]
     assert_same_rows(verdicts.select("doc_id", "kept"), expected)
 
 
-@pytest.mark.parametrize("copies", [0, 1, 150], ids=["no rows", "too few to fit", "all alike"])
+@pytest.mark.parametrize("copies", [0, 1, 150], ids=["no rows", "one to fit on", "all alike"])
 def test_the_base_rules_decide_where_there_is_no_spread(spark, copies):
     def repeating(n_words):
         return " ".join(["again"] * n_words + [f"wo{n:03d}" for n in range(100 - n_words)])
@@ -106,7 +106,8 @@ def test_distances_are_not_masked_by_a_cluster_of_outliers(spark):
         rows += [(len(rows) + n, group, *point) for n, point in enumerate(points.tolist())]
         expected += concentrated_distances(points).tolist()
     frame = small_frame(spark, rows, "n int, kind string, x double, y double, z double")
-    found = robust_distances(frame, ["kind"], ["x", "y", "z"]).sort("n").toArrow()["distance"]
+    measured = robust_distances(frame, ["kind"], ["x", "y", "z"], prior_rows=0)
+    found = measured.sort("n").toArrow()["distance"]
     assert found.to_pylist() == pytest.approx(expected, rel=0.12, abs=0.1)
     assert min(found.to_pylist()[:400]) > 8
 

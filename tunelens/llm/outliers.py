@@ -33,57 +33,41 @@ def robust_distances(
     *,
     fit_on: str = "true",
     support: float = 0.75,
-    min_rows: int = 100,
+    prior_rows: int = 50,
     max_steps: int = 12,
 ) -> DataFrame:
     """Add `distance`, each row's Mahalanobis distance from the core of its group.
 
-    The rows are read several times. Null is a group value like any other.
+    The rows are read several times. Null is a group value like any other. If there is no row to
+    fit on, all distances are null.
 
     Args:
         features: SQL for finite numbers, in units of the least difference that matters. That unit
             is added to every variance, so a feature that is constant in a core does no harm.
         fit_on: SQL for the rows that the estimates are made from.
         support: The share of them that forms a core; the others may be arbitrarily wrong.
-        min_rows: Smaller groups are measured against the estimate for all groups together. If even
-            that has too few rows, distances are null.
+        prior_rows: Every group is fitted as if it had so many more rows, spread like the core of all
+            groups together. That steadies a small group and fades in a large one.
     """
     axes = range(len(features))
     values = [f"double({feature}) AS x{i}" for i, feature in enumerate(features)]
-    own = f"to_json(struct({', '.join(groups)}))"
-    pooled = rows.where(fit_on).selectExpr(*values, f"explode(array({own}, 'all')) AS pool")
-    # Medians of rounded values are exact and need only a short list of counts per group.
-    medians = named(**{f"m{i}": f"median(round(x{i}, 1))" for i in axes})
-    spreads = named(**{f"s{i}": f"sqrt(var_pop(x{i}) + 1)" for i in axes})
-    pools = stored(
-        pooled.groupBy("pool")
-        .agg(*named(count="count(*)"), *medians, *spreads)
-        .where(F.col("count") >= min_rows)
-    )
-    tasks = max(1, math.ceil(pools.count() / _GROUPS_PER_TASK))
-
-    def measured(points: DataFrame, estimates: DataFrame, how: str = "inner") -> DataFrame:
-        joined = spread_join(points, estimates, ["pool"], how, salt_by=["x0"], load=pools)
-        return _with_squared_distance(joined, axes)
-
-    estimates = stored(_starts(pools, axes).coalesce(tasks))
-    for _ in range(max_steps):
-        estimates = stored(_concentrate(measured(pooled, estimates), axes, support).coalesce(tasks))
-        if estimates.where(f"nvl(gain > {_CONVERGED}, true)").isEmpty():
-            break
-
-    best = stored(
-        estimates.groupBy("pool")
-        .agg(F.min_by(F.struct("*"), F.struct(F.round("log_det", 9), "start")).alias("best"))
-        .select("best.*")
-        .coalesce(tasks)
-    )
-    points = rows.selectExpr("struct(*) AS row", *values, f"{own} AS pool")
-    known = best.selectExpr("pool", "true AS known")
-    placed = spread_join(points, known, ["pool"], "left", salt_by=["x0"], load=pools)
-    placed = placed.withColumn("pool", F.expr("if(known, pool, 'all')"))
+    pool = f"to_json(struct({', '.join(groups)})) AS pool"
+    no_spread = (f"0D AS c{i}_{j}" for i, j in _lower_triangle(axes))
+    points = rows.where(fit_on).selectExpr(pool, "1L AS copies", *values, *no_spread)
+
+    overall = _fit(points.withColumn("pool", F.lit("all")), axes, support, max_steps).first()
+    if overall is None:
+        return rows.withColumn("distance", F.lit(None).cast("double"))
+    centre = [overall[f"m{i}"] for i in axes]
+    spread = [overall[f"p{i}_{j}"] - centre[i] * centre[j] for i, j in _lower_triangle(axes)]
+    pools = stored(rows.selectExpr(pool).groupBy("pool").count())
+    priors = pools.select("pool", *map(F.lit, [prior_rows, *centre, *spread]))
+    estimates = _fit(points.union(priors), axes, support, max_steps)
+
+    placed = rows.selectExpr("struct(*) AS row", pool, *values)
+    joined = spread_join(placed, estimates, ["pool"], salt_by=["x0"], load=pools)
     row = F.col("row").withField("distance", F.sqrt("squared"))
-    return measured(placed, best, "left").select(row.alias("row")).select("row.*")
+    return _with_squared_distance(joined, axes).select(row.alias("row")).select("row.*")
 
 
 def chi_square_cdf(value: float, degrees: int) -> float:
@@ -104,6 +88,29 @@ def _lower_triangle(axes: range) -> list[tuple[int, int]]:
     return [(i, j) for i in axes for j in range(i + 1)]
 
 
+def _fit(points: DataFrame, axes: range, support: float, max_steps: int) -> DataFrame:
+    """For each pool its core's means m, mean products p, and the Cholesky factor l of its spread.
+
+    A point stands for `copies` rows around x, with the covariances c.
+    """
+    points = stored(points.where("copies > 0"))
+    # Medians of rounded values are exact and need only a short list of counts per group.
+    medians = named(**{f"m{i}": f"percentile(round(x{i}, 1), 0.5, copies)" for i in axes})
+    spreads = named(**{f"s{i}": f"sqrt(var_pop(x{i}) + 1)" for i in axes})
+    pools = stored(points.groupBy("pool").agg(*named(count="count(*)"), *medians, *spreads))
+    tasks = max(1, math.ceil(pools.count() / _GROUPS_PER_TASK))
+
+    estimates = stored(_starts(pools, axes).coalesce(tasks))
+    for _ in range(max_steps):
+        joined = spread_join(points, estimates, ["pool"], salt_by=["x0"], load=pools)
+        refitted = _concentrate(_with_squared_distance(joined, axes), axes, support)
+        estimates = stored(refitted.coalesce(tasks))
+        if estimates.where(f"nvl(gain > {_CONVERGED}, true)").isEmpty():
+            break
+    least = F.min_by(F.struct("*"), F.struct(F.round("log_det", 9), "start"))
+    return stored(estimates.groupBy("pool").agg(least.alias("best")).select("best.*").coalesce(tasks))
+
+
 def _starts(pools: DataFrame, axes: range) -> DataFrame:
     """Two first estimates around the medians: a ball, and an ellipsoid as wide as the data."""
     return pools.selectExpr("*", "explode(array('ball', 'ellipsoid')) AS start").selectExpr(
@@ -129,13 +136,14 @@ def _with_squared_distance(points: DataFrame, axes: range) -> DataFrame:
 def _concentrate(points: DataFrame, axes: range, support: float) -> DataFrame:
     """Refit each estimate on its nearest rows. The ring at their border counts in part."""
     pairs = _lower_triangle(axes)
-    moments = {f"m{i}": f"x{i}" for i in axes} | {f"p{i}_{j}": f"x{i} * x{j}" for i, j in pairs}
+    moments = {f"m{i}": f"sum(copies * x{i})" for i in axes}
+    moments |= {f"p{i}_{j}": f"sum(copies * (x{i} * x{j} + c{i}_{j}))" for i, j in pairs}
     search = "PARTITION BY pool, start"
     missing = f"{support}D * sum(n) OVER ({search}) - sum(n) OVER ({search} ORDER BY ring) + n"
     fitted = (
         points.withColumn("ring", F.expr(f"floor(log2(1 + squared) * {_RINGS_PER_DOUBLING})"))
         .groupBy("pool", "start", "log_det", "ring")
-        .agg(*named(n="count(*)", **{name: f"sum({term})" for name, term in moments.items()}))
+        .agg(*named(n="sum(copies)", **moments))
         .withColumn("part", F.expr(f"greatest(0D, least(1D, ({missing}) / n))"))
         .groupBy("pool", "start")
         .agg(
@@ -155,5 +163,5 @@ def _concentrate(points: DataFrame, axes: range, support: float) -> DataFrame:
     return (
         fitted.selectExpr("*", *factor, f"{log_det} AS log_det")
         .withColumn("gain", F.expr("before - log_det"))
-        .drop("before", *(f"p{i}_{j}" for i, j in pairs))
+        .drop("before")
     )

@@ -66,18 +66,18 @@ def quality_verdicts(
     min_words: int = 50,
     max_repeat_percent: int = 50,
     false_alarms: float = 1e-6,
-    min_group_rows: int = 100,
+    prior_rows: int = 50,
 ) -> DataFrame:
     """The `text_statistics` with `base_failed`, the robust `distance` of `FEATURES`, and `kept`.
 
     A document fails at base if it is too short or too repetitive, as null and empty texts are. The
     others make the estimates of their language and source, null being one of either, and are kept
     unless they lie too far from them. Every row gets a verdict, and repeated rows count as often as
-    they occur. Where too few rows are left for any estimate, only the base rules apply.
+    they occur. An empty table gives no rows.
 
     Args:
         false_alarms: The share of a normal distribution that lies beyond the limit on distance.
-        min_group_rows: Smaller groups are judged by the estimate for the whole corpus.
+        prior_rows: How many rows the estimate for the whole corpus counts as in every group.
     """
     failed = f"n_words < {max(min_words, 1)} OR 100 * n_repeat_words > {max_repeat_percent} * n_words"
     statistics = stored(text_statistics(docs)).withColumn("base_failed", F.expr(failed))
@@ -86,7 +86,7 @@ def quality_verdicts(
         ["lang", "source"],
         [f"if(n_words > 0, {feature}, NULL)" for feature in FEATURES],
         fit_on="NOT base_failed",
-        min_rows=min_group_rows,
+        prior_rows=prior_rows,
     )
     limit = math.sqrt(chi_square_quantile(1 - false_alarms, len(FEATURES)))
     return measured.withColumn("kept", F.expr(f"NOT base_failed AND nvl(distance <= {limit}, true)"))
