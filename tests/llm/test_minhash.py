@@ -8,7 +8,7 @@ import pytest
 
 from tests.llm.support import documents, prose, texts_by_id
 from tests.support import assert_same_rows, rows_of
-from tunelens.llm import queries
+from tunelens.llm import minhash, queries
 from tunelens.llm.minhash import MinHash, drop_near_duplicates, near_duplicate_classes
 
 
@@ -67,6 +67,23 @@ def test_crowds_that_span_many_blocks_lose_no_link(spark, like_a_cluster):
     assert_same_rows(found, expected)
 
 
+def test_a_crowd_that_only_shares_a_template_is_not_compared_in_pairs(spark, monkeypatch):
+    template = prose("template", 300)
+    texts = [f"{template} {prose(n, 45)}" for n in range(400)]
+    texts += [f"{texts[n]} and more" for n in (17, 170)]
+    compared, link = spark.sparkContext.accumulator(0), minhash._link
+
+    def counting(tile, scheme):
+        compared.add(len(tile))
+        return link(tile, scheme)
+
+    monkeypatch.setattr(minhash, "_link", counting)
+    found = near_duplicate_classes(documents(spark, texts), MinHash(block_bytes=30_000))
+    assert_same_rows(found, all_pairs_classes(dict(enumerate(texts)), 5, 80))
+    # With a tile for every pair of blocks, each text would be compared over 40 times.
+    assert compared.value < 5 * len(texts)
+
+
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     rows = [(3, prose(1)), (3, prose(1)), (4, prose(1)), (None, prose(2)), (5, "a"), (5, "b")]
     docs = documents(spark, [*rows, (-6, None, None, None)], clashing=True)

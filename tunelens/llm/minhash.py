@@ -5,7 +5,9 @@ estimated from packed signatures, which hold only the low bits of the minima, an
 not clearly below the threshold are confirmed on their full shingle sets.
 
 Pairs never become rows. Documents that share a band meet in tiles of bounded size, and a tile
-returns one link per document at most.
+returns one link per document at most. A crowd of candidates too large for one tile is first
+screened against its most central member in linear work, after which its near copies, and those of
+its documents that only share a template, need not meet each other at all.
 """
 
 from __future__ import annotations
@@ -37,9 +39,9 @@ from tunelens.operators.graph import connected_components
 from tunelens.operators.joins import spread_join
 
 _LOWER_CASE = word_table(lower=True)
-_SKETCH = (
-    "doc_id long, n_shingles long, digest binary, bands array<long>, signature array<long>"
-)
+_SKETCH = "doc_id long, n_shingles long, digest binary, bands array<long>, signature array<long>"
+_COMPARED = ["doc_id", "text", "bands", "signature"]
+_SCREENED = "doc_id long, pivot long, settled boolean, n_shingles long, extras array<long>"
 # What a document weighs in a block besides its text, which also bounds a block's rows.
 _ROW_BYTES = 1024
 
@@ -68,6 +70,10 @@ class MinHash:
         if self.bits not in (1, 2, 4, 8) or self.permutations % 64 or not 0 < self.threshold <= 1:
             raise ValueError(f"unusable parameters: {self}")
 
+    @property
+    def exact_threshold(self) -> Fraction:
+        return Fraction(self.threshold).limit_denominator(10**6)
+
     @property
     def band_rows(self) -> int:
         """The most minima per band, and so the fewest false candidates, within `max_miss`."""
@@ -183,42 +189,61 @@ def _links(texts: DataFrame, sets: DataFrame, scheme: MinHash) -> DataFrame:
     )
     suspects = stored(attach(texts, pivots).withColumn("size", F.octet_length("text") + _ROW_BYTES))
 
-    settled = _link_crowds_to_pivots(suspects, scheme)
-    cells = suspects.join(settled, F.col("doc_id") == F.col("a"), "left").selectExpr(
-        "doc_id", "size", "buckets", "struct(pivot, a IS NOT NULL AS settled) AS cell"
+    screened = _screen_crowds(suspects, scheme)
+    cell = "struct(pivot, nvl(settled, false) AS settled, int(log2(private + 1)) AS stratum)"
+    cells = (
+        suspects.join(screened, ["doc_id", "pivot"], "left")
+        .fillna(0, ["private", "slack"])
+        .selectExpr("doc_id", "size", "buckets", "private", "slack", f"{cell} AS cell")
+    )
+    seats = stored(_in_blocks(stored(cells), scheme)).withColumn("bucket", F.explode("buckets"))
+    present = seats.groupBy("bucket", F.col("cell").alias("other")).agg(
+        *named(other_blocks="max(blocks)", least_private="min(private)", most_slack="max(slack)")
     )
-    seats = stored(_in_blocks(cells, scheme)).withColumn("bucket", F.explode("buckets"))
-    present = seats.selectExpr("bucket", "cell AS other", "blocks AS other_blocks").distinct()
-    # A document meets each block of every cell with which it shares a bucket.
+    may_link = "least_private <= slack AND private <= most_slack"
+    # A document meets each block of every cell with which it shares a bucket and may still link.
     tiles = (
         by_bucket(seats.drop("buckets"), present)
-        .where("NOT (cell = other AND cell.settled)")
+        .where(f"cell.pivot <> other.pivot OR {may_link} AND NOT (cell.settled AND other.settled)")
         .selectExpr("doc_id", "xxhash64(cell, block) AS own", "other", "other_blocks")
         .distinct()
         .selectExpr("*", "explode(sequence(0L, other_blocks - 1)) AS other_block")
         .selectExpr("doc_id", "own", "xxhash64(other, other_block) AS met")
         .selectExpr("doc_id", "xxhash64(least(own, met), greatest(own, met)) AS tile")
     )
-    return settled.union(_link_tiles(suspects, tiles.withColumn("leads", F.lit(False)), scheme))
+    grouped = attach(suspects.select(_COMPARED), tiles).groupBy("tile")
+    links = grouped.applyInArrow(lambda tile: _link(tile, scheme), "a long, b long")
+    return links.union(screened.where("settled").select("doc_id", "pivot"))
 
 
-def _link_crowds_to_pivots(suspects: DataFrame, scheme: MinHash) -> DataFrame:
-    """Links (a, b) from the members of cells of several blocks to their pivots, in linear work.
+def _screen_crowds(suspects: DataFrame, scheme: MinHash) -> DataFrame:
+    """Compare the members of cells of several blocks with their pivots.
 
-    Those members are connected already, so a large group of near copies needs no tiles among its
-    own blocks.
+    `settled` members are connected with the pivot, and so with each other. `private` counts the
+    shingles that no other member has. They widen any union, so a member can link only with those
+    that have at most `slack` of their own.
     """
     cells = suspects.selectExpr("doc_id", "size", "pivot AS cell")
-    crowds = stored(_in_blocks(cells, scheme).where("blocks > 1"))
-    if crowds.isEmpty():
-        return crowds.selectExpr("doc_id AS a", "cell AS b")
-    tiles = (
-        crowds.selectExpr("explode(array(doc_id, cell)) AS doc_id", "cell", "block")
-        .selectExpr("doc_id", "xxhash64(cell, block) AS tile", "doc_id = cell AS leads")
+    blocks = (
+        _in_blocks(cells, scheme)
+        .where("blocks > 1")
+        .selectExpr("explode(array(doc_id, cell)) AS doc_id", "cell AS pivot", "block")
         .distinct()
     )
-    wanted = crowds.selectExpr("doc_id AS a", "cell AS b")
-    return stored(wanted.join(_link_tiles(suspects, tiles, scheme), ["a", "b"], "left_semi"))
+    grouped = attach(suspects.select(_COMPARED), blocks).groupBy("pivot", "block")
+    members = stored(grouped.applyInArrow(lambda block: _screen(block, scheme), _SCREENED))
+    private = (
+        members.selectExpr("doc_id", "pivot", "explode(extras) AS shingle")
+        .groupBy("pivot", "shingle")
+        .agg(*named(doc_id="min(doc_id)", holders="count(*)"))
+        .where("holders = 1")
+        .groupBy("doc_id", "pivot")
+        .agg(*named(private="count(*)"))
+    )
+    share = scheme.exact_threshold
+    slack = f"(n_shingles - private) * {share.denominator} div {share.numerator} - n_shingles"
+    counted = members.join(private, ["doc_id", "pivot"], "left").fillna(0, "private")
+    return counted.selectExpr("doc_id", "pivot", "settled", "private", f"{slack} AS slack")
 
 
 def _in_blocks(rows: DataFrame, scheme: MinHash) -> DataFrame:
@@ -229,11 +254,6 @@ def _in_blocks(rows: DataFrame, scheme: MinHash) -> DataFrame:
     return joined.withColumn("block", F.expr("pmod(xxhash64(doc_id), blocks)"))
 
 
-def _link_tiles(suspects: DataFrame, tiles: DataFrame, scheme: MinHash) -> DataFrame:
-    filled = attach(suspects.select("doc_id", "text", "bands", "signature"), tiles)
-    return filled.groupBy("tile").applyInArrow(lambda tile: _link(tile, scheme), "a long, b long")
-
-
 def _sketch(batches: Iterator[pa.RecordBatch], scheme: MinHash) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows, texts in chunks(batch["text"]):
@@ -250,9 +270,34 @@ def _sketch(batches: Iterator[pa.RecordBatch], scheme: MinHash) -> Iterator[pa.R
             )
 
 
+def _screen(block: pa.Table, scheme: MinHash) -> pa.Table:
+    """Whether each member of a block is connected with its pivot, and what shingles that lacks."""
+    roots, sets = _connect(block, scheme)
+    is_pivot = block["doc_id"].to_numpy() == block["pivot"].to_numpy()
+    (pivot,) = np.flatnonzero(is_pivot)
+    extras = [np.setdiff1d(own, sets[pivot], assume_unique=True).view(np.int64) for own in sets]
+    members = pa.table(
+        {
+            "doc_id": block["doc_id"],
+            "pivot": block["pivot"],
+            "settled": roots == roots[pivot],
+            "n_shingles": [len(own) for own in sets],
+            "extras": pa.array(extras, pa.list_(pa.int64())),
+        }
+    )
+    return members.filter(~is_pivot | (block["block"].to_numpy() == 0))
+
+
 def _link(tile: pa.Table, scheme: MinHash) -> pa.Table:
-    """Link each document of a tile to the first one that it is connected with, leaders first."""
-    tile = tile.sort_by([("leads", "descending"), ("doc_id", "ascending")])
+    """Link each document of a tile to the least one that it is connected with."""
+    tile = tile.sort_by("doc_id")
+    roots, _ = _connect(tile, scheme)
+    ids, moved = tile["doc_id"].to_numpy(), roots != np.arange(len(tile))
+    return pa.table({"a": ids[moved], "b": ids[roots[moved]]})
+
+
+def _connect(tile: pa.Table, scheme: MinHash) -> tuple[np.ndarray, list[np.ndarray]]:
+    """For each row, the first row that confirmed links connect it with, and its shingles."""
     bands, signatures = (
         tile[name].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(tile), -1)
         for name in ("bands", "signature")
@@ -262,7 +307,7 @@ def _link(tile: pa.Table, scheme: MinHash) -> pa.Table:
     starts = np.cumsum(sizes) - sizes
     distinct, codes = np.unique(np.concatenate(sets), return_inverse=True)
     held = np.zeros(len(distinct), bool)
-    share = Fraction(scheme.threshold).limit_denominator(10**6)
+    share = scheme.exact_threshold
 
     root = np.arange(len(tile))
     for row in range(len(tile) - 1):
@@ -281,6 +326,4 @@ def _link(tile: pa.Table, scheme: MinHash) -> pa.Table:
         linked = common * share.denominator >= (sizes[row] + theirs - common) * share.numerator
         merged = np.append(root[others[linked]], root[row])
         root[np.isin(root, merged)] = merged.min()
-
-    ids, moved = tile["doc_id"].to_numpy(), root != np.arange(len(tile))
-    return pa.table({"a": ids[moved], "b": ids[root[moved]]})
+    return root, sets
