@@ -31,8 +31,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tunelens.functions.columns import named
-from tunelens.llm.frames import attach, one_per_id, stored
-from tunelens.operators.joins import spread_join
+from tunelens.llm.frames import one_per_id, stored
+from tunelens.operators.joins import spread_join, union_all
 from tunelens.operators.ordered import running_sums
 from tunelens.sources.storage import Storage
 
@@ -99,8 +99,9 @@ def write_warc(
                 "page_id", "url", "length(payload) AS size", "unhex(sha2(payload, 256)) AS content"
             )
         )
-        revisits = stored(_revisits(outlines.where(F.col("size") >= min_revisit_bytes)))
-        shards = _range_sort(attach(records, revisits, ["page_id"], "left"), outlines, shard_bytes)
+        # A revisit is sorted to just before its page, so payloads need no join and move only once.
+        revisits = _revisits(outlines.where(F.col("size") >= min_revisit_bytes))
+        shards = _range_sort(union_all([records, revisits]), outlines, shard_bytes)
         storage.make_folder(staging)
         date = captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
         write = partial(_write_files, uri=storage.uri(staging), date=date, file_bytes=file_bytes)
@@ -144,9 +145,9 @@ def _revisits(outlines: DataFrame) -> DataFrame:
 
 def _range_sort(records: DataFrame, outlines: DataFrame, shard_bytes: int) -> DataFrame:
     """One sorted partition per `shard`. Spark's own ranges are sampled and differ between runs."""
-    sizes = outlines.selectExpr("0 AS archive", "page_id", f"size + {_HEADER_BYTES}L AS size")
+    sizes = outlines.selectExpr("page_id", f"size + {_HEADER_BYTES}L AS size")
     firsts = (
-        running_sums(sizes, ["archive"], ["page_id"], {"bytes": "size"})
+        running_sums(sizes, [], ["page_id"], {"bytes": "size"})
         .groupBy(F.expr(f"(bytes_so_far - size) div {shard_bytes}"))
         .agg(*named(page_id="min(page_id)"))
     )
@@ -157,15 +158,15 @@ def _range_sort(records: DataFrame, outlines: DataFrame, shard_bytes: int) -> Da
         return pa.array(np.searchsorted(bounds, ids.to_numpy(), "right"), pa.int32())
 
     routed = records.withColumn("shard", shard_of("page_id"))
-    return routed.repartitionById(len(bounds) + 1, "shard").sortWithinPartitions("page_id")
+    dealt = routed.repartitionById(len(bounds) + 1, "shard")
+    return dealt.sortWithinPartitions("page_id", F.isnull("response"))
 
 
 def _write_files(
     batches: Iterator[pa.RecordBatch], uri: str, date: str, file_bytes: int
 ) -> Iterator[pa.RecordBatch]:
     files, folder = FileSystem.from_uri(uri)
-    pages = (page for batch in batches for page in batch.to_pylist())
-    for name, members in groupby(_roll(pages, date, file_bytes), key=itemgetter(0)):
+    for name, members in groupby(_roll(_pages(batches), date, file_bytes), key=itemgetter(0)):
         # A repeated task writes the same bytes under a name of its own, so either may win.
         temporary = f"{folder}/.{name}.{uuid.uuid4().hex}.open"
         checksum, ids = hashlib.sha256(), []
@@ -180,6 +181,13 @@ def _write_files(
         yield pa.record_batch([[value] for value in entry], schema=_MANIFEST)
 
 
+def _pages(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, Any]]:
+    """Each page, with the `response` of the row before it if that marks it as a revisit."""
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for _, (*marks, page) in groupby(rows, key=itemgetter("page_id")):
+        yield page | {"response": marks[0]["response"]} if marks else page
+
+
 def _roll(
     pages: Iterable[dict[str, Any]], date: str, file_bytes: int
 ) -> Iterator[tuple[str, int, bytes]]:
