@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunelens.llm.quality import NeighbourModel, fit_neighbours
+from tunelens.operators.ordered import running_sums
 
 MIN_QUALITY = 0.7
 SHARDS = 40
@@ -54,8 +55,10 @@ class Corpus:
 
 def alternating_weights(docs: DataFrame, cycle: Sequence[float] = (5, 2, 1)) -> DataFrame:
     """The (source, weight) rows that give the sources, in order and null last, weights in turn."""
-    turn = F.expr(f"(row_number() OVER (ORDER BY source NULLS LAST) - 1) % {len(cycle)}")
-    return docs.select("source").distinct().withColumn("weight", F.lit(list(cycle))[turn])
+    sources = docs.select("source").distinct()
+    ranked = running_sums(sources, [], [F.asc_nulls_last("source")], {"sources": "1"})
+    turn = (F.col("sources_so_far") - 1) % len(cycle)
+    return ranked.select("source", F.lit(list(cycle))[turn].alias("weight"))
 
 
 def shard_dimensions() -> list[Column | str]:

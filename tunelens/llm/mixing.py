@@ -103,7 +103,7 @@ def mix_sources(
     """
     docs = one_per_id(docs)
     sizes = stored(docs.select("doc_id", "source", word_count().alias("size")))
-    sources = stored(_targets(sizes, weights, share, max_epochs))
+    sources = _targets(sizes, weights, share, max_epochs)
     counts = draw_counts(sources, block_tokens, shard_blocks, seed)
     pieces = (
         null_safe_join(
@@ -137,16 +137,14 @@ def draw_counts(sources: DataFrame, block_tokens: int, shard_blocks: int, seed:
     """
     blocks = f"((source_size + {block_tokens - 1}) div {block_tokens})"
     rest = f"(quota % source_size + {block_tokens - 1}) div {block_tokens}"
-    place = permuted("last_ticket - ticket", "all_tickets", f"{seed}")
-    return (
+    quotas = (
         sources.selectExpr("source", "source_size", "bigint(round(target)) AS quota")
         .where("quota > 0")
         .selectExpr("*", f"quota div source_size * {blocks} + {rest} AS tickets")
-        .selectExpr(
-            "*",
-            "sum(tickets) OVER (ORDER BY source) - 1 AS last_ticket",
-            "sum(tickets) OVER () AS all_tickets",
-        )
+    )
+    place = permuted("tickets_so_far - 1 - ticket", "tickets_total", f"{seed}")
+    return (
+        running_sums(quotas, [], ["source"], {"tickets": "tickets"})
         .selectExpr("*", f"explode(sequence(0L, tickets - 1, {_DRAWS_PER_RUN})) AS run")
         .repartition(sources.sparkSession.sparkContext.defaultParallelism, "source", "run")
         .selectExpr(
@@ -166,19 +164,21 @@ def _targets(sizes: DataFrame, weights: DataFrame, share: float, max_epochs: int
     """
     given = weights.groupBy("source").agg(*named(weight="double(max(weight))"))
     totals = sizes.groupBy("source").agg(*named(source_size="sum(size)"))
-    in_order = "ORDER BY try_divide(source_size, weight) NULLS LAST, source"
-    left = (
-        f"{share}D * sum(source_size) OVER ()"
-        f" - {max_epochs} * (sum(source_size) OVER ({in_order}) - source_size)"
+    sources = stored(
+        null_safe_join(totals, given, ["source"], "left").withColumn(
+            "weight", F.expr("greatest(nanvl(weight, 0D), 0D)")
+        )
     )
-    sharing = f"sum(weight) OVER ({in_order} ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)"
-    target = f"least({max_epochs}D * source_size, weight * nvl(max(level) OVER (), 0))"
-    return (
-        null_safe_join(totals, given, ["source"], "left")
-        .withColumn("weight", F.expr("greatest(nanvl(weight, 0D), 0D)"))
-        .withColumn("level", F.expr(f"try_divide({left}, {sharing})"))
-        .selectExpr("source", "source_size", "weight", f"{target} AS target")
+    order = [F.try_divide("source_size", "weight").asc_nulls_last(), "source"]
+    left = f"{share}D * size_total - {max_epochs} * (size_so_far - source_size)"
+    (level,) = (
+        running_sums(sources, [], order, {"size": "source_size", "weight": "weight"})
+        .where("weight > 0")
+        .selectExpr(f"nvl(max(({left}) / (greatest(weight_total - weight_so_far, 0) + weight)), 0)")
+        .first()
     )
+    target = F.least(F.col("source_size") * float(max_epochs), F.col("weight") * level)
+    return sources.withColumn("target", target)
 
 
 def _pack(sizes: DataFrame, block_tokens: int) -> DataFrame:
