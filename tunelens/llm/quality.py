@@ -37,6 +37,8 @@ _KINDS = np.frombuffer(
 # On this grid, products of unit vectors are exact in single precision. So a text's cosines, and
 # its ties, are the same in whatever block it is scored.
 _GRID = 2**11
+# The texts in one matrix product.
+_BLOCK = 256
 
 
 @dataclass(frozen=True)
@@ -62,21 +64,22 @@ def fit_neighbours(
     def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, texts in chunks(batch["text"]):
-                known = batch[rows].select(["doc_id", "label"])
-                yield known.append_column("terms", list_array(_terms(texts).astype(np.float32)))
+                known, terms = batch[rows].drop_columns("text"), _terms(texts).astype(np.float32)
+                yield known.append_column("terms", list_array(terms)).filter(terms.any(axis=1))
 
     sample = labelled_sample(docs, labels, rows_per_label)
     schema = sample.select("doc_id", "label").schema.toDDL() + ", terms array<float>"
     held = sample.mapInArrow(count_terms, schema).toArrow().sort_by("doc_id")
-    terms = held["terms"].combine_chunks().flatten().to_numpy().reshape(-1, _TERMS)
-    has_words = terms.any(axis=1)
-    terms = terms[has_words]
+    blocks = [
+        block["terms"].flatten().to_numpy().reshape(-1, _TERMS) for block in held.to_batches(_BLOCK)
+    ] or [np.zeros((0, _TERMS))]
 
-    rarity = np.log1p(len(terms) / (1 + np.count_nonzero(terms, axis=0)))
-    weighted = _unit(terms * rarity)
-    directions = np.linalg.eigh(weighted.T @ weighted).eigenvectors[:, ::-1]
-    projection = rarity[:, None] * directions[:, : min(dimensions, len(terms))]
-    return NeighbourModel(projection, _embed(terms, projection), held["label"].to_numpy()[has_words])
+    rarity = np.log1p(len(held) / (1 + sum(np.count_nonzero(block, axis=0) for block in blocks)))
+    weighted = (_unit(block * rarity) for block in blocks)
+    directions = np.linalg.eigh(sum(rows.T @ rows for rows in weighted)).eigenvectors[:, ::-1]
+    projection = rarity[:, None] * directions[:, : min(dimensions, len(held))]
+    vectors = np.concatenate([_embed(block, projection) for block in blocks])
+    return NeighbourModel(projection, vectors, held["label"].to_numpy())
 
 
 def score_quality(docs: DataFrame, model: NeighbourModel, *, neighbours: int = 9) -> DataFrame:
@@ -92,7 +95,7 @@ def score_quality(docs: DataFrame, model: NeighbourModel, *, neighbours: int = 9
     @F.arrow_udf("double")
     def score(column: pa.Array) -> pa.Array:
         held = NeighbourModel(**shared.value)
-        blocks = chunks(column, max_rows=256)
+        blocks = chunks(column, max_rows=_BLOCK)
         return pa.array(np.concatenate([_vote(texts, held, neighbours) for _, texts in blocks]))
 
     # The mark keeps Spark from scoring a second time for a filter on the score.
