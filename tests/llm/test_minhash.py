@@ -67,9 +67,10 @@ def test_crowds_that_span_many_blocks_lose_no_link(spark, like_a_cluster):
     assert_same_rows(found, expected)
 
 
-def test_a_crowd_that_only_shares_a_template_is_not_compared_in_pairs(spark, monkeypatch):
+@pytest.mark.parametrize("own_words", [45, 140], ids=["one crowd", "several crowds"])
+def test_texts_that_only_share_a_template_are_not_compared_in_pairs(spark, monkeypatch, own_words):
     template = prose("template", 300)
-    texts = [f"{template} {prose(n, 45)}" for n in range(400)]
+    texts = [f"{template} {prose(n, own_words)}" for n in range(400)]
     texts += [f"{texts[n]} and more" for n in (17, 170)]
     compared, link = spark.sparkContext.accumulator(0), minhash._link
 

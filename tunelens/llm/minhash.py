@@ -190,7 +190,7 @@ def _links(texts: DataFrame, sets: DataFrame, scheme: MinHash) -> DataFrame:
     suspects = stored(attach(texts, pivots).withColumn("size", F.octet_length("text") + _ROW_BYTES))
 
     screened = _screen_crowds(suspects, scheme)
-    cell = "struct(pivot, nvl(settled, false) AS settled, int(log2(private + 1)) AS stratum)"
+    cell = "struct(pivot, settled, int(log2(private + 1)) AS stratum)"
     cells = (
         suspects.join(screened, ["doc_id", "pivot"], "left")
         .fillna(0, ["private", "slack"])
@@ -200,11 +200,15 @@ def _links(texts: DataFrame, sets: DataFrame, scheme: MinHash) -> DataFrame:
     present = seats.groupBy("bucket", F.col("cell").alias("other")).agg(
         *named(other_blocks="max(blocks)", least_private="min(private)", most_slack="max(slack)")
     )
-    may_link = "least_private <= slack AND private <= most_slack"
+    worth_meeting = """
+        cell.settled IS NULL OR other.settled IS NULL
+        OR least_private <= slack AND private <= most_slack
+            AND NOT (cell.settled AND other.settled AND cell.pivot = other.pivot)
+    """
     # A document meets each block of every cell with which it shares a bucket and may still link.
     tiles = (
         by_bucket(seats.drop("buckets"), present)
-        .where(f"cell.pivot <> other.pivot OR {may_link} AND NOT (cell.settled AND other.settled)")
+        .where(worth_meeting)
         .selectExpr("doc_id", "xxhash64(cell, block) AS own", "other", "other_blocks")
         .distinct()
         .selectExpr("*", "explode(sequence(0L, other_blocks - 1)) AS other_block")
@@ -220,8 +224,8 @@ def _screen_crowds(suspects: DataFrame, scheme: MinHash) -> DataFrame:
     """Compare the members of cells of several blocks with their pivots.
 
     `settled` members are connected with the pivot, and so with each other. `private` counts the
-    shingles that no other member has. They widen any union, so a member can link only with those
-    that have at most `slack` of their own.
+    shingles that no other member of any crowd has. They widen any union, so a member can link only
+    with those that have at most `slack` of their own.
     """
     cells = suspects.selectExpr("doc_id", "size", "pivot AS cell")
     blocks = (
@@ -234,9 +238,9 @@ def _screen_crowds(suspects: DataFrame, scheme: MinHash) -> DataFrame:
     members = stored(grouped.applyInArrow(lambda block: _screen(block, scheme), _SCREENED))
     private = (
         members.selectExpr("doc_id", "pivot", "explode(extras) AS shingle")
-        .groupBy("pivot", "shingle")
-        .agg(*named(doc_id="min(doc_id)", holders="count(*)"))
-        .where("holders = 1")
+        .groupBy("shingle")
+        .agg(*named(doc_id="min(doc_id)", pivot="min(pivot)", holders="count(*)"))
+        .where("holders = 1 AND doc_id <> pivot")
         .groupBy("doc_id", "pivot")
         .agg(*named(private="count(*)"))
     )
@@ -276,6 +280,8 @@ def _screen(block: pa.Table, scheme: MinHash) -> pa.Table:
     is_pivot = block["doc_id"].to_numpy() == block["pivot"].to_numpy()
     (pivot,) = np.flatnonzero(is_pivot)
     extras = [np.setdiff1d(own, sets[pivot], assume_unique=True).view(np.int64) for own in sets]
+    # The pivot lists its own shingles, once, on behalf of all the members that have them.
+    extras[pivot] = sets[pivot].view(np.int64)
     members = pa.table(
         {
             "doc_id": block["doc_id"],
