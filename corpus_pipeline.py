@@ -59,7 +59,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages, storing each result as Parquet in the shared folder for the next to read."""
+    """Apply all stages, storing each result as Parquet in the shared folder for the next."""
     docs = Corpus(spark, sf_dir).documents()
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))

@@ -82,7 +82,8 @@ def test_quality_of_odd_rows_from_a_bounded_sample(spark):
     assert len(model.labels) == 24
 
     late_junk = f"{prose('start')} " + " ".join(map(junk, range(900)))
-    rows = [(None, prose("a"), None, None), *[(1, junk("b"))] * 2, (2, None), (3, " "), (4, late_junk)]
+    rows = [(None, prose("a"), None, None), (1, junk("b")), (1, junk("b"))]
+    rows += [(2, None), (3, " "), (4, late_junk)]
     scored = quality.score_quality(documents(spark, rows, clashing=True), model)
     expected = [(None, 1.0), *((doc_id, 0.0) for doc_id in (1, 1, 2, 3, 4))]
     assert_same_rows(scored.select("doc_id", "score"), expected)

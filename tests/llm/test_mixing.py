@@ -47,7 +47,7 @@ def numbered_words(doc_id, size):
 
 
 def test_the_sample_corpus_without_python(spark, tiny_dir):
-    docs = [(row["doc_id"], row["text"], row["source"]) for row in table_rows(tiny_dir, "documents")]
+    docs = [(r["doc_id"], r["text"], r["source"]) for r in table_rows(tiny_dir, "documents")]
     assert_meets_its_targets(queries.source_mix(spark, tiny_dir), docs)
     assert_runs_no_python(spark, lambda: queries.source_mix(spark, tiny_dir))
 

@@ -7,6 +7,7 @@ import pytest
 import corpus_pipeline
 from tests.llm.support import documents, table_rows, texts_by_id
 from tests.support import rows_of
+from tunelens.llm.__main__ import main
 
 STAGES = dict(corpus_pipeline.STAGES)
 
@@ -63,8 +64,13 @@ def test_the_whole_pipeline(spark, sample_dir):
     assert all(row.text == texts[row.doc_id] for row in rows)
     assert len({texts[doc_id] for doc_id in copies}) == len(copies) > 400
     assert 1 < max(copies.values()) <= 3
-    assert not any(copies[r["doc_id"]] for r in table_rows(sample_dir, "labels") if not r["quality"])
+    assert all(row["quality"] for row in table_rows(sample_dir, "labels") if copies[row["doc_id"]])
     items = [item["text"] for item in table_rows(sample_dir, "benchmark")]
     assert not any(item in texts[doc_id] for item in items for doc_id in copies)
     assert len({(row.shard, row.slot) for row in rows}) == len(rows)
     assert {row.shard for row in rows} == set(range(40))
+
+
+def test_a_single_job_from_the_command_line(spark, tiny_dir, tmp_path):
+    main(["benchmark_leaks", tiny_dir, "--save", str(tmp_path / "leaks")])
+    assert spark.read.parquet(str(tmp_path / "leaks")).count() == len(texts_by_id(tiny_dir))

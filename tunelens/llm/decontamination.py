@@ -113,7 +113,7 @@ def decontaminate(
 
 
 def _folding_table() -> np.ndarray:
-    """Lower case for the letters and digits of Unicode's first four planes, a space for the rest."""
+    """Lower case for the letters and digits of Unicode's first four planes, else a space."""
     letters = (chr(code) for code in range(4 * 2**16))
     return np.array([ord(c.lower()[0]) if c.isalnum() else _SPACE for c in letters], np.uint32)
 

@@ -183,12 +183,11 @@ def _targets(sizes: DataFrame, weights: DataFrame, share: float, max_epochs: int
 
 def _pack(sizes: DataFrame, block_tokens: int) -> DataFrame:
     """Lay each source's documents end to end by id, and cut them at the borders of the blocks."""
+    touched = f"sequence(low div {block_tokens}, (high - 1) div {block_tokens})"
     return (
         running_sums(sizes.where("size > 0"), ["source"], ["doc_id"], {"tokens": "size"})
         .selectExpr("source", "doc_id", "tokens_so_far - size AS low", "tokens_so_far AS high")
-        .selectExpr(
-            "*", f"explode(sequence(low div {block_tokens}, (high - 1) div {block_tokens})) AS block"
-        )
+        .selectExpr("*", f"explode({touched}) AS block")
         .selectExpr("*", f"greatest(low, block * {block_tokens}) AS start")
         .selectExpr(
             "source",

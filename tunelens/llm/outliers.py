@@ -46,8 +46,8 @@ def robust_distances(
             is added to every variance, so a feature that is constant in a core does no harm.
         fit_on: SQL for the rows that the estimates are made from.
         support: The share of them that forms a core; the others may be arbitrarily wrong.
-        prior_rows: Every group is fitted as if it had so many more rows, spread like the core of all
-            groups together. That steadies a small group and fades in a large one.
+        prior_rows: Every group is fitted as if it had so many more rows, spread like the core of
+            all groups together. That steadies a small group and fades in a large one.
     """
     axes = range(len(features))
     values = [f"double({feature}) AS x{i}" for i, feature in enumerate(features)]
@@ -108,7 +108,8 @@ def _fit(points: DataFrame, axes: range, support: float, max_steps: int) -> Data
         if estimates.where(f"nvl(gain > {_CONVERGED}, true)").isEmpty():
             break
     least = F.min_by(F.struct("*"), F.struct(F.round("log_det", 9), "start"))
-    return stored(estimates.groupBy("pool").agg(least.alias("best")).select("best.*").coalesce(tasks))
+    best = estimates.groupBy("pool").agg(least.alias("best")).select("best.*")
+    return stored(best.coalesce(tasks))
 
 
 def _starts(pools: DataFrame, axes: range) -> DataFrame:

@@ -107,9 +107,16 @@ def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put all documents into 40 shards of equal bytes, compact in language, source and length."""
     outlines = Corpus(spark, data_dir).documents().withColumn("size", sharding.document_bytes())
     outlines = stored(outlines.withColumn("text_crc32", F.expr("crc32(binary(text))")).drop("text"))
-    assigned = sharding.assign_shards(outlines, shard_dimensions(), shards=SHARDS, size=F.col("size"))
-    return assigned.selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+    return sharding.assign_shards(
+        outlines, shard_dimensions(), shards=SHARDS, size=F.col("size")
+    ).selectExpr(
+        "doc_id",
+        "size",
+        "text_crc32",
+        "'bytes' AS law",
+        "shard",
+        "slot",
+        "int(NULL) AS grown_shard",
     )
 
 

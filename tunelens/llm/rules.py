@@ -26,14 +26,17 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     """For each row: doc_id, lang, source and counts over its whole text, all 0 if that is null.
 
     `word_chars` counts the code points in words, `n_symbols` the characters #*$%&|<> and
-    `n_capitals` A to Z. `n_lines` counts the lines with a word, and `n_dup_lines` those of them that
-    equal an earlier one. `n_repeat_words` counts the words in three-word windows that occur twice
-    or more.
+    `n_capitals` A to Z. `n_lines` counts the lines with a word, and `n_dup_lines` those of them
+    that equal an earlier one. `n_repeat_words` counts the words in three-word windows that occur
+    twice or more.
     """
     tails = (f"slice(words, {n + 1}, n_windows) AS word{n}" for n in range(3))
-    differs = " OR ".join(f"window.word{n} <> get(windows, place + {{0}}).word{n}" for n in range(3))
+    as_previous, as_next = (
+        " AND ".join(f"window.word{n} = get(windows, place {step}).word{n}" for n in range(3))
+        for step in ("- 1", "+ 1")
+    )
     # Sorting puts equal windows side by side. Each repeated one covers up to three more words.
-    repeated = f"(window, place) -> NOT ({differs.format(-1)}) OR NOT ({differs.format(1)})"
+    repeated = f"(window, place) -> {as_previous} OR {as_next}"
     covered = "(start, place) -> least(3, start - get(starts, place - 1))"
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD))
     return (
@@ -79,7 +82,8 @@ def quality_verdicts(
         false_alarms: The share of a normal distribution that lies beyond the limit on distance.
         prior_rows: How many rows the estimate for the whole corpus counts as in every group.
     """
-    failed = f"n_words < {max(min_words, 1)} OR 100 * n_repeat_words > {max_repeat_percent} * n_words"
+    repetitive = f"100 * n_repeat_words > {max_repeat_percent} * n_words"
+    failed = f"n_words < {max(min_words, 1)} OR {repetitive}"
     statistics = stored(text_statistics(docs)).withColumn("base_failed", F.expr(failed))
     measured = robust_distances(
         statistics,
@@ -89,4 +93,4 @@ def quality_verdicts(
         prior_rows=prior_rows,
     )
     limit = math.sqrt(chi_square_quantile(1 - false_alarms, len(FEATURES)))
-    return measured.withColumn("kept", F.expr(f"NOT base_failed AND nvl(distance <= {limit}, true)"))
+    return measured.withColumn("kept", F.expr(f"NOT base_failed AND distance <= {limit}"))

@@ -122,7 +122,7 @@ def _of_node(values: list, kind: str) -> Column:
 def _split(
     points: DataFrame, level: list[_Node], axes: range, precision: float
 ) -> tuple[Column, list[_Node]]:
-    """The next level and a row's place in it. A node that is not cut passes its rows to the left."""
+    """The next level and a row's place in it. A node that is not cut passes its rows left."""
     top = 2 ** (_COORDINATE_BITS + _TIE_BITS) - 1
     searches = [[] for _ in level]
     for own, node in zip(searches, level):
@@ -153,7 +153,7 @@ def _split(
 
 
 def _median_bins(points: DataFrame, searches: list[list[dict]]) -> list[Row]:
-    """For each searched range of keys, its `width` and the bin where the wanted weight is reached."""
+    """For each searched range of keys, its `width` and the bin that reaches the wanted weight."""
     search = "struct<axis: int, low: long, high: long, below: long, wanted: long>"
     whole = "PARTITION BY node, axis"
     return (

@@ -95,7 +95,7 @@ def revisions(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def count_changes(changes: DataFrame, tokenizers: Sequence[Tokenizer]) -> DataFrame:
-    """A signed row (source, lang, tokenizer, n_docs, n_bytes, n_tokens) per change and tokenizer."""
+    """Signed (source, lang, tokenizer, n_docs, n_bytes, n_tokens) per change and tokenizer."""
     counts = (
         F.struct(F.lit(each.version).alias("tokenizer"), each.count("text").alias("tokens"))
         for each in tokenizers

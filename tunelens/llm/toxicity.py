@@ -102,12 +102,13 @@ def fit_network(
     sizes = sample.groupBy("label", F.xxhash64("text")).agg(
         *named(doc_id="min(doc_id)", size="nvl(max(octet_length(text)), 0)")
     )
-    within_bounds = (
+    so_far = "sum(size) OVER (PARTITION BY label ORDER BY xxhash64(doc_id))"
+    chosen = (
         sizes.where(F.col("size") <= bytes_per_label)
-        .withColumn("so_far", F.expr("sum(size) OVER (PARTITION BY label ORDER BY xxhash64(doc_id))"))
+        .withColumn("so_far", F.expr(so_far))
         .where(F.col("so_far") <= bytes_per_label)
     )
-    held = sample.join(F.broadcast(within_bounds), "doc_id", "left_semi").toArrow().sort_by("doc_id")
+    held = sample.join(F.broadcast(chosen), "doc_id", "left_semi").toArrow().sort_by("doc_id")
     padding, texts = max(widths), []
     for _, some in chunks(pc.utf8_lower(held["text"])):
         rows, bounds = _encode(some, padding)
@@ -156,7 +157,7 @@ def language_thresholds(scored: DataFrame, labels: DataFrame, *, min_toxic: int
         .groupBy("lang", F.expr("int(least(floor(score * 100), 99)) AS step"))
         .agg(*named(n="count(*)", toxic="sum(label)"))
     )
-    steps = observed.select("lang").distinct().selectExpr("lang", "explode(sequence(0, 99)) AS step")
+    steps = observed.select("lang").distinct().selectExpr("*", "explode(sequence(0, 99)) AS step")
     above = "OVER (PARTITION BY lang ORDER BY step DESC)"
     return (
         steps.unionByName(observed, allowMissingColumns=True)

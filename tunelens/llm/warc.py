@@ -262,7 +262,7 @@ def _read_files(
                 missing -= len(records)
                 yield pa.RecordBatch.from_pylist([record | override for record in records], _RECORD)
         if missing:
-            raise ValueError(f"{name} does not hold the {entry['n_records']} records of its manifest")
+            raise ValueError(f"{name} does not hold its {entry['n_records']} listed records")
 
 
 def _parse(stream: BinaryIO) -> Iterator[dict[str, Any]]:
@@ -273,7 +273,8 @@ def _parse(stream: BinaryIO) -> Iterator[dict[str, Any]]:
         block = stream.read(int(fields["Content-Length"]) + 4)[:-4]
         http, _, payload = block.partition(b"\r\n\r\n")
         digest, response = fields["WARC-Payload-Digest"], fields.get("WARC-Refers-To")
-        if _digest(block) != fields["WARC-Block-Digest"] or not response and _digest(payload) != digest:
+        payload_intact = response or _digest(payload) == digest
+        if not payload_intact or _digest(block) != fields["WARC-Block-Digest"]:
             raise ValueError(f"record {fields['WARC-Record-ID']} does not match its digests")
         yield {
             "page_id": _page_id(fields["WARC-Record-ID"]),
