@@ -98,7 +98,7 @@ def test_explanations_are_the_exact_models_and_add_up(spark, tiny_dir, frame, ex
         assert rows["place"] == list(range(1, 13)) and set(rows["n_rows"]) == {own.sum()}
         (log_odds,), (base,) = set(rows["log_odds"]), set(rows["base_log_odds"])
         assert log_odds == pytest.approx(base + sum(rows["contribution"]), abs=1e-9)
-        assert log_odds == pytest.approx(exact.intercept + sum(terms.values())[own].mean(), abs=0.02)
+        assert abs(log_odds - exact.intercept - sum(terms.values())[own].mean()) < 0.02
 
 
 def test_the_saved_model_has_the_exact_weights(spark, tiny_dir, tmp_path, frame, exact):

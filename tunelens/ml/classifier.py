@@ -122,7 +122,7 @@ class Classifier:
         if not self.saw_both_labels:
             return small_frame(spark, [], f"{_POSITION_SCHEMA}, scaled_weight double")
         deviations = self.encoder.transform(train).select(Summarizer.std(F.col("features")))
-        others = [(starts[name], name, None, weight) for name, weight in self.number_weights.items()]
+        others = [(starts[name], name, None, value) for name, value in self.number_weights.items()]
         others.append((-1, "intercept", None, self.intercept))
         return (
             self.encoder.slots()
@@ -188,4 +188,5 @@ class TrainingSet:
 def _by_slot(spark: SparkSession, **columns: np.ndarray) -> DataFrame:
     """Arrays with a number for each position, as rows."""
     table = pa.table(columns)
-    return spark.createDataFrame(table.append_column("slot", [np.arange(len(table), dtype="int32")]))
+    slots = pa.array(np.arange(len(table), dtype=np.int32))
+    return spark.createDataFrame(table.append_column("slot", slots))

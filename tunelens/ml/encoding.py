@@ -64,7 +64,7 @@ class Encoder:
         return dict(zip(self.features, accumulate(map(self._width, self.features), initial=0)))
 
     def of(self, features: Sequence[str]) -> Encoder:
-        """The encoder for fewer of the categories or for other numbers, with nothing learnt anew."""
+        """The encoder for fewer categories or for other numbers, with nothing learnt anew."""
         return replace(self, features=tuple(features))
 
     def slots(self) -> DataFrame:
@@ -113,10 +113,12 @@ class Encoder:
             return f"struct({self.slot(name)} AS slot, {value} AS value)"
 
         entries = f"filter(array({', '.join(map(entry, self.features))}), e -> e.slot IS NOT NULL)"
-        parts = f"0 AS type, {self.size} AS size, {entries}.slot AS indices, {entries}.value AS values"
+        parts = named(
+            type="0", size=str(self.size), indices=f"{entries}.slot", values=f"{entries}.value"
+        )
         # SQL has no constructor for sparse vectors, but its JSON parser can make them.
-        text = F.expr(f"to_json(struct(struct({parts}) AS features))")
-        return F.from_json(text, StructType().add("features", VectorUDT())).features.alias("features")
+        text = F.to_json(F.struct(F.struct(*parts).alias("vector")))
+        return F.from_json(text, StructType().add("vector", VectorUDT())).vector.alias("features")
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add `features`."""

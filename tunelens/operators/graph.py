@@ -31,7 +31,9 @@ _REACHED = "block bigint, vertex string, steps int, source string"
 def connected_components(edges: DataFrame, *, max_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Every `node` of the edges with its `component`, the least node that it is connected with."""
     labels = _contract(edges, max_per_task).select("node", "label")
-    least = materialize(labels.groupBy("label").agg(*named(component="min(node)", count="count(*)")))
+    least = materialize(
+        labels.groupBy("label").agg(*named(component="min(node)", count="count(*)"))
+    )
     joined = spread_join(labels, least, ["label"], salt_by=["node"], load=least)
     return joined.select("node", "component")
 
@@ -55,7 +57,7 @@ def nearest_sources(
     spark = memberships.sparkSession
     edges = materialize(_in_blocks(_as_edges(memberships), max_per_task))
     vertices = edges.selectExpr("label", "block", "explode(array(a, b)) AS vertex").distinct()
-    starts = sources.selectExpr("'n' || node AS vertex", "struct(0 AS steps, node AS source) AS best")
+    starts = sources.select(*named(vertex="'n' || node", best="struct(0 AS steps, node AS source)"))
     # What a block knows about each of its sources and shared vertices, and the best that any does.
     gates = materialize(
         vertices.selectExpr("*", "count(*) OVER (PARTITION BY vertex) > 1 AS shared")
@@ -71,7 +73,8 @@ def nearest_sources(
         if round_no == 2:
             # Most components lie within one block, and are settled by now.
             unsettled = offers.select("label").distinct()
-            edges = materialize(spread_join(edges, unsettled, ["label"], "left_semi", salt_by=["a"]))
+            kept = spread_join(edges, unsettled, ["label"], "left_semi", salt_by=["a"])
+            edges = materialize(kept)
         log.info("searching blocks, round %d", round_no)
         active = edges.join(offers.select("block").distinct(), "block", "left_semi")
         _search_blocks(active, offers).write.parquet(f"{found}/round={round_no}")

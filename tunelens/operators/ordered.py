@@ -31,7 +31,8 @@ def running_sums(
     Without keys, all rows form one sequence.
     """
     if not keys:
-        return running_sums(rows.withColumn("_all", F.lit(0)), ["_all"], order, amounts).drop("_all")
+        keyed = rows.withColumn("_all", F.lit(0))
+        return running_sums(keyed, ["_all"], order, amounts).drop("_all")
     # Range bounds are sampled anew by each query, so the slices are fixed before they are reused.
     sliced = rows if SLICE in rows.columns else materialize(_in_slices(rows, keys, order))
     per_key = f"PARTITION BY {', '.join(keys)}"

@@ -53,5 +53,5 @@ def compact_events(
 def _from_new_files(events: DataFrame, kept: DataFrame) -> DataFrame:
     """Spark holds one day's file names anyway, and skips the known files without opening them."""
     known = [row.source_file for row in kept.select("source_file").distinct().collect()]
-    named = events.withColumn("source_file", F.regexp_extract("_metadata.file_path", _FROM_DAY_ON, 1))
-    return named.where(~F.col("source_file").isin(known))
+    name = F.regexp_extract("_metadata.file_path", _FROM_DAY_ON, 1)
+    return events.where(~name.isin(known)).withColumn("source_file", name)

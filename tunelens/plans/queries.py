@@ -157,7 +157,7 @@ def sql_over_views(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_day_inputs(
     spark: SparkSession, data_dir: str, *, day: date = STUDY_DAY, strict: bool = False
 ) -> DataFrame:
-    """Tell for a day's whole month, and for other days with deliveries, which inputs are missing."""
+    """Tell for a day's month, and for other days with deliveries, which inputs are missing."""
     month = [day.replace(day=number + 1) for number in range(monthrange(day.year, day.month)[1])]
     raw = _restore_inputs(Datasets(spark, data_dir))
     return inputs.check_days(spark, raw, month, other_days=True, strict=strict)

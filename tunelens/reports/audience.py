@@ -87,7 +87,7 @@ def viewings(events: DataFrame, exclusions: DataFrame, max_minutes: int = 30) ->
 
 
 def channel_audience(viewings: DataFrame, window_minutes: int = 15) -> DataFrame:
-    """Each channel's receivers, time watched and most receivers at once, in windows of the clock."""
+    """Each channel's receivers, time watched and most receivers at once, by clock windows."""
     length, keys = window_minutes * _MINUTE, ["channel", "opens"]
     windows = f"explode(sequence(since - pmod(since, {length}), until - 1, {length})) AS opens"
     overlaps = materialize(
@@ -99,7 +99,9 @@ def channel_audience(viewings: DataFrame, window_minutes: int = 15) -> DataFrame
         )
     )
     totals = overlaps.groupBy(*keys).agg(
-        *named(n_receivers="count(DISTINCT receiver_id)", viewing_seconds="sum(until - since) / 1e6")
+        *named(
+            n_receivers="count(DISTINCT receiver_id)", viewing_seconds="sum(until - since) / 1e6"
+        )
     )
     changes = (
         overlaps.selectExpr(*keys, "stack(2, since, 1, until, -1) AS (moment, change)")
