@@ -16,7 +16,7 @@ from tunelens.sources.exports import export_and_count, export_csv, read_export
 from tunelens.sources.literals import small_frame
 from tunelens.sources.storage import Storage
 from tunelens.sources.tables import Table
-from tunelens.sources.workspace import materialize, shared_root
+from tunelens.sources.workspace import materialize, only_result, shared_root
 
 MONDAY, TUESDAY = date(2017, 11, 27), date(2017, 11, 28)
 DAY_SCHEMA = "landing_day date, n int"
@@ -145,6 +145,19 @@ def test_materialized_rows_lie_in_the_shared_folder(spark):
     assert files and all(shared_root(spark).removeprefix("file:") in file for file in files)
 
 
+def test_only_the_result_of_a_job_is_kept(spark):
+    earlier, files = materialize(spark.range(3)), []
+
+    def job():
+        doubled = materialize(earlier.selectExpr("2 * id AS id"))
+        files.extend(doubled.inputFiles())
+        return doubled
+
+    assert_same_rows(only_result(spark, job), [(0,), (2,), (4,)])
+    assert files and not any(map(Storage(spark, files[0]).exists, files))
+    assert earlier.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(conf):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from tunelens.functions.columns import named
 from tunelens.operators.joins import spread_join
 from tunelens.operators.ordered import running_sums
-from tunelens.sources.workspace import materialize, scratch_folder
+from tunelens.sources.workspace import materialize, only_result, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -55,7 +55,7 @@ def nearest_sources(
     that they share. So a path takes a few rounds for each block that it crosses, not one a hop.
     """
     spark = memberships.sparkSession
-    edges = materialize(_in_blocks(_as_edges(memberships), max_per_task))
+    edges = only_result(spark, lambda: _in_blocks(_as_edges(memberships), max_per_task))
     vertices = edges.selectExpr("label", "block", "explode(array(a, b)) AS vertex").distinct()
     starts = sources.select(*named(vertex="'n' || node", best="struct(0 AS steps, node AS source)"))
     # What a block knows about each of its sources and shared vertices, and the best that any does.

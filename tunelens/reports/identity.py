@@ -8,13 +8,13 @@ from tunelens.functions.columns import named
 from tunelens.functions.measures import HAS_RECEIVER
 from tunelens.operators.graph import nearest_sources, with_components
 from tunelens.operators.joins import spread_join
-from tunelens.sources.workspace import materialize
+from tunelens.sources.workspace import materialize, only_result
 
 
 def identity_groups(devices: DataFrame) -> DataFrame:
     """Each receiver's group, named after its least receiver, with its receivers and accounts."""
     ties = _ties(devices)
-    members = materialize(with_components(ties, ties.dropna()))
+    members = only_result(ties.sparkSession, lambda: with_components(ties, ties.dropna()))
     groups = members.groupBy("component").agg(
         *named(
             group_id="min(node)",
@@ -23,7 +23,7 @@ def identity_groups(devices: DataFrame) -> DataFrame:
         )
     )
     receivers = members.where("link IS NULL").selectExpr("node AS receiver_id", "component")
-    return spread_join(receivers, groups, ["component"]).drop("component")
+    return spread_join(receivers, groups, ["component"], salt_by=["receiver_id"]).drop("component")
 
 
 def hops_to_listed(devices: DataFrame, exclusions: DataFrame) -> DataFrame:

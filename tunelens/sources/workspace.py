@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tunelens.sources.storage import Storage
 
+# Where scratch folders go while `only_result` runs a job.
+_interim: ContextVar[str | None] = ContextVar("interim", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that `spark.checkpoint.dir` names; only local mode may do without one."""
@@ -28,9 +33,9 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder in the shared folder that goes when the application ends."""
+    """A new, empty folder in the shared folder that goes by the end of the application."""
     root = shared_root(spark)
-    return Storage(spark, root).session_folder(f"{root}/tunelens")
+    return Storage(spark, root).session_folder(_interim.get() or f"{root}/tunelens")
 
 
 def materialize(rows: DataFrame, *partition_columns: str) -> DataFrame:
@@ -44,3 +49,19 @@ def materialize(rows: DataFrame, *partition_columns: str) -> DataFrame:
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
     writer.parquet(folder, mode="append", partitionBy=list(partition_columns) or None)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def only_result(
+    spark: SparkSession,
+    job: Callable[[], DataFrame],
+    store: Callable[[DataFrame], DataFrame] = materialize,
+) -> DataFrame:
+    """Store what a job returns, and remove the copies that it made on the way."""
+    root = shared_root(spark)
+    with Storage(spark, root).scratch(f"{root}/tunelens") as folder:
+        outer = _interim.set(folder)
+        try:
+            rows = job()
+        finally:
+            _interim.reset(outer)
+        return store(rows)
