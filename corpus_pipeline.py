@@ -16,6 +16,7 @@ from tunelens.llm.minhash import drop_near_duplicates
 from tunelens.llm.mixing import mix_sources
 from tunelens.llm.quality import score_quality
 from tunelens.llm.sharding import assign_shards
+from tunelens.sources.workspace import only_result
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -59,8 +60,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages, storing each result as Parquet in the shared folder for the next."""
-    docs = Corpus(spark, sf_dir).documents()
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to the corpus's documents.
+
+    Each result is written as Parquet to the shared folder and read back by the next stage. Once
+    that has stored its own, the earlier one is removed, so at most two copies exist at a time.
+    """
+
+    def after(n_stages: int) -> DataFrame:
+        if not n_stages:
+            return Corpus(spark, sf_dir).documents()
+        _, stage = STAGES[n_stages - 1]
+        return only_result(spark, lambda: stage(spark, after(n_stages - 1), sf_dir), stored)
+
+    return after(len(STAGES))

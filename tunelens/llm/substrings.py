@@ -29,6 +29,7 @@ from tunelens.llm.arrays import chunks, ranges, run_starts, window_hashes
 from tunelens.llm.frames import attach, one_per_id, stored
 from tunelens.operators.joins import spread_join, union_all
 from tunelens.session import shuffle_partitions
+from tunelens.sources.workspace import only_result
 
 _ANCHORED = "anchor long, doc_id long, offset long, start long, windows long"
 _JUDGED = "doc_id long, offset long, end long, data binary"
@@ -57,7 +58,11 @@ def remove_repeats(
     texts = one_per_id(docs.select("doc_id", "text")).selectExpr(
         "bigint(doc_id) AS doc_id", "binary(coalesce(text, '')) AS data"
     )
-    spans = stored(_merge_spans(_repeated_windows(texts, min_length, piece_bytes)))
+    spans = only_result(
+        docs.sparkSession,
+        lambda: _merge_spans(_repeated_windows(texts, min_length, piece_bytes)),
+        stored,
+    )
     gaps = (
         "zip_with(array_prepend(spans.end, 0L), array_append(spans.start, n_bytes), "
         "(low, high) -> string(substring(data, int(low) + 1, int(high - low))))"
