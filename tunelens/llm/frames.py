@@ -8,15 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunelens.operators.joins import spread_join
-from tunelens.session import estimated_bytes, settings
+from tunelens.session import fits_broadcast, settings
 from tunelens.sources.workspace import materialize
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
-# The stored size up to which a broadcast is preferred to a shuffle of texts.
-MAX_BROADCAST_BYTES = 2**22
-
 
 def word_count(text: str = "text") -> Column:
     """The number of words in a column; null has none."""
@@ -35,11 +32,10 @@ def attach(
 ) -> DataFrame:
     """Join narrow rows to rows with long texts, on keys that are spread evenly.
 
-    Few notes are broadcast. Otherwise the texts stream past a hash table of each partition's
-    notes, so that they are shuffled but never sorted or spilled.
+    Notes within the session's threshold are broadcast. Otherwise the texts stream past a hash table
+    of each partition's notes, so that they are shuffled but never sorted or spilled.
     """
-    few = estimated_bytes(notes) <= MAX_BROADCAST_BYTES
-    return texts.join(notes.hint("broadcast" if few else "shuffle_hash"), list(keys), how)
+    return texts.join(notes if fits_broadcast(notes) else notes.hint("shuffle_hash"), [*keys], how)
 
 
 def one_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
