@@ -67,6 +67,12 @@ def test_equal_metadata_is_spread_and_partitioning_changes_nothing(spark, like_a
         assert_same_rows(assign_shards(docs.repartition(5), shards=4), rows)
 
 
+def test_a_deep_tree_stays_a_small_plan(spark):
+    rows = spark.range(5000).selectExpr("id AS doc_id", "id AS x")
+    assigned = assign_shards(rows, ["x"], shards=5000, size=F.lit(1))
+    assert assigned.where("shard = x AND slot = 0").count() == 5000
+
+
 def test_odd_rows_all_get_a_slot_and_are_written_in_order(spark, tmp_path):
     rows = [(None, None, None, None), (1, ""), *[(2, "twin", None, "a")] * 3, (3, "x" * 2_000_000)]
     docs = documents(spark, rows, clashing=True)

@@ -79,17 +79,18 @@ def assign_shards(
     if not 0 < shards <= MAX_SHARDS:
         raise ValueError(f"there must be 1 to {MAX_SHARDS} shards, not {shards}")
     keys = F.array(*(_key(axis, *extent) for axis, extent in zip(axes, extents)))
-    points, rows = (frame.withColumns({"at": keys, "node": F.lit(0)}) for frame in (points, raw))
+    points, rows = points.withColumn("at", keys), raw.withColumn("at", keys)
 
-    level = [_Node(0, shards, total)]
+    tree, level = [], [_Node(0, shards, total)]
     for _ in range((shards - 1).bit_length()):
-        child, level = _split(points, level, axes, tolerance * total / shards)
-        points, rows = points.withColumn("node", child), rows.withColumn("node", child)
+        cuts, level = _split(_descend(points, tree), level, axes, tolerance * total / shards)
+        tree.append(cuts)
 
     lanes = math.ceil(4 * shuffle_partitions(docs.sparkSession) / shards)
-    shard = _of_node([leaf.first_shard for leaf in level], "int")
+    numbered = _number_slots(_descend(rows, tree), _descend(points, tree), lanes)
+    shard = F.get(_constant([leaf.first_shard for leaf in level], "int"), "node")
     row = F.col("row").withField("shard", shard).withField("slot", F.col("slot"))
-    return _number_slots(rows, points, lanes).select(row.alias("row")).select("row.*")
+    return numbered.select(row.alias("row")).select("row.*")
 
 
 def write_shards(assigned: DataFrame, folder: str) -> DataFrame:
@@ -114,15 +115,25 @@ def _key(axis: int, low: float, high: float) -> Column:
     return F.shiftleft(scaled, _TIE_BITS) + F.col("tie")
 
 
-def _of_node(values: list, kind: str) -> Column:
-    """The value for a row's `node`, which is its place in the current level."""
-    return F.get(F.from_json(F.lit(json.dumps(values)), f"array<{kind}>"), "node")
+def _constant(values: list, kind: str) -> Column:
+    return F.from_json(F.lit(json.dumps(values)), f"array<{kind}>")
+
+
+def _descend(rows: DataFrame, tree: list[list[dict | None]]) -> DataFrame:
+    """Add `node`, a row's place in the level below the cuts. An uncut node passes its rows left."""
+
+    def child(node: Column, cuts: Column) -> Column:
+        cut = F.get(cuts, node)
+        return 2 * node + F.when(F.get("at", cut.axis) >= cut.key, 1).otherwise(0)
+
+    levels = _constant(tree, "array<struct<axis: int, key: long>>")
+    return rows.withColumn("node", F.coalesce(F.aggregate(levels, F.lit(0), child), F.lit(0)))
 
 
 def _split(
     points: DataFrame, level: list[_Node], axes: range, precision: float
-) -> tuple[Column, list[_Node]]:
-    """The next level and a row's place in it. A node that is not cut passes its rows left."""
+) -> tuple[list[dict | None], list[_Node]]:
+    """The cut of every node of a level that needs one, and the next level."""
     top = 2 ** (_COORDINATE_BITS + _TIE_BITS) - 1
     searches = [[] for _ in level]
     for own, node in zip(searches, level):
@@ -146,18 +157,15 @@ def _split(
             right = _Node(first + left.shards, shards - left.shards, weight - left.weight)
             children[2 * place : 2 * place + 2] = left, right
             cuts[place] = dict(axis=bin.axis, key=bin.high + 1 if goes_left else bin.low)
-
-    cut = _of_node(cuts, "struct<axis: int, key: long>")
-    goes_right = F.when(F.get("at", cut.axis) >= cut.key, 1).otherwise(0)
-    return 2 * F.col("node") + goes_right, children
+    return cuts, children
 
 
 def _median_bins(points: DataFrame, searches: list[list[dict]]) -> list[Row]:
     """For each searched range of keys, its `width` and the bin that reaches the wanted weight."""
-    search = "struct<axis: int, low: long, high: long, below: long, wanted: long>"
+    kind = "array<struct<axis: int, low: long, high: long, below: long, wanted: long>>"
     whole = "PARTITION BY node, axis"
     return (
-        points.select("*", F.inline_outer(_of_node(searches, f"array<{search}>")))
+        points.select("*", F.inline_outer(F.get(_constant(searches, kind), "node")))
         .where("get(at, axis) BETWEEN low AND high")
         .withColumn("bin", F.expr(f"(get(at, axis) - low) div ((high - low) div {_BINS} + 1)"))
         .groupBy("node", "axis", "below", "wanted", "bin")
