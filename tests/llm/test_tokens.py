@@ -12,6 +12,7 @@ from tests.llm.support import documents, prose
 from tests.support import assert_same_rows, rows_of
 from tunelens.errors import InputError
 from tunelens.llm import tokens
+from tunelens.llm.corpus import Corpus
 from tunelens.llm.tokens import Tokenizer, TokenRollup, count_changes
 from tunelens.sources.literals import small_frame
 from tunelens.sources.storage import Storage
@@ -45,16 +46,21 @@ def recount(rows, vocabularies):
     return [(*group, *sums.tolist()) for group, sums in totals.items()]
 
 
-def test_counting_distinct_words_once_changes_no_count(spark, vocabularies):
+def test_texts_of_any_length_get_the_tokenizers_own_count(spark, vocabularies):
     parts = ["ka", " ", "\n", "\xa0", " ", "'s", "é", "7."]
     texts = ["".join(chosen) for chosen in product(parts, repeat=4)]
-    texts += [None, "", "<|endoftext|>", prose("long", 300_000), "a" * 30_000, " " * 30_000]
+    texts += [None, "", "<|endoftext|>", "".join(texts) * 20, "a" * 300_000]
     tokenizer, whole = list(vocabularies.items())[1]
     counted = documents(spark, texts, clashing=True).select("doc_id", tokenizer.count("text"))
     expected = [(n, len(whole.encode_ordinary(text or ""))) for n, text in enumerate(texts)]
     assert_same_rows(counted, expected)
 
 
+def test_a_text_is_tokenized_once_for_each_tokenizer(spark, tiny_dir, vocabularies, capsys):
+    count_changes(tokens.inserts(Corpus(spark, tiny_dir).documents()), [*vocabularies]).explain()
+    assert capsys.readouterr().out.count("n_tokens(") == len(vocabularies)
+
+
 def test_millions_of_spaces_are_counted_too(spark, vocabularies):
     counted = documents(spark, [" " * 2_000_001 + "ka"]).select([*vocabularies][1].count("text"))
     assert rows_of(counted) == [(1_000_001,)]

@@ -8,11 +8,11 @@ from __future__ import annotations
 
 import base64
 import hashlib
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from functools import cache
+from itertools import chain
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
 import regex
 import tiktoken
@@ -21,25 +21,20 @@ from pyspark.sql import functions as F
 
 from tunelens.errors import InputError
 from tunelens.functions.columns import named
-from tunelens.llm.arrays import chunks
 from tunelens.llm.frames import stored
 from tunelens.sources.tables import Table
 
 # How byte-level BPE vocabularies split a text before they merge its bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# tiktoken's own splitter runs out of stack in a very long run of white space.
-_MAX_SPLIT_CHARS = 2**14
+# Longer texts are split piece by piece. tiktoken would hold all their tokens at once, and it runs
+# out of stack in a million spaces.
+_MAX_SPLIT_CHARS = 2**18
 
 _GROUP = ("source", "lang", "tokenizer")
 _AMOUNTS = ("n_docs", "n_bytes", "n_tokens")
 _TOTALS = "source string, lang string, tokenizer string, n_docs long, n_bytes long, n_tokens long"
 
-# The bytes in which the UTF-8 of a white space character can end.
-_MAY_END_SPACE = np.isin(
-    np.arange(256), [c.encode()[-1] for c in map(chr, range(0x3001)) if c.isspace()]
-)
-
 
 class Tokenizer:
     """A byte-level BPE vocabulary from a file of ranks, which is broadcast.
@@ -66,15 +61,14 @@ class Tokenizer:
                     version, pat_str=pattern, mergeable_ranks=ranks.value, special_tokens={}
                 )
 
-            def tokens_in(word: str) -> int:
-                if len(word) <= _MAX_SPLIT_CHARS:
-                    return len(encoding(SPLIT_PATTERN).encode_ordinary(word))
-                pieces = regex.finditer(SPLIT_PATTERN, word)
+            def tokens_in(value: str) -> int:
+                if len(value) <= _MAX_SPLIT_CHARS:
+                    return len(encoding(SPLIT_PATTERN).encode_ordinary(value))
+                pieces = regex.finditer(SPLIT_PATTERN, value)
                 return sum(len(encoding("(?s).+").encode_ordinary(piece[0])) for piece in pieces)
 
             for column in columns:
-                blocks = chunks(column, 2**23, len(column))
-                yield pa.array(np.concatenate([_count(texts, tokens_in) for _, texts in blocks]))
+                yield pa.array([tokens_in(value.as_py() or "") for value in column], pa.int64())
 
         return n_tokens(text)
 
@@ -96,14 +90,12 @@ def revisions(before: DataFrame, after: DataFrame) -> DataFrame:
 
 def count_changes(changes: DataFrame, tokenizers: Sequence[Tokenizer]) -> DataFrame:
     """Signed (source, lang, tokenizer, n_docs, n_bytes, n_tokens) per change and tokenizer."""
-    counts = (
-        F.struct(F.lit(each.version).alias("tokenizer"), each.count("text").alias("tokens"))
-        for each in tokenizers
-    )
+    counts = {f"tokens_{n}": each.count("text") for n, each in enumerate(tokenizers)}
+    pairs = ((F.lit(each.version), name) for each, name in zip(tokenizers, counts))
     size = F.expr("nvl(octet_length(text), 0) AS size")
     return (
-        changes.select("sign", "source", "lang", size, F.array(*counts).alias("counts"))
-        .selectExpr("*", "inline(counts)")
+        changes.select("sign", "source", "lang", size, *(c.alias(n) for n, c in counts.items()))
+        .select("*", F.stack(F.lit(len(counts)), *chain(*pairs)).alias("tokenizer", "tokens"))
         .select(
             *_GROUP,
             *named(n_docs="bigint(sign)", n_bytes="bigint(sign) * size", n_tokens="sign * tokens"),
@@ -152,25 +144,3 @@ class TokenRollup:
             raise InputError(f"batch {batch_id} would leave {wrong}")
         self._table.commit(updated.where("n_docs > 0"), notes={"batches": [*applied, batch_id]})
         return True
-
-
-def _count(texts: Sequence[bytes], tokens_in: Callable[[str], int]) -> np.ndarray:
-    """Count each text's tokens, tokenizing every distinct word among the texts only once.
-
-    No token leads from anything but white space into a space, so the texts can be cut there.
-    """
-    joined = b"".join(texts)
-    data = np.frombuffer(joined, np.uint8)
-    bounds = np.cumsum([0, *map(len, texts)])
-    is_cut = np.zeros(len(data) + 1, bool)
-    spaces = np.flatnonzero(data == ord(" "))
-    is_cut[spaces] = ~_MAY_END_SPACE.take(data.take(spaces - 1))
-    is_cut[bounds] = True
-    cuts = np.flatnonzero(is_cut)
-
-    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(joined)]
-    words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-    distinct = words.dictionary.to_numpy(zero_copy_only=False)
-    sizes = [tokens_in(word.decode(errors="replace")) for word in distinct]
-    per_word = np.array(sizes, np.int64).take(words.indices.to_numpy())
-    return np.diff(np.cumulative_sum(per_word, include_initial=True)[np.searchsorted(cuts, bounds)])
