@@ -50,7 +50,9 @@ class Corpus:
         return fit_neighbours(self.documents(), self.training_labels("quality"))
 
     def _table(self, name: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
+        """The wanted columns in the wanted types, whatever else the files hold."""
+        casts = (f"CAST({column} AS {kind})" for column, kind in map(str.split, schema.split(",")))
+        return self.spark.read.parquet(f"{self.folder}/{name}.parquet").selectExpr(*casts)
 
 
 def alternating_weights(docs: DataFrame, cycle: Sequence[float] = (5, 2, 1)) -> DataFrame:

@@ -106,7 +106,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put all documents into 40 shards of equal bytes, compact in language, source and length."""
     outlines = Corpus(spark, data_dir).documents().withColumn("size", sharding.document_bytes())
-    outlines = stored(outlines.withColumn("text_crc32", F.expr("crc32(binary(text))")).drop("text"))
+    checksum = F.expr("crc32(binary(nvl(text, '')))")
+    outlines = stored(outlines.withColumn("text_crc32", checksum).drop("text"))
     return sharding.assign_shards(
         outlines, shard_dimensions(), shards=SHARDS, size=F.col("size")
     ).selectExpr(
