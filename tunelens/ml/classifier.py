@@ -10,6 +10,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +31,7 @@ _MIN_ROWS_PER_TASK = 25_000
 
 @dataclass(frozen=True)
 class Fanout:
-    """A join that turns each row into many, with further numbers.
+    """A join that turns each row into many, with the numbers that end the feature list.
 
     It runs after the categories have been looked up, and its result is never written.
 
@@ -41,6 +42,15 @@ class Fanout:
     join: Callable[[DataFrame], DataFrame]
     squared_copies: str
 
+    def vectors(self, rows: DataFrame, encoder: Encoder) -> DataFrame:
+        """The joined rows with `features`: their own vector, made once, and then the numbers."""
+        own = encoder.of([name for name in encoder.features if name in rows.columns])
+        joined = self.join(own.transform(rows).withColumnRenamed("features", "own"))
+        inputs = ["own", *encoder.features[len(own.features) :]]
+        return VectorAssembler(inputCols=inputs, outputCol="features").transform(
+            joined.withMetadata("own", {"ml_attr": {"num_attrs": own.size}})
+        )
+
 
 @dataclass(frozen=True)
 class Classifier:
@@ -149,15 +159,14 @@ class TrainingSet:
         fanout: Fanout | None = None,
     ) -> None:
         self._encoder = features if isinstance(features, Encoder) else fit_encoder(train, features)
-        rows = self._encoder.look_up(train)
-        columns = ("label", F.expr(f"double({copies}) AS copies"), self._encoder.vector())
+        columns = ("label", f"double({copies}) AS copies", "features")
         if fanout:
-            vectors = fanout.join(rows).select(*columns)
+            vectors = fanout.vectors(train, self._encoder).selectExpr(*columns)
             sums = train.selectExpr(
                 f"sum({copies})", f"sum(double({copies}))", f"sum({fanout.squared_copies})"
             )
         else:
-            vectors = materialize(rows.select(*columns))
+            vectors = materialize(self._encoder.transform(train).selectExpr(*columns))
             sums = vectors.selectExpr("count(*)", "sum(copies)", "sum(copies * copies)")
         most_rows, self._total, self._squares = (value or 0 for value in sums.first())
         self._vectors = vectors.coalesce(max(1, most_rows // _MIN_ROWS_PER_TASK))

@@ -107,17 +107,20 @@ class Encoder:
     def vector(self) -> Column:
         """The `features` of rows that were looked up, as an MLlib vector. Null numbers fail."""
 
-        def entry(name: str) -> str:
-            number = f"coalesce(double({name}), raise_error('{name} is null'))"
-            value = "1D" if name in self.vocabularies else number
-            return f"struct({self.slot(name)} AS slot, {value} AS value)"
-
-        entries = f"filter(array({', '.join(map(entry, self.features))}), e -> e.slot IS NOT NULL)"
-        parts = named(
-            type="0", size=str(self.size), indices=f"{entries}.slot", values=f"{entries}.value"
-        )
+        def value(name: str) -> str:
+            if name in self.vocabularies:
+                return f"if({name}_level_index IS NULL, NULL, '1')"
+            return f"coalesce(string({name}), raise_error('{name} is null'))"
+
         # SQL has no constructor for sparse vectors, but its JSON parser can make them.
-        text = F.to_json(F.struct(F.struct(*parts).alias("vector")))
+        slots = ", ".join(f"string({self.slot(name)})" for name in self.features)
+        text = F.concat(
+            F.lit(f'{{"vector": {{"type": 0, "size": {self.size}, "indices": ['),
+            F.expr(f"concat_ws(',', {slots})"),
+            F.lit('], "values": ['),
+            F.expr(f"concat_ws(',', {', '.join(map(value, self.features))})"),
+            F.lit("]}}"),
+        )
         return F.from_json(text, StructType().add("vector", VectorUDT())).vector.alias("features")
 
     def transform(self, rows: DataFrame) -> DataFrame:

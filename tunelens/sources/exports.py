@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tunelens.functions.text import is_double, is_int
 from tunelens.functions.times import strict_date
@@ -86,16 +87,18 @@ def read_export(spark: SparkSession, folder: str, schema: str | None = None) ->
 
 def _with_inferred_types(texts: DataFrame) -> DataFrame:
     """Cast columns of text. A value has a bit for each type that fits it, a column those of all."""
-
-    def fitting(text: str) -> str:
-        number = f"CASE WHEN {is_int(text)} THEN 7 WHEN {is_int(text, 'bigint')} THEN 6 ELSE 4 END"
-        return f"""CASE WHEN {text} IS NULL THEN NULL
-                        WHEN {is_double(text)} THEN {number}
-                        WHEN {strict_date(text)} IS NOT NULL THEN 8 ELSE 0 END"""
-
+    number = f"CASE WHEN {is_int('text')} THEN 7 WHEN {is_int('text', 'bigint')} THEN 6 ELSE 4 END"
+    fitting = f"if({is_double('text')}, {number}, if({strict_date('text')} IS NULL, 0, 8))"
     names = ["`" + name.replace("`", "``") + "`" for name in texts.columns]
-    masks = texts.selectExpr(*(f"nvl(bit_and({fitting(name)}), 0)" for name in names)).first()
-    kinds = (next((kind for bit, kind in _TYPES.items() if mask & bit), "string") for mask in masks)
+    masks = (
+        texts.selectExpr(f"posexplode(array({', '.join(names)})) AS (position, text)")
+        .where("text IS NOT NULL")
+        .groupBy("position")
+        .agg(F.expr(f"bit_and({fitting})"))
+    )
+    kinds = ["string"] * len(names)
+    for position, mask in masks.collect():
+        kinds[position] = next((kind for bit, kind in _TYPES.items() if mask & bit), "string")
     return texts.selectExpr(*(f"CAST({n} AS {kind}) AS {n}" for n, kind in zip(names, kinds)))
 
 
