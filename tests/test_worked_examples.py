@@ -17,7 +17,7 @@ from tests.support import (
 from tunelens.ml import queries as ml
 from tunelens.plans import queries as plans
 from tunelens.reports import queries as reports
-from tunelens.schemas import ACCOUNT_DEVICES, ACCOUNTS, LAYOUTS, PROFILES, TELEMETRY
+from tunelens.schemas import ACCOUNT_DEVICES, ACCOUNTS, LAYOUTS, PROFILES
 
 DAY, NEXT_DAY = date(2017, 11, 28), date(2017, 11, 29)
 FAILED = {"tune_status": "FAILURE"}
