@@ -85,7 +85,7 @@ def test_spans_partial_quotes_and_odd_texts(spark):
     }
 
 
-def test_clean_rows_stay_as_they_are(spark):
+def test_clean_rows_stay_as_they_are(spark, like_a_cluster):
     item = prose("item", 20)
     clean = [(1, prose(1)), (1, prose(1)), (2, None, None, None)]
     docs = documents(spark, [*clean, (3, item), (3, "other"), (None, item)], clashing=True)

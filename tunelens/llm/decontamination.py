@@ -25,6 +25,7 @@ from tunelens.functions.columns import named
 from tunelens.llm.arrays import chunks, ranges, run_starts, window_hashes
 from tunelens.llm.frames import attach, columns, stored
 from tunelens.operators.joins import union_all
+from tunelens.session import fits_broadcast
 
 _MATCH = "doc_id long, item_id long, start long, end long, edits long"
 _SPACE = ord(" ")
@@ -109,7 +110,11 @@ def decontaminate(
 ) -> DataFrame:
     """The rows that have a doc_id for which `find_leaks` finds nothing, with all their columns."""
     leaking = stored(find_leaks(docs, benchmark, matching).select("doc_id"))
-    return attach(docs.dropna(subset="doc_id"), leaking, how="left_anti").select(columns(docs))
+    identified = docs.dropna(subset="doc_id")
+    # Leaks are usually so few that the texts need not move at all.
+    if fits_broadcast(leaking):
+        return identified.join(leaking, "doc_id", "left_anti").select(columns(docs))
+    return attach(identified, leaking, how="left_anti").select(columns(docs))
 
 
 def _folding_table() -> np.ndarray:

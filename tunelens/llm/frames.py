@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunelens.operators.joins import spread_join
-from tunelens.session import fits_broadcast, settings
+from tunelens.session import settings
 from tunelens.sources.workspace import materialize
 
 # A word is a run of anything but ASCII white space.
@@ -32,10 +32,10 @@ def attach(
 ) -> DataFrame:
     """Join narrow rows to rows with long texts, on keys that are spread evenly.
 
-    Notes within the session's threshold are broadcast. Otherwise the texts stream past a hash table
-    of each partition's notes, so that they are shuffled but never sorted or spilled.
+    The notes grow with the corpus, so they are never broadcast. The texts stream past a hash table
+    of each partition's notes, and so are shuffled but never sorted or spilled.
     """
-    return texts.join(notes if fits_broadcast(notes) else notes.hint("shuffle_hash"), [*keys], how)
+    return texts.join(notes.hint("shuffle_hash"), list(keys), how)
 
 
 def one_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
