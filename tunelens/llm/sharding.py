@@ -29,6 +29,8 @@ ROW_BYTES = 16
 # A row's key in a dimension is its scaled coordinate, followed by a hash that orders equal ones.
 _COORDINATE_BITS, _TIE_BITS = 24, 36
 _BINS = 1024
+# Lanes go to tasks by hash, so they even out only if they are many and small.
+_LANES_PER_TASK = 32
 
 
 class _Node(NamedTuple):
@@ -86,7 +88,7 @@ def assign_shards(
         cuts, level = _split(_descend(points, tree), level, axes, tolerance * total / shards)
         tree.append(cuts)
 
-    lanes = math.ceil(4 * shuffle_partitions(docs.sparkSession) / shards)
+    lanes = math.ceil(_LANES_PER_TASK * shuffle_partitions(docs.sparkSession) / shards)
     numbered = _number_slots(_descend(rows, tree), _descend(points, tree), lanes)
     shard = F.get(_constant([leaf.first_shard for leaf in level], "int"), "node")
     row = F.col("row").withField("shard", shard).withField("slot", F.col("slot"))
