@@ -2,7 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from tunelens.llm.arrays import Words, chunks, window_hashes, word_table
@@ -26,6 +26,7 @@ def test_long_words_differ_in_any_byte_and_in_the_order_of_their_parts():
 
 @settings(deadline=None, database=None)
 @given(st.lists(st.integers(0, 2), max_size=60), st.integers(1, 13))
+@example([0, 0, 1, 0, 0], 4)
 def test_windows_have_equal_hashes_exactly_if_they_are_equal(values, width):
     windows = [tuple(values[n : n + width]) for n in range(len(values) - width + 1)]
     hashes = window_hashes(np.array(values, np.uint64), width).tolist()

@@ -64,13 +64,13 @@ def mix(values: np.ndarray) -> np.ndarray:
 def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
     """A hash of every `width` consecutive unsigned values, built by doubling the width."""
     bits = values.itemsize * 8
-    odd = values.dtype.type(_ODD % 2**bits)
-    hashes, covered = values * odd, 1
+    hashes, covered = values * (_ODD % 2**bits), 1
     while covered < width:
         step = min(covered, width - covered)
         left = hashes[:-step] >> (bits // 2 - 3)
         left ^= hashes[:-step]
-        left *= odd
+        # With one factor for all levels, values could swap places unnoticed after a zero.
+        left *= pow(_ODD, covered, 2**bits)
         left += hashes[step:]
         hashes, covered = left, covered + step
     return hashes
