@@ -1,5 +1,6 @@
 """Mixes against targets worked out step by step, and against the tokens that they refer to."""
 
+import re
 from collections import Counter, defaultdict
 from itertools import batched, cycle
 
@@ -52,6 +53,11 @@ def test_the_sample_corpus_without_python(spark, tiny_dir):
     assert_runs_no_python(spark, lambda: queries.source_mix(spark, tiny_dir))
 
 
+def test_slots_are_not_broadcast(spark, tiny_dir, capsys):
+    queries.source_mix(spark, tiny_dir).explain()
+    assert re.search(r"SortMergeJoin .*block#", capsys.readouterr().out)
+
+
 def test_caps_cascade_over_odd_sources_and_rows(spark, like_a_cluster):
     sizes = {"": 3, "Z": 3000, "a": 40_000, "blank": 0, "é": 5000, "📺": 1024, None: 2048}
     docs = [(n, numbered_words(n, size), source) for n, (source, size) in enumerate(sizes.items())]

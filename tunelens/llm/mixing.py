@@ -105,10 +105,10 @@ def mix_sources(
     sizes = stored(docs.select("doc_id", "source", word_count().alias("size")))
     sources = _targets(sizes, weights, share, max_epochs)
     counts = draw_counts(sources, block_tokens, shard_blocks, seed)
+    # Slots are generated from a few counts, so Spark would take them for small and broadcast them.
+    slots = _fill_slots(counts, block_tokens, seed).hint("merge")
     pieces = (
-        null_safe_join(
-            _fill_slots(counts, block_tokens, seed), _pack(sizes, block_tokens), ["source", "block"]
-        )
+        null_safe_join(slots, _pack(sizes, block_tokens), ["source", "block"])
         .where("position < wanted")
         .withColumn("n_tokens", F.expr("least(n_tokens, wanted - position)"))
         .drop("wanted")
