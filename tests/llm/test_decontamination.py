@@ -9,7 +9,7 @@ import pytest
 from tests.llm.support import documents, prose, table_rows, texts_by_id
 from tests.support import assert_same_rows, rows_of
 from tunelens.llm import queries
-from tunelens.llm.decontamination import Matching, decontaminate, find_leaks
+from tunelens.llm.decontamination import Matching, decontaminate, find_leaks, passage_slices
 from tunelens.sources.literals import small_frame
 
 
@@ -85,6 +85,19 @@ def test_spans_partial_quotes_and_odd_texts(spark):
     }
 
 
+def test_an_item_longer_than_a_slice_is_divided_and_still_found_everywhere(spark):
+    item = prose("item", 600)
+    items = benchmark(spark, [item]).union(benchmark(spark, [item]))
+    slices = [held["passage"].to_pylist() for held in passage_slices(items, Matching(), 2000)]
+    assert len(slices) > 2 and max(sum(map(len, own)) for own in slices) <= 2000
+    (whole,) = passage_slices(items, Matching(), 10**6)
+    assert sorted(sum(slices, [])) == sorted(set(whole["passage"].to_pylist()))
+
+    quotes = documents(spark, [item[at : at + 200] for at in range(0, len(item) - 200, 90)])
+    found = find_leaks(quotes, items, slice_chars=2000)
+    assert_same_rows(found.select("doc_id", "edits"), [(n, 0) for n in range(quotes.count())])
+
+
 def test_clean_rows_stay_as_they_are(spark, like_a_cluster):
     item = prose("item", 20)
     clean = [(1, prose(1)), (1, prose(1)), (2, None, None, None)]

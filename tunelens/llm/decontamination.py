@@ -10,9 +10,10 @@ epsilon-matches over a given length" (2006).
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
+from itertools import batched, chain
 from types import SimpleNamespace
 
 import numpy as np
@@ -20,14 +21,17 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tunelens.functions.columns import named
 from tunelens.llm.arrays import chunks, ranges, run_starts, window_hashes
 from tunelens.llm.frames import attach, columns, stored
 from tunelens.operators.joins import union_all
+from tunelens.operators.ordered import running_sums
 from tunelens.session import fits_broadcast
 
 _MATCH = "doc_id long, item_id long, start long, end long, edits long"
+_PASSAGE = pa.schema({"item_id": pa.int64(), "passage": pa.string()})
 _SPACE = ord(" ")
 # Stands between the texts of a chunk, and equals no character.
 _GAP = 0x110000
@@ -75,7 +79,7 @@ def find_leaks(
     benchmark: DataFrame,
     matching: Matching = Matching(),
     *,
-    slice_chars: int = 2**20,
+    slice_chars: int = 2**21,
 ) -> DataFrame:
     """One row per document and benchmark item (item_id, text) of which it holds a passage.
 
@@ -85,21 +89,16 @@ def find_leaks(
     empty there are no rows.
 
     Args:
-        slice_chars: The benchmark is indexed and broadcast in slices of about this size, and the
-            corpus is read once for each.
+        slice_chars: The passages are indexed and broadcast in slices of at most this size, however
+            long an item is, and the corpus is read once for each. Results do not depend on it.
     """
-    items = benchmark.select(F.col("item_id").cast("long"), "text").dropna(subset="text").distinct()
-    chars = items.selectExpr("nvl(sum(length(text)), 0)").first()[0]
-    n_slices = max(1, math.ceil(chars / slice_chars))
     texts = docs.select(F.col("doc_id").cast("long"), "text").dropna(subset="doc_id")
-    folding = _folding_table()
 
-    def matches_of(number: int) -> DataFrame:
-        held = items.where(f"pmod(xxhash64(item_id, text), {n_slices}) = {number}").collect()
-        index = docs.sparkSession.sparkContext.broadcast(_build_index(held, folding, matching))
+    def matches_of(passages: pa.Table) -> DataFrame:
+        index = docs.sparkSession.sparkContext.broadcast(_build_index(passages, matching))
         return texts.mapInArrow(partial(_search, index=index, matching=matching), _MATCH)
 
-    matches = union_all(map(matches_of, range(n_slices)))
+    matches = union_all(map(matches_of, passage_slices(benchmark, matching, slice_chars)))
     return matches.groupBy("doc_id", "item_id").agg(
         *named(start="min(start)", end="max(end)", edits="min(edits)")
     )
@@ -117,14 +116,37 @@ def decontaminate(
     return attach(identified, leaking, how="left_anti").select(columns(docs))
 
 
+def passage_slices(
+    benchmark: DataFrame, matching: Matching, slice_chars: int
+) -> Iterator[pa.Table]:
+    """The distinct (item_id, passage) rows, in one or more tables of at most `slice_chars` each.
+
+    Items are cut and their passages numbered on the executors, so a long item spans many slices.
+    """
+    per_slice = slice_chars // matching.passage_chars
+    if per_slice < 1:
+        raise ValueError(f"a slice of {slice_chars} characters cannot hold a passage")
+    items = benchmark.select(F.col("item_id").cast("long"), "text")
+    passages = items.mapInArrow(partial(_cut, matching=matching), from_arrow_schema(_PASSAGE))
+    numbered = running_sums(passages.distinct(), [], _PASSAGE.names, {"rows": "1"})
+    sliced = stored(numbered.selectExpr(*_PASSAGE.names, f"(rows_so_far - 1) div {per_slice} AS n"))
+    for number in range(max(1, math.ceil(sliced.count() / per_slice))):
+        yield sliced.where(F.col("n") == number).drop("n").toArrow()
+
+
+@cache
 def _folding_table() -> np.ndarray:
     """Lower case for the letters and digits of Unicode's first four planes, else a space."""
     letters = (chr(code) for code in range(4 * 2**16))
     return np.array([ord(c.lower()[0]) if c.isalnum() else _SPACE for c in letters], np.uint32)
 
 
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), np.uint32)
+
+
 def _fold(text: str, folding: np.ndarray) -> np.ndarray:
-    return folding.take(np.frombuffer(text.encode("utf-32-le"), np.uint32), mode="clip")
+    return folding.take(_code_points(text), mode="clip")
 
 
 def _is_kept(codes: np.ndarray) -> np.ndarray:
@@ -136,20 +158,33 @@ def _slots(codes: np.ndarray, gram: int, bits: int) -> np.ndarray:
     return window_hashes(codes, gram) >> (32 - bits)
 
 
-def _build_index(
-    items: Sequence[tuple[int, str]], folding: np.ndarray, matching: Matching
-) -> SimpleNamespace:
-    """The items' passages, and a hash table from each q-gram to its places in them."""
-    full, item_ids, passages = matching.passage_chars, [], []
-    for item_id, text in items:
-        codes = _fold(f" {text} ", folding)
-        codes = codes[_is_kept(codes)][1:-1]
-        if len(codes) >= matching.min_chars:
-            last = max(0, len(codes) - full)
-            for start in [*range(0, last, (full + 1) // 2), last]:
-                item_ids.append(item_id)
-                passages.append(codes[start : start + full])
+def _passages(text: str, matching: Matching) -> Iterator[str]:
+    """An item's folded passages. They overlap by half, and the last ends where the item does."""
+    codes = _fold(f" {text} ", _folding_table())
+    folded = codes[_is_kept(codes)][1:-1].tobytes().decode("utf-32-le")
+    if len(folded) >= matching.min_chars:
+        full = matching.passage_chars
+        last = max(0, len(folded) - full)
+        for start in chain(range(0, last, (full + 1) // 2), [last]):
+            yield folded[start : start + full]
+
+
+def _cut(batches: Iterator[pa.RecordBatch], matching: Matching) -> Iterator[pa.RecordBatch]:
+    passages = (
+        {"item_id": item_id, "passage": passage}
+        for batch in batches
+        for rows, texts in chunks(batch["text"])
+        for item_id, text in zip(batch["item_id"][rows].to_pylist(), texts)
+        for passage in _passages(text.decode(errors="replace"), matching)
+    )
+    for some in batched(passages, 4096):
+        yield pa.RecordBatch.from_pylist(some, _PASSAGE)
+
 
+def _build_index(held: pa.Table, matching: Matching) -> SimpleNamespace:
+    """A slice's passages, and a hash table from each q-gram to its places in them."""
+    full, folding = matching.passage_chars, _folding_table()
+    passages = [_code_points(passage) for passage in held["passage"].to_pylist()]
     lengths = np.array([len(passage) for passage in passages], np.int64)
     padded = np.zeros((len(passages), full), np.uint32)
     for row, passage in zip(padded, passages):
@@ -161,7 +196,7 @@ def _build_index(
     passage, offset = np.divmod(places[np.argsort(slots)], full)
     return SimpleNamespace(
         folding=folding,
-        item_ids=pa.array(item_ids, pa.int64()),
+        item_ids=held["item_id"].combine_chunks(),
         passages=padded,
         lengths=lengths,
         bits=bits,
