@@ -86,5 +86,16 @@ def test_odd_rows_all_get_a_slot_and_are_written_in_order(spark, tmp_path):
         assert slots == list(range(len(slots)))
 
 
+def test_a_large_shard_is_written_by_several_tasks_in_runs_of_slots(
+    spark, tmp_path, like_a_cluster
+):
+    assigned = spark.range(1050).selectExpr("id AS doc_id", "0 AS shard", "1049 - id AS slot")
+    write_shards(assigned, str(tmp_path / "shards"), file_rows=100)
+    files = sorted(tmp_path.glob("shards/shard=0/*.parquet"))
+    runs = [pq.ParquetFile(file).read()["slot"].to_pylist() for file in files]
+    assert runs == [list(range(1050))[first : first + 100] for first in range(0, 1050, 100)]
+    assert len({file.name.split("-")[1] for file in files}) > 1
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert rows_of(assign_shards(documents(spark, []), shards=40)) == []

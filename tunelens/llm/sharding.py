@@ -95,12 +95,17 @@ def assign_shards(
     return numbered.select(row.alias("row")).select("row.*")
 
 
-def write_shards(assigned: DataFrame, folder: str) -> DataFrame:
-    """Store assigned rows as one Parquet file per shard, in the order of their slots."""
+def write_shards(assigned: DataFrame, folder: str, *, file_rows: int = 2**16) -> DataFrame:
+    """Store assigned rows as a folder of Parquet files per shard, in the order of their slots.
+
+    Each file holds a run of `file_rows` slots, and only a shard's last one fewer. The runs are
+    dealt to tasks in ranges, so no task has to write all of a large shard.
+    """
     spark = assigned.sparkSession
-    ordered = assigned.repartition("shard").sortWithinPartitions("shard", "slot")
+    dealt = assigned.repartitionByRange("shard", F.expr(f"slot div {file_rows}"))
+    ordered = dealt.sortWithinPartitions("shard", "slot")
     with Storage(spark, folder).publishing(folder) as staging:
-        ordered.write.parquet(staging, partitionBy="shard")
+        ordered.write.option("maxRecordsPerFile", file_rows).parquet(staging, partitionBy="shard")
     return spark.read.schema(assigned.schema).parquet(folder)
 
 
