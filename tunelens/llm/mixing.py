@@ -207,12 +207,10 @@ def _fill_slots(counts: DataFrame, block_tokens: int, seed: int) -> DataFrame:
     # A short block stays last in its epoch, so that all draws before it have a known length.
     block = f"if(nth < {full}, {permuted('nth', full, f'{seed}, source, epoch')}, nth)"
     return (
-        counts.selectExpr(
-            "*",
-            "sum(count) OVER (PARTITION BY source ORDER BY shard) - count AS first_draw",
-        )
+        running_sums(counts, ["source"], ["shard"], {"draws": "count"})
         .selectExpr(
             "*",
+            "draws_so_far - count AS first_draw",
             "sum(count) OVER (PARTITION BY shard ORDER BY source) - count AS first_slot",
             "sum(count) OVER (PARTITION BY shard) AS slots",
         )
