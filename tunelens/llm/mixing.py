@@ -208,6 +208,8 @@ def _fill_slots(counts: DataFrame, block_tokens: int, seed: int) -> DataFrame:
     block = f"if(nth < {full}, {permuted('nth', full, f'{seed}, source, epoch')}, nth)"
     return (
         running_sums(counts, ["source"], ["shard"], {"draws": "count"})
+        # Left to itself, Spark would merge the few counts into one task that makes every slot.
+        .repartition(counts.sparkSession.sparkContext.defaultParallelism, "shard")
         .selectExpr(
             "*",
             "draws_so_far - count AS first_draw",
