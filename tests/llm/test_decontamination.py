@@ -67,6 +67,36 @@ def test_the_filter_loses_nothing_within_the_edit_budget(spark):
     assert_same_rows(found.select("doc_id", "item_id", "edits"), expected)
 
 
+@pytest.mark.parametrize("slice_chars", [500, 2**21])
+def test_a_verbatim_passage_is_found_at_every_offset(spark, slice_chars):
+    item = "".join(random.Random(1).choices("abcdefghé", k=1000))
+    texts = [f"{'x' * (at % 13)} {item[at : at + 100]} xyz" for at in range(901)]
+    found = find_leaks(documents(spark, texts), benchmark(spark, [item]), slice_chars=slice_chars)
+    assert found.count() == len(texts)
+    assert_same_rows(found.select("doc_id", "edits"), [(at, 0) for at in range(901)])
+
+
+def test_edited_excerpts_equal_aligning_the_passages_at_all_offsets(spark):
+    rng = random.Random(2)
+    items = ["".join(rng.choices("abcdé", k=n)) for n in (101, 190)]
+    items.append(items[1][:17] * 7 + items[0][:30])
+    texts = []
+    for item in items * 25:
+        at = rng.randrange(len(item) - 95)
+        text = item[at : at + rng.randint(88, 120)]
+        for place in sorted(rng.sample(range(len(text)), rng.randrange(14)), reverse=True):
+            text = text[:place] + rng.choice(["", "x", "x" + text[place]]) + text[place + 1 :]
+        texts.append("y" * rng.randrange(12) + text + "y" * rng.randrange(3))
+    least = [
+        (doc_id, item_id, min(least_edits(item[n : n + 100], text) for n in range(len(item) - 99)))
+        for doc_id, text in enumerate(texts)
+        for item_id, item in enumerate(items)
+    ]
+    assert {10, 11} <= {edits for *_, edits in least}
+    found = find_leaks(documents(spark, texts), benchmark(spark, items))
+    assert_same_rows(found.select("doc_id", "item_id", "edits"), [r for r in least if r[2] <= 10])
+
+
 def test_spans_partial_quotes_and_odd_texts(spark):
     item, long = prose("item", 60).rstrip("."), prose("long", 200_000)
     shouted = item.upper().replace(" ", " ,\n")

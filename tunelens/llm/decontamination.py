@@ -1,19 +1,18 @@
 """Finding benchmark text in a corpus, also where it was edited, by q-gram lemma filtering.
 
 A passage of m characters that occurs with at most k edits shares at least m - q + 1 - kq of its
-q-grams with the text, all on k + 1 neighbouring diagonals. So shared q-grams are counted in
-overlapping bands of diagonals, and only bands that reach this bound are aligned. The filter loses
-no match. See Rasmussen, Stoye and Myers, "Efficient q-gram filters for finding all
-epsilon-matches over a given length" (2006).
+q-grams with the text, all on k + 1 neighbouring diagonals. So an item's shared q-grams are counted
+in a window that slides along overlapping bands of diagonals, and only the passages that reach this
+bound are aligned. The filter loses no match, wherever in the item it begins. See Rasmussen, Stoye
+and Myers, "Efficient q-gram filters for finding all epsilon-matches over a given length" (2006).
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache, partial
-from itertools import batched, chain
+from itertools import batched
 from types import SimpleNamespace
 
 import numpy as np
@@ -35,9 +34,11 @@ _PASSAGE = pa.schema({"item_id": pa.int64(), "passage": pa.string()})
 _SPACE = ord(" ")
 # Stands between the texts of a chunk, and equals no character.
 _GAP = 0x110000
-# A task holds no more shared q-grams than this at a time, and aligns so many bands at once.
+# A task holds no more shared q-grams than this at a time, and aligns so many passages at once.
 _MAX_HITS = 2**20
-_BANDS_AT_ONCE = 2048
+_ALIGNED_AT_ONCE = 2048
+# Long items are indexed in stretches of so many times a passage's length.
+_STRETCH = 8
 
 
 @dataclass(frozen=True)
@@ -45,7 +46,7 @@ class Matching:
     """What counts as a leak. Case is ignored, and any run of punctuation and spacing is one space.
 
     Attributes:
-        passage_chars: Longer items are searched as passages of this length that overlap by half,
+        passage_chars: Of a longer item every passage of this length is searched, at every offset,
             so that a partial quotation is found too.
         min_chars: Shorter items are too common to be evidence, and are not searched.
         error_rate: The edits allowed per character of a passage.
@@ -89,7 +90,7 @@ def find_leaks(
     empty there are no rows.
 
     Args:
-        slice_chars: The passages are indexed and broadcast in slices of at most this size, however
+        slice_chars: The items are indexed and broadcast in slices of at most this size, however
             long an item is, and the corpus is read once for each. Results do not depend on it.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text").dropna(subset="doc_id")
@@ -121,17 +122,21 @@ def passage_slices(
 ) -> Iterator[pa.Table]:
     """The distinct (item_id, passage) rows, in one or more tables of at most `slice_chars` each.
 
-    Items are cut and their passages numbered on the executors, so a long item spans many slices.
+    A row is a whole item, or a stretch of a long one, and stands for all the passages inside it.
+    Items are cut and their rows numbered on the executors, so a long item spans many slices.
     """
-    per_slice = slice_chars // matching.passage_chars
-    if per_slice < 1:
+    if slice_chars < matching.passage_chars:
         raise ValueError(f"a slice of {slice_chars} characters cannot hold a passage")
+    longest = min(slice_chars, _STRETCH * matching.passage_chars)
     items = benchmark.select(F.col("item_id").cast("long"), "text")
-    passages = items.mapInArrow(partial(_cut, matching=matching), from_arrow_schema(_PASSAGE))
-    numbered = running_sums(passages.distinct(), [], _PASSAGE.names, {"rows": "1"})
-    sliced = stored(numbered.selectExpr(*_PASSAGE.names, f"(rows_so_far - 1) div {per_slice} AS n"))
-    for number in range(max(1, math.ceil(sliced.count() / per_slice))):
-        yield sliced.where(F.col("n") == number).drop("n").toArrow()
+    cut = partial(_cut, matching=matching, longest=longest)
+    stretches = items.mapInArrow(cut, from_arrow_schema(_PASSAGE)).distinct()
+    numbered = running_sums(stretches, [], _PASSAGE.names, {"chars": "length(passage)"})
+    # A row belongs to the slice in which it begins, so each leaves room for its last one.
+    number = f"(chars_so_far - length(passage)) div {slice_chars - longest + 1} AS n"
+    sliced = stored(numbered.selectExpr(*_PASSAGE.names, number))
+    for n in sorted(row.n for row in sliced.select("n").distinct().collect()) or [0]:
+        yield sliced.where(F.col("n") == n).drop("n").toArrow()
 
 
 @cache
@@ -158,55 +163,81 @@ def _slots(codes: np.ndarray, gram: int, bits: int) -> np.ndarray:
     return window_hashes(codes, gram) >> (32 - bits)
 
 
-def _passages(text: str, matching: Matching) -> Iterator[str]:
-    """An item's folded passages. They overlap by half, and the last ends where the item does."""
+def _stretches(text: str, matching: Matching, longest: int) -> Iterator[str]:
+    """A folded item, in stretches that overlap so that each passage lies whole in one of them."""
     codes = _fold(f" {text} ", _folding_table())
     folded = codes[_is_kept(codes)][1:-1].tobytes().decode("utf-32-le")
     if len(folded) >= matching.min_chars:
-        full = matching.passage_chars
-        last = max(0, len(folded) - full)
-        for start in chain(range(0, last, (full + 1) // 2), [last]):
-            yield folded[start : start + full]
+        overlap = min(len(folded), matching.passage_chars) - 1
+        for start in range(0, len(folded) - overlap, longest - overlap):
+            yield folded[start : start + longest]
 
 
-def _cut(batches: Iterator[pa.RecordBatch], matching: Matching) -> Iterator[pa.RecordBatch]:
-    passages = (
-        {"item_id": item_id, "passage": passage}
+def _cut(
+    batches: Iterator[pa.RecordBatch], matching: Matching, longest: int
+) -> Iterator[pa.RecordBatch]:
+    stretches = (
+        {"item_id": item_id, "passage": stretch}
         for batch in batches
         for rows, texts in chunks(batch["text"])
         for item_id, text in zip(batch["item_id"][rows].to_pylist(), texts)
-        for passage in _passages(text.decode(errors="replace"), matching)
+        for stretch in _stretches(text.decode(errors="replace"), matching, longest)
     )
-    for some in batched(passages, 4096):
+    for some in batched(stretches, 4096):
         yield pa.RecordBatch.from_pylist(some, _PASSAGE)
 
 
 def _build_index(held: pa.Table, matching: Matching) -> SimpleNamespace:
-    """A slice's passages, and a hash table from each q-gram to its places in them."""
-    full, folding = matching.passage_chars, _folding_table()
-    passages = [_code_points(passage) for passage in held["passage"].to_pylist()]
-    lengths = np.array([len(passage) for passage in passages], np.int64)
-    padded = np.zeros((len(passages), full), np.uint32)
-    for row, passage in zip(padded, passages):
-        row[: len(passage)] = passage
-    places = ranges(np.arange(len(passages)) * full, lengths - matching.gram + 1)
-    bits = min(len(places).bit_length() + 4, 23)
-    slots = _slots(padded.ravel(), matching.gram, bits)[places]
-    counts = np.bincount(slots, minlength=2**bits).astype(np.int32)
-    passage, offset = np.divmod(places[np.argsort(slots)], full)
+    """A slice's stretches end to end, and a hash table from each q-gram to its places in them."""
+    stretches = held["passage"].to_pylist()
+    chars = _code_points("".join(stretches))
+    sizes = np.array([len(stretch) for stretch in stretches], np.int64)
+    begins, lengths = np.cumsum(sizes) - sizes, np.minimum(sizes, matching.passage_chars)
+    # Where passages open. One that a stretch repeats is searched only once.
+    opens = np.zeros(len(chars), bool)
+    for text, begin, length in zip(stretches, begins.tolist(), lengths.tolist()):
+        distinct = {text[at : at + length]: begin + at for at in range(len(text) - length + 1)}
+        opens[list(distinct.values())] = True
+    grams = _hash_table(chars, ranges(begins, sizes - matching.gram + 1), matching.gram)
+    stretch = np.searchsorted(begins, grams.places, "right") - 1
     return SimpleNamespace(
-        folding=folding,
+        folding=_folding_table(),
         item_ids=held["item_id"].combine_chunks(),
-        passages=padded,
+        chars=chars,
+        begins=begins,
+        ends=begins + sizes,
         lengths=lengths,
+        least_shared=matching.least_shared(lengths),
+        opens=opens,
+        grams=grams,
+        # Added to a position in the text, this gives a diagonal that no other stretch has.
+        shifts=(stretch * matching.strip << 32) + (begins + sizes)[stretch] - grams.places,
+    )
+
+
+def _hash_table(chars: np.ndarray, places: np.ndarray, width: int) -> SimpleNamespace:
+    """The given places, ordered by a hash of the `width` characters that begin at each."""
+    bits = min(len(places).bit_length() + 4, 23)
+    slots = _slots(chars, width, bits)[places]
+    counts = np.bincount(slots, minlength=2**bits).astype(np.int32)
+    return SimpleNamespace(
+        width=width,
         bits=bits,
         occupied=counts > 0,
         bounds=np.cumulative_sum(counts, dtype=np.int32, include_initial=True),
-        # Added to a position in the text, this gives a diagonal that no other passage has.
-        shifts=(passage * matching.strip << 32) + full - offset,
+        places=places[np.argsort(slots)],
     )
 
 
+def _look_up(codes: np.ndarray, table: SimpleNamespace) -> tuple[np.ndarray, ...]:
+    """The positions of a text that hit a hash table, with the first and number of their entries."""
+    slots = _slots(codes, table.width, table.bits)
+    positions = np.flatnonzero(table.occupied.take(slots))
+    slots = slots.take(positions)
+    firsts = table.bounds.take(slots)
+    return positions, firsts, table.bounds.take(slots + 1) - firsts
+
+
 def _search(
     batches: Iterator[pa.RecordBatch], index: Broadcast, matching: Matching
 ) -> Iterator[pa.RecordBatch]:
@@ -221,17 +252,14 @@ def _search(
             origins = np.flatnonzero(_is_kept(codes))
             codes = codes.take(origins)
 
-            bands = np.concatenate(list(_promising_bands(codes, 0, table, matching)), axis=1)
-            for first in range(0, bands.shape[1], _BANDS_AT_ONCE):
-                some = bands[:, first : first + _BANDS_AT_ONCE]
-                passage, start, end, edits = _align(codes, *some, table, matching)
+            for stretch, start, end, edits in _matches(codes, table, matching):
                 start, end = origins.take([start, end - 1], mode="clip")
                 owner = np.searchsorted(bounds, (start + end) // 2, "right") - 1
                 last = bounds[owner + 1] - matching.strip
                 yield pa.record_batch(
                     {
                         "doc_id": batch["doc_id"][rows].take(owner),
-                        "item_id": table.item_ids.take(passage),
+                        "item_id": table.item_ids.take(stretch),
                         "start": np.maximum(start - bounds[owner], 0),
                         "end": np.minimum(end + 1, last) - bounds[owner],
                         "edits": edits,
@@ -239,60 +267,109 @@ def _search(
                 )
 
 
-def _promising_bands(
+def _matches(codes: np.ndarray, index: SimpleNamespace, matching: Matching) -> Iterator[np.ndarray]:
+    """The (stretch, start, end, edits) of the passages that occur in a folded text."""
+    for passages in _promising_passages(codes, 0, index, matching):
+        for first in range(0, passages.shape[1], _ALIGNED_AT_ONCE):
+            yield _align(codes, *passages[:, first : first + _ALIGNED_AT_ONCE], index, matching)
+
+
+def _promising_passages(
     codes: np.ndarray, origin: int, index: SimpleNamespace, matching: Matching
 ) -> Iterator[np.ndarray]:
-    """The (passage, first diagonal) of the bands with enough shared q-grams.
+    """The (stretch, place, first diagonal) of the passages with enough shared q-grams in a band.
 
     A band is two neighbouring strips of diagonals. Hash collisions only add to its count.
     """
-    slots = _slots(codes, matching.gram, index.bits)
-    positions = np.flatnonzero(index.occupied.take(slots))
-    slots = slots.take(positions)
-    firsts = index.bounds.take(slots)
-    counts = index.bounds.take(slots + 1) - firsts
+    positions, firsts, counts = _look_up(codes, index.grams)
     longest, half = matching.passage_chars + matching.strip, len(codes) // 2
     if counts.sum() > _MAX_HITS and half > 2 * longest:
-        yield from _promising_bands(codes[: half + longest], origin, index, matching)
-        yield from _promising_bands(codes[half:], origin + half, index, matching)
+        yield from _promising_passages(codes[: half + longest], origin, index, matching)
+        yield from _promising_passages(codes[half:], origin + half, index, matching)
+        return
+
+    entries = ranges(firsts, counts)
+    strips = (index.shifts.take(entries) + positions.repeat(counts)) // matching.strip
+    bands = _full_bands(np.sort(strips), index)
+    if not len(bands):
         return
+    # A strip is the first of one band and the second of another.
+    past = strips - bands.take(bands.searchsorted(strips - 1), mode="clip")
+    near = np.flatnonzero((past == 0) | (past == 1))
+    either = np.concatenate([strips[near], strips[near] - 1])
+    numbers = bands.searchsorted(either)
+    hits = (numbers << 32) + np.tile(index.grams.places.take(entries[near]), 2)
+    hits = np.sort(hits[bands.take(numbers, mode="clip") == either])
 
-    diagonals = index.shifts.take(ranges(firsts, counts)) + positions.repeat(counts)
-    strips = np.sort(diagonals // matching.strip)
+    number, place = _full_windows(hits, bands.take(hits >> 32) >> 32, index, matching)
+    stretch, strip = np.divmod(bands.take(number), 2**32)
+    yield np.stack([stretch, place, origin + strip * matching.strip + place - index.ends[stretch]])
+
+
+def _full_bands(strips: np.ndarray, index: SimpleNamespace) -> np.ndarray:
+    """From the sorted strips of all hits, those whose band has enough over its whole length."""
     starts = np.flatnonzero(run_starts(strips))
     # A band has n hits if the n-th, counted from the start of its first strip, is still inside.
-    nth = starts + matching.least_shared(index.lengths).take(strips.take(starts) >> 32) - 1
+    nth = starts + index.least_shared.take(strips.take(starts) >> 32) - 1
     inside = (nth < len(strips)) & (strips.take(nth, mode="clip") <= strips.take(starts) + 1)
-    passage, strip = np.divmod(strips[starts[inside]], 2**32)
-    yield np.stack([passage, origin + strip * matching.strip - matching.passage_chars])
+    return strips[starts[inside]]
+
+
+def _full_windows(
+    hits: np.ndarray, stretch: np.ndarray, index: SimpleNamespace, matching: Matching
+) -> tuple[np.ndarray, np.ndarray]:
+    """The (band, place) of the passages that cover enough hits, each a band * 2**32 + a place."""
+    # The passages whose first hit is this one open after the hit before, and must reach the n-th.
+    nth = np.arange(len(hits)) + index.least_shared[stretch] - 1
+    reaching = hits.take(nth, mode="clip") + matching.gram - index.lengths[stretch]
+    after = np.append(0, hits[:-1] + 1)
+    earliest = np.maximum.reduce([reaching, after, (hits >> 32 << 32) + index.begins[stretch]])
+    counts = np.where(nth < len(hits), np.maximum(hits - earliest + 1, 0), 0)
+    band, place = np.divmod(ranges(earliest, counts), 2**32)
+    opens = index.opens.take(place)
+    return band[opens], place[opens]
 
 
 def _align(
     codes: np.ndarray,
-    passage: np.ndarray,
+    stretch: np.ndarray,
+    place: np.ndarray,
     diagonal: np.ndarray,
     index: SimpleNamespace,
     matching: Matching,
 ) -> np.ndarray:
-    """The (passage, start, end, edits) of the bands whose best alignment is within its budget.
+    """The (stretch, start, end, edits) of the passages whose best alignment is within its budget.
 
-    All bands advance together, one character of their passages at a time. A cell holds its edits
+    All passages advance together along their bands, one character at a time. A cell holds its edits
     times the width, plus the diagonal on which its alignment began.
     """
     # A match may also use the strip before its first shared q-gram.
-    width, lengths = 3 * matching.strip, index.lengths[passage]
-    left, across = diagonal - matching.strip, np.arange(width, dtype=np.int32)
-    at = left[:, None] + np.arange(matching.passage_chars + width)
+    strip, lengths = matching.strip, index.lengths[stretch]
+    width, left = 3 * strip, diagonal - strip
+    at = left + np.arange(lengths.max() + width)[:, None]
     text = np.where(at >= 0, codes.take(at, mode="clip"), _GAP)
 
-    cells = np.tile(across, (len(passage), 1))
-    final = np.empty_like(cells)
-    for done, wanted in enumerate(index.passages[passage].T):
-        step = cells + width * (text[:, done : done + width] != wanted[:, None])
-        np.minimum(step[:, :-1], cells[:, 1:] + width, out=step[:, :-1])
-        cells = np.minimum.accumulate(step - across * width, axis=1) + across * width
-        final[lengths == done + 1] = cells[lengths == done + 1]
-
-    edits, began = np.divmod(final.min(axis=1), width)
-    found = np.stack([passage, left + began, left + lengths + final.argmin(axis=1), edits])
+    cell = np.min_scalar_type(width * (matching.passage_chars + width)).type
+    cells = np.tile(np.arange(width, dtype=cell)[:, None], len(place))
+    hopeless, alive = width * strip, np.arange(len(place))
+    final = np.full(cells.shape, hopeless, cell)
+    # Any run of insertions within the budget is a sum of some of these.
+    runs = [2**power for power in range((strip - 1).bit_length())]
+    for done in range(lengths.max()):
+        wanted = index.chars.take(place[alive] + done, mode="clip")
+        step = cells + cell(width) * (text[:width] != wanted)
+        np.minimum(step[:-1], cells[1:] + width, out=step[:-1])
+        for run in runs:
+            np.minimum(step[run:], step[:-run] + run * width, out=step[run:])
+        cells, text, ended = step, text[1:], lengths[alive] == done + 1
+        final[:, alive[ended]] = cells[:, ended]
+        # Edits never fall, so passages that are already over the largest budget need not go on.
+        if done > strip and done % strip == 0:
+            hopeful = cells.min(axis=0) < hopeless
+            alive, cells, text = (each.compress(hopeful, axis=-1) for each in (alive, cells, text))
+            if not len(alive):
+                break
+
+    edits, began = np.divmod(final.min(axis=0), width)
+    found = np.stack([stretch, left + began, left + lengths + final.argmin(axis=0), edits])
     return found[:, edits <= matching.budget(lengths)]
