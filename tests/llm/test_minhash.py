@@ -5,6 +5,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import documents, prose, texts_by_id
 from tests.support import assert_same_rows, rows_of
@@ -67,6 +68,24 @@ def test_crowds_that_span_many_blocks_lose_no_link(spark, like_a_cluster):
     assert_same_rows(found, expected)
 
 
+def test_a_pivots_shingles_are_not_private_when_its_first_block_has_no_member(spark):
+    scheme, common, tail = MinHash(block_bytes=1000), prose("common", 100), prose("tail", 60)
+    ids = spark.range(0, 50, 1, 1).where("pmod(xxhash64(id), 2) = 1").take(4)
+    pivot, member, other_pivot, outsider = (row.id for row in ids)
+    rows = [(pivot, f"{common} {tail}"), (member, f"{common} {tail} one")]
+    rows += [(other_pivot, common), (outsider, f"{common} {tail} two")]
+    docs = documents(spark, rows).select("doc_id", "text").coalesce(1)
+    sketches = docs.mapInArrow(lambda batches: minhash._sketch(batches, scheme), minhash._SKETCH)
+    # Two crowds of two blocks each, with all their members in the second.
+    follows = F.when(F.col("doc_id").isin(pivot, member), pivot).otherwise(other_pivot)
+    suspects = docs.join(sketches, "doc_id").withColumns(
+        {"pivot": follows.cast("long"), "size": F.lit(scheme.block_bytes)}
+    )
+    screened = {row.doc_id: row for row in minhash._screen_crowds(suspects, scheme).collect()}
+    assert (screened[member].private, screened[outsider].private) == (1, 1)
+    assert min(screened[member].slack, screened[outsider].slack) >= 1
+
+
 @pytest.mark.parametrize("own_words", [45, 140], ids=["one crowd", "several crowds"])
 def test_texts_that_only_share_a_template_are_not_compared_in_pairs(spark, monkeypatch, own_words):
     template = prose("template", 300)

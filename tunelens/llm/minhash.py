@@ -228,12 +228,10 @@ def _screen_crowds(suspects: DataFrame, scheme: MinHash) -> DataFrame:
     with those that have at most `slack` of their own.
     """
     cells = suspects.selectExpr("doc_id", "size", "pivot AS cell")
-    blocks = (
-        _in_blocks(cells, scheme)
-        .where("blocks > 1")
-        .selectExpr("explode(array(doc_id, cell)) AS doc_id", "cell AS pivot", "block")
-        .distinct()
-    )
+    # The pivot joins every block that has members, and always block 0, where it lists its shingles.
+    seats = "stack(3, doc_id, block, cell, block, cell, 0L) AS (doc_id, block)"
+    crowds = _in_blocks(cells, scheme).where("blocks > 1")
+    blocks = crowds.selectExpr(seats, "cell AS pivot").distinct()
     grouped = attach(suspects.select(_COMPARED), blocks).groupBy("pivot", "block")
     members = stored(grouped.applyInArrow(lambda block: _screen(block, scheme), _SCREENED))
     private = (
