@@ -112,9 +112,29 @@ def test_spans_partial_quotes_and_odd_texts(spark):
         0: (0, 4, 4 + len(item), 0),
         1: (0, 0, len(shouted), 0),
         2: (0, len(long) + 1, len(texts[2]), 0),
+        8: (3, 0, len("too short"), 0),
     }
 
 
+def test_short_items_are_found_as_exact_copies_only(spark, caplog):
+    # The questions are made up for the test.
+    letters = "".join(random.Random(3).choices("bcdfg", k=39))
+    items = ["who painted the blue barn", "谁画了蓝谷仓", *(letters[:n] for n in range(1, 40))]
+    texts = [*items, *(f"xx{item} {item}x" for item in items), "who painted the blue bar", "n"]
+    texts += [f"{letters[:20]}x{letters[21:]}", letters[:38]]
+    expected = [
+        (doc_id, item_id, text.find(item), text.rfind(item) + len(item), 0)
+        for doc_id, text in enumerate(texts)
+        for item_id, item in enumerate(items)
+        if item in text
+    ]
+    asked = benchmark(spark, [*(f"{item.upper()}?" for item in items), "?!"])
+    found = rows_of(find_leaks(documents(spark, texts).coalesce(1), asked))
+    assert len(found) == len(expected)
+    assert_same_rows(found, expected)
+    assert "8 items of under 8 characters" in caplog.text
+
+
 def test_an_item_longer_than_a_slice_is_divided_and_still_found_everywhere(spark):
     item = prose("item", 600)
     items = benchmark(spark, [item]).union(benchmark(spark, [item]))

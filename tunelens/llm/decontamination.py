@@ -5,10 +5,13 @@ q-grams with the text, all on k + 1 neighbouring diagonals. So an item's shared
 in a window that slides along overlapping bands of diagonals, and only the passages that reach this
 bound are aligned. The filter loses no match, wherever in the item it begins. See Rasmussen, Stoye
 and Myers, "Efficient q-gram filters for finding all epsilon-matches over a given length" (2006).
+
+Short items are allowed no edits. They are looked up by their first characters and compared whole.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache, partial
@@ -29,6 +32,8 @@ from tunelens.operators.joins import union_all
 from tunelens.operators.ordered import running_sums
 from tunelens.session import fits_broadcast
 
+log = logging.getLogger(__name__)
+
 _MATCH = "doc_id long, item_id long, start long, end long, edits long"
 _PASSAGE = pa.schema({"item_id": pa.int64(), "passage": pa.string()})
 _SPACE = ord(" ")
@@ -48,7 +53,7 @@ class Matching:
     Attributes:
         passage_chars: Of a longer item every passage of this length is searched, at every offset,
             so that a partial quotation is found too.
-        min_chars: Shorter items are too common to be evidence, and are not searched.
+        min_chars: Shorter items resemble too much by chance, so only their exact copies count.
         error_rate: The edits allowed per character of a passage.
         gram: The length of the q-grams.
     """
@@ -85,9 +90,11 @@ def find_leaks(
     """One row per document and benchmark item (item_id, text) of which it holds a passage.
 
     `start` and `end` enclose the matches, in code points of the text, and `edits` is that of the
-    best. Null and empty texts and items match nothing, and long ones are searched whole. Rows
-    without a doc_id are left out; rows that share one are reported together. If either table is
-    empty there are no rows.
+    best. Null texts and items, and those without a letter or digit, match nothing. All others are
+    searched whole, however long or short. A match may begin or end inside a word, so a warning
+    counts the items shorter than a q-gram, which many texts hold by chance. Rows without a doc_id
+    are left out; rows that share one are reported together. If either table is empty there are no
+    rows.
 
     Args:
         slice_chars: The items are indexed and broadcast in slices of at most this size, however
@@ -167,7 +174,7 @@ def _stretches(text: str, matching: Matching, longest: int) -> Iterator[str]:
     """A folded item, in stretches that overlap so that each passage lies whole in one of them."""
     codes = _fold(f" {text} ", _folding_table())
     folded = codes[_is_kept(codes)][1:-1].tobytes().decode("utf-32-le")
-    if len(folded) >= matching.min_chars:
+    if folded:
         overlap = min(len(folded), matching.passage_chars) - 1
         for start in range(0, len(folded) - overlap, longest - overlap):
             yield folded[start : start + longest]
@@ -188,7 +195,7 @@ def _cut(
 
 
 def _build_index(held: pa.Table, matching: Matching) -> SimpleNamespace:
-    """A slice's stretches end to end, and a hash table from each q-gram to its places in them."""
+    """A slice's stretches end to end, with hash tables of their q-grams or, if short, prefixes."""
     stretches = held["passage"].to_pylist()
     chars = _code_points("".join(stretches))
     sizes = np.array([len(stretch) for stretch in stretches], np.int64)
@@ -198,7 +205,14 @@ def _build_index(held: pa.Table, matching: Matching) -> SimpleNamespace:
     for text, begin, length in zip(stretches, begins.tolist(), lengths.tolist()):
         distinct = {text[at : at + length]: begin + at for at in range(len(text) - length + 1)}
         opens[list(distinct.values())] = True
-    grams = _hash_table(chars, ranges(begins, sizes - matching.gram + 1), matching.gram)
+    short = sizes < matching.min_chars
+    if tiny := np.count_nonzero(sizes < matching.gram):
+        log.warning("%d items of under %d characters may match by chance", tiny, matching.gram)
+    # Rounding the lengths of prefixes down to powers of two keeps their tables few.
+    widths = np.where(short, 2 ** np.log2(sizes).astype(np.int64), 0)
+    prefixes = [_hash_table(chars, begins[widths == n], n) for n in set(widths[short].tolist())]
+    places = ranges(begins[~short], sizes[~short] - matching.gram + 1)
+    grams = _hash_table(chars, places, matching.gram)
     stretch = np.searchsorted(begins, grams.places, "right") - 1
     return SimpleNamespace(
         folding=_folding_table(),
@@ -210,6 +224,7 @@ def _build_index(held: pa.Table, matching: Matching) -> SimpleNamespace:
         least_shared=matching.least_shared(lengths),
         opens=opens,
         grams=grams,
+        prefixes=prefixes,
         # Added to a position in the text, this gives a diagonal that no other stretch has.
         shifts=(stretch * matching.strip << 32) + (begins + sizes)[stretch] - grams.places,
     )
@@ -272,6 +287,25 @@ def _matches(codes: np.ndarray, index: SimpleNamespace, matching: Matching) -> I
     for passages in _promising_passages(codes, 0, index, matching):
         for first in range(0, passages.shape[1], _ALIGNED_AT_ONCE):
             yield _align(codes, *passages[:, first : first + _ALIGNED_AT_ONCE], index, matching)
+    for prefixes in index.prefixes:
+        yield from _exact_copies(codes, prefixes, index)
+
+
+def _exact_copies(
+    codes: np.ndarray, prefixes: SimpleNamespace, index: SimpleNamespace
+) -> Iterator[np.ndarray]:
+    """The (stretch, start, end, 0) of every copy of the short items in one table of prefixes."""
+    hits = np.stack(_look_up(codes, prefixes))
+    cuts = np.flatnonzero(run_starts(np.cumsum(hits[2]) // _MAX_HITS))[1:]
+    for positions, firsts, counts in np.split(hits, cuts, axis=1):
+        start, place = positions.repeat(counts), prefixes.places.take(ranges(firsts, counts))
+        stretch = index.begins.searchsorted(place)
+        lengths = index.lengths.take(stretch)
+        equal = np.flatnonzero(start + lengths <= len(codes))
+        for done in range(lengths.max(initial=0)):
+            at = np.minimum(done, lengths[equal] - 1)
+            equal = equal[codes.take(start[equal] + at) == index.chars.take(place[equal] + at)]
+        yield np.stack([stretch, start, start + lengths, np.zeros_like(start)])[:, equal]
 
 
 def _promising_passages(
