@@ -1,16 +1,19 @@
 """Avro day folders, CSV exports, stored tables, views and the shared folder."""
 
 import csv
+import random
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, event, nested_frame, rows_of
-from tunelens.errors import EmptyInputError
+from tunelens.errors import EmptyInputError, MalformedInputError
 from tunelens.plans.datasets import VIEW_KEYS, Datasets, release_views
+from tunelens.session import settings
 from tunelens.sources.events import read_event_day, write_event_days
 from tunelens.sources.exports import export_and_count, export_csv, read_export
 from tunelens.sources.literals import small_frame
@@ -61,6 +64,35 @@ def test_an_export_reads_back_exactly_with_its_schema(spark, tmp_path, single_fi
     assert_same_rows(read_export(spark, folder, schema), rows, tolerance=0)
 
 
+@pytest.mark.parametrize("declared", [True, False])
+def test_a_single_file_is_parsed_by_many_tasks_wherever_it_is_cut(spark, tmp_path, declared):
+    # Made-up noise, and a value of several splits whose lines look like records.
+    rng, letters = random.Random(3), 'a ,"\n\n\r\\#é\ufeff\uffff'
+    texts = ["".join(rng.choices(letters, k=rng.randrange(7))) for _ in range(1500)]
+    texts += [*TEXTS, "\x00", "nul\x00,\x00", "a,1,b\n\n" * 900]
+    rows = [(text, n, texts[n - 1]) for n, text in enumerate(texts)]
+    schema, folder = "first string, `the\nnumber` int, last string", str(tmp_path / "out")
+    export_csv(small_frame(spark, rows, schema), folder)
+
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        reloaded = read_export(spark, folder, schema if declared else None)
+    expected = rows if declared else [(first or None, n, last or None) for first, n, last in rows]
+    assert reloaded.columns == ["first", "the\nnumber", "last"]
+    assert_same_rows(reloaded, expected)
+    per_task = rows_of(reloaded.groupBy(F.input_file_name()).count())
+    assert max(count for _, count in per_task) < len(rows) / 10
+
+
+def test_stray_quotes_fail_the_reload_instead_of_swallowing_rows(spark, tmp_path):
+    # Made-up damage: a file that was cut short, and one whose quotes are not doubled.
+    (tmp_path / "short.csv").write_text('id,text\n1,a\n2,"b\n')
+    (tmp_path / "stray.csv").write_text('id,text\n1,5" box\n2,a\n3,7" box\n')
+    with pytest.raises(MalformedInputError, match="inside a quoted value"):
+        read_export(spark, str(tmp_path / "short.csv"), "id int, text string")
+    with pytest.raises(PySparkException, match="not doubled"):
+        read_export(spark, str(tmp_path / "stray.csv"), "id int, text string")
+
+
 def test_inferring_types_changes_values(spark, tmp_path):
     schema = "a string, b string, c string, d string, e string, f double"
     rows = small_frame(spark, [("0012", "", " p ", "2020-01-02", "3000000000", 2.0)], schema)

@@ -37,7 +37,7 @@ def study_export(
     the model rows of each label and the sizes of the export and of the join.
     """
     require_locations(spark, export=export, telemetry=telemetry)
-    exported = materialize(read_export(spark, export, ENRICHED_SCHEMA))
+    exported = read_export(spark, export, ENRICHED_SCHEMA, stored=True)
     trimmed = (
         f"{trimmed_or_null(name)} AS {name}" if kind == "string" else name
         for name, kind in exported.dtypes

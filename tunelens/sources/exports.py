@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tunelens.functions.text import is_double, is_int
 from tunelens.functions.times import strict_date
-from tunelens.session import shuffle_partitions
+from tunelens.sources.csv_splits import read_in_splits
 from tunelens.sources.storage import Storage
+from tunelens.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -65,23 +66,26 @@ def export_and_count(rows: DataFrame, folder: str) -> int:
     return n_rows
 
 
-def read_export(spark: SparkSession, folder: str, schema: str | None = None) -> DataFrame:
+def read_export(
+    spark: SparkSession, folder: str, schema: str | None = None, *, stored: bool = False
+) -> DataFrame:
     """Read an export back.
 
     With a schema the values return exactly as they were written, '' apart from null. Without one,
     '' becomes null and each column gets the first of int, bigint, double, date and string that
     fits all its values: '0012' becomes 12, but '1D' and '2015-3-4' stay text.
 
-    Values may hold line breaks, so a file is parsed by one task. The rows of a single file are
-    dealt out at once, to keep later steps off that task.
+    A single file is parsed in parallel splits, into a copy in the shared folder. An export in parts
+    is parsed part by part whenever it is used, unless `stored` asks for such a copy too.
     """
-    reader = spark.read.options(**_DIALECT, header=True, multiLine=True)
-    if schema is None:
-        rows = reader.csv(folder)
-    else:
-        rows = reader.csv(folder, schema=schema, nullValue=_UNUSED_NULL_MARKER, mode="FAILFAST")
+    options = _DIALECT | {"multiLine": "true"}
+    if schema is not None:
+        options |= {"nullValue": _UNUSED_NULL_MARKER, "mode": "FAILFAST"}
+    rows = spark.read.options(**options).csv(folder, schema=schema, header=True)
     if len(rows.inputFiles()) == 1:
-        rows = rows.repartition(shuffle_partitions(spark))
+        rows = read_in_splits(spark, folder, rows.schema, options)
+    elif stored:
+        rows = materialize(rows)
     return _with_inferred_types(rows) if schema is None else rows
 
 
