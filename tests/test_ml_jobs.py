@@ -4,10 +4,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.sql import functions as F
 
 from tests.exact_model import ExactModel, auc, hash_values, in_train, log_loss
 from tests.support import assert_same_rows, defined_table, rows_of
-from tunelens.ml import queries
+from tunelens.ml import classifier, queries
 from tunelens.ml.classifier import Classifier
 from tunelens.ml.experiments import FEATURE_GROUPS
 from tunelens.ml.frame import FEATURES
@@ -200,6 +202,21 @@ def test_counted_rows_fit_like_the_whole_telemetry_join(spark, request, archive)
     assert_same_rows(queries.combined_device_classifier(spark, data_dir), expected, CLOSE)
 
 
+def test_no_task_of_a_fit_holds_more_than_its_share_of_vectors(spark, tiny_dir, monkeypatch):
+    largest, fit = [], LogisticRegression.fit
+
+    def recording(regression, vectors):
+        entries = F.sum(F.size(F.unwrap_udt("features")["values"]))
+        per_task = rows_of(vectors.groupBy(F.spark_partition_id()).agg(entries))
+        largest.append(max(count for _, count in per_task))
+        return fit(regression, vectors)
+
+    monkeypatch.setattr(LogisticRegression, "fit", recording)
+    monkeypatch.setattr(classifier, "_MAX_ENTRIES_PER_TASK", 3000, raising=False)
+    queries.combined_device_classifier(spark, tiny_dir)
+    assert len(largest) == 2 and max(largest) < 3 * 3000
+
+
 def test_suspects_are_the_best_unlisted_receivers_and_load_as_a_list(spark, sample_dir, tmp_path):
     rows = defined_table(sample_dir, "model_frame")
     scored = rows.append_column("p", [ExactModel(sides(rows)[0]).probabilities(rows)])

@@ -11,9 +11,10 @@ from tests.support import assert_same_rows, at, rows_of
 from tunelens.functions.columns import row_digest
 from tunelens.operators.copies import merge_nearby_copies
 from tunelens.operators.graph import connected_components, nearest_sources, with_components
-from tunelens.operators.joins import hot_keys, key_load, spread_join
+from tunelens.operators.joins import hot_keys, key_load, spread_join, tiled_join
 from tunelens.operators.nearest import nearest_events
 from tunelens.operators.ordered import running_sums, runs
+from tunelens.session import settings
 from tunelens.sources.literals import small_frame
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
@@ -49,6 +50,25 @@ def test_hot_keys_of_the_lookup_are_shared_too(spark):
     assert max(Counter(task for key, task in placed if key == 1).values()) < 300 / 2
 
 
+@pytest.mark.parametrize("threshold", ["-1", "10m"], ids=["shuffled", "broadcast"])
+def test_a_tiled_join_sizes_its_tasks_by_their_output(spark, threshold):
+    def side(name, square, tall, wide):
+        keys = ["square"] * square + ["tall"] * tall + ["wide"] * wide + [None, name] * 20
+        keys += [f"k{n % 200}" for n in range(1000)]
+        return small_frame(spark, [*enumerate(keys), (0, "square")], f"{name} int, key string")
+
+    left, right = side("a", 150, 2000, 2), side("b", 150, 2, 2000)
+    adaptive = {
+        "spark.sql.autoBroadcastJoinThreshold": threshold,
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    }
+    with settings(spark, adaptive):
+        joined = tiled_join(left, right, ["key"], rows_per_task=2000)
+        placed = rows_of(joined.select("*", F.spark_partition_id()))
+    assert_same_rows([row[:-1] for row in placed], left.join(right, "key"))
+    assert max(Counter(row[-1] for row in placed).values()) < 2 * 2000
+
+
 def test_a_hot_key_shows_in_an_estimate_of_the_load(spark):
     rows = spark.range(3_000_000).selectExpr("if(id % 3 = 0, 0, id % 1000) AS key")
     load = key_load(rows, ["key"])

@@ -28,6 +28,9 @@ _POSITION_SCHEMA = "slot int, feature string, level string, weight double"
 # Every step of the optimiser is a Spark job; tasks smaller than this are mostly overhead.
 _MIN_ROWS_PER_TASK = 25_000
 
+# MLlib keeps a task's vectors as one cached block, at 12 bytes an entry, and reads it every step.
+_MAX_ENTRIES_PER_TASK = 6_000_000
+
 
 @dataclass(frozen=True)
 class Fanout:
@@ -36,16 +39,18 @@ class Fanout:
     It runs after the categories have been looked up, and its result is never written.
 
     Attributes:
+        join: Takes the rows, and about how many joined rows one task may get.
         squared_copies: SQL, before the join, for the sum of the squared copies after it.
     """
 
-    join: Callable[[DataFrame], DataFrame]
+    join: Callable[[DataFrame, int], DataFrame]
     squared_copies: str
 
     def vectors(self, rows: DataFrame, encoder: Encoder) -> DataFrame:
         """The joined rows with `features`: their own vector, made once, and then the numbers."""
         own = encoder.of([name for name in encoder.features if name in rows.columns])
-        joined = self.join(own.transform(rows).withColumnRenamed("features", "own"))
+        encoded = own.transform(rows).withColumnRenamed("features", "own")
+        joined = self.join(encoded, _rows_per_task(encoder))
         inputs = ["own", *encoder.features[len(own.features) :]]
         return VectorAssembler(inputCols=inputs, outputCol="features").transform(
             joined.withMetadata("own", {"ml_attr": {"num_attrs": own.size}})
@@ -117,7 +122,9 @@ class Classifier:
 
     def score(self, rows: DataFrame, fanout: Fanout | None = None) -> DataFrame:
         """Add the `probability` of label 1, and the `prediction` that follows from it."""
-        found = fanout.join(self.look_up(rows)) if fanout else self.look_up(rows)
+        found = self.look_up(rows)
+        if fanout:
+            found = fanout.join(found, _rows_per_task(self.encoder))
         log_odds = sum(self.terms().values(), F.lit(self.intercept).cast("double"))
         scored = found.select(*rows.columns, (1 / (1 + F.exp(-log_odds))).alias("probability"))
         return scored.selectExpr("*", f"double(probability > {THRESHOLD}D) AS prediction")
@@ -169,7 +176,11 @@ class TrainingSet:
             vectors = materialize(self._encoder.transform(train).selectExpr(*columns))
             sums = vectors.selectExpr("count(*)", "sum(copies)", "sum(copies * copies)")
         most_rows, self._total, self._squares = (value or 0 for value in sums.first())
-        self._vectors = vectors.coalesce(max(1, most_rows // _MIN_ROWS_PER_TASK))
+        needed = max(1, math.ceil(most_rows / _rows_per_task(self._encoder)))
+        # Stored vectors are so well compressed that a split of them can hold far too many.
+        if not fanout and needed > 2 * max(1, vectors.rdd.getNumPartitions()):
+            vectors = vectors.repartition(needed)
+        self._vectors = vectors.coalesce(max(needed, most_rows // _MIN_ROWS_PER_TASK))
 
     def fit(self, penalty: float = 0.0) -> Classifier:
         """Minimise mean log loss plus penalty / 2 times the sum of squared scaled weights."""
@@ -194,6 +205,11 @@ class TrainingSet:
         return (self._total - self._squares / self._total) / (self._total - 1)
 
 
+def _rows_per_task(encoder: Encoder) -> int:
+    """How many vectors fill a task; each has at most one entry for a feature."""
+    return math.ceil(_MAX_ENTRIES_PER_TASK / max(1, len(encoder.features)))
+
+
 def _by_slot(spark: SparkSession, **columns: np.ndarray) -> DataFrame:
     """Arrays with a number for each position, as rows."""
     table = pa.table(columns)

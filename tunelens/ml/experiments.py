@@ -19,7 +19,7 @@ from tunelens.ml.training import HOLDOUT_PENALTY
 from tunelens.operators.joins import spread_join, union_all
 from tunelens.plans.enrichment import combine_telemetry
 from tunelens.schemas import TELEMETRY
-from tunelens.session import concurrently, shuffle_partitions
+from tunelens.session import concurrently
 from tunelens.sources.literals import small_frame
 from tunelens.sources.workspace import materialize
 
@@ -167,12 +167,9 @@ def telemetry_benefit(frame: DataFrame, telemetry: DataFrame) -> DataFrame:
     gives the sizes and levels of the other, whose join runs once for each side of the split.
     """
     numbers = TELEMETRY.numeric_columns
-
-    def spread(rows: DataFrame) -> DataFrame:
-        # Spark sizes tasks by their input, but the work here is in proportion to the product.
-        return materialize(rows.repartition(shuffle_partitions(rows.sparkSession)))
-
-    startups = spread(telemetry.groupBy("receiver_id", *numbers).agg(*named(n_startups="count(*)")))
+    startups = materialize(
+        telemetry.groupBy("receiver_id", *numbers).agg(*named(n_startups="count(*)"))
+    )
     per_receiver = startups.groupBy("receiver_id").agg(
         *named(n_startups="sum(n_startups)", squared_startups="sum(pow(n_startups, 2))")
     )
@@ -180,11 +177,11 @@ def telemetry_benefit(frame: DataFrame, telemetry: DataFrame) -> DataFrame:
     base = spread_join(materialize(tunes), per_receiver, ["receiver_id"], salt_by=["latency"])
     base = materialize(split_by_key(base))
     encoder = fit_encoder(base.where(IS_TRAIN), FEATURES)
-    fanout = Fanout(
-        join=lambda rows: combine_telemetry(spread(rows.drop("n_startups")), startups),
-        squared_copies="pow(n_tunes, 2) * squared_startups",
-    )
 
+    def with_startups(rows: DataFrame, rows_per_task: int) -> DataFrame:
+        return combine_telemetry(materialize(rows.drop("n_startups")), startups, rows_per_task)
+
+    fanout = Fanout(with_startups, squared_copies="pow(n_tunes, 2) * squared_startups")
     copies = "n_tunes * n_startups"
     trials = {
         "base": Trial(base, encoder, copies),

@@ -9,7 +9,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunelens.session import estimated_bytes, fits_broadcast, shuffle_partitions
+from tunelens.functions.columns import named
+from tunelens.session import cached, estimated_bytes, fits_broadcast, shuffle_partitions
 
 # In average shuffle partitions: the size from which a key is hot, and the size of its pieces.
 # Pieces go to tasks by hash and often meet, so they even out only if they are many and small.
@@ -61,6 +62,41 @@ def spread_join(
     return facts.join(lookup, keys + salts, how).drop(*salts)
 
 
+def tiled_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_task: int
+) -> DataFrame:
+    """Give the rows of a many-to-many inner join in tasks of about `rows_per_task` or fewer.
+
+    Spark sizes a join's tasks by their input, of which the output can be any multiple. Here the
+    output is counted first, so both sides should be stored. A key with a large product is cut
+    along both sides into tiles, which copies far fewer rows than cutting along one would.
+    """
+    keys, salts = list(keys), []
+    tile = math.ceil(rows_per_task * _PIECE_SIZE)
+    sides = left.selectExpr(*keys, "true AS is_left").union(right.selectExpr(*keys, "false"))
+    counts = named(m="count_if(is_left)", n="count_if(NOT is_left)")
+    with cached(sides.dropna().groupBy(*keys).agg(*counts)) as sizes:
+        (work,) = sizes.selectExpr("nvl(sum(greatest(m * n, m + n)), 0)").first()
+        # Each such key fills a fixed share of a task, so there are only a few for every task.
+        large = sizes.where(F.expr("m * n") > rows_per_task * _HOT_SIZE)
+        large = large.select(F.xxhash64(*keys), "m", "n").collect()
+
+    def pieces(own: int, other: int) -> int:
+        return math.ceil(own / max(math.isqrt(tile), tile // other))
+
+    if large:
+        salts = ["_left_salt", "_right_salt"]
+        across = {key_hash: pieces(m, n) for key_hash, m, n in large}
+        down = {key_hash: pieces(n, m) for key_hash, m, n in large}
+        columns = right.columns
+        left, right = _salt(left, right, keys, across, salts[0], left.columns)
+        right, left = _salt(right, left, keys, down, salts[1], columns)
+    # Adaptive execution does not merge partitions whose number was given.
+    tasks = max(math.ceil(work / rows_per_task), left.sparkSession.sparkContext.defaultParallelism)
+    left, right = (side.repartition(tasks, *keys, *salts) for side in (left, right))
+    return left.join(right, keys + salts).drop(*salts)
+
+
 def key_load(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys with a `count` in proportion to their rows, estimated if the rows are many.
 

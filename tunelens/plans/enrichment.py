@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tunelens.functions.columns import named
 from tunelens.functions.measures import HAS_RECEIVER
 from tunelens.functions.times import strict_timestamp
-from tunelens.operators.joins import key_load, spread_join
+from tunelens.operators.joins import key_load, spread_join, tiled_join
 from tunelens.operators.nearest import nearest_events
 from tunelens.plans.tunes import distinct_tunes
 from tunelens.schemas import ENRICHED_COLUMNS
@@ -35,18 +35,23 @@ def enrich(tunes: DataFrame, profiles: DataFrame, per: Sequence[str] = ()) -> Da
     return joined.selectExpr(*per, *ENRICHED_COLUMNS)
 
 
-def combine_telemetry(enriched: DataFrame, telemetry: DataFrame) -> DataFrame:
+def combine_telemetry(
+    enriched: DataFrame, telemetry: DataFrame, rows_per_task: int | None = None
+) -> DataFrame:
     """Each enriched row beside each start-up of its receiver, at whatever time.
 
     A receiver with m rows and n start-ups yields m * n rows. Where that product is large, the
     receiver's larger side is divided among tasks. `telemetry_fanout` sizes the result first, and
     `match_startups` avoids it. The inputs' ids are counted before the join, so both inputs
-    should be stored or cached.
+    should be stored or cached. Callers whose tasks keep the joined rows give `rows_per_task`.
     """
     columns = [
         "receiver_id AS telemetry_receiver_id" if name == "receiver_id" else name
         for name in telemetry.columns
     ]
+    if rows_per_task:
+        joined = tiled_join(enriched, telemetry, ["receiver_id"], rows_per_task)
+        return joined.selectExpr(*enriched.columns, *columns)
     output = _rows_per_receiver(enriched, telemetry).withColumnRenamed("n_combined", "count")
     with cached(output):
         joined = spread_join(
