@@ -136,6 +136,19 @@ def rows_of(result):
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def shuffled_rows(frame):
+    """How many rows went into the shuffles of a frame that has been collected."""
+
+    def below(node):
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        own = written.get().value() if written.isDefined() else 0
+        return own + sum(below(children.apply(n)) for n in range(children.size()))
+
+    return below(frame._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def assert_same_rows(actual, expected, tolerance=1e-7):
     """The same rows equally often, in any order; floats may differ by summation order."""
 

@@ -8,7 +8,7 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tests.exact_model import auc, log_loss
-from tests.support import CLUSTER_LIKE, assert_same_rows, rows_of
+from tests.support import CLUSTER_LIKE, assert_same_rows, rows_of, shuffled_rows
 from tunelens.errors import MalformedInputError
 from tunelens.ml import evaluation, selection
 from tunelens.ml.classifier import Classifier, TrainingSet
@@ -117,6 +117,18 @@ def test_any_number_of_levels_is_encoded_exactly(spark, monkeypatch):
     assert rows_of(summary) == [(310_010, 310_010, 300_000, 5)]
 
 
+def test_only_rows_with_rare_levels_are_shuffled_for_a_large_vocabulary(spark):
+    kinds = ["usual"] * 3000 + ["long" * 99] * 2 + [f"rare {n:03}" for n in range(300)]
+    indices = {kind: index for index, kind in enumerate(dict.fromkeys(kinds))}
+    rows = [(0.0, kind, 1) for kind in [*kinds, "unseen", *[None] * 1000]]
+    encoder = fit_encoder(small_frame(spark, rows[: len(kinds)], ROWS), FEATURES)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "512"}):
+        found = encoder.look_up(small_frame(spark, rows, ROWS)).select("kind", "kind_level_index")
+        assert_same_rows(found, [(kind, indices.get(kind)) for _, kind, _ in rows])
+    # The rows with a rare or unseen level, the levels, and their salted copies in 8 partitions.
+    assert 303 <= shuffled_rows(found) <= 303 + len(indices) + 8 * 32
+
+
 def test_a_null_number_fails_the_encoding(spark):
     rows = small_frame(spark, [(0.0, "a", None)], ROWS)
     with pytest.raises(PySparkException, match="size is null"):

@@ -7,13 +7,15 @@ from itertools import accumulate, groupby
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, at, rows_of
+from tests.support import assert_same_rows, at, event, flat_frame, rows_of, shuffled_rows
 from tunelens.functions.columns import row_digest
 from tunelens.operators.copies import merge_nearby_copies
 from tunelens.operators.graph import connected_components, nearest_sources, with_components
 from tunelens.operators.joins import hot_keys, key_load, spread_join, tiled_join
 from tunelens.operators.nearest import nearest_events
 from tunelens.operators.ordered import running_sums, runs
+from tunelens.plans.enrichment import enrich
+from tunelens.schemas import PROFILES
 from tunelens.session import settings
 from tunelens.sources.literals import small_frame
 
@@ -69,6 +71,16 @@ def test_a_tiled_join_sizes_its_tasks_by_their_output(spark, threshold):
     assert max(Counter(row[-1] for row in placed).values()) < 2 * 2000
 
 
+def test_tunes_are_made_distinct_and_joined_in_one_shuffle(spark):
+    pairs = [(f"R{n % 200}", n) for n in range(2000)] + [("rig", n % 50) for n in range(1000)]
+    tunes = flat_frame(spark, [event(name, latency=n) for name, n in pairs + pairs[:20]])
+    households = [(None, name, *[None] * 16) for name in [*dict(pairs), "R1", "rig"]]
+    enriched = enrich(tunes, small_frame(spark, households, PROFILES.schema))
+    found = enriched.select("receiver_id", "latency")
+    assert_same_rows(found, list(set(pairs)))
+    assert 2000 < shuffled_rows(found) < 3500
+
+
 def test_a_hot_key_shows_in_an_estimate_of_the_load(spark):
     rows = spark.range(3_000_000).selectExpr("if(id % 3 = 0, 0, id % 1000) AS key")
     load = key_load(rows, ["key"])

@@ -29,6 +29,9 @@ LEVEL_SCHEMA = "feature string, level_index int, level string"
 # What a level takes in a broadcast table besides its text.
 _LEVEL_OVERHEAD_BYTES = 64
 
+# Of a large vocabulary, only levels of at most so many bytes are broadcast.
+_SHORT_LEVEL_BYTES = 192
+
 
 class Vocabulary(NamedTuple):
     """How large the levels of one category are."""
@@ -77,27 +80,25 @@ class Encoder:
         """Add `<category>_<value>` from the levels; it is null for null and unseen values.
 
         The smallest vocabularies share one broadcast, as far as the session's threshold allows.
-        Each of the others is joined by a shuffle, with its frequent levels salted.
+        So do the most frequent levels of the others, and only rows with a rarer one are shuffled.
         """
         by_size = sorted(self.categories, key=lambda name: self.vocabularies[name].n_bytes)
         sizes = accumulate(self.vocabularies[name].n_bytes for name in by_size)
         limit = broadcast_limit(rows.sparkSession)
         small = [name for name, size in zip(by_size, sizes) if size <= limit]
-        shared = self.levels.where(F.col("feature").isin(small))
-
-        found = rows
-        for name in reversed(by_size):
-            wanted = f"{value} AS {name}_{value}"
-            if name in small:
-                lookup = F.broadcast(shared.selectExpr("feature || ':' || level AS _level", wanted))
-                matches = F.expr(f"_level = '{name}:' || {name}")
-                found = found.join(lookup, matches, "left").drop("_level")
-            else:
-                own = self.levels.where(F.col("feature") == name)
-                lookup, load = own.selectExpr(f"level AS {name}", wanted), key_load(rows, [name])
-                salt_by = ["receiver_id", "latency"]
-                found = spread_join(found, lookup, [name], "left", salt_by=salt_by, load=load)
-        return found
+        large = by_size[len(small) :]
+
+        room = limit // (_LEVEL_OVERHEAD_BYTES + _SHORT_LEVEL_BYTES)
+        if 0 < len(large) <= room:
+            short = self.levels.where(F.octet_length("level") <= _SHORT_LEVEL_BYTES)
+            frequent = short.where(F.col("level_index") < room // len(large))
+            tried = _by_broadcast(rows, frequent, large, value)
+            missed = " OR ".join(f"{name} IS NOT NULL AND {name}_{value} IS NULL" for name in large)
+            rare = _by_shuffle(tried.where(missed).select(*rows.columns), self.levels, large, value)
+            found = tried.where(f"NOT ({missed})").unionByName(rare)
+        else:
+            found = _by_shuffle(rows, self.levels, large, value)
+        return _by_broadcast(found, self.levels, small, value)
 
     def slot(self, name: str) -> str:
         """SQL for the position of a feature's entry in rows that were looked up, if it has one."""
@@ -195,6 +196,28 @@ def category_index(rows: DataFrame, categories: Sequence[str]) -> DataFrame:
     return known.unionByName(unknown, allowMissingColumns=True)
 
 
+def _by_broadcast(rows: DataFrame, levels: DataFrame, names: list[str], value: str) -> DataFrame:
+    """Look up several categories in one broadcast of their levels."""
+    shared = levels.where(F.col("feature").isin(names))
+    for name in reversed(names):
+        wanted = f"{value} AS {name}_{value}"
+        lookup = F.broadcast(shared.selectExpr("feature || ':' || level AS _level", wanted))
+        matches = F.expr(f"_level = '{name}:' || {name}")
+        rows = rows.join(lookup, matches, "left").drop("_level")
+    return rows
+
+
+def _by_shuffle(rows: DataFrame, levels: DataFrame, names: list[str], value: str) -> DataFrame:
+    """Look up each category by a shuffle, with its frequent levels salted."""
+    found, salt_by = rows, ["receiver_id", "latency"]
+    for name in reversed(names):
+        own = levels.where(F.col("feature") == name)
+        lookup = own.selectExpr(f"level AS {name}", f"{value} AS {name}_{value}")
+        load = key_load(rows, [name])
+        found = spread_join(found, lookup, [name], "left", salt_by=salt_by, load=load)
+    return found
+
+
 def _numbered(counts: DataFrame) -> DataFrame:
     """Add `level_index`: by falling `n_train` within each feature, ties by level."""
     ranked = running_sums(counts, ["feature"], [F.desc("n_train"), "level"], {"levels": "1"})

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from tunelens.errors import MalformedInputError
 from tunelens.functions.text import trimmed_or_null
+from tunelens.session import settings
 from tunelens.sources.storage import Storage
 from tunelens.sources.workspace import scratch_folder
 
@@ -37,6 +38,9 @@ _FLAG = trimmed_or_null("string(test_flag)")
 _LABEL = f"CASE {_FLAG} WHEN '0' THEN 0D WHEN '1' THEN 1D END"
 _USABLE = "label IS NOT NULL AND latency IS NOT NULL"
 
+# With more open files allowed than a task has folders, it need not sort its rows by folder.
+_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
+
 
 def model_attributes(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The `keep` expressions and the attributes, with categories trimmed and blank ones null."""
@@ -68,7 +72,7 @@ def stored_model_frame(
     folder = folder or f"{scratch_folder(spark)}/model_frame"
     rows = _labelled(enriched, "test_flag", *keep).selectExpr("*", f"{_USABLE} AS usable")
     storage = Storage(spark, folder)
-    with storage.publishing(folder) as staging:
+    with storage.publishing(folder) as staging, settings(spark, _UNSORTED_WRITE):
         rows.write.parquet(staging, partitionBy="usable")
         if strict and storage.exists(f"{staging}/usable=false"):
             raise MalformedInputError("some enriched rows have no 0/1 test_flag or no latency")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -31,6 +31,7 @@ def spread_join(
     salt_by: Sequence[str] = (),
     load: DataFrame | None = None,
     lookup_load: DataFrame | None = None,
+    distinct: Callable[[DataFrame, Sequence[str]], DataFrame] | None = None,
 ) -> DataFrame:
     """Give the rows of `facts.join(lookup, keys, how)` without piling a hot key on one task.
 
@@ -45,20 +46,28 @@ def spread_join(
         load: The keys with a `count` that is proportional to the work for each. It defaults to
             the facts' `key_load`; pass it when there is a cheaper or a better measure.
         lookup_load: The same for the lookup, if that can have hot keys too. Inner joins only.
+        distinct: Drops repeated facts, keeping the further columns that it is given. Only the
+            facts of hot keys are shuffled for that; the others share the shuffle of the join.
     """
     possible = ("inner", "left", "left_semi", "left_anti") if lookup_load is None else ("inner",)
     if how not in possible:
         raise ValueError(f"a {how} join cannot be salted like this")
     keys, salts = list(keys), []
     if fits_broadcast(lookup):
-        return facts.join(lookup, keys, how)
+        return (distinct(facts, []) if distinct else facts).join(lookup, keys, how)
 
     if hot := hot_keys(key_load(facts, keys) if load is None else load, keys):
+        if distinct:
+            # Salting would scatter their copies.
+            is_hot = F.xxhash64(*keys).isin(*hot)
+            facts = facts.where(~is_hot).unionByName(distinct(facts.where(is_hot), []))
         salts.append("_fact_salt")
         facts, lookup = _salt(facts, lookup, keys, hot, salts[-1], salt_by)
     if lookup_load is not None and (hot := hot_keys(lookup_load, keys)):
         salts.append("_lookup_salt")
         lookup, facts = _salt(lookup, facts, keys, hot, salts[-1], salt_by)
+    if distinct:
+        facts = distinct(facts.repartition(*keys, *salts), salts)
     return facts.join(lookup, keys + salts, how).drop(*salts)
 
 

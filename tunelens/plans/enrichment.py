@@ -13,7 +13,7 @@ from tunelens.functions.times import strict_timestamp
 from tunelens.operators.joins import key_load, spread_join, tiled_join
 from tunelens.operators.nearest import nearest_events
 from tunelens.plans.tunes import distinct_tunes
-from tunelens.schemas import ENRICHED_COLUMNS
+from tunelens.schemas import ENRICHED_COLUMNS, TUNE_FIELDS
 from tunelens.session import cached
 from tunelens.sources.workspace import materialize
 
@@ -26,11 +26,12 @@ def enrich(tunes: DataFrame, profiles: DataFrame, per: Sequence[str] = ()) -> Da
     """
     keys = ["receiver_id"]
     joined = spread_join(
-        distinct_tunes(tunes, per),
+        tunes.selectExpr(*per, *TUNE_FIELDS),
         profiles.distinct(),
         keys,
         salt_by=["latency"],
         load=key_load(tunes, keys),
+        distinct=lambda rows, kept: distinct_tunes(rows, [*per, *kept]),
     )
     return joined.selectExpr(*per, *ENRICHED_COLUMNS)
 
